@@ -1,0 +1,53 @@
+"""How much data each layer holds."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sensorlake.functions.times import clock_hour
+from sensorlake.operators.messages import flat_readings, on_topic
+from sensorlake.operators.shaping import having
+from sensorlake.schemas import REALTIME_KEY, TOPICS
+
+
+def layer_status(
+    messages: DataFrame,
+    lake: DataFrame,
+    serving: DataFrame,
+    forecasts: DataFrame,
+    realtime_tables: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """A row count for each topic and store.
+
+    ``realtime_tables`` are the stored readings and hours. Without them, the counts are those that
+    the tables will have once they have caught up with ``messages``.
+    """
+    stores = {"lake": lake, "serving": serving, "forecasts": forecasts}
+    stores |= {topic: on_topic(messages, topic) for topic in TOPICS}
+    if realtime_tables:
+        stores["latest_readings"], stores["hourly_windows"] = realtime_tables
+    counts = [rows.selectExpr(f"'{item}' AS item", "count(*) AS row_count") for item, rows in stores.items()]
+    if not realtime_tables:
+        counts.append(_realtime_counts(on_topic(messages)))
+    return reduce(DataFrame.unionByName, counts).selectExpr("*", "row_count > 0 AS has_data")
+
+
+def _realtime_counts(messages: DataFrame) -> DataFrame:
+    keys = having(flat_readings(messages, measures=()), "city_name", "timestamp").select(*REALTIME_KEY).distinct()
+    hours = keys.groupBy("city_name", clock_hour()).agg(F.expr("count(station_name) AS readings"))
+    totals = hours.selectExpr("coalesce(sum(readings), 0) AS readings", "count(*) AS hours")
+    return totals.selectExpr("stack(2, 'latest_readings', readings, 'hourly_windows', hours) AS (item, row_count)")
+
+
+def speed_layer_counts(cities: DataFrame, latest_readings: DataFrame, hourly_metrics: DataFrame) -> DataFrame:
+    """Add to each row of ``cities`` what the two realtime tables hold for it."""
+    readings = latest_readings.groupBy("city_name").agg(
+        F.expr("count(*) AS latest_count"), F.expr("max(timestamp) AS newest_reading")
+    )
+    hours = hourly_metrics.groupBy("city_name").agg(
+        F.expr("count(*) AS window_count"), F.expr("sum(record_count) AS message_count")
+    )
+    counts = [f"coalesce({name}, 0) AS {name}" for name in ("latest_count", "window_count", "message_count")]
+    joined = cities.join(readings, "city_name", "left").join(hours, "city_name", "left")
+    return joined.selectExpr(*cities.columns, *counts, "newest_reading")
