@@ -3,32 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import clock_hour
+from sensorlake.functions.times import clock_hour, hour_number
 from sensorlake.operators.series import fill_short_series, ordered_series
 from sensorlake.operators.shaping import having
 from sensorlake.schemas import FEATURES
 from sensorlake.session import materialize
 
+# One reading as the model sees it.
+FEATURE_ROW = f"array({', '.join(f'double({name})' for name in FEATURES)})"
+
 
 def require_features(readings: DataFrame) -> None:
-    missing = [name for name in ("city_name", "timestamp", *FEATURES) if name not in readings.columns]
+    needed = ("city_name", "timestamp", *FEATURES)
+    missing = [name for name in needed if name not in readings.columns]
     if missing:
         raise ValueError(f"the readings lack the columns {', '.join(missing)}")
 
 
 def with_row_id(readings: DataFrame) -> DataFrame:
-    """Readings of one poll are ordered by ``row_id``; a table without one gets its load positions."""
+    """Readings of one poll are ordered by ``row_id``; a table without one gets load positions."""
     if "row_id" in readings.columns:
         return readings
     return materialize(readings.withColumn("row_id", F.monotonically_increasing_id()))
 
 
 def feature_rows(readings: DataFrame) -> DataFrame:
-    """The readings that have a city and a time, with their features as doubles."""
+    """The readings that have a city and a time, with a row_id and their features as doubles."""
     require_features(readings)
-    return with_row_id(having(readings, "city_name", "timestamp")).selectExpr(
-        "row_id", "city_name", "timestamp", *[f"CAST({name} AS double) AS {name}" for name in FEATURES]
-    )
+    place = [name for name in ("row_id", "city_name", "timestamp") if name in readings.columns]
+    values = [f"double({name}) AS {name}" for name in FEATURES]
+    return with_row_id(having(readings, "city_name", "timestamp").selectExpr(*place, *values))
 
 
 def filled_series(readings: DataFrame) -> DataFrame:
@@ -41,15 +45,23 @@ def hourly_grid(readings: DataFrame) -> DataFrame:
 
     An hour with readings is repeated for the empty hours that follow it, which needs no join.
     """
+    require_features(readings)
     hours = (
         having(readings, "city_name", "timestamp")
         .groupBy("city_name", clock_hour().alias("hour"))
-        .agg(F.expr("count(*) AS readings"), *[F.expr(f"avg({name}) AS {name}") for name in FEATURES])
+        .agg(F.count("*").alias("readings"), *[F.avg(name).alias(name) for name in FEATURES])
     )
     next_hour = "lead(hour) OVER (PARTITION BY city_name ORDER BY hour)"
     return (
         fill_short_series(hours, "hour", FEATURES)
         .selectExpr("*", f"coalesce({next_hour} - INTERVAL 1 HOUR, hour) AS stands_until")
         .selectExpr("*", "explode(sequence(hour, stands_until, INTERVAL 1 HOUR)) AS window_start")
-        .selectExpr("city_name", "window_start", "if(window_start = hour, readings, 0) AS readings", *FEATURES)
+        .withColumn("readings", F.expr("if(window_start = hour, readings, 0)"))
+        .select("city_name", "window_start", "readings", *FEATURES)
     )
+
+
+def hourly_readings(readings: DataFrame) -> DataFrame:
+    """The hourly grid in the shape of readings, so that a model's steps become clock hours."""
+    hours = hourly_grid(readings).withColumnRenamed("window_start", "timestamp")
+    return materialize(hours.withColumn("row_id", hour_number("timestamp")))

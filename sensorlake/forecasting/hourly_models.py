@@ -16,23 +16,24 @@ from sensorlake.session import materialize
 _FEWEST_PAIRS = 24
 _TEST_HOURS = 24
 
-# Spans, in hours up to the origin, over which the air is compared with what is usual for its time of day.
+# Spans of hours up to the origin in which the air is compared with what is usual for that time.
 _RECENT_SPANS = (1, 6, 24)
 
 
 def autoregression(readings: DataFrame) -> DataFrame:
-    """Per city, the least-squares line from an hour's mean to the next one's, run six hours ahead."""
+    """Per city, the least-squares line from an hour's mean to the next, run six hours ahead."""
     city = "OVER (PARTITION BY city_name ORDER BY window_start)"
     follows = f"lag(window_start) {city} = window_start - INTERVAL 1 HOUR"
-    hours = hourly_aqi(readings).selectExpr("*", f"if({follows}, lag(avg_aqi) {city}, NULL) AS previous")
     lines = (
-        hours.groupBy("city_name")
+        hourly_aqi(readings)
+        .selectExpr("*", f"if({follows}, lag(avg_aqi) {city}, NULL) AS previous")
+        .groupBy("city_name")
         .agg(
-            F.expr("count(previous) AS pairs"),
+            F.count("previous").alias("pairs"),
             F.expr("min(previous) < max(previous) AS varies"),
             F.expr("regr_slope(avg_aqi, previous) AS slope"),
             F.expr("regr_intercept(avg_aqi, previous) AS intercept"),
-            F.expr("max(window_start) AS last_hour"),
+            F.max("window_start").alias("last_hour"),
             F.expr("max_by(avg_aqi, window_start) AS last_aqi"),
         )
         .where(f"pairs >= {_FEWEST_PAIRS} AND varies")
@@ -73,7 +74,7 @@ def backtest_errors(tested: DataFrame) -> DataFrame:
 
 
 def red_hour_probability(readings: DataFrame) -> DataFrame:
-    """Learn how likely a red hour is six hours ahead, and tell it for every origin of the final day."""
+    """Learn how likely a red hour is six hours ahead, and tell it for the final day's origins."""
     inputs = ["usual_ahead", "usual", *[f"excess_{span}" for span in _RECENT_SPANS]]
     is_red = f"actual_aqi >= {RED_FROM}"
     training, final_day = _examples(readings, inputs, label=is_red)
@@ -83,7 +84,9 @@ def red_hour_probability(readings: DataFrame) -> DataFrame:
     if 0 < red < examples:
         classifier = LogisticRegression(regParam=0.001, tol=1e-4)
         probability = f"1 / (1 + exp(-({_linear(classifier.fit(training), inputs)})))"
-    return final_day.selectExpr("city_name", "origin_hour", f"{is_red} AS is_red", f"{probability} AS probability")
+    return final_day.selectExpr(
+        "city_name", "origin_hour", f"{is_red} AS is_red", f"{probability} AS probability"
+    )
 
 
 def _linear(model: LinearRegressionModel | LogisticRegressionModel, inputs: list[str]) -> str:
@@ -115,9 +118,14 @@ def _described_hours(readings: DataFrame) -> DataFrame:
     earlier_days = "PARTITION BY city_name, pmod(hour_no, 24) div 3 ORDER BY hour_no"
     earlier_days += f" RANGE BETWEEN UNBOUNDED PRECEDING AND {HORIZON} PRECEDING"
     ahead = f"{city} RANGE BETWEEN {HORIZON} FOLLOWING AND {HORIZON} FOLLOWING"
+    recent = {
+        span: f"avg(level - daily_swing) OVER ({city} RANGE {span - 1} PRECEDING)"
+        for span in _RECENT_SPANS
+    }
     return (
         hourly_aqi(readings)
-        .select("*", hour_number("window_start").alias("hour_no"), F.expr("ln(greatest(avg_aqi, 1)) AS level"))
+        .withColumn("hour_no", hour_number("window_start"))
+        .selectExpr("*", "ln(greatest(avg_aqi, 1)) AS level")
         .selectExpr("*", f"avg(level) OVER ({city}) AS usual")
         .selectExpr("*", f"coalesce(avg(level - usual) OVER ({earlier_days}), 0) AS daily_swing")
         .selectExpr(
@@ -128,9 +136,6 @@ def _described_hours(readings: DataFrame) -> DataFrame:
             f"max(avg_aqi) OVER ({ahead}) AS actual_aqi",
             "usual",
             f"usual + max(daily_swing) OVER ({ahead}) AS usual_ahead",
-            *[
-                f"avg(level - daily_swing) OVER ({city} RANGE {span - 1} PRECEDING) - usual AS excess_{span}"
-                for span in _RECENT_SPANS
-            ],
+            *[f"{recent[span]} - usual AS excess_{span}" for span in _RECENT_SPANS],
         )
     )

@@ -12,11 +12,10 @@ import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from sensorlake.forecasting.arrays import Chunk, Weights, examples, sequence_starts, sum_over_tasks
+from sensorlake.forecasting.arrays import Chunk, Weights, examples, find_sequences, sum_over_tasks
 from sensorlake.forecasting.scaler import Scaler
 from sensorlake.reporting import LOG
 from sensorlake.schemas import FEATURES, HORIZON
-from sensorlake.sources.datasets import spread
 
 _LOWER_UNITS, _UPPER_UNITS = 64, 32
 _DROPOUT = 0.2
@@ -24,7 +23,7 @@ _BATCH_SIZE = 32
 _LEARNING_RATE = 0.001
 _SCORED_AT_ONCE = 256
 
-# An LSTM's matrix maps [input, previous output, 1] to its input, forget, output and candidate gates.
+# A layer maps [input, previous output, 1] to its input, forget, output and candidate gates.
 _SHAPES = {
     "lower": (4 * _LOWER_UNITS, len(FEATURES) + _LOWER_UNITS + 1),
     "upper": (4 * _UPPER_UNITS, _LOWER_UNITS + _UPPER_UNITS + 1),
@@ -32,36 +31,32 @@ _SHAPES = {
 }
 
 
-def fit(segments: DataFrame, scaler: Scaler, max_epochs: int = 50, patience: int = 5, seed: int = 0) -> Weights:
+def fit(
+    segments: DataFrame, scaler: Scaler, max_epochs: int = 50, patience: int = 5, seed: int = 0
+) -> Weights:
     """The weights of the epoch with the lowest validation error.
 
     Training stops once ``patience`` epochs in a row have brought no lower one.
     """
-    needed = ["features", "sequences", "training"]
-    training, validation = (
-        spread(segments.where(part), "city_name", "first_seq_no").select(*needed).persist()
-        for part in ("training > 0", "training < sequences")
-    )
+    training, validation = segments.where("training > 0"), segments.where("training < sequences")
     best = weights = initial_weights(seed)
     best_error, best_epoch = np.inf, 0
-    try:
-        for epoch in range(1, max_epochs + 1):
-            summed = sum_over_tasks(training, scaler, partial(_descend, weights, (seed, epoch)))
-            weights = _unpack(summed[1:] / summed[0])
-            values, squares = sum_over_tasks(validation, scaler, partial(_validate, weights))
-            LOG.info("epoch %d: validation mean squared error %.8f (scaled)", epoch, squares / values)
-            if squares / values < best_error:
-                best, best_error, best_epoch = weights, squares / values, epoch
-            elif epoch - best_epoch >= patience:
-                break
-    finally:
-        training.unpersist()
-        validation.unpersist()
+    for epoch in range(1, max_epochs + 1):
+        summed = sum_over_tasks(training, scaler, partial(_descend, weights, (seed, epoch)))
+        weights = _unpack(summed[1:] / summed[0])
+        targets, squares = sum_over_tasks(validation, scaler, partial(_validate, weights))
+        error = squares / targets * scaler.span[0] ** 2
+        LOG.info("epoch %d: validation mean squared error %.3f", epoch, error)
+        if error < best_error:
+            best, best_error, best_epoch = weights, error, epoch
+        elif epoch - best_epoch >= patience:
+            break
     return best
 
 
 def predict(weights: Weights, windows: np.ndarray) -> np.ndarray:
-    lower, _ = _forward(weights["lower"].astype(np.float32), windows.astype(np.float32).transpose(1, 2, 0))
+    steps = windows.astype(np.float32).transpose(1, 2, 0)
+    lower, _ = _forward(weights["lower"].astype(np.float32), steps)
     upper, _ = _forward(weights["upper"].astype(np.float32), lower)
     return (weights["dense"] @ _with_ones(upper[-1])).T.astype(float)
 
@@ -79,7 +74,9 @@ def initial_weights(seed: int) -> Weights:
     return weights
 
 
-def gradient(weights: Weights, windows: np.ndarray, targets: np.ndarray, kept: np.ndarray) -> Weights:
+def gradient(
+    weights: Weights, windows: np.ndarray, targets: np.ndarray, kept: np.ndarray
+) -> Weights:
     """The mean squared error's gradient; ``kept`` is the dropout mask between the two layers."""
     lower, lower_tape = _forward(weights["lower"], windows.transpose(1, 2, 0))
     upper, upper_tape = _forward(weights["upper"], lower * kept)
@@ -100,7 +97,7 @@ def _descend(shared: Weights, seed: tuple[int, int], chunks: Iterator[Chunk]) ->
     momentum, energy = np.zeros_like(packed), np.zeros_like(packed)
     steps = seen = 0
     for rows, segments in chunks:
-        starts = random.permutation(sequence_starts(segments, training=True)[2])
+        starts = random.permutation(find_sequences(segments, training=True).start)
         for windows, targets in examples(rows.astype(np.float32), starts, _BATCH_SIZE):
             draws = random.random((windows.shape[1], _LOWER_UNITS, len(windows)), dtype=np.float32)
             kept = (draws >= _DROPOUT) / np.float32(1 - _DROPOUT)
@@ -117,14 +114,14 @@ def _validate(weights: Weights, chunks: Iterator[Chunk]) -> np.ndarray:
     """One task's number of validation targets and their summed squared error."""
     totals = np.zeros(2)
     for rows, segments in chunks:
-        starts = sequence_starts(segments, training=False)[2]
+        starts = find_sequences(segments, training=False).start
         for windows, targets in examples(rows, starts, _SCORED_AT_ONCE):
             totals += targets.size, np.square(predict(weights, windows) - targets).sum()
     return totals
 
 
 def _forward(matrix: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, list]:
-    """Run one layer over inputs shaped (step, feature, sequence), taping what ``_backward`` needs."""
+    """Run a layer over inputs shaped (step, feature, sequence); the tape is for ``_backward``."""
     units, sequences = len(matrix) // 4, inputs.shape[2]
     output = cell = np.zeros((units, sequences), inputs.dtype)
     outputs, tape = [], []
@@ -141,7 +138,9 @@ def _forward(matrix: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, list]:
     return np.stack(outputs), tape
 
 
-def _backward(matrix: np.ndarray, tape: list, d_outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _backward(
+    matrix: np.ndarray, tape: list, d_outputs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Backpropagation through time: the gradients of one layer's matrix and of its inputs."""
     width = matrix.shape[1] - len(matrix) // 4 - 1
     d_matrix, d_inputs, d_output, d_cell = np.zeros_like(matrix), [], 0, 0
@@ -175,4 +174,5 @@ def _pack(weights: Weights) -> np.ndarray:
 def _unpack(packed: np.ndarray) -> Weights:
     """Views into ``packed``, so that a step on the vector moves the matrices too."""
     ends = np.cumsum([rows * columns for rows, columns in _SHAPES.values()])
-    return {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), np.split(packed, ends))}
+    parts = np.split(packed, ends)
+    return {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), parts)}

@@ -1,15 +1,22 @@
-"""Taking CSV text apart."""
+"""Taking CSV text apart.
+
+``from_csv`` pads short lines and forgives unclosed quotes, where old exports need both noticed.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from sensorlake.functions.numbers import parse_double
 from sensorlake.schemas import DOUBLE, TIMESTAMP
 
-_FIELD_AND_COMMA = r'\G((?:[^",]++|"[^"]*+")*+),'
+_FIELD = r'(?:[^",]++|"[^"]*+")*+'
 _QUOTED = r'"((?:[^"]++|"")*+)"'
-_EXPORT_TIME = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{1,6})?\z"
+
+# A bare cast would also take "NaN" or "1d" as a double, and "0417" as a year.
+_FORMS = {
+    DOUBLE: r"\A\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z",
+    TIMESTAMP: r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{1,6})?\z",
+}
 
 
 def non_empty_lines(text: Column | str) -> Column:
@@ -18,25 +25,29 @@ def non_empty_lines(text: Column | str) -> Column:
 
 
 def has_unclosed_quote(line: Column) -> Column:
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return quotes % 2 == 1
+    return F.regexp_count(line, F.lit('"')) % 2 == 1
 
 
-def quoted_fields(line: Column) -> Column:
-    """A line split at the commas outside double quotes; the fields keep their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+def has_fields(line: Column, count: int) -> Column:
+    """Whether all of a line's quotes are closed and it has exactly ``count`` fields."""
+    return line.rlike(rf"\A(?:{_FIELD},){{{count - 1}}}{_FIELD}\z")
 
 
-def unquote(field: Column) -> Column:
-    """A field's content: a doubled quote is one quote, and an empty field is null."""
-    content = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.contains('"'), content).otherwise(field)
+def split_fields(line: Column) -> Column:
+    """A line split at the commas outside double quotes, with null for an empty field."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    return F.transform(fields, _unquote)
 
 
-def typed_field(text: Column, kind: DataType) -> Column:
-    """A field as its column's type, null if it can't be read as one."""
-    if kind == DOUBLE:
-        return parse_double(text)
-    if kind == TIMESTAMP:
-        return F.when(text.rlike(_EXPORT_TIME), text.try_cast("timestamp"))
-    return text.try_cast(kind.simpleString())
+def typed_field(text: str, kind: DataType) -> Column:
+    """The SQL expression ``text`` as its column's type, null if it can't be read as one."""
+    typed = f"try_cast({text} AS {kind.simpleString()})"
+    if kind not in _FORMS:
+        return F.expr(typed)
+    return F.expr(f"if({text} RLIKE r'{_FORMS[kind]}', {typed}, NULL)")
+
+
+def _unquote(field: Column) -> Column:
+    """A field's content: a doubled quote inside quotes is one quote."""
+    content = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.contains('"'), content).otherwise(field)

@@ -1,4 +1,6 @@
-"""Reading JSON that is strict about syntax and lenient about types."""
+"""Reading JSON that is strict about syntax and lenient about types, and writing it back."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +18,8 @@ _STRICT = {
 def scan_object(text: Column, schema: StructType) -> Column:
     """Parse a JSON object once; ``complete_object`` takes the outcome apart.
 
-    ``from_json`` alone ignores whatever follows the first value, and returns the same nulls for
-    cut text as for ``{}``. Nesting the text before an end mark shows whether it was read to its end.
+    ``from_json`` alone ignores whatever follows the first value, and gives the same nulls for cut
+    text as for ``{}``. Nesting the text before an end mark shows whether it was read to its end.
     """
     nested = F.concat(F.lit('{"object":'), text, F.lit(',"ended":true}'))
     return F.from_json(nested, record(object=schema, ended=BooleanType(), fault=TEXT), _STRICT)
@@ -26,22 +28,37 @@ def scan_object(text: Column, schema: StructType) -> Column:
 def complete_object(scan: Column) -> Column:
     """The scanned object with mistyped fields null; null unless it was one complete JSON object.
 
-    A fault is either a mistyped field or bad syntax. Only faulty texts are read again to see which.
+    A fault is a mistyped field or bad syntax. Only faulty texts are read again to see which.
     """
     fault = scan["fault"]
     well_formed = F.from_json(fault, record(fault=TEXT), _STRICT)["fault"].isNull()
     return F.when(scan["ended"] & (fault.isNull() | well_formed), scan["object"])
 
 
-def json_source(as_variant: str, as_text: str) -> Column:
-    """A field's JSON text, from the same field parsed as variant and as string; null if absent.
+def json_source(as_variant: str, as_text: str, default: str = "null") -> Column:
+    """A field's JSON text, or ``default`` if it is absent, from two parses of that field.
 
-    Neither parse is faithful alone: as string, "85" loses its quotes; as variant, 85.0 becomes 85.
+    Neither is faithful alone: as text, "85" loses its quotes and null looks absent; as a variant,
+    85.0 becomes 85. Of all JSON values, only a string can be cast to binary.
     """
-    rendered = f"to_json({as_variant})"
-    return F.expr(f"""if({as_text} IS NULL OR {rendered} LIKE '"%', {rendered}, {as_text})""")
+    return F.expr(f"""CASE
+        WHEN {as_variant} IS NULL THEN '{default}'
+        WHEN try_cast({as_variant} AS binary) IS NOT NULL THEN {_quoted(as_text)}
+        ELSE coalesce({as_text}, 'null')
+    END""")
 
 
 def json_string(column: str) -> Column:
     """A text column as a JSON value."""
-    return F.expr(f"coalesce(to_json(CAST({column} AS variant)), 'null')")
+    return F.expr(_quoted(column))
+
+
+def json_object(members: Mapping[str, Column]) -> Column:
+    """A JSON object whose members are JSON text already."""
+    template = ",".join(f'"{name}":%s' for name in members)
+    return F.format_string(f"{{{template}}}", *members.values())
+
+
+def _quoted(column: str) -> str:
+    """``to_json`` takes no bare text, so it gets a list of one whose brackets are then removed."""
+    return f"btrim(to_json(array({column})), '[]')"

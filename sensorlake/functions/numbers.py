@@ -1,18 +1,10 @@
-"""Reading numbers from text, and exact rounding of means."""
+"""The form of a plain number, exactly rounded means, and error measures."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PLAIN_DECIMAL = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 
-# A bare cast also accepts "NaN", "Infinity", "1d" and hexadecimal notation.
-_FLOATING_POINT = r"\A\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
-
-
-def parse_double(text: Column) -> Column:
-    """Decimal or scientific notation as a double, null for anything else."""
-    return F.when(text.rlike(_FLOATING_POINT), text.try_cast("double"))
-
 
 def mean_half_away(column: str, decimals: int = 0) -> Column:
     """Aggregate: the mean of an integer column to ``decimals`` places, halves away from zero.
@@ -33,7 +25,7 @@ def mean_half_up(column: str) -> Column:
 
 
 def error_metrics(error: str, weight: str = "1") -> list[Column]:
-    """Aggregates ``mae``, ``rmse`` and ``bias`` over non-null errors that occur ``weight`` times."""
+    """Aggregates ``mae``, ``rmse`` and ``bias`` of non-null errors that occur ``weight`` times."""
     scored = f"sum(if({error} IS NULL, NULL, {weight}))"
     return [
         F.expr(f"sum({weight} * abs({error})) / {scored} AS mae"),

@@ -41,8 +41,8 @@ def hour_number(column: str) -> Column:
     return F.expr(f"floor(unix_seconds({column}) / 3600)")
 
 
-def plus_hours(time: Column | str, hours: Column | str) -> Column:
-    return F.timestamp_add("hour", hours, time)
+def plus_hours(time: Column | str, hours: Column | str | int) -> Column:
+    return F.timestamp_add("hour", F.lit(hours) if isinstance(hours, int) else hours, time)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

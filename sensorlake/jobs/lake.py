@@ -5,48 +5,58 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.times import parse_time
 from sensorlake.operators.flatten import serving_rows
-from sensorlake.operators.shaping import broadcast_if_small
+from sensorlake.operators.joins import lookup
 from sensorlake.reporting import LOG
 from sensorlake.session import materialize, shuffle_partitions
 from sensorlake.sources.lake import read_city, read_lake
 from sensorlake.sources.tables import Table
 
+_SMALLEST_FILE_LIMIT = 100_000
+_LARGEST_FILE_LIMIT = 2_000_000
+
 
 def city_history(spark: SparkSession, lake_path: str, city: str) -> DataFrame:
     """One city's readings, from that city's folder alone."""
-    return serving_rows(read_city(spark, lake_path, city)).select("timestamp", "idx", "station_name", "aqi", "pm25")
+    readings = serving_rows(read_city(spark, lake_path, city))
+    return readings.select("timestamp", "idx", "station_name", "aqi", "pm25")
 
 
 def storage_report(spark: SparkSession, lake_path: str) -> DataFrame:
     """Rows, data files and bytes per city folder. No column of the files is read."""
-    files = read_lake(spark, lake_path, with_files=True).groupBy("city_name", "file_path", "file_size").count()
+    rows = read_lake(spark, lake_path, with_files=True)
+    files = rows.groupBy("city_name", "file_path", "file_size").count()
     cities = materialize(
         files.groupBy("city_name").agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("count(*) AS file_count"),
-            F.expr("sum(file_size) AS total_bytes"),
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("file_count"),
+            F.sum("file_size").alias("total_bytes"),
         )
     )
     return cities.withColumn("lake_bytes", cities.agg(F.sum("total_bytes")).scalar())
 
 
-def compact_lake(spark: SparkSession, lake_path: str, target: Table, rows_per_file: int = 1_000_000) -> None:
-    """Rewrite the lake by city and poll date, in one file per folder of up to ``rows_per_file`` rows.
+def compact_lake(lake_path: str, target: Table, rows_per_file: int | None = None) -> None:
+    """Rewrite the lake by city and poll date, in one file per folder of up to ``rows_per_file``.
 
-    A larger folder is dealt out over as many tasks as it gets files, by each row's place in its
-    source file: that is the same in a retried task, and differs even among identical rows. The
-    result replaces ``target`` only if it has as many rows as the source, which is never changed.
+    That limit defaults to a task's even share, kept between 100,000 and 2,000,000 rows. A larger
+    folder is dealt out over as many tasks as it gets files, by each row's place in its source
+    file: that is the same in a retried task, and differs even among identical rows. The result
+    replaces ``target`` only if it has as many rows as the source, which is never changed.
     """
-    rows = read_lake(spark, lake_path, with_files=True).withColumns(
-        {"city_name": F.expr("nullif(city_name, '')"), "poll_date": F.to_date(parse_time("fetch_timestamp"))}
+    rows = (
+        read_lake(target.spark, lake_path, with_files=True)
+        .withColumn("city_name", F.expr("nullif(city_name, '')"))
+        .withColumn("poll_date", F.to_date(parse_time("fetch_timestamp")))
+        .withColumn("folder", F.xxhash64("city_name", "poll_date"))
     )
-    rows = rows.withColumn("folder", F.expr("xxhash64(city_name, poll_date)"))
     folders = materialize(rows.groupBy("folder").count())
-    is_large = f"count > {rows_per_file:d}"
-    rows_before, large_count = folders.selectExpr("coalesce(sum(count), 0)", f"count_if({is_large})").first()
-    large = folders.where(is_large).selectExpr("folder", f"ceil(count / {rows_per_file:d}) AS files")
-    dealt = rows.join(broadcast_if_small(large, large_count), "folder", "left").repartition(
-        max(shuffle_partitions(spark), rows_before // rows_per_file),
+    rows_before = folders.agg(F.sum("count")).first()[0] or 0
+    tasks = shuffle_partitions(target.spark)
+    if rows_per_file is None:
+        rows_per_file = min(max(rows_before // tasks, _SMALLEST_FILE_LIMIT), _LARGEST_FILE_LIMIT)
+    files = folders.select("folder", F.ceil(F.col("count") / rows_per_file).alias("files"))
+    dealt = rows.join(lookup(files.where("files > 1")), "folder", "left").repartition(
+        max(tasks, rows_before // rows_per_file),
         "folder",
         F.expr("pmod(xxhash64(file_path, row_index), coalesce(files, 1))"),
     )
@@ -64,13 +74,13 @@ def folder_report(compacted: Table) -> DataFrame:
     """Rows, check sums and files of each folder of a compacted lake."""
     rows = compacted.read().withColumn("file", F.input_file_name())
     files = rows.groupBy("city_name", "poll_date", "file").agg(
-        F.expr("count(*) AS row_count"),
+        F.count("*").alias("row_count"),
         F.expr("coalesce(sum(aqi), 0) AS aqi_sum"),
         F.expr("sum(greatest(size(iaqi), 0)) AS sensor_entries"),
     )
     return files.groupBy("city_name", "poll_date").agg(
-        F.expr("sum(row_count) AS row_count"),
-        F.expr("sum(aqi_sum) AS aqi_sum"),
-        F.expr("sum(sensor_entries) AS sensor_entries"),
-        F.expr("count(*) AS file_count"),
+        F.sum("row_count").alias("row_count"),
+        F.sum("aqi_sum").alias("aqi_sum"),
+        F.sum("sensor_entries").alias("sensor_entries"),
+        F.count("*").alias("file_count"),
     )

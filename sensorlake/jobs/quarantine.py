@@ -18,7 +18,7 @@ def quarantine_messages(messages: DataFrame, quarantine: KeyedStore) -> dict[str
     """Record the messages that have no key, with their payloads; gives the good and bad counts."""
     counts = Observation()
     judged = with_reason(flat_readings(messages, measures=())).observe(
-        counts, F.expr("count_if(reason IS NULL) AS good"), F.expr("count(reason) AS bad")
+        counts, F.expr("count_if(reason IS NULL) AS good"), F.count("reason").alias("bad")
     )
     quarantine.upsert(judged.where("reason IS NOT NULL"))
     LOG.info("%(good)d good messages, %(bad)d quarantined", counts.get)

@@ -1,11 +1,8 @@
-"""Filling and trimming the serving stores."""
+"""Filling the serving stores from the lake."""
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import instant
 from sensorlake.operators.dashboards import rows_per_city
 from sensorlake.operators.flatten import documents, serving_rows
 from sensorlake.operators.hourly import hourly_metrics
@@ -35,8 +32,7 @@ def sync_documents(lake: DataFrame, collection: Store) -> int:
         LOG.warning("the lake is empty, so the collection now holds no documents")
         return 0
     stored = collection.read()
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "pretty": "true"})
-    report("sample", stored.limit(1).select(as_json.alias("document")))
+    report("sample document", stored.limit(1))
     LOG.info("collection replaced with %d documents", total)
     report("documents per city", rows_per_city(stored))
     return total
@@ -50,6 +46,7 @@ def backfill_hourly_metrics(lake: DataFrame, table: KeyedStore) -> None:
 
 def load_keyed_serving_table(readings: DataFrame, table: KeyedStore, quarantine: Store) -> None:
     """Start a keyed serving table from a plain one; of a key's rows, the last one loaded stands."""
+    table.create()
     table.replace(_one_per_key(readings, ["row_id"], quarantine))
 
 
@@ -61,72 +58,23 @@ def merge_lake(lake: DataFrame, table: KeyedStore, quarantine: Store) -> None:
     """
     decisive = ["aqi", "pm25"]
     remaining = [name for name in SERVING.names if name not in (*READING_KEY, *decisive)]
+    table.create()
     table.upsert(_one_per_key(serving_rows(lake), [*decisive, *remaining], quarantine))
 
 
-def _one_per_key(rows: DataFrame, order: list[str], quarantine: Store) -> DataFrame:
-    """Each key's standing row. The quarantine is replaced with the rows that have no full key."""
-    quarantine.replace(having(rows.withColumn("reason", null_key_reason(READING_KEY)), "reason"))
-    return newest(having(rows, *READING_KEY), READING_KEY, order)
-
-
 def merge_actions(table: KeyedTable) -> DataFrame:
     """Every key with its aqi and pm25, and whether the last merge inserted, updated or kept it."""
-    action = f"""CASE
-        WHEN max(write_no) < {table.last_write_no()} THEN 'kept'
-        WHEN count(*) = 1 THEN 'inserted'
-        ELSE 'updated'
-    END"""
-    return (
-        table.versions()
-        .groupBy(*READING_KEY)
-        .agg(
-            F.expr("max_by(aqi, write_no) AS aqi"),
-            F.expr("max_by(pm25, write_no) AS pm25"),
-            F.expr(f"{action} AS action"),
-        )
+    action = (
+        F.when(F.max("write_no") < table.last_write_no(), "kept")
+        .when(F.count("*") == 1, "inserted")
+        .otherwise("updated")
     )
+    standing = [F.max_by(name, "write_no").alias(name) for name in ("aqi", "pm25")]
+    return table.versions().groupBy(*READING_KEY).agg(*standing, action.alias("action"))
 
 
-def apply_retention(readings: DataFrame, table: Store, days: int = 30, as_of: datetime | None = None) -> DataFrame:
-    """Store the readings of the last ``days`` before ``as_of``, and those without a time.
-
-    ``as_of`` defaults to the newest reading. Gives what was removed and kept per city.
-    ``readings`` may be the current contents of ``table`` if that is a file table.
-    """
-    end = readings.agg(F.max("timestamp")).scalar() if as_of is None else instant(as_of)
-    too_old = F.coalesce(F.col("timestamp") < end - F.expr(f"INTERVAL {24 * days:d} HOURS"), F.lit(False))
-    table.replace(readings.where(~too_old))
-    removed = readings.where(too_old).selectExpr("city_name", "timestamp", "false AS stays")
-    kept = table.read().selectExpr("city_name", "timestamp", "true AS stays")
-    return (
-        kept.unionByName(removed)
-        .groupBy("city_name")
-        .agg(
-            F.expr("count_if(NOT stays) AS removed"),
-            F.expr("count_if(stays) AS kept"),
-            F.expr("count_if(timestamp IS NULL) AS undated"),
-            F.expr("min(if(stays, timestamp, NULL)) AS oldest_kept"),
-        )
-    )
-
-
-def expire_readings(table: KeyedTable, now: Column, hours_to_live: int = 24) -> DataFrame:
-    """Rewrite the realtime readings with only the newest version of each key that is still live.
-
-    A key lives for ``hours_to_live`` from its last message's arrival, whatever its poll time.
-    Gives the live and expired readings per city.
-    """
-    is_live = F.expr(f"logged_at + INTERVAL {hours_to_live:d} HOURS") > now
-    expired = table.read(bookkeeping=True).where(~is_live).selectExpr("city_name", "timestamp", "false AS lives")
-    table.compact(keep=is_live)
-    live = table.read().selectExpr("city_name", "timestamp", "true AS lives")
-    return (
-        live.unionByName(expired)
-        .groupBy("city_name")
-        .agg(
-            F.expr("count_if(lives) AS live"),
-            F.expr("count_if(NOT lives) AS expired"),
-            F.expr("min(if(lives, timestamp, NULL)) AS oldest_live"),
-        )
-    )
+def _one_per_key(rows: DataFrame, order: list[str], quarantine: Store) -> DataFrame:
+    """Each key's standing row. The quarantine is replaced with the rows that have no full key."""
+    keyless = rows.where(" OR ".join(f"{name} IS NULL" for name in READING_KEY))
+    quarantine.replace(keyless.withColumn("reason", null_key_reason(READING_KEY)))
+    return newest(having(rows, *READING_KEY), READING_KEY, order)

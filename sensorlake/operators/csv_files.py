@@ -4,36 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.csv_text import (
+    has_fields,
     has_unclosed_quote,
     non_empty_lines,
-    quoted_fields,
+    split_fields,
     typed_field,
-    unquote,
 )
 from sensorlake.functions.numbers import PLAIN_DECIMAL
 from sensorlake.operators.shaping import with_parsed
 from sensorlake.schemas import FEATURES, SERVING, WINDOW
 
+_NUMBERS_OR_NOTHING = rf"\A(?:(?:{PLAIN_DECIMAL})?,)*+(?:{PLAIN_DECIMAL})?\z"
 
-def split_export_lines(lines: DataFrame) -> DataFrame:
-    """The lines below the headers with their ``fields``, and a ``reason`` if a line is broken."""
+
+def broken_export_lines(lines: DataFrame) -> DataFrame:
+    """The lines below the headers that don't split into the serving columns, with a ``reason``."""
     line = F.col("line_text")
-    reason = F.when(has_unclosed_quote(line), "unclosed_quote").when(
-        F.size("fields") != len(SERVING), "wrong_field_count"
-    )
-    return with_parsed(lines.where("line_no != 1"), "fields", quoted_fields(line)).withColumn("reason", reason)
+    reason = F.when(has_unclosed_quote(line), "unclosed_quote").otherwise("wrong_field_count")
+    broken = lines.where("line_no != 1").where(~has_fields(line, len(SERVING)))
+    return broken.withColumn("reason", reason)
 
 
-def typed_export_rows(split_lines: DataFrame) -> DataFrame:
+def typed_export_rows(lines: DataFrame) -> DataFrame:
     """The sound lines as ``line_id`` and the serving columns; unreadable values become null."""
-    sound = with_parsed(split_lines.where("reason IS NULL"), "values", F.transform("fields", unquote))
-    return sound.select(
-        "line_id",
-        *[
-            typed_field(F.expr(f"get(values, {place})"), column.dataType).alias(column.name)
-            for place, column in enumerate(SERVING)
-        ],
-    )
+    line = F.col("line_text")
+    sound = lines.where("line_no != 1").where(has_fields(line, len(SERVING)))
+    columns = [
+        typed_field(f"get(fields, {place})", column.dataType).alias(column.name)
+        for place, column in enumerate(SERVING)
+    ]
+    return with_parsed(sound, "fields", split_fields(line)).select("line_id", *columns)
 
 
 def parse_window_files(files: DataFrame) -> DataFrame:
@@ -43,30 +43,36 @@ def parse_window_files(files: DataFrame) -> DataFrame:
     bad_value or ok. Where it is ok, ``window`` holds the rows with the features in their fixed
     order, whatever the file's, and null for an empty or absent cell.
     """
-    features = f"array{FEATURES!r}"
-    lined = with_parsed(files, "lines", non_empty_lines("csv_text"))
-    headed = with_parsed(lined, "header", F.expr("split(coalesce(get(lines, 0), ''), ',')")).selectExpr(
-        "*",
-        "greatest(size(lines) - 1, 0) AS row_count",
-        f"array_join(array_except({features}, header), ',') AS missing_columns",
-    )
-    places = F.expr(f"transform({features}, name -> CAST(array_position(header, name) - 1 AS int))")
-    cells = F.expr(f"""CASE WHEN missing_columns = '' AND row_count = {WINDOW} THEN transform(
-        transform(slice(lines, 2, {WINDOW}), line -> split(line, ',')),
-        row -> transform(places, place -> coalesce(get(row, place), ''))) END""")
-    with_cells = with_parsed(with_parsed(headed, "places", places), "cells", cells)
-    readable = F.forall(F.flatten("cells"), lambda cell: cell.rlike(rf"\A(?:{PLAIN_DECIMAL})?\z"))
+    readable = F.array_join(F.flatten("cells"), ",").rlike(_NUMBERS_OR_NOTHING)
     status = (
-        F.when(F.expr("missing_columns != ''"), "missing_columns")
-        .when(F.expr(f"row_count != {WINDOW}"), "wrong_length")
+        F.when(F.col("missing_columns") != "", "missing_columns")
+        .when(F.col("row_count") != WINDOW, "wrong_length")
         .when(readable, "ok")
         .otherwise("bad_value")
     )
-    return with_parsed(with_cells, "status", status).selectExpr(
+    numbers = "transform(cells, row -> transform(row, cell -> double(if(cell = '', NULL, cell))))"
+    return with_parsed(_with_feature_cells(files), "status", status).selectExpr(
         *files.columns,
         "status",
         "row_count",
         "missing_columns",
-        """CASE WHEN status = 'ok' THEN transform(
-            cells, row -> transform(row, cell -> CAST(if(cell = '', NULL, cell) AS double))) END AS window""",
+        f"if(status = 'ok', {numbers}, NULL) AS window",
+    )
+
+
+def _with_feature_cells(files: DataFrame) -> DataFrame:
+    """Add ``row_count``, ``missing_columns`` and, if both are in order, the feature ``cells``."""
+    features = f"array{FEATURES!r}"
+    header = F.expr("split(coalesce(get(lines, 0), ''), ',')")
+    places = F.expr(f"transform({features}, name -> int(array_position(header, name)) - 1)")
+    cells = F.expr(f"""CASE WHEN missing_columns = '' AND row_count = {WINDOW} THEN transform(
+        transform(slice(lines, 2, {WINDOW}), line -> split(line, ',')),
+        row -> transform(places, place -> coalesce(get(row, place), ''))) END""")
+    files = with_parsed(files, "lines", non_empty_lines("csv_text"))
+    files = with_parsed(files, "header", header)
+    files = with_parsed(files, "places", places).selectExpr(
+        "*",
+        "greatest(size(lines) - 1, 0) AS row_count",
+        f"array_join(array_except({features}, header), ',') AS missing_columns",
     )
+    return with_parsed(files, "cells", cells)

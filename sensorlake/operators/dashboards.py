@@ -19,11 +19,11 @@ _RECENCY = ("timestamp", "row_id")
 def city_summary(readings: DataFrame) -> DataFrame:
     """Size, aqi and time range of each city, worst mean aqi first."""
     cities = readings.groupBy("city_name").agg(
-        F.expr("count(*) AS records"),
+        F.count("*").alias("records"),
         mean_half_away("aqi", decimals=1).alias("avg_aqi"),
-        F.expr("max(aqi) AS max_aqi"),
-        F.expr("min(timestamp) AS oldest"),
-        F.expr("max(timestamp) AS latest"),
+        F.max("aqi").alias("max_aqi"),
+        F.min("timestamp").alias("oldest"),
+        F.max("timestamp").alias("latest"),
     )
     summary = ranked(cities, [F.desc_nulls_last("avg_aqi"), F.asc_nulls_last("city_name")])
     return summary.withColumn("total_records", summary.agg(F.sum("records")).scalar())
@@ -32,9 +32,9 @@ def city_summary(readings: DataFrame) -> DataFrame:
 def document_summary(documents: DataFrame) -> DataFrame:
     """Count and aqi of each city's measurement documents, largest city first."""
     cities = documents.groupBy("city_name").agg(
-        F.expr("count(*) AS documents"),
+        F.count("*").alias("documents"),
         mean_half_up("aqi").cast("int").alias("avg_aqi"),
-        F.expr("max(aqi) AS max_aqi"),
+        F.max("aqi").alias("max_aqi"),
     )
     return ranked(cities, [F.desc("documents"), F.asc_nulls_last("city_name")])
 
@@ -42,7 +42,7 @@ def document_summary(documents: DataFrame) -> DataFrame:
 def status_lines(readings: DataFrame) -> DataFrame:
     """The status report's line for each city, largest first; null without a name or any aqi."""
     cities = readings.groupBy("city_name").agg(
-        F.expr("count(*) AS records"), mean_half_away("aqi").cast("long").alias("avg_aqi")
+        F.count("*").alias("records"), mean_half_away("aqi").cast("long").alias("avg_aqi")
     )
     line = "'  ' || city_name || ': ' || records || ' records (avg AQI: ' || avg_aqi || ')'"
     lines = cities.selectExpr("city_name", "records", f"{line} AS line")
@@ -63,7 +63,7 @@ def aqi_trend(
         in_range = in_range.where(F.col("timestamp") >= instant(start))
     if end is not None:
         in_range = in_range.where(F.col("timestamp") <= instant(end))
-    return in_range.groupBy("timestamp", "city_name").agg(F.expr("avg(aqi) AS avg_aqi"))
+    return in_range.groupBy("timestamp", "city_name").agg(F.avg("aqi").alias("avg_aqi"))
 
 
 def latest_per_city(readings: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def newest_readings(readings: DataFrame, count: int = 10) -> DataFrame:
 def recent_readings(latest_readings: DataFrame, count: int = 20) -> DataFrame:
     """Each city's newest rows of the realtime readings table."""
     order = [F.desc("timestamp"), F.asc("station_name")]
-    return top_per_group(latest_readings, "city_name", order, count).select(
+    return top_per_group(latest_readings, ["city_name"], order, count).select(
         "city_name", "position", "timestamp", "station_name", "aqi", "pm25"
     )
 
@@ -89,15 +89,29 @@ def recent_readings(latest_readings: DataFrame, count: int = 20) -> DataFrame:
 def station_board(readings: DataFrame) -> DataFrame:
     """Each named station's newest reading with its colour band; nulls aren't filled."""
     station = ["city_name", "station_name"]
-    shown = having(readings, *station, "timestamp").selectExpr(*station, *_RECENCY, "idx", "aqi", *MEASURES)
-    board = newest(shown, station, _RECENCY).withColumn("band", aqi_band())
-    return board.selectExpr(*station, "timestamp", "idx", "aqi", "band", *MEASURES)
+    board = newest(having(readings, *station, "timestamp"), station, _RECENCY)
+    return board.select(*station, "timestamp", "idx", "aqi", aqi_band().alias("band"), *MEASURES)
+
+
+def city_gauges(newest_polls: DataFrame) -> DataFrame:
+    """From the readings of one poll per city: its mean aqi, colour band and worst station."""
+    worst_first = F.expr("if(aqi IS NULL, NULL, struct(-CAST(aqi AS bigint), station_name))")
+    cities = newest_polls.groupBy("city_name").agg(
+        F.max("timestamp").alias("polled_at"),
+        F.count("*").alias("stations"),
+        F.avg("aqi").alias("avg_aqi"),
+        F.min_by("station_name", worst_first).alias("worst_station"),
+    )
+    return cities.withColumn("band", aqi_band("avg_aqi"))
 
 
 def band_counts(readings: DataFrame) -> DataFrame:
     """How many of each city's readings lie in each colour band, and which share that is."""
-    bands = readings.groupBy("city_name", aqi_band().alias("band")).agg(F.expr("count(*) AS readings"))
-    return bands.selectExpr("*", "readings / sum(readings) OVER (PARTITION BY city_name) AS share")
+    return (
+        readings.groupBy("city_name", aqi_band().alias("band"))
+        .agg(F.count("*").alias("readings"))
+        .selectExpr("*", "readings / sum(readings) OVER (PARTITION BY city_name) AS share")
+    )
 
 
 def pm25_heatmap(readings: DataFrame) -> DataFrame:
@@ -105,5 +119,5 @@ def pm25_heatmap(readings: DataFrame) -> DataFrame:
     return (
         having(readings, "timestamp")
         .groupBy("city_name", F.expr("hour(timestamp) AS hour_of_day"))
-        .agg(F.expr("count(pm25) AS pm25_count"), F.expr("avg(pm25) AS avg_pm25"))
+        .agg(F.count("pm25").alias("pm25_count"), F.avg("pm25").alias("avg_pm25"))
     )

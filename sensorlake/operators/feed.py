@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, VariantType
 
-from sensorlake.functions.json_text import complete_object, json_source, json_string, scan_object
-from sensorlake.operators.shaping import with_parsed
-from sensorlake.schemas import NESTED_READING, TEXT, TOPICS, record
+from sensorlake.functions.json_text import (
+    complete_object,
+    json_object,
+    json_source,
+    json_string,
+    scan_object,
+)
+from sensorlake.functions.times import poll_time
+from sensorlake.operators.shaping import having, with_parsed
+from sensorlake.schemas import NESTED_READING, REJECTED_TOPIC, TEXT, TOPICS, record
 
 # Keys that a response's data must have, even if only with null, in the order they are checked.
 REQUIRED_KEYS = ("aqi", "city.name", "city.geo", "time.s", "time.tz", "time.v", "time.iso")
@@ -19,68 +26,86 @@ _DEFAULTS = {"city.location": '""', "iaqi": "{}", "attributions": "[]", "forecas
 # Message fields that the poller knows itself; the others come from the response's data.
 _POLL_FIELDS = ("fetch_timestamp", "city_name")
 _DATA = StructType([field for field in NESTED_READING if field.name not in _POLL_FIELDS])
+_REQUIRED_DATA = StructType([_DATA["aqi"], _DATA["city"], _DATA["time"]])
+
+_REASON = """CASE
+    WHEN http_status IS NULL THEN 'no_response'
+    WHEN http_status != 200 THEN 'http_error'
+    WHEN as_variant IS NULL THEN 'malformed_json'
+    WHEN as_variant.status IS DISTINCT FROM 'ok' THEN 'status_not_ok'
+    WHEN absent IS NOT NULL THEN 'missing_key'
+END"""
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """The responses that can't become readings, with ``reason`` and the first ``missing_key``."""
-    required_roots = {key.partition(".")[0] for key in REQUIRED_KEYS}
-    fields = StructType([field for field in _DATA if field.name in required_roots])
-    judged = _judge(responses, fields).where("reason IS NOT NULL")
-    return judged.selectExpr(
-        *responses.columns, "reason", "if(reason = 'missing_key', absent, NULL) AS missing_key"
+    return having(_judge(responses, _REQUIRED_DATA), "reason").drop("as_variant")
+
+
+def response_messages(
+    responses: DataFrame, topics: Sequence[str] = TOPICS, rejected_topic: str = REJECTED_TOPIC
+) -> DataFrame:
+    """A reading on each of ``topics`` per sound response; its values keep their JSON type.
+
+    Any other response goes to ``rejected_topic`` as it is, with its reason.
+    """
+    sound = F.col("reason").isNull()
+    as_text = F.when(sound, F.from_json("body", record(data=_with_leaves(_DATA, TEXT))))
+    reading = json_object({name: json_string(name) for name in _POLL_FIELDS} | _members(_DATA))
+    rejection = F.to_json(F.struct(*responses.columns, "reason", "missing_key"))
+    routed = with_parsed(_judge(responses, _DATA), "as_text", as_text).select(
+        "response_id",
+        "station_uid",
+        F.when(sound, F.lit(list(topics))).otherwise(F.lit([rejected_topic])).alias("topic"),
+        F.when(sound, reading).otherwise(rejection).alias("payload"),
     )
-
-
-def reading_messages(responses: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
-    """One message per accepted response and topic. Values keep their JSON type and content."""
-    accepted = _judge(responses, _DATA).where("reason IS NULL")
-    as_text = F.from_json("body", record(data=_with_leaves(_DATA, TEXT)))
-    members = {name: json_string(name) for name in _POLL_FIELDS} | _data_members(_DATA)
-    shaped = with_parsed(accepted, "as_text", as_text).select(
-        "response_id", "station_uid", _json_object(members).alias("payload")
+    return routed.withColumn("topic", F.explode("topic"))
+
+
+def cycle_report(responses: DataFrame) -> DataFrame:
+    """Per poll cycle and city: the stations asked, and how many requests gave a reading."""
+    return (
+        _judge(responses, _REQUIRED_DATA)
+        .groupBy(poll_time(), "city_name")
+        .agg(
+            F.count_distinct("station_uid").alias("stations"),
+            F.count("*").alias("requests"),
+            F.expr("count_if(reason IS NULL) AS accepted"),
+            F.expr("count_if(reason = 'no_response') AS timeouts"),
+        )
     )
-    return shaped.withColumn("topic", F.explode(F.lit(list(topics))))
 
 
 def _judge(responses: DataFrame, fields: StructType) -> DataFrame:
     """Parse the body with variant leaves, which tell a key holding null from an absent one."""
     schema = record(status=TEXT, data=_with_leaves(fields, VariantType()))
     scanned = with_parsed(responses, "scan", scan_object(F.col("body"), schema))
-    parsed = with_parsed(scanned, "as_variant", complete_object(F.col("scan")))
     absent = " ".join(f"WHEN as_variant.data.{key} IS NULL THEN '{key}'" for key in REQUIRED_KEYS)
-    reason = """CASE
-        WHEN http_status IS NULL THEN 'no_response'
-        WHEN http_status != 200 THEN 'http_error'
-        WHEN as_variant IS NULL THEN 'malformed_json'
-        WHEN as_variant.status IS DISTINCT FROM 'ok' THEN 'status_not_ok'
-        WHEN absent IS NOT NULL THEN 'missing_key'
-    END"""
-    return parsed.selectExpr("*", f"CASE {absent} END AS absent").withColumn("reason", F.expr(reason))
-
-
-def _with_leaves(fields: StructType, leaf: DataType) -> StructType:
-    """The same nesting of objects, with every other field typed as ``leaf``."""
-    return record(
-        **{
-            field.name: _with_leaves(field.dataType, leaf) if isinstance(field.dataType, StructType) else leaf
-            for field in fields
-        }
+    return (
+        with_parsed(scanned, "as_variant", complete_object(F.col("scan")))
+        .selectExpr("*", f"CASE {absent} END AS absent")
+        .selectExpr("*", f"{_REASON} AS reason")
+        .selectExpr("*", "if(reason = 'missing_key', absent, NULL) AS missing_key")
+        .drop("scan", "absent")
     )
 
 
-def _data_members(fields: StructType, parent: str = "") -> dict[str, Column]:
+def _with_leaves(kind: DataType, leaf: DataType) -> DataType:
+    """The same nesting of objects, with everything else typed as ``leaf``."""
+    if not isinstance(kind, StructType):
+        return leaf
+    return record(**{field.name: _with_leaves(field.dataType, leaf) for field in kind})
+
+
+def _members(fields: StructType, parent: str = "") -> dict[str, Column]:
     """The JSON text of each field, as the response gave it or by its default."""
     members = {}
     for field in fields:
         key = parent + field.name
         if isinstance(field.dataType, StructType):
-            members[field.name] = _json_object(_data_members(field.dataType, f"{key}."))
+            members[field.name] = json_object(_members(field.dataType, f"{key}."))
         else:
-            given = json_source(f"as_variant.data.{key}", f"as_text.data.{key}")
-            members[field.name] = F.coalesce(given, F.lit(_DEFAULTS.get(key, "null")))
+            members[field.name] = json_source(
+                f"as_variant.data.{key}", f"as_text.data.{key}", _DEFAULTS.get(key, "null")
+            )
     return members
-
-
-def _json_object(members: dict[str, Column]) -> Column:
-    pairs = [F.concat(F.lit(f'"{name}":'), value) for name, value in members.items()]
-    return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))

@@ -19,7 +19,8 @@ _NESTED_PLACES = {
 
 def documents(lake: DataFrame) -> DataFrame:
     """The 21 fields of a measurement document. Anything absent is null, never a failure."""
-    return lake.selectExpr(*[f"{_NESTED_PLACES.get(name, name)} AS {name}" for name in DOCUMENT.names])
+    fields = [f"{_NESTED_PLACES.get(name, name)} AS {name}" for name in DOCUMENT.names]
+    return lake.selectExpr(*fields)
 
 
 def serving_rows(lake: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.numbers import PLAIN_DECIMAL
+from sensorlake.operators.joins import lookup
 
 _FOUR_NUMBERS = r"\A" + ",".join([f" *{PLAIN_DECIMAL} *"] * 4) + r"\z"
 
@@ -41,12 +42,12 @@ def assign_stations(stations: DataFrame, cities: DataFrame) -> DataFrame:
     """
     box_cells = (
         city_boxes(cities)
-        .selectExpr("*", f"explode(sequence({_cell('south', 90)}, {_cell('north', 90)})) AS box_row")
-        .selectExpr("*", f"explode(sequence({_cell('west', 180)}, {_cell('east', 180)})) AS box_column")
+        .selectExpr("*", f"explode(sequence({_row('south')}, {_row('north')})) AS box_row")
+        .selectExpr("*", f"explode(sequence({_column('west')}, {_column('east')})) AS box_column")
     )
-    contains = f"""box_row = {_cell("lat", 90)} AND box_column = {_cell("lon", 180)}
+    contains = f"""box_row = {_row("lat")} AND box_column = {_column("lon")}
         AND lat BETWEEN south AND north AND lon BETWEEN west AND east"""
-    return stations.join(box_cells, F.expr(contains), "left").selectExpr(
+    return stations.join(lookup(box_cells), F.expr(contains), "left").selectExpr(
         "uid",
         "city_name",
         "station_name",
@@ -54,6 +55,14 @@ def assign_stations(stations: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def _row(latitude: str) -> str:
+    return _cell(latitude, 90)
+
+
+def _column(longitude: str) -> str:
+    return _cell(longitude, 180)
+
+
 def _cell(degrees: str, limit: int) -> str:
     """The grid line below a coordinate. Values off the globe fall into the outermost cell."""
     return f"floor(least(greatest({degrees}, -{limit}), {limit}) / {_CELL_DEGREES})"

@@ -8,30 +8,35 @@ from pyspark.sql import functions as F
 from sensorlake.functions.times import clock_hour
 from sensorlake.operators.ranking import top_per_group
 from sensorlake.operators.shaping import having
-from sensorlake.schemas import REALTIME_MEASURES
+from sensorlake.schemas import HOUR_KEY, REALTIME_MEASURES
+from sensorlake.session import materialize
 
+# On a stream, an hour is closed once a poll time this far past its end has been seen.
+GRACE_PERIOD = "10 minutes"
 
-def hourly_metrics(readings: DataFrame, watermark: str | None = None) -> DataFrame:
+
+def hourly_metrics(readings: DataFrame, grace_period: str = GRACE_PERIOD) -> DataFrame:
     """One row per city and clock hour of poll time, for a table or a stream of readings.
 
-    Readings without city or time are left out, before they could move a stream's ``watermark``.
+    Readings without city or time are left out, before they could move a stream's watermark.
     ``record_count`` counts readings and ``aqi_count`` those with an aqi.
     """
     usable = having(readings, "city_name", "timestamp")
-    if watermark:
-        usable = usable.withWatermark("timestamp", watermark)
+    if usable.isStreaming:
+        usable = usable.withWatermark("timestamp", grace_period)
     metrics = {
-        "avg_aqi": "avg(aqi)",
-        "max_aqi": "max(aqi)",
-        "min_aqi": "min(aqi)",
-        **{f"avg_{measure}": f"avg({measure})" for measure in REALTIME_MEASURES},
-        "record_count": "count(*)",
-        "aqi_count": "count(aqi)",
+        "avg_aqi": F.avg("aqi"),
+        "max_aqi": F.max("aqi"),
+        "min_aqi": F.min("aqi"),
+        **{f"avg_{measure}": F.avg(measure) for measure in REALTIME_MEASURES},
+        "record_count": F.count("*"),
+        "aqi_count": F.count("aqi"),
     }
-    return (
-        usable.groupBy("city_name", F.window("timestamp", "1 hour"))
-        .agg(*[F.expr(f"{aggregate} AS {name}") for name, aggregate in metrics.items()])
-        .selectExpr("city_name", "window.start AS window_start", "window.end AS window_end", *metrics)
+    hours = usable.groupBy("city_name", F.window("timestamp", "1 hour")).agg(
+        *[aggregate.alias(name) for name, aggregate in metrics.items()]
+    )
+    return hours.selectExpr(
+        "city_name", "window.start AS window_start", "window.end AS window_end", *metrics
     )
 
 
@@ -44,33 +49,34 @@ def hourly_aqi(readings: DataFrame) -> DataFrame:
         having(readings, "city_name", "timestamp", "aqi")
         .groupBy("city_name", clock_hour().alias("window_start"))
         .agg(
-            F.expr("count(*) AS aqi_count"),
-            F.expr("sum(aqi) AS aqi_sum"),
-            F.expr("avg(aqi) AS avg_aqi"),
-            F.expr("max(aqi) AS max_aqi"),
+            F.count("*").alias("aqi_count"),
+            F.sum("aqi").alias("aqi_sum"),
+            F.avg("aqi").alias("avg_aqi"),
+            F.max("aqi").alias("max_aqi"),
         )
     )
 
 
-def merge_layers(batch_readings: DataFrame, speed_readings: DataFrame) -> DataFrame:
-    """One hourly series: history from the batch layer and the newest hours from the speed layer.
+def merge_layers(batch_hours: DataFrame, speed_hours: DataFrame) -> DataFrame:
+    """One hourly aqi series: history from the batch layer, the newest hours from the speed layer.
 
     The batch layer's last hour may be incomplete, so the speed layer takes over at its start.
     """
-    last_poll = having(batch_readings, "city_name").agg(F.max("timestamp").alias("timestamp"))
-    cutoff = last_poll.select(clock_hour()).scalar()
-    history = batch_readings.where(F.col("timestamp") < cutoff)
-    recent = speed_readings.where(F.coalesce(F.col("timestamp") >= cutoff, F.lit(True)))
-    return (
-        hourly_metrics(history)
-        .withColumn("layer", F.lit("batch"))
-        .unionByName(hourly_metrics(recent).withColumn("layer", F.lit("speed")))
-    )
+
+    def of_layer(hours: DataFrame, layer: str) -> DataFrame:
+        layered = hours.withColumn("layer", F.lit(layer))
+        return layered.select(*HOUR_KEY, "layer", "avg_aqi", "max_aqi", "record_count")
+
+    history = materialize(of_layer(batch_hours, "batch"))
+    cutoff = history.agg(F.max("window_start")).scalar()
+    serving_layer = F.when(F.col("window_start") < cutoff, "batch").otherwise("speed")
+    both = history.unionByName(of_layer(speed_hours, "speed"))
+    return both.where(F.col("layer") == serving_layer)
 
 
 def recent_windows(hours: DataFrame, count: int = 5) -> DataFrame:
     """Each city's newest hourly windows; position 1 is the newest."""
-    return top_per_group(hours, "city_name", [F.desc("window_start")], count).select(
+    return top_per_group(hours, ["city_name"], [F.desc("window_start")], count).select(
         "city_name", "position", "window_start", "avg_aqi", "max_aqi", "record_count"
     )
 
@@ -78,17 +84,17 @@ def recent_windows(hours: DataFrame, count: int = 5) -> DataFrame:
 def trend_for_cities(hours: DataFrame, cities: Sequence[str]) -> DataFrame:
     """The hourly aqi of the named cities."""
     chosen = hours.where(F.col("city_name").isin(list(cities)))
-    return chosen.select("city_name", "window_start", "avg_aqi", "max_aqi")
+    return chosen.select(*HOUR_KEY, "avg_aqi", "max_aqi")
 
 
 def compare_cities(hours: DataFrame) -> DataFrame:
     """Roll hours up per city. An hour weighs as much as it has aqi values, not messages."""
-    worst_first = "if(avg_aqi IS NULL, NULL, struct(-avg_aqi, window_start))"
+    worst_first = F.expr("if(avg_aqi IS NULL, NULL, struct(-avg_aqi, window_start))")
     return hours.groupBy("city_name").agg(
-        F.expr("count(*) AS windows"),
-        F.expr("sum(record_count) AS records"),
-        F.expr("max(max_aqi) AS max_aqi"),
-        F.expr("min(min_aqi) AS min_aqi"),
+        F.count("*").alias("windows"),
+        F.sum("record_count").alias("records"),
+        F.max("max_aqi").alias("max_aqi"),
+        F.min("min_aqi").alias("min_aqi"),
         F.expr("try_divide(sum(avg_aqi * aqi_count), sum(aqi_count)) AS avg_aqi"),
-        F.expr(f"min_by(window_start, {worst_first}) AS worst_hour"),
+        F.min_by("window_start", worst_first).alias("worst_hour"),
     )

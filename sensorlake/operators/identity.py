@@ -8,57 +8,56 @@ logarithm of a chain's length, and no step gathers a group or pairs up its membe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.operators.joins import with_group_aggregates
 from sensorlake.operators.shaping import having
 from sensorlake.session import materialize
 
 
 def identity_groups(sightings: DataFrame) -> DataFrame:
     """For each ``idx`` seen with a ``station_url``: its group's smallest id, ids and pages."""
+    seen = materialize(having(sightings, "idx").select("idx", "station_url").distinct())
     pages = materialize(
-        having(sightings, "idx").selectExpr("idx", "nullif(station_url, '') AS url").distinct()
+        with_group_aggregates(
+            seen.where("station_url != ''"), "station_url", "idx", owner=("min", "idx")
+        ).select("idx", "owner")
     )
-    owners = having(pages, "url").groupBy("url").agg(F.expr("min(idx) AS owner"))
-    links = pages.join(owners, "url").where("idx > owner").selectExpr("idx AS high", "owner AS low")
-    roots = smallest_connected(links).selectExpr("high AS idx", "low AS root")
-    # Each page is counted for one id only, so that a plain sum gives a group's distinct pages.
-    credits = pages.selectExpr("idx", "0 AS urls").unionByName(owners.selectExpr("owner AS idx", "1 AS urls"))
+    roots = smallest_connected(pages.where("idx > owner").toDF("high", "low"))
+    # A page counts only for its smallest id, so that a plain sum gives a group's distinct pages.
     members = (
-        credits.groupBy("idx")
-        .agg(F.expr("sum(urls) AS urls"))
-        .join(roots, "idx", "left")
-        .selectExpr("idx", "coalesce(root, idx) AS group_id", "urls")
+        seen.selectExpr("idx", "idx AS linked", "false AS owns")
+        .union(pages.selectExpr("idx", "owner", "idx = owner"))
+        .union(roots.selectExpr("high", "low", "false"))
+        .groupBy("idx")
+        .agg(F.min("linked").alias("group_id"), F.count_if("owns").alias("urls"))
     )
-    groups = members.groupBy("group_id").agg(
-        F.expr("count(*) AS group_size"), F.expr("sum(urls) AS url_count")
-    )
-    return members.join(groups, "group_id").select("idx", "group_id", "group_size", "url_count")
+    return with_group_aggregates(
+        members, "group_id", "idx", group_size=("sum", "1"), url_count=("sum", "urls")
+    ).select("idx", "group_id", "group_size", "url_count")
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
-    """From links ``(high, low)`` with high > low to one link from each id to its group's smallest."""
+    """From links ``(high, low)``, high > low, to one link from each id to its group's smallest."""
     links = materialize(links.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))).distinct())
     return links
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each id's greater neighbours to the smallest of itself and its neighbours."""
-    smallest = _smallest_neighbours(links).selectExpr("high AS low", "smallest")
-    return links.join(smallest, "low", "left").selectExpr("high", "coalesce(smallest, low) AS low")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each id and its smaller neighbours to the smallest of them."""
+    ends = links.selectExpr("stack(2, high, low, low, high) AS (id, neighbour)")
     return (
-        links.join(_smallest_neighbours(links), "high")
-        .selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
+        with_group_aggregates(ends, "id", "neighbour", smallest=("min", "neighbour"))
+        .where("neighbour > id")
+        .selectExpr("neighbour AS high", "least(id, smallest) AS low")
         .distinct()
     )
 
 
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.expr("min(low) AS smallest"))
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each id and its smaller neighbours to the smallest of them."""
+    stars = with_group_aggregates(links, "high", "low", smallest=("min", "low"))
+    return stars.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
 
 
 def _only_stars(links: DataFrame) -> bool:

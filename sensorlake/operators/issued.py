@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.numbers import error_metrics
 from sensorlake.functions.times import clock_hour, micros_between, plus_hours
 from sensorlake.operators.hourly import hourly_aqi
+from sensorlake.operators.joins import shuffled
 from sensorlake.operators.ranking import top_overall
 from sensorlake.operators.shaping import having
 from sensorlake.schemas import HORIZON
@@ -23,9 +24,9 @@ _UP_TO_FIRST_DECIMAL = r"[+-]?[0-9]+(?:\.[0-9])?"
 def forecasts_per_city(forecasts: DataFrame) -> DataFrame:
     """How many forecasts each city has, and the range of times they are for."""
     cities = forecasts.groupBy("city").agg(
-        F.expr("count(*) AS forecasts"),
-        F.expr("min(timestamp) AS earliest"),
-        F.expr("max(timestamp) AS latest"),
+        F.count("*").alias("forecasts"),
+        F.min("timestamp").alias("earliest"),
+        F.max("timestamp").alias("latest"),
     )
     return cities.withColumn("total_forecasts", forecasts.agg(F.count("*")).scalar())
 
@@ -42,12 +43,11 @@ def current_forecasts(forecasts: DataFrame) -> DataFrame:
         forecasts.groupBy("city", clock_hour().alias("forecast_hour"))
         .agg(
             F.expr("max(struct(created_at, id, aqi)) AS newest"),
-            F.expr("count(*) AS versions"),
+            F.count("*").alias("versions"),
             F.expr("CAST(max(aqi) AS bigint) - min(aqi) AS aqi_spread"),
         )
-        .selectExpr(
-            "city", "forecast_hour", "newest.id", "newest.aqi", "newest.created_at", "versions", "aqi_spread"
-        )
+        .select("*", "newest.*")
+        .select("city", "forecast_hour", "id", "aqi", "created_at", "versions", "aqi_spread")
     )
 
 
@@ -64,11 +64,11 @@ def accuracy_by_lead(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     )
     observed = hourly_aqi(readings).selectExpr("city_name AS city", "window_start", "avg_aqi")
     return (
-        issued.join(observed, ["city", "window_start"], "left")
+        issued.join(shuffled(observed), ["city", "window_start"], "left")
         .selectExpr("*", "aqi - avg_aqi AS error")
         .groupBy("city", "lead_hours")
         .agg(
-            F.expr("sum(count) AS forecasts"),
+            F.sum("count").alias("forecasts"),
             F.expr("sum(if(error IS NULL, 0, count)) AS scored"),
             *error_metrics("error", weight="count"),
         )

@@ -1,11 +1,12 @@
 """What the lake holds beyond the serving columns: all sensors, agencies and provider outlooks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.json_text import complete_object, scan_object
 from sensorlake.functions.numbers import error_metrics
 from sensorlake.functions.times import parse_date, poll_time
+from sensorlake.operators.joins import shuffled
 from sensorlake.operators.ranking import newest
 from sensorlake.operators.shaping import having, with_parsed
 from sensorlake.schemas import SENSOR_KEYS, record
@@ -15,29 +16,32 @@ _OUTLOOK = "map<string, array<struct<day: string, avg: variant, max: variant, mi
 
 
 def sensor_completeness(lake: DataFrame) -> DataFrame:
-    """Per city and sensor key: how often it has a value, its range, and whether it is served."""
-    located = having(lake, "city_name")
+    """Per city and sensor key: how often it has a value, its range, and whether it is served.
+
+    Each row is counted with its first sensor, or with none, so one scan also gives a city's rows.
+    """
     sensors = (
-        located.selectExpr("city_name", "explode(iaqi) AS (sensor, reading)")
+        having(lake, "city_name")
+        .selectExpr("city_name", "posexplode_outer(iaqi) AS (place, sensor, reading)")
         .groupBy("city_name", "sensor")
         .agg(
-            F.expr("count(reading.v) AS value_count"),
-            F.expr("min(reading.v) AS min_value"),
-            F.expr("max(reading.v) AS max_value"),
-            F.expr("avg(reading.v) AS avg_value"),
+            F.expr("count_if(coalesce(place, 0) = 0) AS first_in_rows"),
+            F.count("reading.v").alias("value_count"),
+            F.min("reading.v").alias("min_value"),
+            F.max("reading.v").alias("max_value"),
+            F.avg("reading.v").alias("avg_value"),
         )
-        .withColumn("served", F.col("sensor").isin(*SENSOR_KEYS.values()))
     )
-    return sensors.join(located.groupBy("city_name").count(), "city_name").selectExpr(
+    return sensors.select(
         "city_name",
         "sensor",
         "value_count",
-        "value_count / count AS completeness",
+        F.expr("value_count / sum(first_in_rows) OVER (PARTITION BY city_name) AS completeness"),
         "min_value",
         "max_value",
         "avg_value",
-        "served",
-    )
+        F.col("sensor").isin(*SENSOR_KEYS.values()).alias("served"),
+    ).where("sensor IS NOT NULL")
 
 
 def agency_coverage(lake: DataFrame) -> DataFrame:
@@ -48,13 +52,13 @@ def agency_coverage(lake: DataFrame) -> DataFrame:
     supplied = (
         having(credited, "agency")
         .groupBy("agency", "idx", "city_name")
-        .agg(F.expr("count(*) AS readings"), F.expr("max(timestamp) AS last_polled"))
+        .agg(F.count("*").alias("readings"), F.max("timestamp").alias("last_polled"))
     )
     return supplied.groupBy("agency").agg(
-        F.expr("sum(readings) AS readings"),
-        F.expr("count(DISTINCT idx) AS stations"),
-        F.expr("count(DISTINCT city_name) AS cities"),
-        F.expr("max(last_polled) AS last_polled"),
+        F.sum("readings").alias("readings"),
+        F.count_distinct("idx").alias("stations"),
+        F.count_distinct("city_name").alias("cities"),
+        F.max("last_polled").alias("last_polled"),
     )
 
 
@@ -66,7 +70,7 @@ def newest_outlooks(lake: DataFrame) -> DataFrame:
     texts = (
         having(_with_outlook(lake), "idx", "timestamp", "daily")
         .groupBy("idx", "daily")
-        .agg(F.expr("max(timestamp) AS polled_at"))
+        .agg(F.max("timestamp").alias("polled_at"))
     )
     key = ["idx", "pollutant", "outlook_date"]
     standing = ["polled_at", "avg_value", "max_value", "min_value"]
@@ -78,26 +82,27 @@ def outlook_accuracy(lake: DataFrame) -> DataFrame:
 
     An outlook counts once per poll date, however many stations repeat it.
     """
-    polled = having(_with_outlook(lake), "city_name", "timestamp").withColumn(
-        "poll_date", F.to_date("timestamp")
-    )
-    observed = polled.groupBy("city_name", F.expr("poll_date AS outlook_date")).agg(
+    polled = having(_with_outlook(lake), "city_name", "timestamp")
+    poll_date = F.to_date("timestamp")
+    observed = polled.groupBy("city_name", poll_date.alias("outlook_date")).agg(
         F.expr("avg(iaqi['pm25'].v) AS observed")
     )
-    texts = having(polled, "daily").select("city_name", "poll_date", "daily").distinct()
+    texts = having(polled, "daily").select("city_name", poll_date.alias("poll_date"), "daily")
     outlooks = (
-        _entries(texts)
+        _entries(texts.distinct())
         .where("pollutant = 'pm25' AND outlook_date >= poll_date")
         .select("city_name", "poll_date", "outlook_date", "avg_value")
         .distinct()
     )
     return (
-        outlooks.join(observed, ["city_name", "outlook_date"], "left")
-        .selectExpr(
-            "city_name", "datediff(outlook_date, poll_date) AS lead_days", "avg_value - observed AS error"
+        outlooks.join(shuffled(observed), ["city_name", "outlook_date"], "left")
+        .selectExpr("*", "avg_value - observed AS error")
+        .groupBy("city_name", F.datediff("outlook_date", "poll_date").alias("lead_days"))
+        .agg(
+            F.count("*").alias("outlooks"),
+            F.count("error").alias("scored"),
+            *error_metrics("error"),
         )
-        .groupBy("city_name", "lead_days")
-        .agg(F.expr("count(*) AS outlooks"), F.expr("count(error) AS scored"), *error_metrics("error"))
         .drop("rmse")
     )
 
@@ -108,16 +113,20 @@ def _with_outlook(lake: DataFrame) -> DataFrame:
 
 def _entries(texts: DataFrame) -> DataFrame:
     """One row per entry of each ``daily`` text that has a readable day and an integer mean."""
-    scanned = with_parsed(texts, "scan", scan_object(F.col("daily"), record()))
+    outlook = F.try_variant_get(F.try_parse_json("daily"), "$", _OUTLOOK)
     entries = (
-        scanned.where(complete_object(F.col("scan")).isNotNull())
-        .selectExpr("*", f"explode(try_variant_get(try_parse_json(daily), '$', '{_OUTLOOK}')) AS (pollutant, days)")
+        with_parsed(texts, "scan", scan_object(F.col("daily"), record()))
+        .where(complete_object(F.col("scan")).isNotNull())
+        .select("*", F.explode(outlook).alias("pollutant", "days"))
         .selectExpr("*", "inline(days)")
     )
-    values = [
-        F.expr(f"if(schema_of_variant({name}) = 'BIGINT', try_variant_get({name}, '$', 'int'), NULL) AS {name}_value")
-        for name in ("avg", "max", "min")
-    ]
+    values = [_integer(name).alias(f"{name}_value") for name in ("avg", "max", "min")]
+    entry = F.struct(parse_date("day").alias("outlook_date"), *values)
     kept = [name for name in texts.columns if name != "daily"]
-    typed = entries.select(*kept, "pollutant", parse_date("day").alias("outlook_date"), *values)
+    typed = with_parsed(entries, "entry", entry).select(*kept, "pollutant", "entry.*")
     return having(typed, "outlook_date", "avg_value")
+
+
+def _integer(variant: str) -> Column:
+    """A JSON integer; a cast alone would also take 12.5 and "12"."""
+    return F.when(F.schema_of_variant(variant) == "BIGINT", F.try_variant_get(variant, "$", "int"))

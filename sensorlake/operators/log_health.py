@@ -3,20 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.times import clock_hour, micros_between
+from sensorlake.operators.hourly import GRACE_PERIOD
 from sensorlake.operators.messages import flat_readings
 from sensorlake.operators.shaping import having
 from sensorlake.schemas import HISTORICAL_TOPIC, REALTIME_KEY, REALTIME_TOPIC
 
+_PROBLEM = """CASE
+    WHEN historical_count = 0 THEN 'missing_historical'
+    WHEN realtime_count = 0 THEN 'missing_realtime'
+    ELSE 'count_differs'
+END"""
+
 
 def offset_report(messages: DataFrame) -> DataFrame:
     """Messages, offset range, holes and bytes per topic and log partition."""
     return messages.groupBy("topic", "log_partition").agg(
-        F.expr("count(*) AS messages"),
-        F.expr("min(log_offset) AS first_offset"),
+        F.count("*").alias("messages"),
+        F.min("log_offset").alias("first_offset"),
         F.expr("max(log_offset) + 1 AS end_offset"),
         F.expr("greatest(max(log_offset) + 1 - min(log_offset) - count(*), 0) AS missing_offsets"),
         F.expr("coalesce(sum(length(payload)), 0) AS payload_bytes"),
-        F.expr("max(logged_at) AS last_logged_at"),
+        F.max("logged_at").alias("last_logged_at"),
     )
 
 
@@ -26,17 +34,33 @@ def reconcile_topics(
     """The readings that reached the two topics a different number of times."""
     topic = F.col("topic")
     readings = flat_readings(messages.where(topic.isin(historical, realtime)), measures=())
-    counts = (
+    return (
         having(readings, *REALTIME_KEY)
         .groupBy(*REALTIME_KEY)
         .agg(
             F.count_if(topic == historical).alias("historical_count"),
             F.count_if(topic == realtime).alias("realtime_count"),
         )
+        .where("historical_count != realtime_count")
+        .withColumn("problem", F.expr(_PROBLEM))
+    )
+
+
+def arrival_delays(messages: DataFrame, grace_period: str = GRACE_PERIOD) -> DataFrame:
+    """Per topic and hour of poll time: how long messages took to reach the log.
+
+    ``after_closing`` counts those that came ``grace_period`` or more after their hour's end. A
+    live hourly stream may drop them, so this is the figure to choose the grace period by.
+    """
+    delay = micros_between("timestamp", "logged_at") / 1e6
+    closing = clock_hour() + F.expr(f"INTERVAL 1 HOUR + INTERVAL {grace_period}")
+    return (
+        having(flat_readings(messages, measures=()), "timestamp")
+        .groupBy("topic", clock_hour().alias("window_start"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.avg(delay).alias("avg_delay_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
+            F.count_if(F.col("logged_at") >= closing).alias("after_closing"),
+        )
     )
-    problem = """CASE
-        WHEN historical_count = 0 THEN 'missing_historical'
-        WHEN realtime_count = 0 THEN 'missing_realtime'
-        ELSE 'count_differs'
-    END"""
-    return counts.where("historical_count != realtime_count").withColumn("problem", F.expr(problem))

@@ -63,16 +63,21 @@ def on_topic(messages: DataFrame, topic: str = REALTIME_TOPIC) -> DataFrame:
     return messages.where(F.col("topic") == topic)
 
 
-def standing_readings(messages: DataFrame, measures: Sequence[str] = REALTIME_MEASURES) -> DataFrame:
-    """The realtime readings table, in batch: the last message per city, poll time and station."""
+def keyed_readings(messages: DataFrame, measures: Sequence[str] = REALTIME_MEASURES) -> DataFrame:
+    """The messages that have a city, poll time and station name, with their values and arrival."""
     keyed = having(flat_readings(messages, measures), *REALTIME_KEY)
-    values = keyed.selectExpr(*REALTIME_KEY, "aqi", *measures, *ARRIVAL_ORDER)
-    return newest(values, REALTIME_KEY, ARRIVAL_ORDER)
+    return keyed.selectExpr(*REALTIME_KEY, "aqi", *measures, *ARRIVAL_ORDER)
+
+
+def last_arrivals(readings: DataFrame) -> DataFrame:
+    """What the realtime readings table keeps: the last message per city, poll time and station."""
+    return newest(readings, REALTIME_KEY, ARRIVAL_ORDER)
 
 
 def null_key_reason(key: Sequence[str]) -> Column:
     """Which column of ``key`` a reading lacks, as a quarantine reason; null if it has them all."""
-    cases = [f"WHEN {name} IS NULL THEN '{why}'" for name, why in _NULL_KEY_REASONS.items() if name in key]
+    reasons = {name: reason for name, reason in _NULL_KEY_REASONS.items() if name in key}
+    cases = [f"WHEN {name} IS NULL THEN '{reason}'" for name, reason in reasons.items()]
     return F.expr(f"CASE {' '.join(cases)} END")
 
 

@@ -4,7 +4,7 @@ This is k-means with k-means++ seeding. Its random draws are hashes of the stati
 rows give the same clusters however they are partitioned, and a cluster that empties is seeded anew.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import parse_time
@@ -26,7 +26,8 @@ def day_profiles(readings: DataFrame) -> DataFrame:
     Stations with an empty slot or an average of 0 have no profile.
     """
     local_hour = F.hour(parse_time("measurement_time", "timestamp_ntz"))
-    slotted = having(readings, "idx", "aqi").withColumn("slot", F.floor(local_hour / _HOURS_PER_SLOT))
+    slot = F.floor(local_hour / _HOURS_PER_SLOT)
+    slotted = having(readings, "idx", "aqi").withColumn("slot", slot)
     slots = [f"slot_{no}" for no in range(_SLOTS)]
     means = slotted.groupBy("idx").agg(
         *[F.expr(f"avg(if(slot = {no}, aqi, NULL)) AS {name}") for no, name in enumerate(slots)]
@@ -39,7 +40,7 @@ def day_profiles(readings: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
-    """Add each profile's ``cluster``, numbered by smallest idx, and its ``distance`` to the mean."""
+    """Add each profile's ``cluster``, numbered by smallest idx, and ``distance`` to its mean."""
     profiles = materialize(profiles)
     centres = _seed(profiles, [], clusters)
     if not centres:
@@ -52,7 +53,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
             groups = _assign(profiles, centres, centres)
             continue
         regrouped = _assign(profiles, means, centres)
-        if sum(g.moved for g in regrouped) <= _UNSETTLED_SHARE * sum(g.members for g in regrouped):
+        moved = sum(group.moved for group in regrouped)
+        if moved <= _UNSETTLED_SHARE * sum(group.members for group in regrouped):
             break
         centres, groups = means, regrouped
     first_ids = [group.first_idx for group in groups]
@@ -67,28 +69,29 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
 
 def _seed(profiles: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:
-    """Draw further centres among the profiles, each with odds by its squared distance to the rest."""
+    """Draw more centres among the profiles, each with odds by its squared distance to the rest."""
     centres = list(centres)
     while len(centres) < clusters:
         odds = F.array_min(_squared_distances(centres)) if centres else F.lit(1.0)
         uniform = f"(pmod(xxhash64(idx, {len(centres)}), 1000000007) + 1) / 1000000008"
         candidates = profiles.withColumn("odds", odds).where("odds > 0")
-        drawn = candidates.selectExpr(f"min_by(profile, struct(-ln({uniform}) / odds, idx))").first()[0]
+        lot = F.expr(f"struct(-ln({uniform}) / odds, idx)")
+        drawn = candidates.agg(F.min_by("profile", lot)).first()[0]
         if drawn is None:
             break
         centres.append(drawn)
     return centres
 
 
-def _assign(profiles: DataFrame, centres: list[Centre], earlier: list[Centre]) -> list:
-    """Per centre with members, in order: their mean, and how many had another ``earlier`` centre."""
+def _assign(profiles: DataFrame, centres: list[Centre], earlier: list[Centre]) -> list[Row]:
+    """Per centre with members, in order: their mean, and how many had another ``earlier`` one."""
     mean = f"array({', '.join(f'avg(profile[{no}])' for no in range(_SLOTS))})"
-    assigned = profiles.select("*", _nearest(centres).alias("centre"), _nearest(earlier).alias("earlier"))
+    assigned = profiles.withColumns({"centre": _nearest(centres), "earlier": _nearest(earlier)})
     groups = assigned.groupBy("centre").agg(
         F.expr(f"{mean} AS mean"),
-        F.expr("count(*) AS members"),
+        F.count("*").alias("members"),
         F.expr("count_if(centre != earlier) AS moved"),
-        F.expr("min(idx) AS first_idx"),
+        F.min("idx").alias("first_idx"),
     )
     return sorted(groups.collect())
 
@@ -99,6 +102,6 @@ def _nearest(centres: list[Centre]) -> Column:
 
 
 def _squared_distances(centres: list[Centre]) -> Column:
-    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
+    listed = ", ".join(f"array({', '.join(f'{at!r}D' for at in centre)})" for centre in centres)
     squares = " + ".join(f"pow(profile[{no}] - c[{no}], 2)" for no in range(_SLOTS))
     return F.expr(f"transform(array({listed}), c -> {squares})")

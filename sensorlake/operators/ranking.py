@@ -8,61 +8,52 @@ from pyspark.sql import functions as F
 
 from sensorlake.session import materialize
 
+Order = Sequence[Column | str]
 
-def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's whole row with the greatest ``order``, nulls lowest.
-
-    As an aggregate it is reduced before the shuffle, however many copies a key has.
-    """
-    return _pick("max_by", rows, key, order)
 
+def top_per_group(rows: DataFrame, key: Sequence[str], order: Order, count: int) -> DataFrame:
+    """Each key's first ``count`` rows with their ``position``.
 
-def oldest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's whole row with the smallest ``order``."""
-    return _pick("min_by", rows, key, order)
-
+    For counts up to 1000 Spark plans a partial WindowGroupLimit: every task trims a key to that
+    many rows before the shuffle, so a hot key sends no more than any other.
+    """
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("position", position).where(f"position <= {count:d}")
 
-def _pick(aggregate: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    values = ", ".join(name for name in rows.columns if name not in key)
-    picked = F.expr(f"{aggregate}(struct({values}), struct({', '.join(order)})) AS picked")
-    columns = [name if name in key else f"picked.{name}" for name in rows.columns]
-    return rows.groupBy(*key).agg(picked).selectExpr(*columns)
 
+def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's whole row with the greatest ``order``, nulls lowest."""
+    return top_per_group(rows, key, [F.desc(name) for name in order], 1).drop("position")
 
-def top_per_group(
-    rows: DataFrame, group: str, order: Sequence[Column | str], count: int
-) -> DataFrame:
-    """Each group's first ``count`` rows with their ``position``.
 
-    For counts below 1000, Spark trims every group to that many rows before the shuffle.
-    """
-    position = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("position", position).where(f"position <= {count:d}")
+def oldest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's whole row with the smallest ``order``."""
+    return top_per_group(rows, key, order, 1).drop("position")
 
 
-def top_overall(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+def top_overall(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows with their ``position``; only those are numbered in one place."""
     top = rows.orderBy(*order).limit(count)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
-def running_total(
-    rows: DataFrame, order: Sequence[Column | str], amount: Column | str, name: str
-) -> DataFrame:
+def running_total(rows: DataFrame, order: Order, amount: Column | str, name: str) -> DataFrame:
     """Add ``name``: the sum of the integer ``amount`` up to each row in a total ``order``.
 
     Rows are cut into ranges that are summed separately, and only one total per range is fetched.
     The ranges come from a sample, so they are materialized to stay the same for both passes.
     """
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
+    ranges = materialize(in_ranges)
     totals = dict(ranges.groupBy("range_no").agg(F.sum(amount)).collect())
     before = accumulate((totals.get(no) or 0 for no in range(max(totals, default=0))), initial=0)
     offset = F.expr(f"array({', '.join(f'{total}L' for total in before)})[range_no]")
-    so_far = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranges.withColumn(name, offset + F.sum(amount).over(so_far)).drop("range_no")
+    in_range = Window.partitionBy("range_no").orderBy(*order)
+    so_far = F.sum(amount).over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+    return ranges.withColumn(name, offset + so_far).drop("range_no")
 
 
-def ranked(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def ranked(rows: DataFrame, order: Order) -> DataFrame:
     """All rows with their ``position`` in a total ``order``, from 1."""
     numbered = running_total(rows, order, F.lit(1), "position")
     return numbered.withColumn("position", F.col("position").cast("int"))

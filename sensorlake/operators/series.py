@@ -1,63 +1,85 @@
-"""Numbering and gap filling along each city's series of readings.
+"""Numbering, gap filling and looking back along series that are too long for one task.
 
-One city can hold a large part of all rows, so no window here spans a city's readings. A series is
-cut into consecutive blocks of bounded size. Each block is numbered and filled on its own, and a
-one-row summary per block carries counts and last values over to the blocks after it.
+One city or station can hold a large part of all rows, so no window here spans its readings. A
+series is cut into consecutive blocks that are worked on separately, and only a row or two per
+block meet in one place to carry values from block to block.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import hour_number
 from sensorlake.session import materialize, shuffle_partitions
 
 _BLOCKS_PER_TASK = 4
-_SMALLEST_BLOCK_LIMIT = 1_000
+_SMALLEST_BLOCK_LIMIT = 20_000
 _LARGEST_BLOCK_LIMIT = 8_000_000
 
+_BLOCK = ("city_name", "block")
+
 
 def ordered_series(
-    readings: DataFrame, tie_break: str, fill: Sequence[str] = (), block_rows: int | None = None
+    readings: DataFrame,
+    tie_break: str | None = None,
+    fill: Sequence[str] = (),
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Order each city by ``timestamp``, then ``tie_break``, and fill the ``fill`` columns.
 
     Adds ``position``, from 1, and ``series_rows``, the city's number of rows. A null takes the
     city's previous value, else its next, else 0. City and timestamp must not be null.
     ``block_rows`` limits a block; by default it follows from the input's size.
+
+    Every block is preceded by a seed row that stands for all rows before it. The readings are
+    thus shuffled and sorted once, and never joined.
     """
-    block = f"PARTITION BY city_name, block ORDER BY timestamp, {tie_break} ROWS UNBOUNDED PRECEDING"
-    kept = [name for name in readings.columns if name not in fill]
-    numbered = _cut_into_blocks(readings, tie_break, block_rows).selectExpr(
-        "*",
-        f"row_number() OVER ({block}) AS place",
-        *[f"last({name}, true) OVER ({block}) AS local_{name}" for name in fill],
-    )
-    return numbered.join(_carry_over(numbered, fill), ["city_name", "block"]).selectExpr(
-        *kept,
-        *[f"coalesce(local_{name}, seed_{name}) AS {name}" for name in fill],
-        "rows_before + place AS position",
-        "series_rows",
-    )
+    order = ["timestamp", tie_break] if tie_break else ["timestamp"]
+    blocks = _cut_into_blocks(readings, order, block_rows)
+    seeded = blocks.unionByName(_seeds(blocks, order, fill), allowMissingColumns=True)
+    so_far = f"""OVER (PARTITION BY city_name, block ORDER BY {", ".join(order)}
+        ROWS UNBOUNDED PRECEDING)"""
+    return seeded.selectExpr(
+        *[name for name in readings.columns if name not in fill],
+        *[f"last({name}, true) {so_far} AS {name}" for name in fill],
+        f"max(rows_before) {so_far} + count(timestamp) {so_far} AS position",
+        f"max(series_rows) {so_far} AS series_rows",
+    ).where("timestamp IS NOT NULL")
 
 
 def fill_short_series(rows: DataFrame, order: str, fill: Sequence[str]) -> DataFrame:
     """The same filling for series that are short by construction, such as one row per hour."""
-    city = f"PARTITION BY city_name ORDER BY {order}"
-    return rows.withColumns({name: F.expr(_nearest(name, name, city, "CURRENT ROW")) for name in fill})
+    filled = {name: F.expr(_nearest(name, name, order, "CURRENT ROW")) for name in fill}
+    return rows.withColumns(filled)
 
 
-def _nearest(last: str, first: str, window: str, up_to: str) -> str:
-    """The last value so far; where there is none, the next one is the series' first."""
-    return f"""coalesce(
-        last({last}, true) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}),
-        first({first}, true) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING),
-        0D)"""
+def where_previous(
+    rows: DataFrame, key: Sequence[str], block: Column, condition: str
+) -> DataFrame:
+    """The rows that meet ``condition``, which may name the key's row before as ``previous``.
 
+    A key must not have a ``timestamp`` twice, and ``block`` must never decrease along it. Only
+    the first and the last row of each block look across blocks.
+    """
+    row = f"struct({', '.join(name for name in rows.columns if name not in key)})"
+    inside = f"OVER (PARTITION BY {', '.join(key)}, block ORDER BY timestamp)"
+    across = f"OVER (PARTITION BY {', '.join(key)}, if(at_edge, NULL, block) ORDER BY timestamp)"
+    return (
+        rows.withColumn("block", block)
+        .selectExpr(
+            "*",
+            f"lag({row}) {inside} AS previous",
+            f"lag(timestamp) {inside} IS NULL OR lead(timestamp) {inside} IS NULL AS at_edge",
+        )
+        .where(f"at_edge OR ({condition})")
+        .selectExpr(*rows.columns, f"coalesce(previous, lag({row}) {across}) AS previous")
+        .where(condition)
+    )
 
-def _cut_into_blocks(readings: DataFrame, tie_break: str, block_rows: int | None) -> DataFrame:
+
+def _cut_into_blocks(readings: DataFrame, order: list[str], block_rows: int | None) -> DataFrame:
     """Add a ``block`` number that never decreases along a city's series.
 
     Blocks are spans of as many hours as the busiest hour allows, which costs no shuffle. If one
@@ -71,28 +93,49 @@ def _cut_into_blocks(readings: DataFrame, tie_break: str, block_rows: int | None
         block_rows = min(max(even_share, _SMALLEST_BLOCK_LIMIT), _LARGEST_BLOCK_LIMIT)
     if busiest <= block_rows:
         return readings.withColumn("block", F.floor(hour / (block_rows // busiest)))
-    ranges = readings.repartitionByRange(math.ceil(total / block_rows), "city_name", "timestamp", tie_break)
+    ranges = readings.repartitionByRange(math.ceil(total / block_rows), "city_name", *order)
     return materialize(ranges.withColumn("block", F.spark_partition_id()))
 
 
-def _carry_over(numbered: DataFrame, fill: Sequence[str]) -> DataFrame:
-    """Per block: the rows before it, and the value that its leading nulls take in each column."""
-    summaries = numbered.groupBy("city_name", "block").agg(
-        F.expr("CAST(max(place) AS bigint) AS block_rows"),
-        *[
-            F.expr(f"{pick}({name}, if({name} IS NULL, NULL, place)) AS {end}_{name}")
-            for name in fill
-            for pick, end in (("min_by", "first"), ("max_by", "last"))
-        ],
-    )
-    city = "PARTITION BY city_name ORDER BY block"
-    return summaries.selectExpr(
-        "city_name",
-        "block",
-        f"sum(block_rows) OVER ({city}) - block_rows AS rows_before",
-        "sum(block_rows) OVER (PARTITION BY city_name) AS series_rows",
+def _seeds(blocks: DataFrame, order: list[str], fill: Sequence[str]) -> DataFrame:
+    """Per block: the rows before it, and the value that its leading nulls take in each column.
+
+    A seed has no timestamp, which sorts it first.
+    """
+    return _summaries(blocks, order, fill).selectExpr(
+        *_BLOCK,
+        "sum(count) OVER (PARTITION BY city_name ORDER BY block) - count AS rows_before",
+        "sum(count) OVER (PARTITION BY city_name) AS series_rows",
         *[
-            f"{_nearest(f'last_{name}', f'first_{name}', city, '1 PRECEDING')} AS seed_{name}"
+            f"{_nearest(f'last_{name}', f'first_{name}', 'block', '1 PRECEDING')} AS {name}"
             for name in fill
         ],
     )
+
+
+def _summaries(blocks: DataFrame, order: list[str], fill: Sequence[str]) -> DataFrame:
+    """Per block: its ``count`` of rows, and the first and the last value in each column.
+
+    The order columns are reduced one at a time, the least significant first. Comparing them
+    together, as a struct, would turn the hash aggregation into a sort.
+    """
+    if not fill:
+        return blocks.groupBy(*_BLOCK).count()
+    picks = {"first": "min_by", "last": "max_by"}
+    ends = [(f"{end}_{name}", name, pick) for name in fill for end, pick in picks.items()]
+    summaries = blocks.selectExpr("*", "1 AS count", *[f"{name} AS {end}" for end, name, _ in ends])
+    for done, by in reversed(list(enumerate(order))):
+        picked = [f"{pick}({end}, if({end} IS NULL, NULL, {by})) AS {end}" for end, _, pick in ends]
+        summaries = summaries.groupBy(*_BLOCK, *order[:done]).agg(
+            F.sum("count").alias("count"), *map(F.expr, picked)
+        )
+    return summaries
+
+
+def _nearest(last: str, first: str, order: str, up_to: str) -> str:
+    """The city's last value so far; where there is none, the next one is the city's first."""
+    frame = f"PARTITION BY city_name ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return f"""coalesce(
+        last({last}, true) OVER ({frame} {up_to}),
+        first({first}, true) OVER ({frame} UNBOUNDED FOLLOWING),
+        0D)"""

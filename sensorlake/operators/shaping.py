@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BROADCAST_ROWS = 200_000
-
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which none of ``columns`` is null."""
+    """The rows in which none of ``columns`` is null; unlike ``dropna``, this reaches the scan."""
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
@@ -20,6 +18,7 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(parsed)).alias(name))
 
 
-def broadcast_if_small(narrow_rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark a counted join side for broadcast; a large one is left to a skew-aware shuffle join."""
-    return F.broadcast(narrow_rows) if row_count <= _BROADCAST_ROWS else narrow_rows
+def time_literal(rows: DataFrame, aggregate: Column) -> Column:
+    """A time aggregated over ``rows``, computed now so that filters on it reach later scans."""
+    micros = rows.agg(F.unix_micros(aggregate)).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("long"))

@@ -1,15 +1,17 @@
-"""What the serving table says about the stations: repeats, staleness, gaps, outliers and history.
-
-Where a window runs along a station or a city, the rows are first reduced to one per poll cycle, so
-its length is bounded by the polling schedule and not by the number of copies.
-"""
+"""What the serving table says about the stations: repeats, staleness, gaps, outliers, history."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import micros_between, parse_time
+from sensorlake.operators.joins import lookup
 from sensorlake.operators.ranking import newest
-from sensorlake.operators.shaping import having
+from sensorlake.operators.series import ordered_series, where_previous
+from sensorlake.operators.shaping import having, with_parsed
+from sensorlake.session import materialize
+
+_CYCLES_PER_BLOCK = 10_000
+_DESCRIPTION = ("station_name", "latitude", "longitude")
 
 
 def distinct_measurements(readings: DataFrame) -> DataFrame:
@@ -18,35 +20,39 @@ def distinct_measurements(readings: DataFrame) -> DataFrame:
         _measured(readings)
         .groupBy("idx", "measured_at", "timestamp")
         .agg(
-            F.expr("count(*) AS copies"),
-            F.expr("max_by(aqi, row_id) AS aqi"),
-            F.expr("max_by(pm25, row_id) AS pm25"),
-            F.expr("min(aqi) AS lowest"),
-            F.expr("max(aqi) AS highest"),
+            F.count("*").alias("copies"),
+            F.max_by("aqi", "row_id").alias("aqi"),
+            F.max_by("pm25", "row_id").alias("pm25"),
+            F.min("aqi").alias("lowest"),
+            F.max("aqi").alias("highest"),
         )
     )
     return polls.groupBy("idx", "measured_at").agg(
-        F.expr("sum(copies) AS copies"),
-        F.expr("count(*) AS polls"),
-        F.expr("min(timestamp) AS first_seen"),
-        F.expr("max(timestamp) AS last_seen"),
-        F.expr("max_by(aqi, timestamp) AS aqi"),
-        F.expr("max_by(pm25, timestamp) AS pm25"),
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("polls"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+        F.max_by("aqi", "timestamp").alias("aqi"),
+        F.max_by("pm25", "timestamp").alias("pm25"),
         F.expr("coalesce(min(lowest) < max(highest), false) AS revised"),
     )
 
 
 def freshness(readings: DataFrame) -> DataFrame:
     """How old each station's measurements were when polled, and how long it has been silent."""
-    aged = _measured(readings).withColumn("age", micros_between("measured_at", "timestamp"))
-    stations = aged.groupBy("idx").agg(
-        F.expr("count(*) AS readings"),
-        F.expr("avg(age) / 1e6 AS avg_age_seconds"),
-        F.expr("max(age) / 1e6 AS max_age_seconds"),
-        F.expr("max(timestamp) AS last_polled"),
-        F.expr("max(measured_at) AS last_measured"),
+    age = micros_between("measured_at", "timestamp")
+    stations = materialize(
+        _measured(readings)
+        .groupBy("idx")
+        .agg(
+            F.count("*").alias("readings"),
+            (F.avg(age) / 1e6).alias("avg_age_seconds"),
+            (F.max(age) / 1e6).alias("max_age_seconds"),
+            F.max("timestamp").alias("last_polled"),
+            F.max("measured_at").alias("last_measured"),
+        )
     )
-    last_poll = aged.agg(F.max("timestamp")).scalar()
+    last_poll = stations.agg(F.max("last_polled")).scalar()
     return stations.withColumn("silent_seconds", micros_between("last_measured", last_poll) / 1e6)
 
 
@@ -54,68 +60,109 @@ def polling_gaps(readings: DataFrame) -> DataFrame:
     """The stretches of its city's poll cycles that a station missed between two appearances."""
     cycle = ["city_name", "timestamp"]
     polled = having(readings, *cycle)
-    cycle_no = "row_number() OVER (PARTITION BY city_name ORDER BY timestamp)"
-    cycles = polled.select(*cycle).distinct().selectExpr(*cycle, f"CAST({cycle_no} AS bigint) AS cycle_no")
-    present = having(polled, "idx").select(*cycle, "idx").distinct()
-    station = "OVER (PARTITION BY city_name, idx ORDER BY timestamp)"
-    return (
-        present.join(cycles, cycle)
-        .selectExpr(
-            "city_name",
-            "idx",
-            "timestamp AS last_seen",
-            f"lead(timestamp) {station} AS next_seen",
-            f"lead(cycle_no) {station} - cycle_no - 1 AS missed_cycles",
-        )
-        .where("missed_cycles > 0")
+    cycles = ordered_series(materialize(polled.select(*cycle).distinct()))
+    numbers = materialize(cycles.selectExpr(*cycle, "position AS cycle_no"))
+    present = having(polled, "idx").select(*cycle, "idx").distinct().join(lookup(numbers), cycle)
+    returns = where_previous(
+        present,
+        key=["idx", "city_name"],
+        block=F.expr(f"cycle_no div {_CYCLES_PER_BLOCK}"),
+        condition="cycle_no > previous.cycle_no + 1",
+    )
+    return returns.selectExpr(
+        "city_name",
+        "idx",
+        "previous.timestamp AS last_seen",
+        "timestamp AS next_seen",
+        "cycle_no - previous.cycle_no - 1 AS missed_cycles",
     )
 
 
 def outliers(readings: DataFrame, deviations: float = 5, smallest_poll: int = 3) -> DataFrame:
     """Readings more than ``deviations`` median absolute deviations from their poll's median aqi.
 
-    The exact medians come from each poll's histogram, whose size the aqi scale bounds. A
-    deviation below 1 counts as 1, so that stations in agreement don't make tiny differences stand out.
+    The exact medians come from each poll's histogram, whose size the aqi scale bounds. A deviation
+    below 1 counts as 1, so that stations in agreement don't make tiny differences stand out.
     """
     key = ["city_name", "timestamp", "aqi"]
     rated = having(readings, *key)
-    poll = "OVER (PARTITION BY city_name, timestamp)"
-    outlying_values = (
+    poll = "OVER (PARTITION BY timestamp, city_name)"
+    outlying_values = materialize(
         rated.groupBy(*key)
         .count()
-        .selectExpr("*", f"sum(count) {poll} AS poll_rows", f"percentile(aqi, 0.5, count) {poll} AS median_aqi")
-        .where(f"poll_rows >= {smallest_poll:d}")
+        .selectExpr(
+            "*",
+            f"sum(count) {poll} AS poll_rows",
+            f"percentile(aqi, 0.5, count) {poll} AS median_aqi",
+        )
+        .where(F.col("poll_rows") >= smallest_poll)
         .selectExpr("*", f"percentile(abs(aqi - median_aqi), 0.5, count) {poll} AS mad")
         .where(F.expr("abs(aqi - median_aqi)") > F.expr("greatest(mad, 1)") * deviations)
+        .select(*key, "median_aqi", "mad")
     )
-    return rated.join(outlying_values, key).select(
+    return rated.join(lookup(outlying_values), key).select(
         "row_id", "city_name", "timestamp", "idx", "aqi", "median_aqi", "mad"
     )
 
 
 def history(readings: DataFrame) -> DataFrame:
-    """A station dimension: one row per period in which its name and position stayed the same."""
-    described = ["station_name", "latitude", "longitude"]
-    complete = having(readings, "idx", "timestamp", *described)
-    polls = newest(complete.select("idx", "timestamp", "row_id", *described), ["idx", "timestamp"], ["row_id"])
-    station = "OVER (PARTITION BY idx ORDER BY timestamp)"
-    unchanged = " AND ".join(f"{name} <=> lag({name}) {station}" for name in described)
-    first_polls = polls.selectExpr(
-        "*",
-        f"row_number() {station} AS poll_no",
-        "count(*) OVER (PARTITION BY idx) AS all_polls",
-        f"{unchanged} AS unchanged",
-    ).where("NOT unchanged")
-    return first_polls.selectExpr(
-        "idx",
-        f"row_number() {station} AS version_no",
-        *described,
-        "timestamp AS valid_from",
-        f"lead(timestamp) {station} AS valid_to",
-        f"coalesce(lead(poll_no) {station}, all_polls + 1) - poll_no AS polls",
+    """A station dimension: one row per period in which its name and position stayed the same.
+
+    Periods are found day by day. Only a day's first and last can go on into another day, so only
+    those two are lined up per station, and the day's others are numbered from its first.
+    """
+    day = "OVER (PARTITION BY idx, day ORDER BY valid_from)"
+    edges = "OVER (PARTITION BY idx, if(no = 1 OR valid_to IS NULL, NULL, day) ORDER BY valid_from)"
+    new_versions = f"CASE WHEN no > 1 THEN no - 1 WHEN {_unchanged(edges)} THEN 0 ELSE 1 END"
+    return (
+        _daily_periods(readings)
+        .selectExpr(
+            "*",
+            f"{new_versions} AS new_versions",
+            f"coalesce(valid_to, lead(valid_from) {edges}) AS next_from",
+        )
+        .selectExpr("*", f"sum(new_versions) {edges} AS versions_so_far")
+        .selectExpr("*", f"CAST(first(versions_so_far) {day} + no - 1 AS int) AS version_no")
+        .groupBy("idx", "version_no", *_DESCRIPTION)
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("next_from", "valid_from").alias("valid_to"),
+            F.sum("polls").alias("polls"),
+        )
+    )
+
+
+def _daily_periods(readings: DataFrame) -> DataFrame:
+    """Each station's periods within a day, numbered ``no``; the day's last has no ``valid_to``."""
+    poll = ["idx", "timestamp"]
+    complete = having(readings, *poll, *_DESCRIPTION).select(*poll, "row_id", *_DESCRIPTION)
+    day = "OVER (PARTITION BY idx, day ORDER BY timestamp)"
+    return (
+        newest(complete, poll, ["row_id"])
+        .withColumn("day", F.to_date("timestamp"))
+        .selectExpr(
+            "*",
+            f"row_number() {day} AS poll_no",
+            "count(*) OVER (PARTITION BY idx, day) AS day_polls",
+            f"{_unchanged(day)} AS unchanged",
+        )
+        .where("NOT unchanged")
+        .selectExpr(
+            "idx",
+            "day",
+            *_DESCRIPTION,
+            f"row_number() {day} AS no",
+            "timestamp AS valid_from",
+            f"lead(timestamp) {day} AS valid_to",
+            f"coalesce(lead(poll_no) {day}, day_polls + 1) - poll_no AS polls",
+        )
     )
 
 
+def _unchanged(window: str) -> str:
+    return " AND ".join(f"{name} <=> lag({name}) {window}" for name in _DESCRIPTION)
+
+
 def _measured(readings: DataFrame) -> DataFrame:
-    timed = readings.withColumn("measured_at", parse_time("measurement_time_iso"))
+    timed = with_parsed(readings, "measured_at", parse_time("measurement_time_iso"))
     return having(timed, "idx", "timestamp", "measured_at")

@@ -1,6 +1,6 @@
 """Long-range statistics over the serving table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.bands import RED_FROM
@@ -12,27 +12,40 @@ from sensorlake.schemas import MEASURES
 # An estimated percentile is off by at most one part in this many of a city's rows.
 _PERCENTILE_ACCURACY = 2_000
 
-# Sketches of 2**15 buckets count distinct values with a standard error of 0.6%.
-_SKETCH_BITS = 15
+# A sketch counts up to 2**14 distinct values exactly, and more with a standard error of 0.8%.
+_SKETCH_BITS = 14
 
 
 def daily_rollup(readings: DataFrame) -> DataFrame:
-    """One row per city and UTC day, with the pollutant that most readings named as dominant."""
+    """One row per city and UTC day, with the pollutant that most readings named as dominant.
+
+    One scan groups a day both by station and by pollutant, and the day's row is read off those.
+    """
     day = ["city_name", "poll_date"]
-    dated = having(readings, "city_name", "timestamp").withColumn("poll_date", F.to_date("timestamp"))
-    metrics = dated.groupBy(*day).agg(
-        F.expr("count(*) AS readings"),
-        F.expr("count(DISTINCT idx) AS stations"),
-        F.expr("avg(aqi) AS avg_aqi"),
-        F.expr("min(aqi) AS min_aqi"),
-        F.expr("max(aqi) AS max_aqi"),
-        F.expr("avg(pm25) AS avg_pm25"),
+    dated = having(readings, "city_name", "timestamp").withColumns(
+        {"poll_date": F.to_date("timestamp"), "pollutant": F.expr("ifnull(dominant_pollutant, '')")}
+    )
+    parts = dated.groupingSets([[*day, "idx"], [*day, "pollutant"]], *day, "idx", "pollutant").agg(
+        F.count("*").alias("readings"),
+        F.min("aqi").alias("min_aqi"),
+        F.max("aqi").alias("max_aqi"),
+        *[F.sum(name).alias(f"{name}_sum") for name in ("aqi", "pm25")],
+        *[F.count(name).alias(f"{name}_count") for name in ("aqi", "pm25")],
     )
-    votes = dated.where("dominant_pollutant != ''").groupBy(*day, "dominant_pollutant").count()
-    leaders = votes.groupBy(*day).agg(
-        F.expr("min_by(dominant_pollutant, struct(-count, dominant_pollutant)) AS leading_pollutant")
+
+    def total(column: str) -> Column:
+        return F.expr(f"sum({column}) FILTER (WHERE pollutant IS NOT NULL)")
+
+    most_named_first = F.expr("if(pollutant != '', struct(-readings, pollutant), NULL)")
+    return parts.groupBy(*day).agg(
+        total("readings").alias("readings"),
+        F.count("idx").alias("stations"),
+        F.try_divide(total("aqi_sum"), total("aqi_count")).alias("avg_aqi"),
+        F.min("min_aqi").alias("min_aqi"),
+        F.max("max_aqi").alias("max_aqi"),
+        F.try_divide(total("pm25_sum"), total("pm25_count")).alias("avg_pm25"),
+        F.min_by("pollutant", most_named_first).alias("leading_pollutant"),
     )
-    return metrics.join(leaders, day, "left")
 
 
 def rolling_day(readings: DataFrame) -> DataFrame:
@@ -63,10 +76,10 @@ def red_episodes(readings: DataFrame) -> DataFrame:
         red_hours.withColumn("run", run)
         .groupBy("city_name", "run")
         .agg(
-            F.expr("min(window_start) AS episode_start"),
+            F.min("window_start").alias("episode_start"),
             F.expr("max(window_start) + INTERVAL 1 HOUR AS episode_end"),
             F.expr("CAST(count(*) AS int) AS hours"),
-            F.expr("max(avg_aqi) AS peak_avg_aqi"),
+            F.max("avg_aqi").alias("peak_avg_aqi"),
             F.expr("min_by(window_start, struct(-avg_aqi, window_start)) AS peak_hour"),
         )
         .drop("run")
@@ -89,7 +102,7 @@ def aqi_correlations(readings: DataFrame) -> DataFrame:
     varies = "min(x) < max(x) AND min(y) < max(y)"
     pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
     return pairs.groupBy("city_name", "measure").agg(
-        F.expr("count(x) AS pairs"), F.expr(f"if({varies}, {pearson}, NULL) AS correlation")
+        F.count("x").alias("pairs"), F.expr(f"if({varies}, {pearson}, NULL) AS correlation")
     )
 
 
@@ -99,7 +112,7 @@ def aqi_percentiles(readings: DataFrame) -> DataFrame:
     return (
         having(readings, "city_name", "aqi")
         .groupBy("city_name")
-        .agg(F.expr("count(*) AS readings"), F.expr(f"{estimates} AS p"))
+        .agg(F.count("*").alias("readings"), F.expr(f"{estimates} AS p"))
         .selectExpr("city_name", "readings", "p[0] AS p50", "p[1] AS p95", "p[2] AS p99")
     )
 
@@ -107,24 +120,23 @@ def aqi_percentiles(readings: DataFrame) -> DataFrame:
 def active_stations(readings: DataFrame) -> DataFrame:
     """Estimated distinct stations and measurements per UTC day, and for period "all".
 
-    The overall row merges the daily sketches, so the readings are scanned once.
+    The overall row merges the daily sketches, so the readings are scanned once. A merged theta
+    sketch depends only on the set of values, not on their order or on how often they repeat.
     """
-    measurement = "idx || ' ' || measurement_time_iso"
-    days = (
-        having(readings, "timestamp", "idx")
-        .groupBy(F.expr("to_date(timestamp) AS day"))
-        .agg(
-            F.expr("count(*) AS readings"),
-            F.expr(f"hll_sketch_agg(idx, {_SKETCH_BITS}) AS stations"),
-            F.expr(f"hll_sketch_agg({measurement}, {_SKETCH_BITS}) AS measurements"),
-        )
-    )
+    counted = {"stations": "idx", "measurements": "idx || ' ' || measurement_time_iso"}
+    sketches = [
+        F.theta_sketch_agg(F.expr(value), _SKETCH_BITS).alias(name)
+        for name, value in counted.items()
+    ]
+    estimates = [
+        F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name)
+        for name in counted
+    ]
     return (
-        days.rollup("day")
-        .agg(
-            F.expr("sum(readings) AS readings"),
-            F.expr("hll_sketch_estimate(hll_union_agg(stations)) AS stations"),
-            F.expr("hll_sketch_estimate(hll_union_agg(measurements)) AS measurements"),
-        )
-        .selectExpr("coalesce(CAST(day AS string), 'all') AS period", "readings", "stations", "measurements")
+        having(readings, "timestamp", "idx")
+        .groupBy(F.to_date("timestamp").alias("day"))
+        .agg(F.count("*").alias("readings"), *sketches)
+        .rollup("day")
+        .agg(F.sum("readings").alias("readings"), *estimates)
+        .selectExpr("coalesce(CAST(day AS string), 'all') AS period", "readings", *counted)
     )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.forecasting import sequences
 from sensorlake.forecasting.features import filled_series, hourly_grid
+from sensorlake.forecasting.splits import split_sequences
 from sensorlake.jobs.exports import export_recent_window
-from sensorlake.jobs.forecasts import fit_holdout_scaler, prepare_inference_windows, scale_features
+from sensorlake.jobs.features import fit_holdout_scaler, prepare_inference_windows, scale_features
 from sensorlake.operators.csv_files import parse_window_files
 from sensorlake.plans import inputs
 from sensorlake.plans.shared_sql import FILLED_FEATURES, SCALED_FEATURES, SERIES, each
@@ -47,7 +48,7 @@ FROM scaled WINDOW w AS (PARTITION BY city_name ORDER BY row_no) QUALIFY row_no
 
 def sequence_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequences split 80 to 20 by position."""
-    return sequences.split_sequences(inputs.serving(spark, data_dir))
+    return split_sequences(inputs.serving(spark, data_dir))
 
 
 SEQUENCE_SPLIT_SQL = f"""
@@ -60,8 +61,8 @@ FROM series WHERE row_no <= n - 30"""
 
 def per_city_split_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scaler fitted without the end of any city's series, and what falls outside its range."""
-    root = scratch_folder(spark, "holdout")
-    return fit_holdout_scaler(inputs.serving(spark, data_dir), f"{root}/scaler", f"{root}/split_points")
+    readings, root = inputs.serving(spark, data_dir), scratch_folder(spark, "holdout")
+    return fit_holdout_scaler(readings, f"{root}/scaler", f"{root}/split_points")
 
 
 PER_CITY_SPLIT_SCALER_SQL = f"""
@@ -86,7 +87,8 @@ FROM ranges LEFT JOIN cells USING (feature) GROUP BY feature, min_value, max_val
 
 def inference_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's last 24 readings, filled and scaled for the model."""
-    return prepare_inference_windows(inputs.serving(spark, data_dir), scratch_folder(spark, "skipped"))
+    readings = inputs.serving(spark, data_dir)
+    return prepare_inference_windows(readings, scratch_folder(spark, "skipped"))
 
 
 INFERENCE_WINDOWS_SQL = f"""
@@ -123,7 +125,8 @@ WINDOW w AS (PARTITION BY city_name ORDER BY window_start)"""
 
 def forecast_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city with whether it can be forecast and how many training sequences it gives."""
-    return sequences.eligibility(read_dataset(spark, data_dir, "cities"), inputs.serving(spark, data_dir))
+    cities = read_dataset(spark, data_dir, "cities")
+    return sequences.eligibility(cities, inputs.serving(spark, data_dir))
 
 
 FORECAST_ELIGIBILITY_SQL = """
@@ -139,11 +142,12 @@ WHERE city_name IS NOT NULL GROUP BY city_name"""
 
 def recent_window_export(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Export a random city's last 24 feature rows as a CSV window, and give those rows."""
-    return export_recent_window(inputs.serving(spark, data_dir), scratch_folder(spark, "window"), seed)
+    readings = inputs.serving(spark, data_dir)
+    return export_recent_window(readings, scratch_folder(spark, "window"), seed)
 
 
 def window_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each handed-in CSV window has the columns, length and numbers that the model needs."""
+    """Whether each handed-in CSV window has the columns, length and numbers the model needs."""
     checked = parse_window_files(inputs.window_files(spark, data_dir))
     return checked.select("file_id", "status", "row_count", "missing_columns")
 

@@ -5,59 +5,73 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.forecasting import hourly_models
+from sensorlake.forecasting.features import hourly_readings
+from sensorlake.forecasting.model import Forecaster
 from sensorlake.forecasting.sequences import persistence_errors
 from sensorlake.forecasting.training import load_or_train, train_forecaster
-from sensorlake.jobs.forecasts import append_scorer_output, forecast_window_files, publish_city_forecasts
+from sensorlake.jobs import forecasts
 from sensorlake.operators import issued
 from sensorlake.operators.flatten import serving_rows
 from sensorlake.plans import inputs
 from sensorlake.plans.shared_sql import HOURS, SERIES
 from sensorlake.session import scratch_folder
 from sensorlake.sources.datasets import read_dataset
-from sensorlake.sources.stores import forecast_table
+from sensorlake.sources.stores import forecast_table, live_forecast_table
 from sensorlake.sources.tables import Table
-from sensorlake.streaming.monitors import live_forecast_table, start_forecast_refresh
+from sensorlake.streaming.monitors import start_forecast_refresh
 from sensorlake.streaming.runs import Progress, run
 
 
 def forecast_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the linear forecaster, and give its forecasts for the validation sequences."""
-    return train_forecaster(inputs.serving(spark, data_dir), scratch_folder(spark, "model")).validation
+    readings = inputs.serving(spark, data_dir)
+    return train_forecaster(readings, scratch_folder(spark, "model")).validation
 
 
 def forecast_lstm_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the recurrent forecaster, and give its forecasts for the validation sequences."""
-    return train_forecaster(inputs.serving(spark, data_dir), scratch_folder(spark, "model"), "lstm").validation
+    """Train and save the recurrent forecaster, and give its forecasts for the validation set."""
+    readings = inputs.serving(spark, data_dir)
+    return train_forecaster(readings, scratch_folder(spark, "model"), family="lstm").validation
 
 
-def city_forecast_publish(spark: SparkSession, data_dir: str, base_time: datetime | None = None) -> DataFrame:
+def hourly_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on 24 clock hours to forecast the next six, validated on the end of every city."""
+    hours = hourly_readings(inputs.serving(spark, data_dir))
+    return train_forecaster(hours, scratch_folder(spark, "model"), per_city_holdout=True).validation
+
+
+def city_forecast_publish(
+    spark: SparkSession, data_dir: str, base_time: datetime | None = None
+) -> DataFrame:
     """Forecast six hours for every city in the lake, and append them to the forecast table."""
-    root = scratch_folder(spark, "forecast")
-    model = load_or_train(inputs.serving(spark, data_dir), f"{root}/model")
-    readings = serving_rows(inputs.lake(spark, data_dir))
-    return publish_city_forecasts(readings, model, _stored_forecasts(spark, data_dir), f"{root}/skipped", base_time)
+    return forecasts.publish_city_forecasts(
+        serving_rows(inputs.lake(spark, data_dir)),
+        _model(spark, data_dir),
+        _stored_forecasts(spark, data_dir),
+        scratch_folder(spark, "skipped"),
+        base_time,
+    )
 
 
 def window_file_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six aqi forecasts for every valid handed-in CSV window."""
-    root = scratch_folder(spark, "scoring")
-    model = load_or_train(inputs.serving(spark, data_dir), f"{root}/model")
-    return forecast_window_files(inputs.window_files(spark, data_dir), model, f"{root}/invalid")
+    files, model = inputs.window_files(spark, data_dir), _model(spark, data_dir)
+    return forecasts.forecast_window_files(files, model, scratch_folder(spark, "invalid"))
 
 
 def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's six-hour forecast, refreshed by a stream as realtime readings arrive."""
     root = scratch_folder(spark, "refresh")
-    model = load_or_train(inputs.serving(spark, data_dir), f"{root}/model")
-    table, progress = live_forecast_table(spark, f"{root}/forecasts"), Progress(spark, f"{root}/progress")
-    run(start_forecast_refresh(inputs.realtime_stream(spark, data_dir), model, table, progress))
+    table = live_forecast_table(spark, f"{root}/forecasts")
+    messages, model = inputs.realtime_stream(spark, data_dir), _model(spark, data_dir)
+    run(start_forecast_refresh(messages, model, table, Progress(spark, f"{root}/progress")))
     return table.read()
 
 
 def scorer_output_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append an outside scorer's good runs to the forecast table, and give the appended rows."""
-    runs = read_dataset(spark, data_dir, "scorer_runs")
-    return append_scorer_output(runs, _stored_forecasts(spark, data_dir), scratch_folder(spark, "rejected"))
+    runs, table = read_dataset(spark, data_dir, "scorer_runs"), _stored_forecasts(spark, data_dir)
+    return forecasts.append_scorer_output(runs, table, scratch_folder(spark, "rejected"))
 
 
 SCORER_OUTPUT_APPEND_SQL = r"""
@@ -108,7 +122,8 @@ QUALIFY row_number() OVER (w ORDER BY created_at DESC NULLS LAST, id DESC) = 1""
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issued forecasts against the aqi later observed, per city and lead time."""
-    return issued.accuracy_by_lead(inputs.issued_forecasts(spark, data_dir), inputs.serving(spark, data_dir))
+    observed = inputs.serving(spark, data_dir)
+    return issued.accuracy_by_lead(inputs.issued_forecasts(spark, data_dir), observed)
 
 
 FORECAST_ACCURACY_SQL = f"""
@@ -170,6 +185,11 @@ def red_hour_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_models.red_hour_probability(inputs.serving(spark, data_dir))
 
 
+def _model(spark: SparkSession, data_dir: str) -> Forecaster:
+    """A query starts from empty stores, so its model is always trained first."""
+    return load_or_train(inputs.serving(spark, data_dir), scratch_folder(spark, "model"))
+
+
 def _stored_forecasts(spark: SparkSession, data_dir: str) -> Table:
     """A copy of the issued forecasts to append to."""
     table = forecast_table(spark, scratch_folder(spark, "forecasts"))

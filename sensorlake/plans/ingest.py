@@ -1,32 +1,35 @@
 """Getting data in: publishing responses, filling the lake, and checking the log and the layers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.functions.times import poll_time
 from sensorlake.jobs.quarantine import quarantine_messages, quarantine_responses
-from sensorlake.jobs.status import layer_status
-from sensorlake.operators.feed import REQUIRED_KEYS
-from sensorlake.operators.log_health import offset_report, reconcile_topics
+from sensorlake.operators.feed import REQUIRED_KEYS, cycle_report
+from sensorlake.operators.log_health import arrival_delays, offset_report, reconcile_topics
 from sensorlake.operators.messages import flat_readings
 from sensorlake.operators.shaping import having
+from sensorlake.operators.status import layer_status
 from sensorlake.plans import inputs
 from sensorlake.plans.shared_sql import FLAT_LAKE, MESSAGES, json_integer, json_object
-from sensorlake.schemas import DATASETS, HISTORICAL_TOPIC
+from sensorlake.schemas import DATASETS, HISTORICAL_TOPIC, TOPICS
 from sensorlake.session import scratch_folder
 from sensorlake.sources import stores
-from sensorlake.sources.datasets import dataset_path, read_dataset, read_if_present, spread
+from sensorlake.sources.datasets import dataset_path, read_dataset, read_if_present
 from sensorlake.sources.lake import read_lake
-from sensorlake.sources.log import StoredLog, dataset_log
+from sensorlake.sources.log import StoredLog
 from sensorlake.streaming.all_layers import run_all_layers
 from sensorlake.streaming.ingest import (
     REPLAYED_READING,
-    publish_responses,
     start_history_ingest,
     start_lake_replay,
+    start_publishing,
 )
 from sensorlake.streaming.runs import Progress, run
 
-_FIRST_ABSENT_KEY = " ".join(f"WHEN NOT json_exists(doc, '$.data.{key}') THEN '{key}'" for key in REQUIRED_KEYS)
+_FIRST_ABSENT_KEY = " ".join(
+    f"WHEN NOT json_exists(doc, '$.data.{key}') THEN '{key}'" for key in REQUIRED_KEYS
+)
 _RESPONSES = f"""
 responses AS (
     SELECT *, CASE {_FIRST_ABSENT_KEY} END AS absent_key,
@@ -43,18 +46,23 @@ def collect_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sound responses to both topics, and give the messages as logged."""
     root = scratch_folder(spark, "publish")
     log = StoredLog(spark, f"{root}/log")
-    rejects = stores.response_quarantine_table(spark, f"{root}/rejects")
-    publish_responses(spark, dataset_path(data_dir, "feed_responses"), log, rejects, f"{root}/progress")
-    return flat_readings(log.read(), measures=()).selectExpr(
-        "log_offset AS response_id", "topic", "city_name", "station_name", "CAST(payload AS string) AS payload"
+    responses_path = dataset_path(data_dir, "feed_responses")
+    run(start_publishing(responses_path, log, Progress(spark, f"{root}/progress")))
+    published = log.read().where(F.col("topic").isin(*TOPICS))
+    return flat_readings(published, measures=()).selectExpr(
+        "log_offset AS response_id",
+        "topic",
+        "city_name",
+        "station_name",
+        "CAST(payload AS string) AS payload",
     )
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the responses that can't become readings, each with its reason."""
     quarantine = stores.response_quarantine_table(spark, scratch_folder(spark, "rejects"))
-    quarantine_responses(spread(read_dataset(spark, data_dir, "feed_responses"), "response_id"), quarantine)
-    return quarantine.read().select("response_id", "city_name", "station_uid", "reason", "missing_key")
+    quarantine_responses(inputs.feed_responses(spark, data_dir), quarantine)
+    return quarantine.read().drop("fetch_timestamp", "http_status", "body")
 
 
 FEED_REJECTS_SQL = f"""
@@ -64,13 +72,25 @@ SELECT response_id, city_name, station_uid, reason,
 FROM responses WHERE reason IS NOT NULL"""
 
 
+def poll_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each poll cycle went for each city: stations asked, readings gained and timeouts."""
+    return cycle_report(inputs.feed_responses(spark, data_dir))
+
+
+POLL_CYCLE_REPORT_SQL = f"""
+WITH {_RESPONSES}
+SELECT try_cast(fetch_timestamp AS TIMESTAMP) AS "timestamp", city_name,
+    count(DISTINCT station_uid) AS stations, count(*) AS requests,
+    count(*) - count(reason) AS accepted, count(*) - count(http_status) AS timeouts
+FROM responses GROUP BY ALL"""
+
+
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the logged messages that can't be stored under a key."""
     quarantine = stores.message_quarantine_table(spark, scratch_folder(spark, "quarantine"))
-    quarantine_messages(dataset_log(spark, data_dir).read(), quarantine)
-    return quarantine.read().selectExpr(
-        "topic", "log_partition", "log_offset", "reason", "coalesce(length(payload), 0L) AS payload_bytes"
-    )
+    quarantine_messages(inputs.message_log(spark, data_dir).read(), quarantine)
+    size = "coalesce(length(payload), 0L) AS payload_bytes"
+    return quarantine.read().selectExpr("topic", "log_partition", "log_offset", "reason", size)
 
 
 MESSAGE_QUARANTINE_SQL = f"""
@@ -86,8 +106,9 @@ FROM messages WHERE reason IS NOT NULL"""
 def stream_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the historical topic into a new lake, and give a digest of every stored row."""
     root = scratch_folder(spark, "history")
-    messages = dataset_log(spark, data_dir).stream(HISTORICAL_TOPIC)
-    run(start_history_ingest(messages, f"{root}/lake", Progress(spark, f"{root}/progress"), interval=None))
+    messages = inputs.message_log(spark, data_dir).stream(HISTORICAL_TOPIC)
+    progress = Progress(spark, f"{root}/progress")
+    run(start_history_ingest(messages, f"{root}/lake", progress, interval=None))
     return read_lake(spark, f"{root}/lake").selectExpr(
         "fetch_timestamp",
         "city_name",
@@ -122,12 +143,17 @@ FROM messages WHERE topic = 'air-quality-historical'"""
 def stream_lake_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the historical topic into a copy of the lake, and give the rows that were new."""
     root, lake_path = scratch_folder(spark, "replay"), inputs.stored_lake(spark, data_dir)
-    messages = dataset_log(spark, data_dir).stream(HISTORICAL_TOPIC)
+    messages = inputs.message_log(spark, data_dir).stream(HISTORICAL_TOPIC)
     quarantine = stores.message_quarantine_table(spark, f"{root}/quarantine")
     run(start_lake_replay(messages, lake_path, quarantine, Progress(spark, f"{root}/progress")))
     appended = having(read_lake(spark, lake_path, REPLAYED_READING), "logged_at")
-    return appended.select("*", poll_time()).selectExpr(
-        "coalesce(city_name, '') AS city_name", "timestamp", "idx", "logged_at", "city.name AS station_name", "aqi"
+    return appended.select(
+        F.expr("coalesce(city_name, '') AS city_name"),
+        poll_time(),
+        "idx",
+        "logged_at",
+        F.col("city.name").alias("station_name"),
+        "aqi",
     )
 
 
@@ -143,7 +169,8 @@ QUALIFY row_number() OVER (
 
 def all_layers_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every layer from empty stores, and report per city what ended up in them."""
-    return run_all_layers(spark, dataset_path(data_dir, "feed_responses"), scratch_folder(spark, "layers"))
+    responses_path = dataset_path(data_dir, "feed_responses")
+    return run_all_layers(spark, responses_path, scratch_folder(spark, "layers"))
 
 
 ALL_LAYERS_RUN_SQL = f"""
@@ -177,7 +204,7 @@ FROM message_log GROUP BY topic, log_partition"""
 
 def topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that reached the two topics a different number of times."""
-    return reconcile_topics(dataset_log(spark, data_dir).read())
+    return reconcile_topics(inputs.message_log(spark, data_dir).read())
 
 
 TOPIC_RECONCILIATION_SQL = f"""
@@ -191,13 +218,28 @@ FROM messages WHERE city_name IS NOT NULL AND "timestamp" IS NOT NULL AND statio
 GROUP BY city_name, "timestamp", station_name HAVING historical_count != realtime_count"""
 
 
+def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their poll the messages of each topic and hour reached the log."""
+    return arrival_delays(inputs.message_log(spark, data_dir).read())
+
+
+ARRIVAL_DELAY_REPORT_SQL = f"""
+WITH {MESSAGES}
+SELECT topic, date_trunc('hour', "timestamp") AS window_start, count(*) AS messages,
+    avg(epoch_us(logged_at) - epoch_us("timestamp")) / 1e6 AS avg_delay_seconds,
+    max(epoch_us(logged_at) - epoch_us("timestamp")) / 1e6 AS max_delay_seconds,
+    count(*) FILTER (WHERE logged_at >= date_trunc('hour', "timestamp") + INTERVAL 70 MINUTE)
+        AS after_closing
+FROM messages WHERE "timestamp" IS NOT NULL GROUP BY ALL"""
+
+
 def layer_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much data each topic and store holds; a missing dataset counts as empty."""
-    messages, lake, serving, forecasts = (
+    lake, serving, forecasts = (
         read_if_present(spark, dataset_path(data_dir, name), DATASETS[name])
-        for name in ("message_log", "lake_readings", "serving_readings", "issued_forecasts")
+        for name in ("lake_readings", "serving_readings", "issued_forecasts")
     )
-    return layer_status(spread(messages, "log_partition", "log_offset"), lake, serving, forecasts)
+    return layer_status(inputs.message_log(spark, data_dir).read(), lake, serving, forecasts)
 
 
 LAYER_STATUS_REPORT_SQL = f"""

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.operators.messages import on_topic
 from sensorlake.schemas import REALTIME_TOPIC
 from sensorlake.session import scratch_folder
-from sensorlake.sources.datasets import read_dataset, spread
+from sensorlake.sources.datasets import dataset_path, read_dataset, spread
 from sensorlake.sources.lake import append_to_lake
-from sensorlake.sources.log import dataset_log
+from sensorlake.sources.log import StoredLog
 
 
 def serving(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,16 +22,24 @@ def issued_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "issued_forecasts")
 
 
+def feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_dataset(spark, data_dir, "feed_responses"), "response_id")
+
+
 def window_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_dataset(spark, data_dir, "window_files"), "file_id")
 
 
+def message_log(spark: SparkSession, data_dir: str) -> StoredLog:
+    return StoredLog(spark, dataset_path(data_dir, "message_log"))
+
+
 def realtime_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_topic(dataset_log(spark, data_dir).read(), REALTIME_TOPIC)
+    return on_topic(message_log(spark, data_dir).read(), REALTIME_TOPIC)
 
 
 def realtime_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dataset_log(spark, data_dir).stream(REALTIME_TOPIC)
+    return message_log(spark, data_dir).stream(REALTIME_TOPIC)
 
 
 def stored_lake(spark: SparkSession, data_dir: str) -> str:

@@ -50,7 +50,7 @@ SELECT "timestamp", idx, station_name, aqi, pm25 FROM flat_lake WHERE city_name
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake into few files per city and day, and describe each new folder."""
     target = compacted_lake(spark, scratch_folder(spark, "compacted"))
-    compact_lake(spark, dataset_path(data_dir, "lake_readings"), target)
+    compact_lake(dataset_path(data_dir, "lake_readings"), target)
     return folder_report(target)
 
 

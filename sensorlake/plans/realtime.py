@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.jobs.exports import export_realtime_features
-from sensorlake.jobs.serving import expire_readings
-from sensorlake.jobs.status import speed_layer_counts
+from sensorlake.jobs.retention import expire_readings
 from sensorlake.operators import hourly
 from sensorlake.operators.dashboards import recent_readings
 from sensorlake.operators.flatten import serving_rows
-from sensorlake.operators.messages import flat_readings, on_topic, standing_readings
-from sensorlake.operators.shaping import having
+from sensorlake.operators.messages import flat_readings, keyed_readings, last_arrivals, on_topic
+from sensorlake.operators.shaping import time_literal
+from sensorlake.operators.status import speed_layer_counts
 from sensorlake.plans import inputs
 from sensorlake.plans.shared_sql import FLAT_LAKE, HOURLY_COLUMNS, MESSAGES, band
-from sensorlake.schemas import REALTIME_KEY
+from sensorlake.schemas import HOUR_KEY
 from sensorlake.session import scratch_folder
 from sensorlake.sources import stores
 from sensorlake.sources.datasets import read_dataset
 from sensorlake.streaming import monitors, speed
-from sensorlake.streaming.runs import Progress, run
+from sensorlake.streaming.runs import Progress, run, run_together
 
 DASHBOARD_CITIES = ("Marrowgate", "Tessary Quay", "Ülvenbrück")
 
@@ -42,7 +42,8 @@ SELECT city_name, "timestamp", station_name, aqi, pm25, pm10, temperature, humid
 def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the realtime topic, as one backlog, into the hourly table, and give that table."""
     root = scratch_folder(spark, "hourly")
-    table, progress = stores.hourly_metrics_table(spark, f"{root}/hours"), Progress(spark, f"{root}/progress")
+    table = stores.hourly_metrics_table(spark, f"{root}/hours")
+    progress = Progress(spark, f"{root}/progress")
     run(speed.start_hourly_metrics(inputs.realtime_stream(spark, data_dir), table, progress))
     return table.read()
 
@@ -56,7 +57,8 @@ def speed_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both realtime streams together, and count what they stored for each configured city."""
     root = scratch_folder(spark, "speed")
     tables = speed.speed_tables(spark, root)
-    speed.run_speed_layer(inputs.realtime_stream(spark, data_dir), tables, f"{root}/progress")
+    messages = inputs.realtime_stream(spark, data_dir)
+    run_together(*speed.speed_layer(messages, tables, f"{root}/progress"))
     cities = read_dataset(spark, data_dir, "cities").select("city_name")
     return speed_layer_counts(cities, tables.latest_readings.read(), tables.hourly_metrics.read())
 
@@ -73,11 +75,12 @@ FROM cities AS c"""
 
 
 def stream_late_data_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly table of a live run with hourly batches, which drops messages for closed hours."""
+    """The hourly table of a live run in hourly batches, which drops messages for closed hours."""
     root = scratch_folder(spark, "late")
     table = stores.hourly_metrics_table(spark, f"{root}/hours")
-    speed.replay_as_it_arrived(on_topic(read_dataset(spark, data_dir, "message_log")), table, f"{root}/replay")
-    return table.read().select("city_name", "window_start", "avg_aqi", "max_aqi", "min_aqi", "record_count")
+    messages = on_topic(read_dataset(spark, data_dir, "message_log"))
+    speed.replay_as_it_arrived(messages, table, f"{root}/replay")
+    return table.read().select(*HOUR_KEY, "avg_aqi", "max_aqi", "min_aqi", "record_count")
 
 
 STREAM_LATE_DATA_METRICS_SQL = f"""
@@ -95,20 +98,19 @@ WHERE watermark IS NULL OR window_start + INTERVAL 1 HOUR > watermark
 GROUP BY city_name, window_start"""
 
 
-def stream_checkpoint_reset(spark: SparkSession, data_dir: str, reset_after_minutes: int = 90) -> DataFrame:
-    """The hourly table after its stream was reset part-way through the log, with who wrote each row."""
+def stream_checkpoint_reset(spark: SparkSession, data_dir: str, minutes: int = 90) -> DataFrame:
+    """The hourly table of a stream that was reset ``minutes`` into the log, with each row's run."""
     root = scratch_folder(spark, "reset")
-    table, progress = stores.hourly_metrics_table(spark, f"{root}/hours"), Progress(spark, f"{root}/progress")
-    log = read_dataset(spark, data_dir, "message_log")
-    first_arrival = log.selectExpr("coalesce(unix_micros(min(logged_at)), 0)").first()[0]
-    before_reset = F.expr(f"logged_at < timestamp_micros({first_arrival}) + INTERVAL {reset_after_minutes:d} MINUTES")
+    table = stores.hourly_metrics_table(spark, f"{root}/hours")
+    progress = Progress(spark, f"{root}/progress")
+    first_arrival = time_literal(read_dataset(spark, data_dir, "message_log"), F.min("logged_at"))
+    before_reset = F.col("logged_at") < F.timestamp_add("minute", F.lit(minutes), first_arrival)
     messages = inputs.realtime_stream(spark, data_dir)
     run(speed.start_hourly_metrics(messages.where(before_reset), table, progress))
     progress.reset()
     run(speed.start_hourly_metrics(messages.where(~before_reset), table, progress))
-    return table.read(bookkeeping=True).select(
-        "city_name", "window_start", "run_no", "avg_aqi", "max_aqi", "record_count"
-    )
+    hours = table.read(bookkeeping=True)
+    return hours.select(*HOUR_KEY, "run_no", "avg_aqi", "max_aqi", "record_count")
 
 
 STREAM_CHECKPOINT_RESET_SQL = f"""
@@ -127,14 +129,17 @@ QUALIFY run_no = max(run_no) OVER (PARTITION BY city_name, window_start)"""
 def stream_city_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's current aqi, colour band and worst station, kept by a stream."""
     root = scratch_folder(spark, "gauge")
-    gauges, progress = monitors.gauge_table(spark, f"{root}/gauges"), Progress(spark, f"{root}/progress")
+    gauges = stores.gauge_table(spark, f"{root}/gauges")
+    progress = Progress(spark, f"{root}/progress")
     run(monitors.start_city_gauge(inputs.realtime_stream(spark, data_dir), gauges, progress))
     return gauges.read()
 
 
 STREAM_CITY_GAUGE_SQL = f"""
 WITH {MESSAGES},
-newest AS (SELECT * FROM latest QUALIFY "timestamp" = max("timestamp") OVER (PARTITION BY city_name))
+newest AS (
+    SELECT * FROM latest QUALIFY "timestamp" = max("timestamp") OVER (PARTITION BY city_name)
+)
 SELECT city_name, "timestamp" AS polled_at, count(*) AS stations, avg(aqi) AS avg_aqi,
     first(station_name ORDER BY aqi DESC, station_name) FILTER (WHERE aqi IS NOT NULL)
         AS worst_station,
@@ -145,7 +150,8 @@ FROM newest GROUP BY city_name, polled_at"""
 def stream_band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every move of a station's aqi into another colour band."""
     root = scratch_folder(spark, "bands")
-    events, progress = monitors.band_change_table(spark, f"{root}/events"), Progress(spark, f"{root}/progress")
+    events = stores.band_change_table(spark, f"{root}/events")
+    progress = Progress(spark, f"{root}/progress")
     run(monitors.start_band_changes(inputs.realtime_stream(spark, data_dir), events, progress))
     return events.read()
 
@@ -168,8 +174,8 @@ FROM polls QUALIFY from_band != to_band"""
 def speed_table_expiry(spark: SparkSession, data_dir: str, hours_to_live: int = 24) -> DataFrame:
     """Apply a time to live to the readings table as of the log's last arrival; counts per city."""
     table = stores.latest_readings_table(spark, scratch_folder(spark, "expiry"))
-    table.upsert(having(flat_readings(inputs.realtime_messages(spark, data_dir)), *REALTIME_KEY))
-    now = read_dataset(spark, data_dir, "message_log").agg(F.max("logged_at")).scalar()
+    table.upsert(keyed_readings(inputs.realtime_messages(spark, data_dir)))
+    now = time_literal(read_dataset(spark, data_dir, "message_log"), F.max("logged_at"))
     return expire_readings(table, now, hours_to_live)
 
 
@@ -188,7 +194,7 @@ FROM aged GROUP BY city_name"""
 def speed_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each city's last 24 hours of realtime readings as CSV, and give the exported rows."""
     root = scratch_folder(spark, "features")
-    readings = standing_readings(inputs.realtime_messages(spark, data_dir))
+    readings = last_arrivals(keyed_readings(inputs.realtime_messages(spark, data_dir)))
     return export_realtime_features(readings, f"{root}/csv", f"{root}/skipped")
 
 
@@ -203,7 +209,8 @@ QUALIFY count(*) OVER (PARTITION BY city_name) >= 6"""
 
 def recent_readings_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 newest realtime readings of every city."""
-    return recent_readings(standing_readings(inputs.realtime_messages(spark, data_dir), ["pm25"]))
+    readings = keyed_readings(inputs.realtime_messages(spark, data_dir), measures=["pm25"])
+    return recent_readings(last_arrivals(readings))
 
 
 RECENT_READINGS_PER_CITY_SQL = f"""
@@ -257,11 +264,9 @@ FROM rated GROUP BY city_name"""
 
 
 def lambda_hourly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One hourly aqi series per city: history from the lake, recent hours from the realtime topic."""
-    merged = hourly.merge_layers(
-        serving_rows(inputs.lake(spark, data_dir)), flat_readings(inputs.realtime_messages(spark, data_dir))
-    )
-    return merged.select("city_name", "window_start", "layer", "avg_aqi", "max_aqi", "record_count")
+    """One hourly aqi series per city: history from the lake, then the realtime topic's hours."""
+    history = hourly.hourly_metrics(serving_rows(inputs.lake(spark, data_dir)))
+    return hourly.merge_layers(history, _realtime_hours(spark, data_dir))
 
 
 LAMBDA_HOURLY_MERGE_SQL = f"""

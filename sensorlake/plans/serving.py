@@ -1,9 +1,12 @@
 """Jobs that fill, export and trim the serving stores."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.jobs import serving
 from sensorlake.jobs.exports import export_csv, load_export_lines
+from sensorlake.jobs.retention import apply_retention
 from sensorlake.plans import inputs
 from sensorlake.plans.shared_sql import FLAT_LAKE, HOURLY_COLUMNS
 from sensorlake.schemas import SERVING
@@ -78,10 +81,13 @@ WITH split AS (
 SELECT line_id, {_TYPED_FIELDS} FROM split WHERE len(fields) = 22"""
 
 
-def serving_retention(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+def serving_retention(
+    spark: SparkSession, data_dir: str, days: int = 30, as_of: datetime | None = None
+) -> DataFrame:
     """Store the serving table without its old rows, and report what went and stayed per city."""
     readings = inputs.serving(spark, data_dir)
-    return serving.apply_retention(readings, Table(spark, scratch_folder(spark, "retained"), readings.schema), days)
+    retained = Table(spark, scratch_folder(spark, "retained"), readings.schema)
+    return apply_retention(readings, retained, days, as_of)
 
 
 SERVING_RETENTION_SQL = """
@@ -96,7 +102,7 @@ FROM aged GROUP BY city_name"""
 
 
 def serving_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the lake into a keyed copy of the serving table, and give what happened to each key."""
+    """Merge the lake into a keyed copy of the serving table, and tell what happened to each key."""
     root = scratch_folder(spark, "merge")
     table = stores.keyed_serving_table(spark, f"{root}/serving")
     unkeyed_serving = stores.serving_quarantine_table(spark, f"{root}/unkeyed_serving")

@@ -11,21 +11,26 @@ def each(template: str, names: Iterable[str] = FEATURES) -> str:
 
 
 def json_integer(document: str, path: str, kind: str = "INTEGER") -> str:
-    is_integer = f"json_type({document}, '{path}') IN ('BIGINT', 'UBIGINT')"
-    return f"CASE WHEN {is_integer} THEN try_cast(json_extract_string({document}, '{path}') AS {kind}) END"
+    return _json_value(document, path, ("BIGINT", "UBIGINT"), kind)
 
 
 def json_number(document: str, path: str) -> str:
-    is_number = f"json_type({document}, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
-    return f"CASE WHEN {is_number} THEN try_cast(json_extract_string({document}, '{path}') AS DOUBLE) END"
+    return _json_value(document, path, ("BIGINT", "UBIGINT", "DOUBLE"), "DOUBLE")
+
+
+def _json_value(document: str, path: str, json_types: tuple[str, ...], kind: str) -> str:
+    return f"""CASE WHEN json_type({document}, '{path}') IN {json_types}
+        THEN try_cast(json_extract_string({document}, '{path}') AS {kind}) END"""
 
 
 def json_object(text: str) -> str:
-    return f"CASE WHEN json_type(try_cast({text} AS JSON)) = 'OBJECT' THEN try_cast({text} AS JSON) END"
+    document = f"try_cast({text} AS JSON)"
+    return f"CASE WHEN json_type({document}) = 'OBJECT' THEN {document} END"
 
 
 def band(aqi: str) -> str:
-    return f"CASE WHEN {aqi} < 50 THEN 'green' WHEN {aqi} < 100 THEN 'yellow' WHEN {aqi} >= 100 THEN 'red' ELSE 'unknown' END"
+    return f"""CASE WHEN {aqi} < 50 THEN 'green' WHEN {aqi} < 100 THEN 'yellow'
+        WHEN {aqi} >= 100 THEN 'red' ELSE 'unknown' END"""
 
 
 _MESSAGE_MEASURES = ", ".join(

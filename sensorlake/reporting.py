@@ -1,6 +1,7 @@
 """How jobs tell their operator what they did."""
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -9,11 +10,18 @@ LOG = logging.getLogger("sensorlake")
 
 
 def report(title: str, rows: DataFrame) -> None:
-    """Log a summary table line by line, fetching one partition at a time."""
+    """Log a summary table line by line. It is computed only if the log level is INFO or finer."""
     if LOG.isEnabledFor(logging.INFO):
         LOG.info("%s:", title)
-        for row in rows.toLocalIterator():
-            LOG.info("  %s", ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+        for line in as_lines(rows):
+            LOG.info("  %s", line)
+
+
+def as_lines(rows: DataFrame) -> Iterator[str]:
+    """Each row as a JSON object, with times in UTC, fetching one partition at a time."""
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    lines = rows.select(F.to_json(F.struct("*"), options))
+    return (line for (line,) in lines.toLocalIterator())
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:

@@ -35,6 +35,9 @@ REALTIME_TOPIC = "air-quality-realtime"
 HISTORICAL_TOPIC = "air-quality-historical"
 TOPICS = (REALTIME_TOPIC, HISTORICAL_TOPIC)
 
+# The dead-letter topic, for responses that can't become readings.
+REJECTED_TOPIC = "air-quality-rejected"
+
 # The ten measures: column name and the provider's key for it under ``iaqi``.
 SENSOR_KEYS = {
     "pm25": "pm25",
@@ -113,7 +116,19 @@ HOURLY_METRICS = record(
     **{f"avg_{measure}": DOUBLE for measure in REALTIME_MEASURES},
     record_count=LONG,
 )
+CITY_GAUGE = record(
+    city_name=TEXT,
+    polled_at=TIMESTAMP,
+    stations=LONG,
+    avg_aqi=DOUBLE,
+    worst_station=TEXT,
+    band=TEXT,
+)
+BAND_CHANGE = record(idx=LONG, changed_at=TIMESTAMP, from_band=TEXT, to_band=TEXT, aqi=INT)
 FORECAST = record(id=LONG, aqi=INT, city=TEXT, timestamp=TIMESTAMP, created_at=TIMESTAMP)
+LIVE_FORECAST = record(
+    city_name=TEXT, step=INT, timestamp=TIMESTAMP, predicted_aqi=DOUBLE, window_mean_aqi=DOUBLE
+)
 
 DATASETS = {
     "cities": record(city_name=TEXT, lat=DOUBLE, lon=DOUBLE, bounds=TEXT),

@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Spark's default, INT96, has no statistics, so a time filter could skip nothing in our tables.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for this library's jobs. Leave ``master`` unset under ``spark-submit``."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    builder = SparkSession.builder.appName("sensorlake").config(map={**defaults, **(overrides or {})})
+    chosen = {**_DEFAULTS, **(overrides or {})}
+    builder = SparkSession.builder.appName("sensorlake").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -32,6 +36,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and restore the earlier ones after it."""

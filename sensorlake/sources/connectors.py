@@ -1,7 +1,7 @@
 """Tables in outside databases, reached through Spark's connectors.
 
 They stand in wherever a job takes a ``Store`` or ``KeyedStore``. The connector's jar must be on
-the class path, and executors write their partitions in parallel.
+the class path, and executors read and write their partitions in parallel.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,19 +13,64 @@ from pyspark.sql.types import StructType
 from sensorlake.operators.ranking import newest
 from sensorlake.session import use_utc
 
+CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
+MONGODB_FORMAT = "mongodb"
+
 
 @dataclass(frozen=True)
-class ConnectorTable:
-    """A table behind a Spark data source. The database fills the ``generated`` columns itself.
+class JdbcTable:
+    """A relational table, read and written over at most ``connections`` at a time.
 
-    Unlike a file table's, ``replace`` is only as atomic as the connector makes it.
+    The database fills the ``generated`` columns itself. Replacing truncates the table, so that its
+    indexes and grants stay; unlike a file table's, it isn't atomic.
     """
 
+    spark: SparkSession
+    url: str = field(repr=False)
+    name: str
+    schema: StructType
+    generated: Sequence[str] = ()
+    connections: int = 16
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def read(self) -> DataFrame:
+        use_utc(self.spark)
+        rows = self._query(self.name, self._time_ranges())
+        return _typed(rows, self.schema)
+
+    def append(self, rows: DataFrame) -> None:
+        self._save(rows, "append")
+
+    def replace(self, rows: DataFrame) -> None:
+        self._save(rows, "overwrite")
+
+    def _time_ranges(self) -> dict[str, str]:
+        """Options that give each connection its own range of the ``timestamp`` column."""
+        ends = f'(SELECT MIN("timestamp") AS lo, MAX("timestamp") AS hi FROM {self.name}) AS ends'
+        first, last = self._query(ends, {}).selectExpr("string(lo)", "string(hi)").first()
+        if first is None:
+            return {}
+        ranges = {"partitionColumn": "timestamp", "lowerBound": first, "upperBound": last}
+        return {**ranges, "numPartitions": str(self.connections)}
+
+    def _query(self, table: str, options: Mapping[str, str]) -> DataFrame:
+        reader = self.spark.read.options(fetchsize=10_000, **options)
+        return reader.jdbc(self.url, table, properties=dict(self.properties))
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.select(*self.schema.names).drop(*self.generated).write
+        writer = writer.options(truncate=True, batchsize=10_000, numPartitions=self.connections)
+        writer.jdbc(self.url, self.name, mode, dict(self.properties))
+
+
+@dataclass(frozen=True)
+class ConnectorTable:
+    """A table behind a Spark data source; ``replace`` is as atomic as the connector makes it."""
+
     spark: SparkSession
     format: str
     schema: StructType
     options: Mapping[str, str] = field(repr=False)
-    generated: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if any(name.lower() == "path" for name in self.options):
@@ -33,8 +78,7 @@ class ConnectorTable:
 
     def read(self) -> DataFrame:
         use_utc(self.spark)
-        rows = self.spark.read.format(self.format).options(**self.options).load()
-        return rows.select([rows[column.name].cast(column.dataType) for column in self.schema])
+        return _typed(self.spark.read.load(format=self.format, **self.options), self.schema)
 
     def append(self, rows: DataFrame) -> None:
         self._save(rows, "append")
@@ -43,8 +87,7 @@ class ConnectorTable:
         self._save(rows, "overwrite")
 
     def _save(self, rows: DataFrame, mode: str) -> None:
-        columns = [name for name in self.schema.names if name not in self.generated]
-        rows.select(*columns).write.format(self.format).options(**self.options).mode(mode).save()
+        rows.select(*self.schema.names).write.save(format=self.format, mode=mode, **self.options)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -63,36 +106,5 @@ class KeyedConnectorTable(ConnectorTable):
         self.append(newest(rows, self.key, self.version) if self.version else rows)
 
 
-def jdbc_table(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    schema: StructType,
-    generated: Sequence[str] = (),
-    **options: str,
-) -> ConnectorTable:
-    """A relational table. Replacing truncates it, so that its indexes and grants stay."""
-    defaults = {"truncate": "true", "batchsize": "10000", "numPartitions": "16"}
-    chosen = {**defaults, **options, "url": url, "dbtable": table}
-    return ConnectorTable(spark, "jdbc", schema, chosen, generated)
-
-
-def mongodb_collection(
-    spark: SparkSession, uri: str, database: str, collection: str, schema: StructType
-) -> ConnectorTable:
-    options = {"connection.uri": uri, "database": database, "collection": collection}
-    return ConnectorTable(spark, "mongodb", schema, options)
-
-
-def cassandra_table(
-    spark: SparkSession,
-    keyspace: str,
-    table: str,
-    schema: StructType,
-    key: Sequence[str],
-    version: Sequence[str] = (),
-) -> KeyedConnectorTable:
-    options = {"keyspace": keyspace, "table": table}
-    return KeyedConnectorTable(
-        spark, "org.apache.spark.sql.cassandra", schema, options, key=key, version=version
-    )
+def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select([rows[column.name].cast(column.dataType) for column in schema])

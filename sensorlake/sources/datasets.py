@@ -6,7 +6,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sensorlake.schemas import DATASETS
-from sensorlake.session import use_utc
+from sensorlake.session import cores, use_utc
 from sensorlake.sources.folders import Location
 
 
@@ -32,14 +32,15 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-    return spark.range(0).selectExpr(*columns)
+    return small_table(spark, [], schema)
 
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
     """A few rows held by the application, such as a model's weights, handed over as Arrow."""
-    named = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema).coalesce(1)
+    table = pa.Table.from_pylist(
+        [dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema)
+    )
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def stream_parquet(
@@ -62,6 +63,6 @@ def spread(rows: DataFrame, *key: str, sized_like: DataFrame | None = None) -> D
     This pays before parsing text, and leaves large inputs alone. A stream has no splits to
     count, so it is judged by ``sized_like``, a batch scan of the same files.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = cores(rows.sparkSession)
     splits = (rows if sized_like is None else sized_like).rdd.getNumPartitions()
-    return rows.repartition(cores, *key) if 0 < splits <= cores // 2 else rows
+    return rows.repartition(tasks, *key) if 0 < splits <= tasks // 2 else rows

@@ -5,6 +5,7 @@ read. Rows from any other writer, a batch job or a stream whose progress was res
 a folder under ``additions``, which has city folders of its own and is read with the rest.
 """
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,33 +14,42 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from sensorlake.schemas import NESTED_READING
-from sensorlake.sources.datasets import read_parquet
+from sensorlake.sources.datasets import read_if_present, read_parquet
 from sensorlake.sources.folders import Location
 
 _COMMIT_LOG = "_spark_metadata"
 _ADDITIONS = "additions"
 _FILE_COLUMNS = ("_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
 
+# The characters that Spark writes as %XX in the name of a partition folder.
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+
 
 def read_lake(
     spark: SparkSession, path: str, schema: StructType = NESTED_READING, with_files: bool = False
 ) -> DataFrame:
     """The lake's rows; ``with_files`` adds each one's file_path, file_size and row_index."""
     columns = [*schema.names, *(_FILE_COLUMNS if with_files else ())]
-    additions = Location(spark, f"{path}/{_ADDITIONS}")
-    folders = [path, *(f"{additions.path}/{name}" for name in additions.names())]
-    parts = [read_parquet(spark, folder, schema).selectExpr(*columns) for folder in folders]
+    parts = [read_parquet(spark, root, schema).selectExpr(*columns) for root in _roots(spark, path)]
     return reduce(DataFrame.unionByName, parts)
 
 
 def read_city(spark: SparkSession, path: str, city: str) -> DataFrame:
-    """One city's rows; no file in another city's folder is opened."""
-    return read_lake(spark, path).where(F.col("city_name") == city)
+    """One city's rows. No other city's folder is listed or opened."""
+    folder = "city_name=" + _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", city)
+
+    def read(root: str) -> DataFrame:
+        if _has_commit_log(spark, root):
+            return read_parquet(spark, root, NESTED_READING).where(F.col("city_name") == city)
+        rows = read_if_present(spark, f"{root}/{folder}", NESTED_READING)
+        return rows.withColumn("city_name", F.lit(city))
+
+    return reduce(DataFrame.unionByName, map(read, _roots(spark, path)))
 
 
 def append_to_lake(readings: DataFrame, path: str) -> None:
     """Add nested readings in batch. A null or empty city name is read back as null."""
-    if Location(readings.sparkSession, f"{path}/{_COMMIT_LOG}").exists():
+    if _has_commit_log(readings.sparkSession, path):
         path = f"{path}/{_ADDITIONS}/batch"
     _by_city(readings).write.partitionBy("city_name").mode("append").parquet(path)
 
@@ -50,15 +60,28 @@ def lake_writer(readings: DataFrame, path: str, run_no: int, resuming: bool) ->
     It refuses the two starts in which Spark's file sink would lose rows without a word.
     """
     spark = readings.sparkSession
-    entries = Location(spark, path).names()
-    if entries and _COMMIT_LOG not in entries:
+    if not _has_commit_log(spark, path) and Location(spark, path).names():
         raise ValueError(f"{path} was written in batch; streaming into it would hide its rows")
     if run_no > 1:
         Location(spark, f"{path}/{_COMMIT_LOG}").make_folder()
         path = f"{path}/{_ADDITIONS}/run-{run_no}"
     if not resuming and Location(spark, f"{path}/{_COMMIT_LOG}").names():
-        raise ValueError(f"{path} holds batches that this progress doesn't know; reset the progress")
-    return _by_city(readings).writeStream.format("parquet").partitionBy("city_name").option("path", path)
+        raise ValueError(f"{path} holds batches that this progress doesn't know; reset it first")
+    writer = _by_city(readings).writeStream.format("parquet")
+    return writer.partitionBy("city_name").option("path", path)
+
+
+def _roots(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold city folders: the lake itself and its additions."""
+    lake = Location(spark, path)
+    if not lake.exists():
+        raise FileNotFoundError(f"there is no lake at {path}")
+    additions = lake / _ADDITIONS
+    return [lake.path, *(f"{additions.path}/{name}" for name in additions.names())]
+
+
+def _has_commit_log(spark: SparkSession, root: str) -> bool:
+    return Location(spark, f"{root}/{_COMMIT_LOG}").exists()
 
 
 def _by_city(readings: DataFrame) -> DataFrame:

@@ -12,14 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlake.schemas import MESSAGE, TOPICS
-from sensorlake.session import use_utc
-from sensorlake.sources.datasets import (
-    dataset_path,
-    read_if_present,
-    read_parquet,
-    spread,
-    stream_parquet,
-)
+from sensorlake.session import cores, use_utc
+from sensorlake.sources.datasets import read_if_present, spread, stream_parquet
+
+_PLACE_IN_TOPIC = ("log_partition", "log_offset")
 
 
 class MessageLog(Protocol):
@@ -42,13 +38,13 @@ class StoredLog:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        return spread(read_parquet(self.spark, self.path, MESSAGE), "log_partition", "log_offset")
+        return spread(read_if_present(self.spark, self.path, MESSAGE), *_PLACE_IN_TOPIC)
 
     def stream(self, topic: str) -> DataFrame:
         messages = stream_parquet(self.spark, self.path, MESSAGE, self.files_per_batch)
         waiting = read_if_present(self.spark, self.path, MESSAGE)
         on_topic = messages.where(F.col("topic") == topic)
-        return spread(on_topic, "log_partition", "log_offset", sized_like=waiting)
+        return spread(on_topic, *_PLACE_IN_TOPIC, sized_like=waiting)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Response ids serve as offsets: they are unique and the same in a repeated batch."""
@@ -86,13 +82,13 @@ class KafkaLog:
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """Kafka delivery is at least once; every consumer here tolerates a resent message."""
+        """Kafka delivery is at least once: a retried task may send a message again."""
         options = self._options(**{"kafka.acks": "all", "kafka.retries": "3"})
         return to_kafka_records(messages).writeStream.format("kafka").options(**options)
 
     def _options(self, **defaults: str) -> dict[str, str]:
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        shared = {"kafka.bootstrap.servers": self.servers, "minPartitions": cores}
+        """``minPartitions`` lets all cores read, even from a topic with a single partition."""
+        shared = {"kafka.bootstrap.servers": self.servers, "minPartitions": str(cores(self.spark))}
         return {**shared, **defaults, **self.options}
 
 
@@ -109,8 +105,3 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Keyed by station, so that one station's readings share a partition."""
     return messages.selectExpr("topic", "CAST(station_uid AS string) AS key", "payload AS value")
-
-
-def dataset_log(spark: SparkSession, data_dir: str) -> StoredLog:
-    """The ``message_log`` dataset of a data folder."""
-    return StoredLog(spark, dataset_path(data_dir, "message_log"))

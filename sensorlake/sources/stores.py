@@ -1,13 +1,12 @@
 """The definitions of the stored tables: columns, keys and file formats."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from sensorlake.schemas import (
     ARRIVAL,
     ARRIVAL_ORDER,
+    BAND_CHANGE,
+    CITY_GAUGE,
     DATASETS,
     DATE,
     DOCUMENT,
@@ -16,6 +15,7 @@ from sensorlake.schemas import (
     HOURLY_METRICS,
     INT,
     LATEST_READING,
+    LIVE_FORECAST,
     LONG,
     MESSAGE,
     MESSAGE_KEY,
@@ -28,18 +28,6 @@ from sensorlake.schemas import (
 )
 from sensorlake.sources.tables import KeyedTable, Table
 
-# Quotes are doubled, a backslash is an ordinary character and outer spaces belong to the value.
-_CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-# A file with line breaks inside quotes can't be split for reading, so files are kept small.
-_CSV_ROWS_PER_FILE = 500_000
-
 
 def serving_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, SERVING)
@@ -50,6 +38,11 @@ def keyed_serving_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, SERVING, key=READING_KEY)
 
 
+def stored_serving_table(spark: SparkSession, path: str) -> Table:
+    """The serving table at ``path``, whether it is replaced or merged into."""
+    return KeyedTable.stored_at(spark, path) or serving_table(spark, path)
+
+
 def document_collection(spark: SparkSession, path: str) -> Table:
     """One JSON document per line, with null fields written out."""
     return Table(spark, path, DOCUMENT, "json", write_options={"ignoreNullFields": "false"})
@@ -80,6 +73,18 @@ def hourly_metrics_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, HOURLY_METRICS, key=HOUR_KEY, bookkeeping=bookkeeping)
 
 
+def gauge_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, CITY_GAUGE, key=["city_name"])
+
+
+def band_change_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, BAND_CHANGE, key=["idx", "changed_at"])
+
+
+def live_forecast_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, LIVE_FORECAST, key=["city_name", "step"])
+
+
 def message_quarantine_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, record(MESSAGE, reason=TEXT), key=MESSAGE_KEY)
 
@@ -93,23 +98,11 @@ def serving_quarantine_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, record(SERVING, reason=TEXT))
 
 
-def record_rows(rows: DataFrame, path: str) -> None:
-    """Keep a job's side output, such as what it skipped, as the table at ``path``.
+def record_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Keep a job's side output, such as what it skipped, as the table at ``path``; gives it back.
 
     The table shows the latest run; earlier runs stay in its superseded folders.
     """
-    Table(rows.sparkSession, path, rows.schema).replace(rows)
-
-
-def csv_table(
-    spark: SparkSession, path: str, schema: StructType, partition_by: tuple[str, ...] = ()
-) -> Table:
-    """CSV files with a header, in which null is an empty field and empty text a quoted one."""
-    write_options = {
-        **_CSV_DIALECT,
-        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        "maxRecordsPerFile": str(_CSV_ROWS_PER_FILE),
-    }
-    # The reader nulls every value equal to its null marker, which by default is the empty text.
-    read_options = {**_CSV_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex}
-    return Table(spark, path, schema, "csv", partition_by, write_options, read_options)
+    table = Table(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
+    return table.read()

@@ -10,10 +10,13 @@ A failed write therefore leaves the table as it was, and nothing is ever deleted
 A table has one writer at a time; ``compact`` may run beside it.
 """
 
+from __future__ import annotations
+
 import json
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +33,8 @@ _WRITE_FOLDER = re.compile(r"(?P<number>\d{8})\.(?P<revision>\d{4})-(?:full|adde
 _COMMITTED = "_COMMITTED"
 _DEFINITION = "_definition.json"
 
+Check = Callable[[DataFrame], None]
+
 
 class Store(Protocol):
     """What batch jobs need of a target, whether it is files or a database."""
@@ -71,7 +76,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._write(rows, self._next_number(), "added")
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+    def replace(self, rows: DataFrame, check: Check | None = None) -> None:
         """Make ``rows`` the whole table. ``check`` sees them as written, and raises to refuse."""
         self._write(rows, self._next_number(), "full", check=check)
 
@@ -125,10 +130,7 @@ class Table:
         reader = self.spark.read.format(self.format).schema(schema).options(**self.read_options)
         if not self.partition_by:
             return reader.load(folders)
-        rows = reader.load(folders[0])
-        for folder in folders[1:]:
-            rows = rows.unionByName(reader.load(folder))
-        return rows.select(*schema.names)
+        return reduce(DataFrame.unionByName, map(reader.load, folders)).select(*schema.names)
 
     def _write(
         self,
@@ -136,7 +138,7 @@ class Table:
         number: int,
         kind: str,
         revision: int = 0,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Check | None = None,
     ) -> None:
         folder = f"{self.path.rstrip('/')}/{number:08d}.{revision:04d}-{kind}"
         writer = rows.selectExpr(*self._stored_schema.names).write.format(self.format)
@@ -159,13 +161,22 @@ class KeyedTable(Table):
     version: Sequence[str] = ()
     bookkeeping: StructType = field(default_factory=StructType)
 
+    @classmethod
+    def stored_at(cls, spark: SparkSession, path: str) -> KeyedTable | None:
+        """The keyed table that was created at ``path``, if any."""
+        stored = Location(spark, f"{path}/{_DEFINITION}")
+        if not stored.exists():
+            return None
+        fields = json.loads(stored.read_text())
+        schemas = {name: StructType.fromJson(fields[name]) for name in ("schema", "bookkeeping")}
+        return cls(spark, path, **fields | schemas)
+
     def create(self) -> None:
         """Record the table's columns and key if it is new; fail if it has others."""
-        definition = {"columns": self.schema.simpleString(), "key": list(self.key)}
-        stored = Location(self.spark, f"{self.path}/{_DEFINITION}")
-        if not stored.exists():
-            stored.create_file(json.dumps(definition))
-        elif json.loads(stored.read_text()) != definition:
+        stored = self.stored_at(self.spark, self.path)
+        if stored is None:
+            Location(self.spark, f"{self.path}/{_DEFINITION}").create_file(self._definition())
+        elif stored._definition() != self._definition():
             raise ValueError(f"{self.path} holds a table with other columns or another key")
 
     def read(self, bookkeeping: bool = False) -> DataFrame:
@@ -186,25 +197,29 @@ class KeyedTable(Table):
     def append(self, rows: DataFrame) -> None:
         self.upsert(rows)
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+    def replace(self, rows: DataFrame, check: Check | None = None) -> None:
         self._write_versions(rows, "full", check)
 
     @property
     def _stored_schema(self) -> StructType:
         return record(self.schema, self.bookkeeping, write_no=LONG)
 
+    def _definition(self) -> str:
+        schemas = {"schema": self.schema.jsonValue(), "bookkeeping": self.bookkeeping.jsonValue()}
+        return json.dumps({"key": self.key, "version": self.version, **schemas})
+
     def _current(self, folders: list[str]) -> DataFrame:
         rows = self._scan(folders)
         return rows if len(folders) < 2 else newest(rows, self.key, [*self.version, "write_no"])
 
-    def _write_versions(
-        self, rows: DataFrame, kind: str, check: Callable[[DataFrame], None] | None = None
-    ) -> None:
-        rows = rows.selectExpr(*self.schema.names, *self.bookkeeping.names)
+    def _write_versions(self, rows: DataFrame, kind: str, check: Check | None = None) -> None:
         if self.version:
             rows = newest(rows, self.key, self.version)
         number = self._next_number()
-        self._write(rows.withColumn("write_no", F.lit(number).cast("long")), number, kind, check=check)
+        if number == 1:
+            self.create()
+        numbered = rows.withColumn("write_no", F.lit(number).cast("long"))
+        self._write(numbered, number, kind, check=check)
 
 
 def _place(folder: str) -> tuple[int, int]:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.jobs.serving import sync_serving_table
-from sensorlake.jobs.status import speed_layer_counts
+from sensorlake.operators.status import speed_layer_counts
 from sensorlake.schemas import HISTORICAL_TOPIC, REALTIME_TOPIC
-from sensorlake.sources import stores
 from sensorlake.sources.lake import read_lake
 from sensorlake.sources.log import StoredLog
-from sensorlake.streaming.ingest import publish_responses, start_history_ingest
-from sensorlake.streaming.runs import Progress, run_together
-from sensorlake.streaming.speed import speed_tables, start_hourly_metrics, start_latest_readings
+from sensorlake.sources.stores import serving_table
+from sensorlake.streaming.ingest import start_history_ingest, start_publishing
+from sensorlake.streaming.runs import Progress, run, run_together
+from sensorlake.streaming.speed import SpeedTables, speed_layer, speed_tables
 
 
 def run_all_layers(spark: SparkSession, responses_path: str, root: str) -> DataFrame:
@@ -21,26 +21,24 @@ def run_all_layers(spark: SparkSession, responses_path: str, root: str) -> DataF
     or put on a schedule.
     """
     log = StoredLog(spark, f"{root}/log")
-    rejects = stores.response_quarantine_table(spark, f"{root}/response_quarantine")
-    publish_responses(spark, responses_path, log, rejects, f"{root}/progress/publish")
+    run(start_publishing(responses_path, log, Progress(spark, f"{root}/progress/publish")))
 
-    def progress(stream: str) -> Progress:
-        return Progress(spark, f"{root}/progress/{stream}")
-
-    lake_path, speed, realtime = f"{root}/lake", speed_tables(spark, root), log.stream(REALTIME_TOPIC)
+    lake, lake_progress = f"{root}/lake", Progress(spark, f"{root}/progress/lake")
+    speed = speed_tables(spark, root)
     run_together(
-        [
-            lambda: start_history_ingest(log.stream(HISTORICAL_TOPIC), lake_path, progress("lake"), None),
-            lambda: start_latest_readings(realtime, speed.latest_readings, speed.quarantine, progress("latest_readings")),
-            lambda: start_hourly_metrics(realtime, speed.hourly_metrics, progress("hourly_metrics")),
-        ]
+        lambda: start_history_ingest(log.stream(HISTORICAL_TOPIC), lake, lake_progress, None),
+        *speed_layer(log.stream(REALTIME_TOPIC), speed, f"{root}/progress"),
     )
 
-    serving = stores.serving_table(spark, f"{root}/serving")
-    sync_serving_table(read_lake(spark, lake_path), serving)
-    # Every response names a city, so a null here is an empty name that passed through a lake folder.
-    cities = serving.read().groupBy(F.expr("coalesce(city_name, '') AS city_name")).agg(
-        F.expr("count(*) AS records"), F.expr("avg(aqi) AS avg_aqi"), F.expr("max(aqi) AS max_aqi")
+    serving = serving_table(spark, f"{root}/serving")
+    sync_serving_table(read_lake(spark, lake), serving)
+    return _city_report(serving.read(), speed)
+
+
+def _city_report(serving: DataFrame, speed: SpeedTables) -> DataFrame:
+    # Every response names a city, so a null here is an empty name that went through a lake folder.
+    cities = serving.groupBy(F.expr("coalesce(city_name, '') AS city_name")).agg(
+        F.count("*").alias("records"), F.avg("aqi").alias("avg_aqi"), F.max("aqi").alias("max_aqi")
     )
     counts = speed_layer_counts(cities, speed.latest_readings.read(), speed.hourly_metrics.read())
     return counts.drop("message_count", "newest_reading")

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.times import poll_time
-from sensorlake.operators.feed import reading_messages, rejected_responses
+from sensorlake.operators.feed import response_messages
+from sensorlake.operators.joins import shuffled
 from sensorlake.operators.messages import nested_readings, with_reason
 from sensorlake.operators.ranking import oldest
 from sensorlake.schemas import (
@@ -16,6 +17,7 @@ from sensorlake.schemas import (
     DATASETS,
     NESTED_READING,
     READING_KEY,
+    REJECTED_TOPIC,
     TIMESTAMP,
     TOPICS,
     record,
@@ -26,44 +28,43 @@ from sensorlake.sources.folders import Location
 from sensorlake.sources.lake import append_to_lake, lake_writer, read_lake
 from sensorlake.sources.log import MessageLog
 from sensorlake.sources.tables import KeyedStore
-from sensorlake.streaming.runs import Progress, each_batch, run_together, start
+from sensorlake.streaming.runs import Progress, each_batch, start
+
+LAKE_INTERVAL = "5 minutes"
 
 # A replayed row also keeps its arrival time, which readers of the plain lake schema never see.
 REPLAYED_READING = record(NESTED_READING, logged_at=TIMESTAMP)
 
 
-def publish_responses(
-    spark: SparkSession,
+def start_publishing(
     responses_path: str,
     log: MessageLog,
-    rejects: KeyedStore,
-    progress_path: str,
+    progress: Progress,
     topics: Sequence[str] = TOPICS,
+    rejected_topic: str = REJECTED_TOPIC,
     interval: str | None = None,
-) -> None:
-    """Publish every sound response to all ``topics``, and record the others in ``rejects``.
+) -> StreamingQuery:
+    """Publish every sound response to all ``topics``, and the others to ``rejected_topic``.
 
     The landing folder is read as a stream, so a later run takes only the files that are new.
     """
-    schema = DATASETS["feed_responses"]
-    landed = read_parquet(spark, responses_path, schema)
-    responses = spread(stream_parquet(spark, responses_path, schema), "response_id", sized_like=landed)
-    publisher = log.writer(reading_messages(responses, topics))
-    recorder = each_batch(rejected_responses(responses), rejects.upsert)
-    run_together(
-        [
-            lambda: start(publisher, Progress(spark, f"{progress_path}/messages"), interval),
-            lambda: start(recorder, Progress(spark, f"{progress_path}/rejects"), interval),
-        ]
+    spark, schema = progress.spark, DATASETS["feed_responses"]
+    responses = spread(
+        stream_parquet(spark, responses_path, schema),
+        "response_id",
+        sized_like=read_parquet(spark, responses_path, schema),
     )
+    messages = response_messages(responses, topics, rejected_topic)
+    return start(log.writer(messages), progress, interval)
 
 
 def start_history_ingest(
-    messages: DataFrame, lake_path: str, progress: Progress, interval: str | None = "5 minutes"
+    messages: DataFrame, lake_path: str, progress: Progress, interval: str | None = LAKE_INTERVAL
 ) -> StreamingQuery:
     """Store every message exactly once as a nested row; an unreadable one gives a row of nulls."""
     readings = nested_readings(messages).select(*NESTED_READING.names)
-    return start(lake_writer(readings, lake_path, progress.run_no, progress.has_offsets()), progress, interval)
+    writer = lake_writer(readings, lake_path, progress.run_no, progress.has_offsets())
+    return start(writer, progress, interval)
 
 
 def start_lake_replay(
@@ -78,31 +79,29 @@ def start_lake_replay(
     The lake itself is the record of what was stored. There is no state to outgrow or expire, and
     neither a replayed batch nor a replay of the whole topic adds anything.
     """
-    spark = progress.spark
-    Location(spark, lake_path).make_folder()
 
-    def append_unseen(batch: DataFrame) -> None:
-        with cached(with_reason(nested_readings(batch), READING_KEY)) as judged:
-            quarantine.upsert(judged.where("reason IS NOT NULL"))
-            keyed = judged.where("reason IS NULL").select(*NESTED_READING.names, "timestamp", *ARRIVAL_ORDER)
-            stored = _stored_keys(read_lake(spark, lake_path), keyed)
-            if stored is not None:
-                unseen = oldest(keyed, READING_KEY, ARRIVAL_ORDER).join(stored, list(READING_KEY), "left_anti")
-                append_to_lake(unseen.select(*REPLAYED_READING.names), lake_path)
+    def store(batch: DataFrame) -> None:
+        with cached(batch):
+            quarantine.upsert(batch.where("reason IS NOT NULL"))
+            _append_unseen(batch.where("reason IS NULL"), lake_path)
 
-    return start(each_batch(messages, append_unseen), progress, interval)
+    Location(progress.spark, lake_path).make_folder()
+    judged = with_reason(nested_readings(messages), READING_KEY)
+    return start(each_batch(judged, store), progress, interval)
 
 
-def _stored_keys(lake: DataFrame, arrivals: DataFrame) -> DataFrame | None:
-    """The lake's keys around the poll dates of ``arrivals``; None if there are no arrivals.
-
-    The dates are compared as text, which reaches the Parquet scan and skips other days' data.
-    The margin covers poll times that were written with an offset.
-    """
+def _append_unseen(arrivals: DataFrame, lake_path: str) -> None:
     first, last = arrivals.selectExpr("to_date(min(timestamp))", "to_date(max(timestamp))").first()
     if first is None:
-        return None
-    nearby = F.col("fetch_timestamp").between(str(first - timedelta(days=1)), str(last + timedelta(days=2)))
+        return
+    # Dates compared as text reach the Parquet scan, which then skips the rest of the history. The
+    # margin covers poll times that were written with an offset.
+    dates = (str(first - timedelta(days=1)), str(last + timedelta(days=2)))
+    lake = read_lake(arrivals.sparkSession, lake_path)
     # A folder can't tell an empty city name from a null one, and only the empty one is a key.
-    city = F.expr("coalesce(city_name, '') AS city_name")
-    return lake.where(nearby).select(city, poll_time(), "idx").distinct()
+    stored = lake.where(F.col("fetch_timestamp").between(*dates)).select(
+        F.expr("coalesce(city_name, '') AS city_name"), poll_time(), "idx"
+    )
+    firsts = oldest(arrivals, READING_KEY, ARRIVAL_ORDER)
+    unseen = firsts.join(shuffled(stored.distinct()), list(READING_KEY), "left_anti")
+    append_to_lake(unseen.select(*REPLAYED_READING.names), lake_path)

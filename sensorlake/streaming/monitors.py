@@ -1,72 +1,47 @@
 """Live views of the realtime topic: the city gauge, band changes and refreshed forecasts.
 
-Each carries a small table from batch to batch, and merges a batch into it with ordinary
-aggregations. Per-key streaming state would send all of a city's messages to one task; these merges
-reduce them before the shuffle. Merging a batch twice gives the same table, so replays are harmless.
+Each carries a table from batch to batch and merges a batch into it with ordinary DataFrame steps.
+Per-key streaming state would send all of a city's messages to one task; these merges reduce them
+before the shuffle. Merging a batch twice gives the same table, so replays are harmless.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from sensorlake.forecasting.model import Forecaster
 from sensorlake.forecasting.windows import full_windows, last_readings
 from sensorlake.functions.bands import aqi_band
-from sensorlake.functions.times import plus_hours
-from sensorlake.operators.messages import flat_readings, standing_readings
+from sensorlake.functions.times import clock_hour, plus_hours
+from sensorlake.operators.dashboards import city_gauges
+from sensorlake.operators.joins import lookup, shuffled
+from sensorlake.operators.messages import flat_readings, keyed_readings, last_arrivals
 from sensorlake.operators.ranking import newest
+from sensorlake.operators.series import where_previous
 from sensorlake.operators.shaping import having
-from sensorlake.schemas import (
-    ARRIVAL,
-    ARRIVAL_ORDER,
-    DOUBLE,
-    INT,
-    LONG,
-    MEASURES,
-    REALTIME_KEY,
-    TEXT,
-    TIMESTAMP,
-    record,
-)
+from sensorlake.schemas import ARRIVAL_ORDER, INT, MEASURES, record
 from sensorlake.session import cached
-from sensorlake.sources.tables import KeyedStore, KeyedTable, Table
+from sensorlake.sources.tables import KeyedStore, Table
 from sensorlake.streaming.runs import Progress, each_batch, start
 
-_CARRIED_READING = record(ARRIVAL, city_name=TEXT, timestamp=TIMESTAMP, station_name=TEXT, aqi=INT)
-_CARRIED_WINDOW = record(_CARRIED_READING, **dict.fromkeys(MEASURES, DOUBLE), position=INT, window_rows=INT)
-_CARRIED_BAND = record(idx=LONG, last_polled=TIMESTAMP, last_band=TEXT)
-
-
-def gauge_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = record(city_name=TEXT, polled_at=TIMESTAMP, stations=LONG, avg_aqi=DOUBLE, worst_station=TEXT, band=TEXT)
-    return KeyedTable(spark, path, schema, key=["city_name"])
-
-
-def band_change_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = record(idx=LONG, changed_at=TIMESTAMP, from_band=TEXT, to_band=TEXT, aqi=INT)
-    return KeyedTable(spark, path, schema, key=["idx", "changed_at"])
-
-
-def live_forecast_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = record(city_name=TEXT, step=INT, timestamp=TIMESTAMP, predicted_aqi=DOUBLE, window_mean_aqi=DOUBLE)
-    return KeyedTable(spark, path, schema, key=["city_name", "step"])
-
 
 def start_city_gauge(
     messages: DataFrame, gauges: KeyedStore, progress: Progress, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each city's mean aqi, band and worst station as of its newest poll."""
-    newest_polls = Table(progress.spark, f"{progress.checkpoint}/newest_polls", _CARRIED_READING)
+    readings = keyed_readings(messages, measures=())
+    newest_polls = _carried_table(progress, readings.schema)
 
     def refresh(batch: DataFrame) -> None:
-        with cached(standing_readings(batch, measures=())) as arrived:
-            known = arrived.unionByName(newest_polls.read())
-            last_polls = known.groupBy("city_name").agg(F.expr("max(timestamp) AS timestamp"))
-            current = known.join(last_polls, ["city_name", "timestamp"], "left_semi")
-            newest_polls.replace(newest(current, REALTIME_KEY, ARRIVAL_ORDER))
-            gauges.upsert(_gauges(_of_cities_in(arrived, newest_polls.read())))
+        with cached(batch):
+            known = batch.unionByName(newest_polls.read())
+            last_polls = known.groupBy("city_name").agg(F.max("timestamp").alias("timestamp"))
+            current = known.join(lookup(last_polls), ["city_name", "timestamp"], "left_semi")
+            newest_polls.replace(last_arrivals(current))
+            gauges.upsert(_of_cities_in(batch, city_gauges(newest_polls.read())))
 
-    return start(each_batch(messages, refresh), progress, interval)
+    return start(each_batch(readings, refresh), progress, interval)
 
 
 def start_band_changes(
@@ -77,20 +52,26 @@ def start_band_changes(
     Inside a batch, readings are followed in poll order. Events are never taken back, so a reading
     is ignored if an earlier batch already had the same or a later poll of its station.
     """
-    last_bands = Table(progress.spark, f"{progress.checkpoint}/last_bands", _CARRIED_BAND)
+    poll = ["idx", "timestamp"]
+    readings = having(flat_readings(messages, measures=()), *poll, "aqi").select(
+        *poll, "aqi", aqi_band().alias("band"), *ARRIVAL_ORDER
+    )
+    last_polls = _carried_table(progress, readings.schema)
 
     def detect(batch: DataFrame) -> None:
-        key = ["idx", "timestamp"]
-        rated = having(flat_readings(batch, measures=()), *key, "aqi").select(*key, "aqi", *ARRIVAL_ORDER)
-        carried = last_bands.read()
-        polls = newest(rated, key, ARRIVAL_ORDER).withColumn("band", aqi_band()).join(carried, "idx", "left")
-        with cached(polls.where("last_polled IS NULL OR timestamp > last_polled")) as fresh:
+        carried = last_polls.read()
+        fresh = (
+            newest(batch, poll, ARRIVAL_ORDER)
+            .join(lookup(carried.selectExpr("idx", "timestamp AS seen_until")), "idx", "left")
+            .where("seen_until IS NULL OR timestamp > seen_until")
+            .drop("seen_until")
+        )
+        with cached(fresh.unionByName(carried)) as polls:
             # Events come first: a failure between the writes repeats them instead of losing them.
-            events.upsert(_band_changes(fresh))
-            seen = fresh.selectExpr("idx", "timestamp AS last_polled", "band AS last_band")
-            last_bands.replace(newest(seen.unionByName(carried), ["idx"], ["last_polled"]))
+            events.upsert(_band_changes(polls))
+            last_polls.replace(newest(polls, ["idx"], ["timestamp"]))
 
-    return start(each_batch(messages, detect), progress, interval)
+    return start(each_batch(readings, detect), progress, interval)
 
 
 def start_forecast_refresh(
@@ -101,34 +82,30 @@ def start_forecast_refresh(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Replace the six-hour forecast of every city that a batch has readings for."""
-    windows = Table(progress.spark, f"{progress.checkpoint}/windows", _CARRIED_WINDOW)
+    readings = keyed_readings(messages, MEASURES)
+    windows = _carried_table(progress, record(readings.schema, position=INT, window_rows=INT))
 
     def refresh(batch: DataFrame) -> None:
-        with cached(standing_readings(batch, MEASURES)) as arrived:
-            known = newest(arrived.unionByName(windows.read().select(*arrived.columns)), REALTIME_KEY, ARRIVAL_ORDER)
+        with cached(batch):
+            known = last_arrivals(batch.unionByName(windows.read().select(*batch.columns)))
             windows.replace(last_readings(known, ["timestamp", "station_name"]))
-            steps = model.forecast(full_windows(_of_cities_in(arrived, windows.read())))
+            steps = model.forecast(_of_cities_in(batch, full_windows(windows.read())))
             forecasts.upsert(steps.withColumn("timestamp", plus_hours("last_polled", "step")))
 
-    return start(each_batch(messages, refresh), progress, interval)
+    return start(each_batch(readings, refresh), progress, interval)
 
 
-def _of_cities_in(arrived: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.join(arrived.select("city_name").distinct(), "city_name", "left_semi")
+def _carried_table(progress: Progress, schema: StructType) -> Table:
+    """It lives with the stream's offsets, so resetting the progress abandons it too."""
+    return Table(progress.spark, f"{progress.checkpoint}/carried", schema)
 
 
-def _gauges(newest_polls: DataFrame) -> DataFrame:
-    worst_first = "if(aqi IS NULL, NULL, struct(-CAST(aqi AS bigint), station_name))"
-    cities = newest_polls.groupBy("city_name").agg(
-        F.expr("max(timestamp) AS polled_at"),
-        F.expr("count(*) AS stations"),
-        F.expr("avg(aqi) AS avg_aqi"),
-        F.expr(f"min_by(station_name, {worst_first}) AS worst_station"),
-    )
-    return cities.withColumn("band", aqi_band("avg_aqi"))
+def _of_cities_in(batch: DataFrame, one_per_city: DataFrame) -> DataFrame:
+    changed = batch.select("city_name").distinct()
+    return one_per_city.join(shuffled(changed), "city_name", "left_semi")
 
 
 def _band_changes(polls: DataFrame) -> DataFrame:
-    previous = "coalesce(lag(band) OVER (PARTITION BY idx ORDER BY timestamp), last_band)"
-    steps = polls.selectExpr("idx", "timestamp AS changed_at", f"{previous} AS from_band", "band AS to_band", "aqi")
-    return steps.where("from_band != to_band")
+    return where_previous(polls, ["idx"], clock_hour(), "band != previous.band").selectExpr(
+        "idx", "timestamp AS changed_at", "previous.band AS from_band", "band AS to_band", "aqi"
+    )

@@ -1,6 +1,9 @@
 """Starting, awaiting and resetting streams."""
 
-from collections.abc import Callable, Iterable
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -9,9 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sensorlake.sources.folders import Location
 
-_RUN_PREFIX = "run-"
+_RUN_FOLDER = re.compile(r"run-(\d+)")
 _POLL_SECONDS = 0.2
 
+Start = Callable[[], StreamingQuery]
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -20,25 +25,33 @@ class Progress:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def recorded_under(cls, spark: SparkSession, path: str) -> list[Progress]:
+        """The progress at ``path``, or that of each stream of the application which uses it."""
+        paths = [path, *(f"{path}/{name}" for name in Location(spark, path).names())]
+        return [found for found in (cls(spark, path) for path in paths) if found._run_numbers()]
+
     @property
     def run_no(self) -> int:
-        names = Location(self.spark, self.path).names()
-        numbers = [name.removeprefix(_RUN_PREFIX) for name in names if name.startswith(_RUN_PREFIX)]
-        return max((int(number) for number in numbers if number.isdigit()), default=1)
+        return max(self._run_numbers(), default=1)
 
     @property
     def checkpoint(self) -> str:
-        return f"{self.path}/{_RUN_PREFIX}{self.run_no}"
+        return f"{self.path}/run-{self.run_no}"
 
     def has_offsets(self) -> bool:
         return bool(Location(self.spark, f"{self.checkpoint}/offsets").names())
 
     def reset(self) -> int:
-        """Abandon a stopped stream's offsets and state, and keep its tables; gives the new run's number."""
+        """Abandon a stopped stream's offsets and state, not its tables; gives the new run_no."""
         run_no = self.run_no + 1
-        Location(self.spark, f"{self.path}/{_RUN_PREFIX}{run_no}").make_folder()
+        Location(self.spark, f"{self.path}/run-{run_no}").make_folder()
         return run_no
 
+    def _run_numbers(self) -> list[int]:
+        folders = map(_RUN_FOLDER.fullmatch, Location(self.spark, self.path).names())
+        return [int(folder[1]) for folder in folders if folder]
+
 
 def start(writer: DataStreamWriter, progress: Progress, interval: str | None) -> StreamingQuery:
     """Start or resume a stream: live every ``interval``, or with None until it has caught up."""
@@ -51,7 +64,7 @@ def each_batch(rows: DataFrame, handle: Callable[[DataFrame], None]) -> DataStre
     return rows.writeStream.foreachBatch(lambda batch, _batch_id: handle(batch))
 
 
-def run_together(starts: Iterable[Callable[[], StreamingQuery]]) -> None:
+def run_together(*starts: Start) -> None:
     """Run streams side by side until all have ended. If one fails, stop the others and raise."""
     with ExitStack() as stops:
         running = []
@@ -64,4 +77,4 @@ def run_together(starts: Iterable[Callable[[], StreamingQuery]]) -> None:
 
 def run(query: StreamingQuery) -> None:
     """Wait for one stream to end, and stop it if the wait is interrupted."""
-    run_together([lambda: query])
+    run_together(lambda: query)

@@ -10,15 +10,18 @@ from sensorlake.functions.times import hour_number
 from sensorlake.operators.hourly import hourly_metrics
 from sensorlake.operators.messages import flat_readings, with_reason
 from sensorlake.schemas import MESSAGE
-from sensorlake.session import cached, settings, shuffle_partitions
+from sensorlake.session import cached, cores, settings
 from sensorlake.sources import stores
 from sensorlake.sources.datasets import stream_parquet
 from sensorlake.sources.folders import Location
-from sensorlake.sources.tables import KeyedStore
-from sensorlake.streaming.runs import Progress, each_batch, run, run_together, start
+from sensorlake.sources.tables import KeyedStore, Table
+from sensorlake.streaming.runs import Progress, Start, each_batch, start
 
-# An hour is closed once a poll time this far past its end has been seen.
-GRACE_PERIOD = "10 minutes"
+WITHOUT_PAUSE = "0 seconds"
+
+# The hourly state is one row per city and open hour, and each of its partitions is committed in
+# every batch, so it gets fewer partitions than the messages do.
+_CORES_PER_STATE_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,20 @@ def speed_tables(spark: SparkSession, root: str) -> SpeedTables:
     )
 
 
+def speed_layer(
+    messages: DataFrame, tables: SpeedTables, progress_path: str, interval: str | None = None
+) -> list[Start]:
+    """Both streams, each with its own progress, to be given to ``run_together``."""
+    readings = Progress(messages.sparkSession, f"{progress_path}/latest_readings")
+    hours = Progress(messages.sparkSession, f"{progress_path}/hourly_metrics")
+    return [
+        lambda: start_latest_readings(
+            messages, tables.latest_readings, tables.quarantine, readings, interval
+        ),
+        lambda: start_hourly_metrics(messages, tables.hourly_metrics, hours, interval),
+    ]
+
+
 def start_latest_readings(
     messages: DataFrame,
     table: KeyedStore,
@@ -44,7 +61,7 @@ def start_latest_readings(
     progress: Progress,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Upsert readings by city, poll time and station, however late; quarantine those without a key."""
+    """Upsert readings by city, poll time and station, however late; quarantine the keyless."""
 
     def store(batch: DataFrame) -> None:
         with cached(batch):
@@ -63,55 +80,46 @@ def start_hourly_metrics(
     A message for an hour that earlier batches closed is dropped, and closed hours leave the state.
     A backlog that is taken as one batch has no earlier batch, so nothing in it is late.
     """
-    hours = hourly_metrics(flat_readings(messages), GRACE_PERIOD).withColumn("run_no", F.lit(progress.run_no))
+    hours = hourly_metrics(flat_readings(messages)).withColumn("run_no", F.lit(progress.run_no))
     table.create()
     with settings(progress.spark, _hourly_state_settings(progress.spark)):
         return start(each_batch(hours, table.upsert).outputMode("update"), progress, interval)
 
 
-def _hourly_state_settings(spark: SparkSession) -> dict[str, str]:
-    return {
-        # Judge a batch by the watermark of all batches before it; by default it lags one batch more.
-        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-        # Closed hours leave the state with the next batch; an empty batch would only add an empty write.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        # Only one row per city and open hour is kept, and every partition is committed in every batch.
-        "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)),
-    }
-
-
-def run_speed_layer(
-    messages: DataFrame, tables: SpeedTables, progress_path: str, interval: str | None = None
-) -> None:
-    """Run both streams as one application, each with its own progress; either's failure ends it."""
-    readings = Progress(messages.sparkSession, f"{progress_path}/latest_readings")
-    hours = Progress(messages.sparkSession, f"{progress_path}/hourly_metrics")
-    run_together(
-        [
-            lambda: start_latest_readings(messages, tables.latest_readings, tables.quarantine, readings, interval),
-            lambda: start_hourly_metrics(messages, tables.hourly_metrics, hours, interval),
-        ]
-    )
-
-
 def replay_as_it_arrived(messages: DataFrame, table: KeyedStore, work_path: str) -> None:
     """Feed logged messages to the hourly stream in one batch per clock hour of arrival.
 
-    This shows what a live run would have kept, late drops included. The messages are first laid
-    out by hour under ``work_path``, and the hours are then released into the stream's inbox in
-    turn. An interrupted replay goes on where it stopped.
+    This shows what a live run would have kept, late drops included. The messages are copied into a
+    folder per hour, and the folders are moved into the stream's inbox in turn, so ``work_path``
+    must rename folders atomically, as HDFS does. An interrupted replay goes on where it stopped.
     """
     spark = messages.sparkSession
-    work = Location(spark, work_path)
-    waiting, inbox, progress = work / "waiting", work / "inbox", Progress(spark, f"{work_path}/progress")
-    stream_path = f"{inbox.path}/*"
-    if not inbox.exists():
-        by_hour = messages.withColumn("hour", hour_number("logged_at")).hint("rebalance", "hour")
-        by_hour.write.partitionBy("hour").parquet(waiting.path)
-        inbox.make_folder()
-    else:
-        run(start_hourly_metrics(stream_parquet(spark, stream_path, MESSAGE), table, progress))
-    hours = sorted(int(name.removeprefix("hour=")) for name in waiting.names() if name.startswith("hour="))
-    for hour in hours:
-        (waiting / f"hour={hour}").move_to(inbox / str(hour))
-        run(start_hourly_metrics(stream_parquet(spark, stream_path, MESSAGE), table, progress))
+    by_hour = messages.withColumn("hour", hour_number("logged_at"))
+    staged = Table(spark, f"{work_path}/waiting", by_hour.schema, partition_by=["hour"])
+    if not staged.exists():
+        staged.replace(by_hour.hint("rebalance", "hour"))
+    waiting = Location(spark, staged.live_folders()[0])
+    hours = [name.removeprefix("hour=") for name in waiting.names() if name.startswith("hour=")]
+
+    inbox = Location(spark, f"{work_path}/inbox")
+    inbox.make_folder()
+    arriving = stream_parquet(spark, f"{inbox.path}/*", MESSAGE)
+    progress = Progress(spark, f"{work_path}/progress")
+    stream = start_hourly_metrics(arriving, table, progress, WITHOUT_PAUSE)
+    try:
+        stream.processAllAvailable()
+        for hour in sorted(hours, key=int):
+            (waiting / f"hour={hour}").move_to(inbox / hour)
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+
+
+def _hourly_state_settings(spark: SparkSession) -> dict[str, str]:
+    return {
+        # Judge a batch by the watermark of all batches before it; by default it lags one more.
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+        # Closed hours leave the state with the next batch; an empty one would only add a write.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        "spark.sql.shuffle.partitions": str(max(cores(spark) // _CORES_PER_STATE_PARTITION, 2)),
+    }
