@@ -1,5 +1,7 @@
-"""Comparing a Spark result with the same result stated in SQL for DuckDB."""
+"""Comparing a Spark result with the same result stated in SQL for DuckDB, and reading its plan."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,12 @@ from pyspark.sql import DataFrame
 from sensorlake.schemas import DATASETS
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in DATASETS:
