@@ -116,7 +116,9 @@ def expire_readings(
 
 def compact_table(spark: SparkSession, table: TableFolder) -> None:
     """Fold a keyed table's upserts into one folder, and list the folders no longer needed."""
-    target = KeyedTable.as_created(spark, table)
+    target = KeyedTable.stored_at(spark, table)
+    if target is None:
+        raise FileNotFoundError(f"there is no keyed table at {table}")
     target.compact()
     for folder in target.superseded_folders():
         LOG.info("superseded: %s", folder)

@@ -19,8 +19,7 @@ from sensorlake.sources.csv import read_serving_csv, read_window_files
 from sensorlake.sources.datasets import read_parquet
 from sensorlake.sources.lake import read_lake
 from sensorlake.streaming.monitors import start_forecast_refresh
-from sensorlake.streaming.runs import Progress, run
-from sensorlake.streaming.speed import WITHOUT_PAUSE
+from sensorlake.streaming.runs import WITHOUT_PAUSE, Progress, run
 
 TrainFrom = Annotated[str | None, "serving table to train on first if no model is saved"]
 

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from datetime import datetime
 from typing import Annotated, get_args
 
+Root = Annotated[str, "folder that holds a deployment's stores, each under its name"]
 Log = Annotated[str, "address of the message log"]
 Topic = Annotated[str, "the topic to use"]
 FromStart = Annotated[bool, "begin a new stream at Kafka's oldest messages, not its newest"]
@@ -43,6 +44,8 @@ def _argument(parameter: inspect.Parameter) -> dict:
     kind = (get_args(declared) or [declared])[0]
     if kind is bool:
         return {"action": "store_true", "help": about}
+    if kind is list:
+        return {"nargs": "+", "help": about}
     reader = _READERS.get(kind, kind)
     if parameter.default is parameter.empty:
         return {"type": reader, "required": True, "help": about}

@@ -6,84 +6,138 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.cli import options
-from sensorlake.jobs.lake import storage_report
-from sensorlake.operators import dashboards, issued
+from sensorlake.jobs.lake import city_history, storage_report
+from sensorlake.jobs.reports import REPORTS, deployment_status, run_report
+from sensorlake.operators.dashboards import recent_readings
 from sensorlake.operators.hourly import recent_windows
-from sensorlake.operators.log_health import offset_report
-from sensorlake.operators.status import layer_status, speed_layer_counts
+from sensorlake.operators.status import speed_layer_counts
 from sensorlake.plans.catalog import all_queries
 from sensorlake.reporting import LOG, report
-from sensorlake.schemas import NESTED_READING, SERVING
+from sensorlake.schemas import FORECAST, SERVING
 from sensorlake.sources import stores
-from sensorlake.sources.addresses import open_keyed_table, open_log, open_table, read_serving
-from sensorlake.sources.datasets import no_rows
+from sensorlake.sources.definitions import cassandra_definition, postgres_definition
+from sensorlake.sources.deployment import VIEW_NAMES, Deployment
 from sensorlake.sources.folders import Location
-from sensorlake.sources.lake import read_lake
+
+Elsewhere = Annotated[
+    list | None, f"STORE=ADDRESS for stores outside the root, of: {', '.join(VIEW_NAMES)}"
+]
+ResultFolder = Annotated[str | None, "new folder for the whole result, as Parquet"]
 
 _ROWS_IN_DETAIL = 5
 
+# The reports of a detailed status, with the columns that they are sorted by.
+_DETAILS = {
+    "topic_offset_report": ["topic", "log_partition"],
+    "city_status_lines": ["position"],
+    "forecast_city_summary": ["city"],
+    "latest_forecasts": ["position"],
+}
+
 
 def status(
     spark: SparkSession,
-    root: Annotated[str, "folder that holds the stores not named by another option"],
-    log: options.Log = "",
-    lake: options.Lake = "",
-    latest: options.Latest = "",
-    hourly: options.Hourly = "",
-    serving: options.Serving = "",
-    forecasts: options.Forecasts = "",
+    root: options.Root,
+    elsewhere: Elsewhere = None,
     detailed: Annotated[bool, "add offsets, files, rows and forecasts per city"] = False,
 ) -> None:
     """Print how much data each topic and store holds; a missing store counts as empty."""
-    messages = open_log(spark, log or f"{root}/log").read()
-    lake = lake or f"{root}/lake"
-    has_lake = Location(spark, lake).exists()
-    history = read_lake(spark, lake) if has_lake else no_rows(spark, NESTED_READING)
-    realtime = _realtime_tables(
-        spark, latest or f"{root}/latest_readings", hourly or f"{root}/hourly_metrics"
-    )
-    try:
-        served = read_serving(spark, serving or f"{root}/serving")
-    except FileNotFoundError:
-        served = no_rows(spark, SERVING)
-    predicted = open_table(spark, forecasts or f"{root}/forecasts", stores.forecast_table).read()
-
-    report("layers", layer_status(messages, history, served, predicted, realtime))
-    if detailed:
-        report("log partitions", offset_report(messages).orderBy("topic", "log_partition"))
-        if has_lake:
-            report("lake folders", storage_report(spark, lake).orderBy("city_name"))
-        report("serving table", dashboards.city_summary(served).orderBy("position"))
-        report("forecasts per city", issued.forecasts_per_city(predicted).orderBy("city"))
-        report("furthest forecasts", issued.furthest_forecasts(predicted))
+    deployment = _deployment(spark, root, elsewhere)
+    report("layers", deployment_status(deployment))
+    if not detailed:
+        return
+    for name, order in _DETAILS.items():
+        report(name.replace("_", " "), run_report(deployment, name).orderBy(*order))
+    lake = deployment.address("lake")
+    if Location(spark, lake).exists():
+        report("lake folders", storage_report(spark, lake).orderBy("city_name"))
 
 
 def speed_status(
     spark: SparkSession,
-    latest: options.Latest,
-    hourly: options.Hourly,
+    root: options.Root,
+    elsewhere: Elsewhere = None,
     city: Annotated[str | None, "show only this city, with its newest readings and hours"] = None,
 ) -> None:
     """Print how many readings and hours the realtime tables hold per city."""
-    readings, hours = _realtime_tables(spark, latest, hourly)
+    deployment = _deployment(spark, root, elsewhere)
+    readings, hours = deployment.read("latest_readings"), deployment.read("hourly_metrics")
     if city is not None:
         readings, hours = (rows.where(F.col("city_name") == city) for rows in (readings, hours))
-        report("newest readings", dashboards.recent_readings(readings, _ROWS_IN_DETAIL))
+        report("newest readings", recent_readings(readings, _ROWS_IN_DETAIL))
         report("newest hours", recent_windows(hours, _ROWS_IN_DETAIL))
     cities = readings.select("city_name").union(hours.select("city_name")).distinct()
     report("cities", speed_layer_counts(cities, readings, hours).orderBy("city_name"))
 
 
+def show(
+    spark: SparkSession,
+    name: Annotated[str, "one of " + ", ".join(REPORTS)],
+    root: options.Root,
+    elsewhere: Elsewhere = None,
+    output: ResultFolder = None,
+) -> None:
+    """Run a dashboard panel or a data quality report on the stores."""
+    _present(run_report(_deployment(spark, root, elsewhere), name), output)
+
+
+def show_city(
+    spark: SparkSession,
+    city: Annotated[str, "the city's exact name"],
+    lake: options.Lake,
+    output: ResultFolder = None,
+) -> None:
+    """Fetch one city's history from the lake, without reading other cities' folders."""
+    _present(city_history(spark, lake, city), output)
+
+
+def sql(
+    spark: SparkSession,
+    statement: Annotated[str, "Spark SQL over the views " + ", ".join(VIEW_NAMES.values())],
+    root: options.Root,
+    elsewhere: Elsewhere = None,
+    output: ResultFolder = None,
+) -> None:
+    """Run SQL of your own on the stores."""
+    _present(_deployment(spark, root, elsewhere).sql(statement), output)
+
+
 def query(
     spark: SparkSession,
     name: Annotated[str, "one of " + ", ".join(all_queries())],
     data: Annotated[str, "folder that holds the datasets"],
-    output: Annotated[str | None, "new folder for the whole result, as Parquet"] = None,
+    output: ResultFolder = None,
 ) -> None:
-    """Run a ready-made query, and show its first rows or store all of them."""
+    """Run a ready-made query on a folder of datasets."""
     if name not in all_queries():
         raise ValueError(f"there is no query named {name}")
-    result = all_queries()[name](spark, data)
+    _present(all_queries()[name](spark, data), output)
+
+
+def table_definitions(spark: SparkSession) -> None:
+    """Print the statements that create the tables in PostgreSQL and Cassandra."""
+    for store, schema in {"serving": SERVING, "forecasts": FORECAST}.items():
+        LOG.info("-- PostgreSQL\n%s;", postgres_definition(VIEW_NAMES[store], schema))
+    keyed_tables = {
+        "latest_readings": stores.latest_readings_table,
+        "hourly_metrics": stores.hourly_metrics_table,
+        "city_gauges": stores.gauge_table,
+        "band_changes": stores.band_change_table,
+        "live_forecasts": stores.live_forecast_table,
+    }
+    for name, define in keyed_tables.items():
+        LOG.info("-- Cassandra\n%s;", cassandra_definition(name, define(spark, name)))
+
+
+def _deployment(spark: SparkSession, root: str, elsewhere: list[str] | None) -> Deployment:
+    pairs = [pair.split("=", 1) for pair in elsewhere or []]
+    if any(len(pair) != 2 for pair in pairs):
+        raise ValueError("a store outside the root is given as STORE=ADDRESS")
+    return Deployment(spark, root, dict(pairs))
+
+
+def _present(result: DataFrame, output: str | None) -> None:
+    """Show the first rows, or store all of them."""
     if output is None:
         result.show(truncate=False)
     else:
@@ -91,11 +145,4 @@ def query(
         LOG.info("the result is in %s", output)
 
 
-def _realtime_tables(spark: SparkSession, latest: str, hourly: str) -> tuple[DataFrame, DataFrame]:
-    return (
-        open_keyed_table(spark, latest, stores.latest_readings_table).read(),
-        open_keyed_table(spark, hourly, stores.hourly_metrics_table).read(),
-    )
-
-
-COMMANDS = (status, speed_status, query)
+COMMANDS = (status, speed_status, show, show_city, sql, query, table_definitions)

@@ -10,8 +10,8 @@ from sensorlake.schemas import HISTORICAL_TOPIC, REALTIME_TOPIC, REJECTED_TOPIC
 from sensorlake.sources import stores
 from sensorlake.sources.addresses import open_keyed_table, open_log
 from sensorlake.streaming import ingest, monitors, speed
-from sensorlake.streaming.all_layers import run_all_layers
-from sensorlake.streaming.runs import Progress, run, run_together
+from sensorlake.streaming.all_layers import live_layers, run_all_layers
+from sensorlake.streaming.runs import WITHOUT_PAUSE, Progress, run, run_together
 
 Responses = Annotated[str, "folder in which the provider's responses land as Parquet"]
 
@@ -19,10 +19,15 @@ Responses = Annotated[str, "folder in which the provider's responses land as Par
 def run_all(
     spark: SparkSession,
     responses: Responses,
-    root: Annotated[str, "folder that holds all stores and their progress"],
+    root: options.Root,
+    interval: options.Interval = WITHOUT_PAUSE,
+    lake_interval: options.Interval = ingest.LAKE_INTERVAL,
+    once: options.Once = False,
 ) -> None:
-    """Bring the log, lake, realtime tables and serving table up to date with the responses."""
+    """Bring all stores up to date, then keep the log, lake and realtime tables current."""
     report("cities", run_all_layers(spark, responses, root).orderBy("city_name"))
+    if not once:
+        run_together(*live_layers(spark, responses, root, interval, lake_interval))
 
 
 def publish(
@@ -33,7 +38,7 @@ def publish(
     realtime_topic: options.Topic = REALTIME_TOPIC,
     historical_topic: options.Topic = HISTORICAL_TOPIC,
     rejected_topic: options.Topic = REJECTED_TOPIC,
-    interval: options.Interval = speed.WITHOUT_PAUSE,
+    interval: options.Interval = WITHOUT_PAUSE,
     once: options.Once = False,
 ) -> None:
     """Publish sound responses to both topics, and the others to the rejected topic."""
@@ -87,7 +92,7 @@ def speed_layer(
     progress: options.ProgressFolder,
     topic: options.Topic = REALTIME_TOPIC,
     from_start: options.FromStart = False,
-    interval: options.Interval = speed.WITHOUT_PAUSE,
+    interval: options.Interval = WITHOUT_PAUSE,
     once: options.Once = False,
 ) -> None:
     """Keep the realtime readings and the hourly metrics up to date; either's failure ends both."""
@@ -108,7 +113,7 @@ def watch_cities(
     progress: options.ProgressFolder,
     topic: options.Topic = REALTIME_TOPIC,
     from_start: options.FromStart = False,
-    interval: options.Interval = speed.WITHOUT_PAUSE,
+    interval: options.Interval = WITHOUT_PAUSE,
     once: options.Once = False,
 ) -> None:
     """Keep the dashboard's city gauges and band change events up to date."""

@@ -9,25 +9,24 @@ from sensorlake.operators.hourly import hourly_metrics
 from sensorlake.operators.messages import null_key_reason
 from sensorlake.operators.ranking import newest
 from sensorlake.operators.shaping import having
-from sensorlake.reporting import LOG, counted, report
+from sensorlake.reporting import LOG, report
 from sensorlake.schemas import READING_KEY, SERVING
 from sensorlake.sources.tables import KeyedStore, KeyedTable, Store
 
 
 def sync_serving_table(lake: DataFrame, table: Store) -> int:
     """Replace the serving table with the flattened lake; gives the number of rows written."""
-    rows, written = counted(serving_rows(lake))
-    table.replace(rows)
-    LOG.info("serving table replaced with %d rows", written.get["rows"])
+    table.replace(serving_rows(lake))
+    total = lake.count()
+    LOG.info("serving table replaced with %d rows", total)
     report("rows per city", rows_per_city(table.read()))
-    return written.get["rows"]
+    return total
 
 
 def sync_documents(lake: DataFrame, collection: Store) -> int:
     """Replace the collection with one flat document per lake row; gives the number of documents."""
-    rows, written = counted(documents(lake))
-    collection.replace(rows)
-    total = written.get["rows"]
+    collection.replace(documents(lake))
+    total = lake.count()
     if not total:
         LOG.warning("the lake is empty, so the collection now holds no documents")
         return 0

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import clock_hour
+from sensorlake.operators.flatten import serving_rows
 from sensorlake.operators.ranking import top_per_group
 from sensorlake.operators.shaping import having
 from sensorlake.schemas import HOUR_KEY, REALTIME_MEASURES
@@ -57,17 +58,17 @@ def hourly_aqi(readings: DataFrame) -> DataFrame:
     )
 
 
-def merge_layers(batch_hours: DataFrame, speed_hours: DataFrame) -> DataFrame:
-    """One hourly aqi series: history from the batch layer, the newest hours from the speed layer.
+def merge_layers(lake: DataFrame, speed_hours: DataFrame) -> DataFrame:
+    """One hourly aqi series: history from the lake, the newest hours from the speed layer.
 
-    The batch layer's last hour may be incomplete, so the speed layer takes over at its start.
+    The lake's last hour may be incomplete, so the speed layer takes over at its start.
     """
 
     def of_layer(hours: DataFrame, layer: str) -> DataFrame:
         layered = hours.withColumn("layer", F.lit(layer))
         return layered.select(*HOUR_KEY, "layer", "avg_aqi", "max_aqi", "record_count")
 
-    history = materialize(of_layer(batch_hours, "batch"))
+    history = materialize(of_layer(hourly_metrics(serving_rows(lake)), "batch"))
     cutoff = history.agg(F.max("window_start")).scalar()
     serving_layer = F.when(F.col("window_start") < cutoff, "batch").otherwise("speed")
     both = history.unionByName(of_layer(speed_hours, "speed"))

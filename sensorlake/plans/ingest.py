@@ -12,10 +12,10 @@ from sensorlake.operators.shaping import having
 from sensorlake.operators.status import layer_status
 from sensorlake.plans import inputs
 from sensorlake.plans.shared_sql import FLAT_LAKE, MESSAGES, json_integer, json_object
-from sensorlake.schemas import DATASETS, HISTORICAL_TOPIC, TOPICS
+from sensorlake.schemas import DATASETS, HISTORICAL_TOPIC, MESSAGE_KEY, TOPICS
 from sensorlake.session import scratch_folder
 from sensorlake.sources import stores
-from sensorlake.sources.datasets import dataset_path, read_dataset, read_if_present
+from sensorlake.sources.datasets import dataset_path, read_dataset, read_if_present, spread
 from sensorlake.sources.lake import read_lake
 from sensorlake.sources.log import StoredLog
 from sensorlake.streaming.all_layers import run_all_layers
@@ -235,11 +235,11 @@ FROM messages WHERE "timestamp" IS NOT NULL GROUP BY ALL"""
 
 def layer_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much data each topic and store holds; a missing dataset counts as empty."""
-    lake, serving, forecasts = (
+    messages, lake, serving, forecasts = (
         read_if_present(spark, dataset_path(data_dir, name), DATASETS[name])
-        for name in ("lake_readings", "serving_readings", "issued_forecasts")
+        for name in ("message_log", "lake_readings", "serving_readings", "issued_forecasts")
     )
-    return layer_status(inputs.message_log(spark, data_dir).read(), lake, serving, forecasts)
+    return layer_status(spread(messages, *MESSAGE_KEY), lake, serving, forecasts)
 
 
 LAYER_STATUS_REPORT_SQL = f"""

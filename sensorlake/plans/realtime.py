@@ -9,7 +9,6 @@ from sensorlake.jobs.exports import export_realtime_features
 from sensorlake.jobs.retention import expire_readings
 from sensorlake.operators import hourly
 from sensorlake.operators.dashboards import recent_readings
-from sensorlake.operators.flatten import serving_rows
 from sensorlake.operators.messages import flat_readings, keyed_readings, last_arrivals, on_topic
 from sensorlake.operators.shaping import time_literal
 from sensorlake.operators.status import speed_layer_counts
@@ -265,8 +264,7 @@ FROM rated GROUP BY city_name"""
 
 def lambda_hourly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One hourly aqi series per city: history from the lake, then the realtime topic's hours."""
-    history = hourly.hourly_metrics(serving_rows(inputs.lake(spark, data_dir)))
-    return hourly.merge_layers(history, _realtime_hours(spark, data_dir))
+    return hourly.merge_layers(inputs.lake(spark, data_dir), _realtime_hours(spark, data_dir))
 
 
 LAMBDA_HOURLY_MERGE_SQL = f"""

@@ -14,6 +14,7 @@ from sensorlake.sources.connectors import (
     KeyedConnectorTable,
 )
 from sensorlake.sources.datasets import read_parquet
+from sensorlake.sources.definitions import GENERATED_ID
 from sensorlake.sources.folders import Location
 from sensorlake.sources.log import KafkaLog, MessageLog, StoredLog
 from sensorlake.sources.stores import serving_table, stored_serving_table
@@ -43,7 +44,7 @@ def open_table(
     as_files = define(spark, address)
     if address.startswith("jdbc:"):
         url, table = _server_and_table(address)
-        return JdbcTable(spark, url, table, as_files.schema, generated=["id"])
+        return JdbcTable(spark, url, table, as_files.schema, generated=[GENERATED_ID])
     if address.startswith(("mongodb://", "mongodb+srv://")):
         uri, collection = _server_and_table(address)
         database = urlsplit(uri).path.strip("/")

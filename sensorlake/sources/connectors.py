@@ -97,6 +97,10 @@ class KeyedConnectorTable(ConnectorTable):
     key: Sequence[str]
     version: Sequence[str] = ()
 
+    def read(self, bookkeeping: bool = False) -> DataFrame:
+        """A database's table has the plain columns only, so ``bookkeeping`` adds none."""
+        return super().read()
+
     def create(self) -> None:
         """The database owns the table's definition; fail early if columns are missing from it."""
         self.read()

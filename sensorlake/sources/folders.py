@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -25,9 +27,12 @@ class Location:
 
     def names(self) -> list[str]:
         """The folder's entries in order; none if there is no such folder."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
+        return sorted(self.names_backwards())
+
+    def names_backwards(self) -> Iterator[str]:
+        """The entries from the last one back, each fetched from the JVM only when it is needed."""
+        entries = self._files.globStatus(self._handle.suffix("/*"))
+        return (entry.getPath().getName() for entry in reversed(entries))
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)

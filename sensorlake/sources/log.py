@@ -13,7 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlake.schemas import MESSAGE, TOPICS
 from sensorlake.session import cores, use_utc
-from sensorlake.sources.datasets import read_if_present, spread, stream_parquet
+from sensorlake.sources.datasets import read_parquet, spread, stream_parquet
+from sensorlake.sources.folders import Location
 
 _PLACE_IN_TOPIC = ("log_partition", "log_offset")
 
@@ -38,11 +39,11 @@ class StoredLog:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        return spread(read_if_present(self.spark, self.path, MESSAGE), *_PLACE_IN_TOPIC)
+        return spread(self._scan(), *_PLACE_IN_TOPIC)
 
     def stream(self, topic: str) -> DataFrame:
+        waiting = self._scan()
         messages = stream_parquet(self.spark, self.path, MESSAGE, self.files_per_batch)
-        waiting = read_if_present(self.spark, self.path, MESSAGE)
         on_topic = messages.where(F.col("topic") == topic)
         return spread(on_topic, *_PLACE_IN_TOPIC, sized_like=waiting)
 
@@ -57,6 +58,11 @@ class StoredLog:
         )
         return logged.writeStream.format("parquet").partitionBy("topic").option("path", self.path)
 
+    def _scan(self) -> DataFrame:
+        if not Location(self.spark, self.path).exists():
+            raise FileNotFoundError(f"there is no message log at {self.path}")
+        return read_parquet(self.spark, self.path, MESSAGE)
+
 
 @dataclass(frozen=True)
 class KafkaLog:

@@ -28,6 +28,9 @@ from sensorlake.schemas import (
 )
 from sensorlake.sources.tables import KeyedTable, Table
 
+# How many upserts a table with a few rows per city takes before it compacts itself.
+_COMPACT_EVERY = 30
+
 
 def serving_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, SERVING)
@@ -69,12 +72,18 @@ def hourly_metrics_table(spark: SparkSession, path: str) -> KeyedTable:
 
     ``aqi_count`` lets hours be rolled up, and ``run_no`` names the stream run that wrote an hour.
     """
-    bookkeeping = record(aqi_count=LONG, run_no=INT)
-    return KeyedTable(spark, path, HOURLY_METRICS, key=HOUR_KEY, bookkeeping=bookkeeping)
+    return KeyedTable(
+        spark,
+        path,
+        HOURLY_METRICS,
+        key=HOUR_KEY,
+        bookkeeping=record(aqi_count=LONG, run_no=INT),
+        compact_every=_COMPACT_EVERY,
+    )
 
 
 def gauge_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, CITY_GAUGE, key=["city_name"])
+    return KeyedTable(spark, path, CITY_GAUGE, key=["city_name"], compact_every=_COMPACT_EVERY)
 
 
 def band_change_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -82,7 +91,8 @@ def band_change_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def live_forecast_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, LIVE_FORECAST, key=["city_name", "step"])
+    key = ["city_name", "step"]
+    return KeyedTable(spark, path, LIVE_FORECAST, key=key, compact_every=_COMPACT_EVERY)
 
 
 def message_quarantine_table(spark: SparkSession, path: str) -> KeyedTable:

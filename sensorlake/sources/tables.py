@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Protocol
@@ -49,6 +49,8 @@ class Store(Protocol):
 class KeyedStore(Store, Protocol):
     """A target that holds one row per key."""
 
+    def read(self, bookkeeping: bool = False) -> DataFrame: ...
+
     def create(self) -> None: ...
 
     def upsert(self, rows: DataFrame) -> None: ...
@@ -96,7 +98,7 @@ class Table:
     def live_folders(self) -> list[str]:
         """The folders whose files make up the table, oldest first."""
         live = []
-        for folder in reversed(self._folders()):
+        for folder in self._folders():
             if Location(self.spark, f"{folder}/{_COMMITTED}").exists():
                 live.append(folder)
                 if folder.endswith("-full"):
@@ -106,18 +108,20 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader will open, for the owner of the storage to expire."""
         live = self.live_folders()
-        return [folder for folder in self._folders() if live and folder < live[0]]
+        return sorted(folder for folder in self._folders() if live and folder < live[0])
 
     @property
     def _stored_schema(self) -> StructType:
         return self.schema
 
-    def _folders(self) -> list[str]:
+    def _folders(self) -> Iterator[str]:
+        """The folders of all writes, finished or not, newest first."""
         root = Location(self.spark, self.path)
-        return [f"{root.path}/{name}" for name in root.names() if _WRITE_FOLDER.fullmatch(name)]
+        names = filter(_WRITE_FOLDER.fullmatch, root.names_backwards())
+        return (f"{root.path}/{name}" for name in names)
 
     def _next_number(self) -> int:
-        return 1 + max((_place(folder)[0] for folder in self._folders()), default=0)
+        return 1 + next((_place(folder)[0] for folder in self._folders()), 0)
 
     def _current(self, folders: list[str]) -> DataFrame:
         return self._scan(folders)
@@ -155,11 +159,15 @@ class KeyedTable(Table):
     Upserts add versions and readers take each key's greatest by the ``version`` columns, then by
     the order of the writes. Writing the same rows again thus changes nothing, which makes a
     replayed micro-batch harmless. ``bookkeeping`` columns are stored, but read only on request.
+
+    A small table that is updated in place compacts itself once in ``compact_every`` upserts.
+    Rewriting a large one would stall its stream, so that is left to a job running beside it.
     """
 
     key: Sequence[str]
     version: Sequence[str] = ()
     bookkeeping: StructType = field(default_factory=StructType)
+    compact_every: int | None = None
 
     @classmethod
     def stored_at(cls, spark: SparkSession, path: str) -> KeyedTable | None:
@@ -192,7 +200,9 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``. Without ``version`` columns, they must hold each key at most once."""
-        self._write_versions(rows, "added")
+        number = self._write_versions(rows, "added")
+        if self.compact_every and number % self.compact_every == 0:
+            self.compact()
 
     def append(self, rows: DataFrame) -> None:
         self.upsert(rows)
@@ -212,7 +222,7 @@ class KeyedTable(Table):
         rows = self._scan(folders)
         return rows if len(folders) < 2 else newest(rows, self.key, [*self.version, "write_no"])
 
-    def _write_versions(self, rows: DataFrame, kind: str, check: Check | None = None) -> None:
+    def _write_versions(self, rows: DataFrame, kind: str, check: Check | None = None) -> int:
         if self.version:
             rows = newest(rows, self.key, self.version)
         number = self._next_number()
@@ -220,6 +230,7 @@ class KeyedTable(Table):
             self.create()
         numbered = rows.withColumn("write_no", F.lit(number).cast("long"))
         self._write(numbered, number, kind, check=check)
+        return number
 
 
 def _place(folder: str) -> tuple[int, int]:

@@ -1,4 +1,7 @@
-"""Every layer in one run: responses, log, lake, realtime tables and serving table."""
+"""Every layer as one application: responses, log, lake, realtime tables and serving table.
+
+Every stage records its progress, so a run can be stopped anywhere and simply started again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,30 +12,50 @@ from sensorlake.schemas import HISTORICAL_TOPIC, REALTIME_TOPIC
 from sensorlake.sources.lake import read_lake
 from sensorlake.sources.log import StoredLog
 from sensorlake.sources.stores import serving_table
-from sensorlake.streaming.ingest import start_history_ingest, start_publishing
-from sensorlake.streaming.runs import Progress, run, run_together
+from sensorlake.streaming.ingest import LAKE_INTERVAL, start_history_ingest, start_publishing
+from sensorlake.streaming.runs import WITHOUT_PAUSE, Progress, Start, run_together
 from sensorlake.streaming.speed import SpeedTables, speed_layer, speed_tables
 
 
 def run_all_layers(spark: SparkSession, responses_path: str, root: str) -> DataFrame:
-    """Bring all stores under ``root`` up to date with the landed responses, and report per city.
+    """Bring all stores under ``root`` up to date with the landed responses, and report per city."""
+    run_together(_publisher(spark, responses_path, root, interval=None))
+    run_together(*_subscribers(spark, root, interval=None, lake_interval=None))
+    serving = serving_table(spark, f"{root}/serving")
+    sync_serving_table(read_lake(spark, f"{root}/lake"), serving)
+    return _city_report(serving.read(), speed_tables(spark, root))
+
 
-    Every stage records its progress, so the run can be stopped anywhere and simply started again,
-    or put on a schedule.
+def live_layers(
+    spark: SparkSession,
+    responses_path: str,
+    root: str,
+    interval: str = WITHOUT_PAUSE,
+    lake_interval: str = LAKE_INTERVAL,
+) -> list[Start]:
+    """The streams that carry on where ``run_all_layers`` ended, to be given to ``run_together``.
+
+    They keep the log, the lake and the realtime tables current. The serving table is synced by a
+    batch job on its own schedule.
     """
-    log = StoredLog(spark, f"{root}/log")
-    run(start_publishing(responses_path, log, Progress(spark, f"{root}/progress/publish")))
-
-    lake, lake_progress = f"{root}/lake", Progress(spark, f"{root}/progress/lake")
-    speed = speed_tables(spark, root)
-    run_together(
-        lambda: start_history_ingest(log.stream(HISTORICAL_TOPIC), lake, lake_progress, None),
-        *speed_layer(log.stream(REALTIME_TOPIC), speed, f"{root}/progress"),
-    )
+    publisher = _publisher(spark, responses_path, root, interval)
+    return [publisher, *_subscribers(spark, root, interval, lake_interval)]
 
-    serving = serving_table(spark, f"{root}/serving")
-    sync_serving_table(read_lake(spark, lake), serving)
-    return _city_report(serving.read(), speed)
+
+def _publisher(spark: SparkSession, responses_path: str, root: str, interval: str | None) -> Start:
+    log, progress = StoredLog(spark, f"{root}/log"), Progress(spark, f"{root}/progress/publish")
+    return lambda: start_publishing(responses_path, log, progress, interval=interval)
+
+
+def _subscribers(
+    spark: SparkSession, root: str, interval: str | None, lake_interval: str | None
+) -> list[Start]:
+    log, progress = StoredLog(spark, f"{root}/log"), Progress(spark, f"{root}/progress/lake")
+    history, realtime = log.stream(HISTORICAL_TOPIC), log.stream(REALTIME_TOPIC)
+    return [
+        lambda: start_history_ingest(history, f"{root}/lake", progress, lake_interval),
+        *speed_layer(realtime, speed_tables(spark, root), f"{root}/progress", interval),
+    ]
 
 
 def _city_report(serving: DataFrame, speed: SpeedTables) -> DataFrame:

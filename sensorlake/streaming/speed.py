@@ -15,9 +15,7 @@ from sensorlake.sources import stores
 from sensorlake.sources.datasets import stream_parquet
 from sensorlake.sources.folders import Location
 from sensorlake.sources.tables import KeyedStore, Table
-from sensorlake.streaming.runs import Progress, Start, each_batch, start
-
-WITHOUT_PAUSE = "0 seconds"
+from sensorlake.streaming.runs import WITHOUT_PAUSE, Progress, Start, each_batch, start
 
 # The hourly state is one row per city and open hour, and each of its partitions is committed in
 # every batch, so it gets fewer partitions than the messages do.

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from sensorlake.schemas import DATASETS, REALTIME_TOPIC
 from sensorlake.sources.log import StoredLog
+from sensorlake.streaming.runs import Progress
 
 START = datetime(2025, 3, 1)
 
@@ -104,6 +105,24 @@ class GrowingLog:
         return self.stored.stream(REALTIME_TOPIC)
 
 
+def forget_last_commit(progress: Progress) -> None:
+    """Leave a stream as if it had died after writing its last batch, which is then replayed."""
+    commits = Path(progress.checkpoint, "commits")
+    last = max((path.name for path in commits.iterdir() if path.name.isdigit()), key=int)
+    (commits / last).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, but any task that computes them fails."""
+    return rows.where("assert_true(spark_partition_id() < 0, 'task failed') IS NULL")
+
+
+def recorded(spark: SparkSession, path: Path) -> DataFrame:
+    """What the latest run of a job recorded as its side output."""
+    return spark.read.parquet(str(max(path.glob("*-full"))))
+
+
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with UTC times that carry no zone."""
     plain = to_arrow_schema(rows.schema.toNullable(), timestamp_utc=False)

@@ -1,3 +1,4 @@
+import logging
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -5,8 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from sensorlake.reporting import LOG
 from sensorlake.schemas import DATASETS
 from sensorlake.session import build_session
+from sensorlake.streaming.runs import Progress
 from tests.awkward import awkward_datasets
 from tests.building import GrowingLog, write_datasets
 
@@ -51,6 +54,18 @@ def empty_dir(tmp_path_factory) -> str:
     return write_datasets(tmp_path_factory.mktemp("empty"), **dict.fromkeys(DATASETS, []))
 
 
+@pytest.fixture
+def progress(spark, tmp_path) -> Progress:
+    return Progress(spark, str(tmp_path / "progress"))
+
+
+@pytest.fixture
+def told(caplog) -> pytest.LogCaptureFixture:
+    """What the jobs report to their operator."""
+    caplog.set_level(logging.INFO, LOG.name)
+    return caplog
+
+
 @pytest.fixture
 def log(spark, tmp_path) -> GrowingLog:
     return GrowingLog(spark, tmp_path / "log")
