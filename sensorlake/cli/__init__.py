@@ -5,7 +5,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from sensorlake.cli import batch, forecasts, reports, streams
+from sensorlake.cli import batch, forecasts, reports, streams, upkeep
 from sensorlake.cli.options import add_command
 from sensorlake.reporting import LOG
 from sensorlake.session import build_session
@@ -20,7 +20,7 @@ def build_parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for module in (streams, batch, forecasts, reports):
+    for module in (streams, batch, forecasts, upkeep, reports):
         for command in module.COMMANDS:
             add_command(commands.add_parser, command)
     return parser

@@ -1,24 +1,21 @@
-"""Commands that fill, export and look after the stores."""
+"""Commands that fill and export the stores in batch."""
 
-from datetime import UTC, datetime
 from typing import Annotated
 
 from pyspark.sql import SparkSession
 
 from sensorlake.cli import options
 from sensorlake.forecasting.features import with_row_id
-from sensorlake.functions.times import instant
-from sensorlake.jobs import exports, retention
-from sensorlake.jobs import lake as lake_jobs
+from sensorlake.jobs import exports
 from sensorlake.jobs import serving as serving_jobs
-from sensorlake.jobs.quarantine import quarantine_messages
+from sensorlake.operators import geo
+from sensorlake.operators.flatten import polled_on_days
 from sensorlake.reporting import LOG, report
+from sensorlake.schemas import DATASETS
 from sensorlake.sources import stores
-from sensorlake.sources.addresses import open_keyed_table, open_log, open_table, read_serving
+from sensorlake.sources.addresses import open_keyed_table, open_table, read_serving
+from sensorlake.sources.datasets import read_parquet
 from sensorlake.sources.lake import read_lake
-from sensorlake.sources.tables import KeyedTable
-
-TableFolder = Annotated[str, "folder of the table"]
 
 
 def sync_serving(spark: SparkSession, lake: options.Lake, table: options.Target) -> None:
@@ -30,9 +27,10 @@ def sync_serving(spark: SparkSession, lake: options.Lake, table: options.Target)
 def merge_serving(
     spark: SparkSession,
     lake: options.Lake,
-    table: TableFolder,
+    table: options.TableFolder,
     quarantine: options.SetAside,
     start_from: Annotated[str | None, "serving table to load first if the table is new"] = None,
+    since: options.Since = None,
 ) -> None:
     """Upsert the lake into a keyed serving table, by city, poll time and station id."""
     target = stores.keyed_serving_table(spark, table)
@@ -41,7 +39,7 @@ def merge_serving(
         keyless = stores.serving_quarantine_table(spark, f"{quarantine}/serving")
         serving_jobs.load_keyed_serving_table(earlier, target, keyless)
     keyless = stores.serving_quarantine_table(spark, f"{quarantine}/lake")
-    serving_jobs.merge_lake(read_lake(spark, lake), target, keyless)
+    serving_jobs.merge_lake(polled_on_days(read_lake(spark, lake), since), target, keyless)
     report("keys", serving_jobs.merge_actions(target).groupBy("action").count())
 
 
@@ -51,10 +49,12 @@ def sync_documents(spark: SparkSession, lake: options.Lake, collection: options.
     serving_jobs.sync_documents(read_lake(spark, lake), target)
 
 
-def backfill_hours(spark: SparkSession, lake: options.Lake, hourly: options.Hourly) -> None:
-    """Rebuild the hourly metrics of the lake's whole history."""
+def backfill_hours(
+    spark: SparkSession, lake: options.Lake, hourly: options.Hourly, since: options.Since = None
+) -> None:
+    """Rebuild the hourly metrics from the lake."""
     table = open_keyed_table(spark, hourly, stores.hourly_metrics_table)
-    serving_jobs.backfill_hourly_metrics(read_lake(spark, lake), table)
+    serving_jobs.backfill_hourly_metrics(polled_on_days(read_lake(spark, lake), since), table)
 
 
 def export_csv(spark: SparkSession, serving: options.Serving, output: options.Output) -> None:
@@ -86,49 +86,29 @@ def export_realtime(
     exports.export_realtime_features(readings, output, skipped, hours)
 
 
-def check_messages(spark: SparkSession, log: options.Log, quarantine: options.SetAside) -> None:
-    """Quarantine the logged messages that can't be stored under a key."""
-    table = stores.message_quarantine_table(spark, quarantine)
-    quarantine_messages(open_log(spark, log).read(), table)
-
-
-def apply_retention(
+def load_export(
     spark: SparkSession,
-    table: TableFolder,
-    days: Annotated[int, "how many days of readings stay"] = 30,
-    as_of: Annotated[datetime | None, "UTC time to count back from, if not the newest"] = None,
+    lines: Annotated[str, "Parquet files with the numbered lines of old CSV exports"],
+    table: options.Target,
+    quarantine: options.SetAside,
 ) -> None:
-    """Take the old readings out of the serving table."""
-    target = stores.stored_serving_table(spark, table)
-    report("rows per city", retention.apply_retention(target.read(), target, days, as_of))
+    """Append the rows of old CSV exports to the serving table, setting broken lines aside."""
+    exported = read_parquet(spark, lines, DATASETS["export_lines"])
+    target = open_table(spark, table, stores.serving_table)
+    target.append(exports.load_export_lines(exported, quarantine))
 
 
-def expire_readings(
+def assign_stations(
     spark: SparkSession,
-    table: TableFolder,
-    hours: Annotated[int, "how long a reading lives after it was last written"] = 24,
-    as_of: Annotated[datetime | None, "UTC time to count back from, if not now"] = None,
+    stations: Annotated[str, "Parquet files with the provider's station directory"],
+    cities: Annotated[str, "Parquet files with the configured cities and their bounds"],
+    output: options.Output,
 ) -> None:
-    """Apply a time to live to the realtime readings table."""
-    target, now = stores.latest_readings_table(spark, table), instant(as_of or datetime.now(UTC))
-    report("readings per city", retention.expire_readings(target, now, hours))
-
-
-def compact_table(spark: SparkSession, table: TableFolder) -> None:
-    """Fold a keyed table's upserts into one folder, and list the folders no longer needed."""
-    target = KeyedTable.stored_at(spark, table)
-    if target is None:
-        raise FileNotFoundError(f"there is no keyed table at {table}")
-    target.compact()
-    for folder in target.superseded_folders():
-        LOG.info("superseded: %s", folder)
-
-
-def compact_lake(spark: SparkSession, lake: options.Lake, output: options.Output) -> None:
-    """Rewrite the lake into few files per city and day; the lake itself is left as it is."""
-    target = stores.compacted_lake(spark, output)
-    lake_jobs.compact_lake(lake, target)
-    LOG.info("the compacted lake is in %s", *target.live_folders())
+    """Store which stations lie in which city's bounding box, for the poller to ask."""
+    directory = read_parquet(spark, stations, DATASETS["stations"])
+    configured = read_parquet(spark, cities, DATASETS["cities"])
+    report("cities whose bounds can't be read", geo.unreadable_bounds(configured))
+    geo.assign_stations(directory, configured).write.parquet(output)
 
 
 COMMANDS = (
@@ -139,9 +119,6 @@ COMMANDS = (
     export_csv,
     export_window,
     export_realtime,
-    check_messages,
-    apply_retention,
-    expire_readings,
-    compact_table,
-    compact_lake,
+    load_export,
+    assign_stations,
 )

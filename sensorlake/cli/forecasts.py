@@ -70,7 +70,7 @@ def forecast_files(
     """Forecast six aqi values for every valid CSV window."""
     windows = read_window_files(spark, files)
     steps = jobs.forecast_window_files(windows, _model(spark, model, train_from), invalid)
-    report("forecasts", stores.record_rows(steps, output).orderBy("file_id", "step"))
+    report("forecasts", stores.save_side_output(steps, output).orderBy("file_id", "step"))
 
 
 def refresh_forecasts(

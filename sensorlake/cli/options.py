@@ -6,7 +6,7 @@ A command takes the session and then its options, each annotated with its type a
 import inspect
 from argparse import ArgumentParser
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 from typing import Annotated, get_args
 
 Root = Annotated[str, "folder that holds a deployment's stores, each under its name"]
@@ -14,7 +14,9 @@ Log = Annotated[str, "address of the message log"]
 Topic = Annotated[str, "the topic to use"]
 FromStart = Annotated[bool, "begin a new stream at Kafka's oldest messages, not its newest"]
 Lake = Annotated[str, "folder of the lake"]
+Since = Annotated[date | None, "take only the readings polled from this UTC day on"]
 Target = Annotated[str, "address of the table to write"]
+TableFolder = Annotated[str, "folder of the table"]
 Serving = Annotated[str, "address of the serving table"]
 Latest = Annotated[str, "address of the realtime readings table"]
 Hourly = Annotated[str, "address of the hourly metrics table"]
@@ -26,7 +28,7 @@ ProgressFolder = Annotated[str, "folder in which the stream records its progress
 Interval = Annotated[str, "time between batches, such as '30 seconds'"]
 Once = Annotated[bool, "work off what is waiting, then stop"]
 
-_READERS = {datetime: datetime.fromisoformat}
+_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def add_command(add_parser: Callable[..., ArgumentParser], command: Callable[..., None]) -> None:

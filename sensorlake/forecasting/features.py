@@ -1,16 +1,18 @@
 """The eleven features along each city's series: as stored, gap-filled and resampled to hours."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import clock_hour, hour_number
+from sensorlake.functions.times import clock_hour, hour_number, plus_hours
 from sensorlake.operators.series import fill_short_series, ordered_series
-from sensorlake.operators.shaping import having
+from sensorlake.operators.shaping import non_null
 from sensorlake.schemas import FEATURES
 from sensorlake.session import materialize
 
-# One reading as the model sees it.
-FEATURE_ROW = f"array({', '.join(f'double({name})' for name in FEATURES)})"
+
+def feature_row() -> Column:
+    """One reading as the model sees it."""
+    return F.array(*FEATURES).cast("array<double>")
 
 
 def require_features(readings: DataFrame) -> None:
@@ -32,7 +34,7 @@ def feature_rows(readings: DataFrame) -> DataFrame:
     require_features(readings)
     place = [name for name in ("row_id", "city_name", "timestamp") if name in readings.columns]
     values = [f"double({name}) AS {name}" for name in FEATURES]
-    return with_row_id(having(readings, "city_name", "timestamp").selectExpr(*place, *values))
+    return with_row_id(non_null(readings, "city_name", "timestamp").selectExpr(*place, *values))
 
 
 def filled_series(readings: DataFrame) -> DataFrame:
@@ -47,14 +49,14 @@ def hourly_grid(readings: DataFrame) -> DataFrame:
     """
     require_features(readings)
     hours = (
-        having(readings, "city_name", "timestamp")
+        non_null(readings, "city_name", "timestamp")
         .groupBy("city_name", clock_hour().alias("hour"))
         .agg(F.count("*").alias("readings"), *[F.avg(name).alias(name) for name in FEATURES])
     )
-    next_hour = "lead(hour) OVER (PARTITION BY city_name ORDER BY hour)"
+    next_hour = F.lead("hour").over(Window.partitionBy("city_name").orderBy("hour"))
     return (
         fill_short_series(hours, "hour", FEATURES)
-        .selectExpr("*", f"coalesce({next_hour} - INTERVAL 1 HOUR, hour) AS stands_until")
+        .withColumn("stands_until", F.coalesce(plus_hours(next_hour, -1), "hour"))
         .selectExpr("*", "explode(sequence(hour, stands_until, INTERVAL 1 HOUR)) AS window_start")
         .withColumn("readings", F.expr("if(window_start = hour, readings, 0)"))
         .select("city_name", "window_start", "readings", *FEATURES)

@@ -3,12 +3,13 @@
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.bands import RED_FROM
 from sensorlake.functions.times import hour_number, plus_hours
 from sensorlake.operators.hourly import hourly_aqi
+from sensorlake.operators.shaping import non_null
 from sensorlake.reporting import report
 from sensorlake.schemas import HORIZON
 from sensorlake.session import materialize
@@ -16,34 +17,37 @@ from sensorlake.session import materialize
 _FEWEST_PAIRS = 24
 _TEST_HOURS = 24
 
-# Spans of hours up to the origin in which the air is compared with what is usual for that time.
-_RECENT_SPANS = (1, 6, 24)
+# What is usual for a time of day is learned in slots of this many hours.
+_HOURS_PER_SLOT = 3
+
+# Inputs that compare the last few hours with what is usual for them, and how many hours they cover.
+_EXCESSES = {"excess_1h": 1, "excess_6h": 6, "excess_24h": 24}
 
 
 def autoregression(readings: DataFrame) -> DataFrame:
     """Per city, the least-squares line from an hour's mean to the next, run six hours ahead."""
-    city = "OVER (PARTITION BY city_name ORDER BY window_start)"
-    follows = f"lag(window_start) {city} = window_start - INTERVAL 1 HOUR"
+    city = Window.partitionBy("city_name").orderBy("window_start")
+    follows = F.lag("window_start").over(city) == plus_hours("window_start", -1)
     lines = (
         hourly_aqi(readings)
-        .selectExpr("*", f"if({follows}, lag(avg_aqi) {city}, NULL) AS previous")
+        .withColumn("previous", F.when(follows, F.lag("avg_aqi").over(city)))
         .groupBy("city_name")
         .agg(
             F.count("previous").alias("pairs"),
-            F.expr("min(previous) < max(previous) AS varies"),
-            F.expr("regr_slope(avg_aqi, previous) AS slope"),
-            F.expr("regr_intercept(avg_aqi, previous) AS intercept"),
+            (F.min("previous") < F.max("previous")).alias("varies"),
+            F.regr_slope("avg_aqi", "previous").alias("slope"),
+            F.regr_intercept("avg_aqi", "previous").alias("intercept"),
             F.max("window_start").alias("last_hour"),
-            F.expr("max_by(avg_aqi, window_start) AS last_aqi"),
+            F.max_by("avg_aqi", "window_start").alias("last_aqi"),
         )
-        .where(f"pairs >= {_FEWEST_PAIRS} AND varies")
+        .where((F.col("pairs") >= _FEWEST_PAIRS) & F.col("varies"))
     )
     predicted = "aggregate(sequence(1, step), last_aqi, (aqi, hour) -> intercept + slope * aqi)"
-    return lines.selectExpr("*", f"explode(sequence(1, {HORIZON})) AS step").select(
+    return lines.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(HORIZON)))).select(
         "city_name",
         "step",
         plus_hours("last_hour", "step").alias("forecast_hour"),
-        F.expr(f"{predicted} AS predicted_aqi"),
+        F.expr(predicted).alias("predicted_aqi"),
         "slope",
         "intercept",
         "pairs",
@@ -52,14 +56,14 @@ def autoregression(readings: DataFrame) -> DataFrame:
 
 def backtest_hourly_forecast(readings: DataFrame) -> DataFrame:
     """Learn the hourly aqi six hours ahead, and predict it for every origin of the final day."""
-    guesses = ["usual_ahead", "usual", *[f"usual_ahead + excess_{span}" for span in _RECENT_SPANS]]
-    inputs = [f"exp({guess})" for guess in guesses]
-    training, final_day = _examples(readings, inputs, label="actual_aqi")
-    predicted = "current_aqi"
+    guesses = ["usual_ahead", "usual", *[F.col("usual_ahead") + F.col(name) for name in _EXCESSES]]
+    inputs = [F.exp(guess) for guess in guesses]
+    training, final_day = _examples(readings, inputs, label=F.col("actual_aqi"))
+    predicted = F.col("current_aqi")
     if not training.isEmpty():
-        predicted = _linear(LinearRegression(regParam=0.01).fit(training), inputs)
-    tested = final_day.selectExpr(
-        "city_name", "origin_hour", "current_aqi", "actual_aqi", f"{predicted} AS predicted_aqi"
+        predicted = _weighted_sum(LinearRegression(regParam=0.01).fit(training), inputs)
+    tested = final_day.select(
+        "city_name", "origin_hour", "current_aqi", "actual_aqi", predicted.alias("predicted_aqi")
     )
     report("mean squared error on the final day", backtest_errors(tested))
     return tested
@@ -75,67 +79,77 @@ def backtest_errors(tested: DataFrame) -> DataFrame:
 
 def red_hour_probability(readings: DataFrame) -> DataFrame:
     """Learn how likely a red hour is six hours ahead, and tell it for the final day's origins."""
-    inputs = ["usual_ahead", "usual", *[f"excess_{span}" for span in _RECENT_SPANS]]
-    is_red = f"actual_aqi >= {RED_FROM}"
+    is_red = (F.col("actual_aqi") >= RED_FROM).alias("is_red")
+    inputs = [F.col(name) for name in ("usual_ahead", "usual", *_EXCESSES)]
     training, final_day = _examples(readings, inputs, label=is_red)
     examples, red = training.selectExpr("count(*)", "count_if(label = 1)").first()
-    # With only one outcome to learn from, fall back on the rule of succession.
-    probability = f"{(red + 1) / (examples + 2)!r}D"
     if 0 < red < examples:
-        classifier = LogisticRegression(regParam=0.001, tol=1e-4)
-        probability = f"1 / (1 + exp(-({_linear(classifier.fit(training), inputs)})))"
-    return final_day.selectExpr(
-        "city_name", "origin_hour", f"{is_red} AS is_red", f"{probability} AS probability"
-    )
+        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(training)
+        probability = 1 / (1 + F.exp(-_weighted_sum(model, inputs)))
+    else:
+        # With only one outcome to learn from, fall back on the rule of succession.
+        probability = F.lit((red + 1) / (examples + 2))
+    return final_day.select("city_name", "origin_hour", is_red, probability.alias("probability"))
 
 
-def _linear(model: LinearRegressionModel | LogisticRegressionModel, inputs: list[str]) -> str:
-    """A fitted model's weighted sum as SQL, which scores in generated code without vectors."""
-    terms = [f"{float(weight)!r}D * {value}" for weight, value in zip(model.coefficients, inputs)]
-    return " + ".join([f"{model.intercept!r}D", *terms])
+def _weighted_sum(
+    model: LinearRegressionModel | LogisticRegressionModel, inputs: list[Column]
+) -> Column:
+    """A fitted model as a plain expression.
 
+    ``transform`` would send the model to the tasks along with its training summary and session,
+    which can't be serialized once anything in that session has observed metrics.
+    """
+    terms = [float(weight) * value for weight, value in zip(model.coefficients, inputs)]
+    return sum(terms, F.lit(model.intercept))
 
-def _examples(readings: DataFrame, inputs: list[str], label: str) -> tuple[DataFrame, DataFrame]:
+
+def _examples(
+    readings: DataFrame, inputs: list[Column], label: Column
+) -> tuple[DataFrame, DataFrame]:
     """Training examples, whose targets all lie before the final day, and that day's examples."""
     hours = materialize(_described_hours(readings))
     cut = (hours.agg(F.max("hour_no")).first()[0] or 0) - _TEST_HOURS
-    examples = hours.where("actual_aqi IS NOT NULL")
-    training = examples.where(f"hour_no + {HORIZON} < {cut}").select(
-        array_to_vector(F.expr(f"array({', '.join(inputs)})")).alias("features"),
-        F.expr(f"CAST({label} AS double) AS label"),
+    examples = non_null(hours, "actual_aqi")
+    training = examples.where(hours.hour_no + HORIZON < cut).select(
+        array_to_vector(F.array(inputs)).alias("features"), label.cast("double").alias("label")
     )
-    return training, examples.where(f"hour_no >= {cut}")
+    return training, examples.where(hours.hour_no >= cut)
 
 
 def _described_hours(readings: DataFrame) -> DataFrame:
     """Each hour with the mean six hours later, and inputs known by its own end.
 
     Inputs are means of log aqi, which a sensor's fault value moves little: ``usual`` over the
-    city's past, ``usual_ahead`` for the target's time of day, and each ``excess`` of recent hours
-    over what is usual for theirs.
+    city's past, ``usual_ahead`` for the target's time of day, and the excesses of recent hours.
+    An hour's ``daily_swing`` uses nothing from its last six hours, so its origin may know it.
     """
-    city = "PARTITION BY city_name ORDER BY hour_no"
-    earlier_days = "PARTITION BY city_name, pmod(hour_no, 24) div 3 ORDER BY hour_no"
-    earlier_days += f" RANGE BETWEEN UNBOUNDED PRECEDING AND {HORIZON} PRECEDING"
-    ahead = f"{city} RANGE BETWEEN {HORIZON} FOLLOWING AND {HORIZON} FOLLOWING"
-    recent = {
-        span: f"avg(level - daily_swing) OVER ({city} RANGE {span - 1} PRECEDING)"
-        for span in _RECENT_SPANS
-    }
+    city = Window.partitionBy("city_name").orderBy("hour_no")
+    target = city.rangeBetween(HORIZON, HORIZON)
+    same_time_of_day = (
+        Window.partitionBy("city_name", F.floor(F.hour("window_start") / _HOURS_PER_SLOT))
+        .orderBy("hour_no")
+        .rangeBetween(Window.unboundedPreceding, -HORIZON)
+    )
+    level, usual, daily_swing = F.col("level"), F.col("usual"), F.col("daily_swing")
+    excesses = [
+        (F.avg(level - daily_swing).over(city.rangeBetween(1 - hours, 0)) - usual).alias(name)
+        for name, hours in _EXCESSES.items()
+    ]
     return (
         hourly_aqi(readings)
         .withColumn("hour_no", hour_number("window_start"))
-        .selectExpr("*", "ln(greatest(avg_aqi, 1)) AS level")
-        .selectExpr("*", f"avg(level) OVER ({city}) AS usual")
-        .selectExpr("*", f"coalesce(avg(level - usual) OVER ({earlier_days}), 0) AS daily_swing")
-        .selectExpr(
+        .withColumn("level", F.ln(F.greatest("avg_aqi", F.lit(1))))
+        .withColumn("usual", F.avg(level).over(city))
+        .withColumn("daily_swing", F.zeroifnull(F.avg(level - usual).over(same_time_of_day)))
+        .select(
             "city_name",
             "hour_no",
-            "window_start AS origin_hour",
-            "avg_aqi AS current_aqi",
-            f"max(avg_aqi) OVER ({ahead}) AS actual_aqi",
-            "usual",
-            f"usual + max(daily_swing) OVER ({ahead}) AS usual_ahead",
-            *[f"{recent[span]} - usual AS excess_{span}" for span in _RECENT_SPANS],
+            F.col("window_start").alias("origin_hour"),
+            F.col("avg_aqi").alias("current_aqi"),
+            F.max("avg_aqi").over(target).alias("actual_aqi"),
+            usual,
+            (usual + F.max(daily_swing).over(target)).alias("usual_ahead"),
+            *excesses,
         )
     )

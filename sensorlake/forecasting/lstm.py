@@ -36,21 +36,25 @@ def fit(
 ) -> Weights:
     """The weights of the epoch with the lowest validation error.
 
-    Training stops once ``patience`` epochs in a row have brought no lower one.
+    Training stops once ``patience`` epochs in a row have brought no lower one. One pass over the
+    segments validates the weights of an epoch and trains the next.
     """
-    training, validation = segments.where("training > 0"), segments.where("training < sequences")
-    best = weights = initial_weights(seed)
-    best_error, best_epoch = np.inf, 0
+
+    def run_pass(weights: Weights, epoch: int) -> tuple[float, Weights]:
+        summed = sum_over_tasks(segments, scaler, partial(_own_pass, weights, (seed, epoch)))
+        squares, targets, sequences = summed[:3]
+        return squares / targets * scaler.span[0] ** 2, _unpack(summed[3:] / sequences)
+
+    _, weights = run_pass(initial_weights(seed), epoch=1)
+    best, best_error, best_epoch = weights, np.inf, 0
     for epoch in range(1, max_epochs + 1):
-        summed = sum_over_tasks(training, scaler, partial(_descend, weights, (seed, epoch)))
-        weights = _unpack(summed[1:] / summed[0])
-        targets, squares = sum_over_tasks(validation, scaler, partial(_validate, weights))
-        error = squares / targets * scaler.span[0] ** 2
+        error, following = run_pass(weights, epoch + 1)
         LOG.info("epoch %d: validation mean squared error %.3f", epoch, error)
         if error < best_error:
             best, best_error, best_epoch = weights, error, epoch
         elif epoch - best_epoch >= patience:
             break
+        weights = following
     return best
 
 
@@ -89,35 +93,45 @@ def gradient(
     return {"lower": lower_gradient, "upper": upper_gradient, "dense": d_predicted @ last.T}
 
 
-def _descend(shared: Weights, seed: tuple[int, int], chunks: Iterator[Chunk]) -> np.ndarray:
-    """One task's epoch: its number of sequences, then its final weights times that number."""
+class _Adam:
+    """A task's own copy of the weights, moved by Adam (Kingma and Ba, 2015)."""
+
+    def __init__(self, shared: Weights):
+        self.packed = _pack(shared).astype(np.float32)
+        self.weights = _unpack(self.packed)
+        self._momentum, self._energy = np.zeros((2, len(self.packed)), np.float32)
+        self._steps = 0
+
+    def step(self, slopes: Weights) -> None:
+        slope = _pack(slopes)
+        self._steps += 1
+        self._momentum += 0.1 * (slope - self._momentum)
+        self._energy += 0.001 * (slope * slope - self._energy)
+        rate = _LEARNING_RATE * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        self.packed -= rate * self._momentum / (np.sqrt(self._energy) + 1e-7)
+
+
+def _own_pass(shared: Weights, seed: tuple[int, int], chunks: Iterator[Chunk]) -> np.ndarray:
+    """One task's part of a pass, as numbers that add up over the tasks.
+
+    They are the squared validation errors of the shared weights, how many those are, the number of
+    sequences trained on, and the trained weights times that number.
+    """
     random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-    packed = _pack(shared).astype(np.float32)
-    weights = _unpack(packed)
-    momentum, energy = np.zeros_like(packed), np.zeros_like(packed)
-    steps = seen = 0
+    adam = _Adam(shared)
+    squares = validated = trained = 0
     for rows, segments in chunks:
+        held_out = find_sequences(segments, training=False).start
+        for windows, targets in examples(rows, held_out, _SCORED_AT_ONCE):
+            squares += np.square(predict(shared, windows) - targets).sum()
+            validated += targets.size
         starts = random.permutation(find_sequences(segments, training=True).start)
         for windows, targets in examples(rows.astype(np.float32), starts, _BATCH_SIZE):
             draws = random.random((windows.shape[1], _LOWER_UNITS, len(windows)), dtype=np.float32)
             kept = (draws >= _DROPOUT) / np.float32(1 - _DROPOUT)
-            slope = _pack(gradient(weights, windows, targets, kept))
-            steps, seen = steps + 1, seen + len(windows)
-            momentum += 0.1 * (slope - momentum)
-            energy += 0.001 * (slope * slope - energy)
-            rate = _LEARNING_RATE * (1 - 0.999**steps) ** 0.5 / (1 - 0.9**steps)
-            packed -= rate * momentum / (np.sqrt(energy) + 1e-7)
-    return np.concatenate([[seen], seen * packed.astype(float)])
-
-
-def _validate(weights: Weights, chunks: Iterator[Chunk]) -> np.ndarray:
-    """One task's number of validation targets and their summed squared error."""
-    totals = np.zeros(2)
-    for rows, segments in chunks:
-        starts = find_sequences(segments, training=False).start
-        for windows, targets in examples(rows, starts, _SCORED_AT_ONCE):
-            totals += targets.size, np.square(predict(weights, windows) - targets).sum()
-    return totals
+            adam.step(gradient(adam.weights, windows, targets, kept))
+            trained += len(windows)
+    return np.concatenate([[squares, validated, trained], trained * adam.packed.astype(float)])
 
 
 def _forward(matrix: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, list]:
@@ -146,20 +160,21 @@ def _backward(
     d_matrix, d_inputs, d_output, d_cell = np.zeros_like(matrix), [], 0, 0
     for d_above, taped in zip(d_outputs[::-1], tape[::-1]):
         seen, let_in, keep, let_out, candidate, previous, squashed = taped
-        d_output = d_output + d_above
-        d_cell = d_cell + d_output * let_out * (1 - squashed * squashed)
+        d_squashed = (d_output + d_above) * let_out
+        d_cell = d_cell + d_squashed * (1 - squashed * squashed)
+        d_candidate, d_previous = d_cell * let_in, d_cell * keep
         d_raw = np.concatenate(
             [
-                d_cell * candidate * let_in * (1 - let_in),
-                d_cell * previous * keep * (1 - keep),
-                d_output * squashed * let_out * (1 - let_out),
-                d_cell * let_in * (1 - candidate * candidate),
+                d_candidate * candidate * (1 - let_in),
+                d_previous * previous * (1 - keep),
+                d_squashed * squashed * (1 - let_out),
+                d_candidate * (1 - candidate * candidate),
             ]
         )
         d_matrix += d_raw @ seen.T
         d_seen = matrix.T @ d_raw
         d_inputs.append(d_seen[:width])
-        d_output, d_cell = d_seen[width:-1], d_cell * keep
+        d_output, d_cell = d_seen[width:-1], d_previous
     return d_matrix, np.stack(d_inputs[::-1])
 
 

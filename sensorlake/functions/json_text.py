@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from sensorlake.schemas import TEXT, record
+from sensorlake.schemas import TEXT, struct_of
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -22,7 +22,7 @@ def scan_object(text: Column, schema: StructType) -> Column:
     text as for ``{}``. Nesting the text before an end mark shows whether it was read to its end.
     """
     nested = F.concat(F.lit('{"object":'), text, F.lit(',"ended":true}'))
-    return F.from_json(nested, record(object=schema, ended=BooleanType(), fault=TEXT), _STRICT)
+    return F.from_json(nested, struct_of(object=schema, ended=BooleanType(), fault=TEXT), _STRICT)
 
 
 def complete_object(scan: Column) -> Column:
@@ -31,7 +31,7 @@ def complete_object(scan: Column) -> Column:
     A fault is a mistyped field or bad syntax. Only faulty texts are read again to see which.
     """
     fault = scan["fault"]
-    well_formed = F.from_json(fault, record(fault=TEXT), _STRICT)["fault"].isNull()
+    well_formed = F.from_json(fault, struct_of(fault=TEXT), _STRICT)["fault"].isNull()
     return F.when(scan["ended"] & (fault.isNull() | well_formed), scan["object"])
 
 

@@ -1,4 +1,7 @@
-"""The form of a plain number, exactly rounded means, and error measures."""
+"""The form of a plain number, exact integer arithmetic, and error measures."""
+
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,29 +9,40 @@ from pyspark.sql import functions as F
 PLAIN_DECIMAL = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 
 
-def mean_half_away(column: str, decimals: int = 0) -> Column:
-    """Aggregate: the mean of an integer column to ``decimals`` places, halves away from zero.
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division towards zero, without the detour through a double that ``/`` takes."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def literal_array(numbers: Sequence, element_type: str) -> Column:
+    """A list as one constant, where ``lit`` would build an expression for each element."""
+    return F.from_json(F.lit(json.dumps(numbers)), f"array<{element_type}>")
 
-    Integer arithmetic decides the halves, which a floating-point mean can miss by one bit.
-    """
-    scale = 10**decimals
-    total, count = f"sum({column})", f"nullif(count({column}), 0)"
-    halves = f"{2 * scale} * {total} + if({total} < 0, -{count}, {count})"
-    return F.expr(f"(({halves}) div (2 * {count})) / {scale}")
+
+def mean_half_away(column: str, decimals: int = 0) -> Column:
+    """Aggregate: the mean of an integer column to ``decimals`` places, halves away from zero."""
+    scale, total = 10**decimals, F.sum(column)
+    magnitude = _nearest_integer(scale * F.abs(total), F.count(column))
+    return F.when(total < 0, -magnitude).otherwise(magnitude) / scale
 
 
 def mean_half_up(column: str) -> Column:
     """Aggregate: the mean of an integer column as an integer, halves towards positive infinity."""
-    count = f"nullif(count({column}), 0)"
-    halves = f"(2 * sum({column}) + {count})"
-    return F.expr(f"({halves} - pmod({halves}, 2 * {count})) div (2 * {count})")
+    return _nearest_integer(F.sum(column), F.count(column))
 
 
-def error_metrics(error: str, weight: str = "1") -> list[Column]:
+def error_metrics(column: str, weight: Column | int = 1) -> list[Column]:
     """Aggregates ``mae``, ``rmse`` and ``bias`` of non-null errors that occur ``weight`` times."""
-    scored = f"sum(if({error} IS NULL, NULL, {weight}))"
+    error = F.col(column)
+    scored = F.sum(F.when(error.isNotNull(), weight))
     return [
-        F.expr(f"sum({weight} * abs({error})) / {scored} AS mae"),
-        F.expr(f"sqrt(sum({weight} * {error} * {error}) / {scored}) AS rmse"),
-        F.expr(f"sum({weight} * {error}) / {scored} AS bias"),
+        (F.sum(F.abs(error) * weight) / scored).alias("mae"),
+        F.sqrt(F.sum(error * error * weight) / scored).alias("rmse"),
+        (F.sum(error * weight) / scored).alias("bias"),
     ]
+
+
+def _nearest_integer(total: Column, count: Column) -> Column:
+    """floor(total / count + 1/2) in integers, as a floating-point mean can miss a half by a bit."""
+    dividend, divisor = 2 * total + count, F.nullifzero(2 * count)
+    return quotient(dividend - F.pmod(dividend, divisor), divisor)

@@ -9,7 +9,7 @@ from sensorlake.forecasting.splits import city_split_points, mark_training_rows
 from sensorlake.forecasting.windows import last_readings, scaled_windows, short_cities
 from sensorlake.schemas import FEATURES
 from sensorlake.session import materialize
-from sensorlake.sources.stores import record_rows
+from sensorlake.sources.stores import save_side_output
 
 
 def scale_features(readings: DataFrame, scaler_path: str) -> DataFrame:
@@ -28,7 +28,7 @@ def fit_holdout_scaler(readings: DataFrame, scaler_path: str, split_points_path:
     Gives each feature's range, and how many held-out values fall outside it.
     """
     features = feature_rows(readings)
-    split_points = record_rows(city_split_points(features), split_points_path)
+    split_points = save_side_output(city_split_points(features), split_points_path)
     rows = mark_training_rows(features, split_points)
     scaler = Scaler.of_stored_values(rows.where("trains"))
     scaler.save(readings.sparkSession, scaler_path)
@@ -46,6 +46,6 @@ def prepare_inference_windows(readings: DataFrame, skipped_path: str) -> DataFra
     """Every city's last 24 rows, filled and scaled; cities with fewer are recorded instead."""
     features = feature_rows(readings)
     last_rows = materialize(last_readings(features, ["timestamp", "row_id"]))
-    record_rows(short_cities(last_rows), skipped_path)
+    save_side_output(short_cities(last_rows), skipped_path)
     windows = scaled_windows(last_rows, Scaler.fit(features))
     return windows.select("city_name", "position", "row_id", *FEATURES)

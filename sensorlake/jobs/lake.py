@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.times import parse_time
 from sensorlake.operators.flatten import serving_rows
-from sensorlake.operators.joins import lookup
+from sensorlake.operators.joins import broadcast_if_small
 from sensorlake.reporting import LOG
 from sensorlake.session import materialize, shuffle_partitions
 from sensorlake.sources.lake import read_city, read_lake
@@ -55,7 +55,7 @@ def compact_lake(lake_path: str, target: Table, rows_per_file: int | None = None
     if rows_per_file is None:
         rows_per_file = min(max(rows_before // tasks, _SMALLEST_FILE_LIMIT), _LARGEST_FILE_LIMIT)
     files = folders.select("folder", F.ceil(F.col("count") / rows_per_file).alias("files"))
-    dealt = rows.join(lookup(files.where("files > 1")), "folder", "left").repartition(
+    dealt = rows.join(broadcast_if_small(files.where("files > 1")), "folder", "left").repartition(
         max(tasks, rows_before // rows_per_file),
         "folder",
         F.expr("pmod(xxhash64(file_path, row_index), coalesce(files, 1))"),

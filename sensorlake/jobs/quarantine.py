@@ -23,3 +23,10 @@ def quarantine_messages(messages: DataFrame, quarantine: KeyedStore) -> dict[str
     quarantine.upsert(judged.where("reason IS NOT NULL"))
     LOG.info("%(good)d good messages, %(bad)d quarantined", counts.get)
     return counts.get
+
+
+def set_aside(batch: DataFrame, quarantine: KeyedStore) -> None:
+    """Record those messages of a cached micro-batch that have a reason; most batches have none."""
+    rejected = batch.where("reason IS NOT NULL")
+    if not rejected.isEmpty():
+        quarantine.upsert(rejected)

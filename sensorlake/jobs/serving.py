@@ -8,7 +8,7 @@ from sensorlake.operators.flatten import documents, serving_rows
 from sensorlake.operators.hourly import hourly_metrics
 from sensorlake.operators.messages import null_key_reason
 from sensorlake.operators.ranking import newest
-from sensorlake.operators.shaping import having
+from sensorlake.operators.shaping import non_null
 from sensorlake.reporting import LOG, report
 from sensorlake.schemas import READING_KEY, SERVING
 from sensorlake.sources.tables import KeyedStore, KeyedTable, Store
@@ -76,4 +76,4 @@ def _one_per_key(rows: DataFrame, order: list[str], quarantine: Store) -> DataFr
     """Each key's standing row. The quarantine is replaced with the rows that have no full key."""
     keyless = rows.where(" OR ".join(f"{name} IS NULL" for name in READING_KEY))
     quarantine.replace(keyless.withColumn("reason", null_key_reason(READING_KEY)))
-    return newest(having(rows, *READING_KEY), READING_KEY, order)
+    return newest(non_null(rows, *READING_KEY), READING_KEY, order)

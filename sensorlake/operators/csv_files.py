@@ -1,6 +1,6 @@
 """Reading CSV that arrives as table rows: lines of old exports, and handed-in forecast windows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.csv_text import (
@@ -11,7 +11,7 @@ from sensorlake.functions.csv_text import (
     typed_field,
 )
 from sensorlake.functions.numbers import PLAIN_DECIMAL
-from sensorlake.operators.shaping import with_parsed
+from sensorlake.operators.shaping import compute_once
 from sensorlake.schemas import FEATURES, SERVING, WINDOW
 
 _NUMBERS_OR_NOTHING = rf"\A(?:(?:{PLAIN_DECIMAL})?,)*+(?:{PLAIN_DECIMAL})?\z"
@@ -33,7 +33,7 @@ def typed_export_rows(lines: DataFrame) -> DataFrame:
         typed_field(f"get(fields, {place})", column.dataType).alias(column.name)
         for place, column in enumerate(SERVING)
     ]
-    return with_parsed(sound, "fields", split_fields(line)).select("line_id", *columns)
+    return compute_once(sound, "fields", split_fields(line)).select("line_id", *columns)
 
 
 def parse_window_files(files: DataFrame) -> DataFrame:
@@ -50,29 +50,32 @@ def parse_window_files(files: DataFrame) -> DataFrame:
         .when(readable, "ok")
         .otherwise("bad_value")
     )
-    numbers = "transform(cells, row -> transform(row, cell -> double(if(cell = '', NULL, cell))))"
-    return with_parsed(_with_feature_cells(files), "status", status).selectExpr(
+    numbers = F.col("cells").try_cast("array<array<double>>")
+    return compute_once(_with_feature_cells(files), "status", status).select(
         *files.columns,
         "status",
         "row_count",
         "missing_columns",
-        f"if(status = 'ok', {numbers}, NULL) AS window",
+        F.when(F.col("status") == "ok", numbers).alias("window"),
     )
 
 
 def _with_feature_cells(files: DataFrame) -> DataFrame:
     """Add ``row_count``, ``missing_columns`` and, if both are in order, the feature ``cells``."""
-    features = f"array{FEATURES!r}"
-    header = F.expr("split(coalesce(get(lines, 0), ''), ',')")
-    places = F.expr(f"transform({features}, name -> int(array_position(header, name)) - 1)")
-    cells = F.expr(f"""CASE WHEN missing_columns = '' AND row_count = {WINDOW} THEN transform(
-        transform(slice(lines, 2, {WINDOW}), line -> split(line, ',')),
-        row -> transform(places, place -> coalesce(get(row, place), ''))) END""")
-    files = with_parsed(files, "lines", non_empty_lines("csv_text"))
-    files = with_parsed(files, "header", header)
-    files = with_parsed(files, "places", places).selectExpr(
-        "*",
-        "greatest(size(lines) - 1, 0) AS row_count",
-        f"array_join(array_except({features}, header), ',') AS missing_columns",
+
+    def feature_cells(row: Column) -> Column:
+        return F.transform("places", lambda place: F.nullif(F.get(row, place), F.lit("")))
+
+    features = F.lit(list(FEATURES))
+    places = F.transform(features, lambda name: F.array_position("header", name).cast("int") - 1)
+    files = compute_once(files, "lines", non_empty_lines("csv_text"))
+    files = compute_once(files, "header", F.split(F.coalesce(F.get("lines", 0), F.lit("")), ","))
+    files = compute_once(files, "places", places).withColumns(
+        {
+            "row_count": F.greatest(F.size("lines") - 1, F.lit(0)),
+            "missing_columns": F.array_join(F.array_except(features, "header"), ","),
+        }
     )
-    return with_parsed(files, "cells", cells)
+    rows = F.transform(F.slice("lines", 2, WINDOW), lambda line: F.split(line, ","))
+    in_order = (F.col("missing_columns") == "") & (F.col("row_count") == WINDOW)
+    return compute_once(files, "cells", F.when(in_order, F.transform(rows, feature_cells)))

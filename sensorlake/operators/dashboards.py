@@ -9,7 +9,7 @@ from sensorlake.functions.bands import aqi_band
 from sensorlake.functions.numbers import mean_half_away, mean_half_up
 from sensorlake.functions.times import instant
 from sensorlake.operators.ranking import newest, ranked, top_overall, top_per_group
-from sensorlake.operators.shaping import having
+from sensorlake.operators.shaping import non_null
 from sensorlake.schemas import MEASURES
 
 # All stations of a poll share its time, so the load position breaks the tie.
@@ -58,7 +58,7 @@ def aqi_trend(
     readings: DataFrame, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
     """Mean aqi per city at every poll from ``start`` to ``end``, both included and optional."""
-    in_range = having(readings, "timestamp")
+    in_range = non_null(readings, "timestamp")
     if start is not None:
         in_range = in_range.where(F.col("timestamp") >= instant(start))
     if end is not None:
@@ -69,13 +69,13 @@ def aqi_trend(
 def latest_per_city(readings: DataFrame) -> DataFrame:
     """Each city's newest reading."""
     shown = readings.select("city_name", "row_id", "timestamp", "station_name", "aqi", "pm25")
-    return newest(having(shown, "timestamp"), ["city_name"], _RECENCY)
+    return newest(non_null(shown, "timestamp"), ["city_name"], _RECENCY)
 
 
 def newest_readings(readings: DataFrame, count: int = 10) -> DataFrame:
     """The newest readings of the whole table."""
     shown = readings.select("row_id", "timestamp", "city_name", "station_name", "aqi", "pm25")
-    return top_overall(having(shown, "timestamp"), [F.desc(name) for name in _RECENCY], count)
+    return top_overall(non_null(shown, "timestamp"), [F.desc(name) for name in _RECENCY], count)
 
 
 def recent_readings(latest_readings: DataFrame, count: int = 20) -> DataFrame:
@@ -89,7 +89,7 @@ def recent_readings(latest_readings: DataFrame, count: int = 20) -> DataFrame:
 def station_board(readings: DataFrame) -> DataFrame:
     """Each named station's newest reading with its colour band; nulls aren't filled."""
     station = ["city_name", "station_name"]
-    board = newest(having(readings, *station, "timestamp"), station, _RECENCY)
+    board = newest(non_null(readings, *station, "timestamp"), station, _RECENCY)
     return board.select(*station, "timestamp", "idx", "aqi", aqi_band().alias("band"), *MEASURES)
 
 
@@ -117,7 +117,7 @@ def band_counts(readings: DataFrame) -> DataFrame:
 def pm25_heatmap(readings: DataFrame) -> DataFrame:
     """Mean pm25 by city and UTC hour of the day."""
     return (
-        having(readings, "timestamp")
+        non_null(readings, "timestamp")
         .groupBy("city_name", F.expr("hour(timestamp) AS hour_of_day"))
         .agg(F.count("pm25").alias("pm25_count"), F.avg("pm25").alias("avg_pm25"))
     )

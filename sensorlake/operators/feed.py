@@ -14,8 +14,8 @@ from sensorlake.functions.json_text import (
     scan_object,
 )
 from sensorlake.functions.times import poll_time
-from sensorlake.operators.shaping import having, with_parsed
-from sensorlake.schemas import NESTED_READING, REJECTED_TOPIC, TEXT, TOPICS, record
+from sensorlake.operators.shaping import compute_once, non_null
+from sensorlake.schemas import NESTED_READING, REJECTED_TOPIC, TEXT, TOPICS, struct_of
 
 # Keys that a response's data must have, even if only with null, in the order they are checked.
 REQUIRED_KEYS = ("aqi", "city.name", "city.geo", "time.s", "time.tz", "time.v", "time.iso")
@@ -39,7 +39,7 @@ END"""
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """The responses that can't become readings, with ``reason`` and the first ``missing_key``."""
-    return having(_judge(responses, _REQUIRED_DATA), "reason").drop("as_variant")
+    return non_null(_judge(responses, _REQUIRED_DATA), "reason").drop("as_variant")
 
 
 def response_messages(
@@ -50,10 +50,10 @@ def response_messages(
     Any other response goes to ``rejected_topic`` as it is, with its reason.
     """
     sound = F.col("reason").isNull()
-    as_text = F.when(sound, F.from_json("body", record(data=_with_leaves(_DATA, TEXT))))
+    as_text = F.when(sound, F.from_json("body", struct_of(data=_with_leaves(_DATA, TEXT))))
     reading = json_object({name: json_string(name) for name in _POLL_FIELDS} | _members(_DATA))
     rejection = F.to_json(F.struct(*responses.columns, "reason", "missing_key"))
-    routed = with_parsed(_judge(responses, _DATA), "as_text", as_text).select(
+    routed = compute_once(_judge(responses, _DATA), "as_text", as_text).select(
         "response_id",
         "station_uid",
         F.when(sound, F.lit(list(topics))).otherwise(F.lit([rejected_topic])).alias("topic"),
@@ -78,11 +78,11 @@ def cycle_report(responses: DataFrame) -> DataFrame:
 
 def _judge(responses: DataFrame, fields: StructType) -> DataFrame:
     """Parse the body with variant leaves, which tell a key holding null from an absent one."""
-    schema = record(status=TEXT, data=_with_leaves(fields, VariantType()))
-    scanned = with_parsed(responses, "scan", scan_object(F.col("body"), schema))
+    schema = struct_of(status=TEXT, data=_with_leaves(fields, VariantType()))
+    scanned = compute_once(responses, "scan", scan_object(F.col("body"), schema))
     absent = " ".join(f"WHEN as_variant.data.{key} IS NULL THEN '{key}'" for key in REQUIRED_KEYS)
     return (
-        with_parsed(scanned, "as_variant", complete_object(F.col("scan")))
+        compute_once(scanned, "as_variant", complete_object(F.col("scan")))
         .selectExpr("*", f"CASE {absent} END AS absent")
         .selectExpr("*", f"{_REASON} AS reason")
         .selectExpr("*", "if(reason = 'missing_key', absent, NULL) AS missing_key")
@@ -94,7 +94,7 @@ def _with_leaves(kind: DataType, leaf: DataType) -> DataType:
     """The same nesting of objects, with everything else typed as ``leaf``."""
     if not isinstance(kind, StructType):
         return leaf
-    return record(**{field.name: _with_leaves(field.dataType, leaf) for field in kind})
+    return struct_of(**{field.name: _with_leaves(field.dataType, leaf) for field in kind})
 
 
 def _members(fields: StructType, parent: str = "") -> dict[str, Column]:

@@ -1,6 +1,9 @@
-"""Flat forms of the lake's nested readings."""
+"""The lake's nested readings in flat forms, and by the day of their poll."""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorlake.functions.times import poll_time
 from sensorlake.schemas import DOCUMENT, SENSOR_KEYS
@@ -27,3 +30,17 @@ def serving_rows(lake: DataFrame) -> DataFrame:
     """The 22 serving columns: a document with a plain pollutant name and its poll time."""
     flat = documents(lake).withColumnRenamed("dominentpol", "dominant_pollutant")
     return flat.select("*", poll_time())
+
+
+def polled_on_days(lake: DataFrame, first: date | None, last: date | None = None) -> DataFrame:
+    """The readings polled from the UTC day ``first`` to ``last``, both included and optional.
+
+    The wider comparisons of the text reach the Parquet scan, which then skips the rest of the
+    history. Their margin covers poll times that were written with an offset.
+    """
+    text, day = F.col("fetch_timestamp"), F.to_date(poll_time())
+    if first is not None:
+        lake = lake.where((text >= str(first - timedelta(days=1))) & (day >= first))
+    if last is not None:
+        lake = lake.where((text < str(last + timedelta(days=2))) & (day <= last))
+    return lake

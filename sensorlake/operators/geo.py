@@ -1,10 +1,10 @@
 """Placing stations in the cities whose bounding boxes contain them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.numbers import PLAIN_DECIMAL
-from sensorlake.operators.joins import lookup
+from sensorlake.operators.joins import broadcast_if_small
 
 _FOUR_NUMBERS = r"\A" + ",".join([f" *{PLAIN_DECIMAL} *"] * 4) + r"\z"
 
@@ -17,15 +17,14 @@ def city_boxes(cities: DataFrame) -> DataFrame:
 
     Bounds are ``lat1,lon1,lat2,lon2``: two opposite corners, in any order.
     """
-    corners = cities.where(F.col("bounds").rlike(_FOUR_NUMBERS)).selectExpr(
-        "city_name", "try_cast(split(bounds, ',') AS array<double>) AS at"
-    )
-    return corners.selectExpr(
+    numbers = F.split("bounds", ",").try_cast("array<double>")
+    lat1, lon1, lat2, lon2 = (F.get(numbers, place) for place in range(4))
+    return cities.where(F.col("bounds").rlike(_FOUR_NUMBERS)).select(
         "city_name",
-        "least(get(at, 0), get(at, 2)) AS south",
-        "greatest(get(at, 0), get(at, 2)) AS north",
-        "least(get(at, 1), get(at, 3)) AS west",
-        "greatest(get(at, 1), get(at, 3)) AS east",
+        F.least(lat1, lat2).alias("south"),
+        F.greatest(lat1, lat2).alias("north"),
+        F.least(lon1, lon2).alias("west"),
+        F.greatest(lon1, lon2).alias("east"),
     )
 
 
@@ -42,27 +41,28 @@ def assign_stations(stations: DataFrame, cities: DataFrame) -> DataFrame:
     """
     box_cells = (
         city_boxes(cities)
-        .selectExpr("*", f"explode(sequence({_row('south')}, {_row('north')})) AS box_row")
-        .selectExpr("*", f"explode(sequence({_column('west')}, {_column('east')})) AS box_column")
-    )
-    contains = f"""box_row = {_row("lat")} AND box_column = {_column("lon")}
-        AND lat BETWEEN south AND north AND lon BETWEEN west AND east"""
-    return stations.join(lookup(box_cells), F.expr(contains), "left").selectExpr(
-        "uid",
-        "city_name",
-        "station_name",
-        "CAST(count(city_name) OVER (PARTITION BY uid) AS int) AS box_count",
+        .withColumn("box_row", F.explode(F.sequence(_row("south"), _row("north"))))
+        .withColumn("box_column", F.explode(F.sequence(_column("west"), _column("east"))))
     )
+    contains = [
+        F.col("box_row") == _row("lat"),
+        F.col("box_column") == _column("lon"),
+        F.expr("lat BETWEEN south AND north AND lon BETWEEN west AND east"),
+    ]
+    box_count = F.count("city_name").over(Window.partitionBy("uid")).cast("int")
+    placed = stations.join(broadcast_if_small(box_cells), contains, "left")
+    return placed.select("uid", "city_name", "station_name", box_count.alias("box_count"))
 
 
-def _row(latitude: str) -> str:
+def _row(latitude: str) -> Column:
     return _cell(latitude, 90)
 
 
-def _column(longitude: str) -> str:
+def _column(longitude: str) -> Column:
     return _cell(longitude, 180)
 
 
-def _cell(degrees: str, limit: int) -> str:
+def _cell(degrees: str, limit: int) -> Column:
     """The grid line below a coordinate. Values off the globe fall into the outermost cell."""
-    return f"floor(least(greatest({degrees}, -{limit}), {limit}) / {_CELL_DEGREES})"
+    on_globe = F.least(F.greatest(degrees, F.lit(-limit)), F.lit(limit))
+    return F.floor(on_globe / _CELL_DEGREES)

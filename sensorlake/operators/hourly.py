@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.times import clock_hour
 from sensorlake.operators.flatten import serving_rows
 from sensorlake.operators.ranking import top_per_group
-from sensorlake.operators.shaping import having
+from sensorlake.operators.shaping import non_null
 from sensorlake.schemas import HOUR_KEY, REALTIME_MEASURES
 from sensorlake.session import materialize
 
@@ -22,7 +22,7 @@ def hourly_metrics(readings: DataFrame, grace_period: str = GRACE_PERIOD) -> Dat
     Readings without city or time are left out, before they could move a stream's watermark.
     ``record_count`` counts readings and ``aqi_count`` those with an aqi.
     """
-    usable = having(readings, "city_name", "timestamp")
+    usable = non_null(readings, "city_name", "timestamp")
     if usable.isStreaming:
         usable = usable.withWatermark("timestamp", grace_period)
     metrics = {
@@ -47,7 +47,7 @@ def hourly_aqi(readings: DataFrame) -> DataFrame:
     The calendar bounds a city's rows here, at 8,784 a year, so windows over a city are safe.
     """
     return (
-        having(readings, "city_name", "timestamp", "aqi")
+        non_null(readings, "city_name", "timestamp", "aqi")
         .groupBy("city_name", clock_hour().alias("window_start"))
         .agg(
             F.count("*").alias("aqi_count"),

@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.operators.joins import with_group_aggregates
-from sensorlake.operators.shaping import having
+from sensorlake.operators.shaping import non_null
 from sensorlake.session import materialize
 
 
 def identity_groups(sightings: DataFrame) -> DataFrame:
     """For each ``idx`` seen with a ``station_url``: its group's smallest id, ids and pages."""
-    seen = materialize(having(sightings, "idx").select("idx", "station_url").distinct())
+    seen = materialize(non_null(sightings, "idx").select("idx", "station_url").distinct())
     pages = materialize(
         with_group_aggregates(
-            seen.where("station_url != ''"), "station_url", "idx", owner=("min", "idx")
+            seen.where("station_url != ''"), "station_url", "idx", owner=(F.min, "idx")
         ).select("idx", "owner")
     )
     roots = smallest_connected(pages.where("idx > owner").toDF("high", "low"))
@@ -31,7 +31,7 @@ def identity_groups(sightings: DataFrame) -> DataFrame:
         .agg(F.min("linked").alias("group_id"), F.count_if("owns").alias("urls"))
     )
     return with_group_aggregates(
-        members, "group_id", "idx", group_size=("sum", "1"), url_count=("sum", "urls")
+        members, "group_id", "idx", group_size=(F.sum, F.lit(1)), url_count=(F.sum, "urls")
     ).select("idx", "group_id", "group_size", "url_count")
 
 
@@ -39,7 +39,7 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     """From links ``(high, low)``, high > low, to one link from each id to its group's smallest."""
     links = materialize(links.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))).distinct())
+        links = materialize(_small_star(_large_star(links)).distinct())
     return links
 
 
@@ -47,7 +47,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link each id's greater neighbours to the smallest of itself and its neighbours."""
     ends = links.selectExpr("stack(2, high, low, low, high) AS (id, neighbour)")
     return (
-        with_group_aggregates(ends, "id", "neighbour", smallest=("min", "neighbour"))
+        with_group_aggregates(ends, "id", "neighbour", smallest=(F.min, "neighbour"))
         .where("neighbour > id")
         .selectExpr("neighbour AS high", "least(id, smallest) AS low")
         .distinct()
@@ -56,7 +56,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each id and its smaller neighbours to the smallest of them."""
-    stars = with_group_aggregates(links, "high", "low", smallest=("min", "low"))
+    stars = with_group_aggregates(links, "high", "low", smallest=(F.min, "low"))
     return stars.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from sensorlake.functions.numbers import error_metrics
 from sensorlake.functions.times import clock_hour, micros_between, plus_hours
 from sensorlake.operators.hourly import hourly_aqi
-from sensorlake.operators.joins import shuffled
+from sensorlake.operators.joins import never_broadcast
 from sensorlake.operators.ranking import top_overall
-from sensorlake.operators.shaping import having
+from sensorlake.operators.shaping import non_null
 from sensorlake.schemas import HORIZON
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -58,31 +58,32 @@ def accuracy_by_lead(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     """
     lead_hours = F.ceil(micros_between("created_at", "timestamp") / _MICROS_PER_HOUR).cast("int")
     issued = (
-        having(forecasts, "created_at")
+        non_null(forecasts, "created_at")
         .groupBy("city", clock_hour().alias("window_start"), lead_hours.alias("lead_hours"), "aqi")
         .count()
     )
     observed = hourly_aqi(readings).selectExpr("city_name AS city", "window_start", "avg_aqi")
     return (
-        issued.join(shuffled(observed), ["city", "window_start"], "left")
+        issued.join(never_broadcast(observed), ["city", "window_start"], "left")
         .selectExpr("*", "aqi - avg_aqi AS error")
         .groupBy("city", "lead_hours")
         .agg(
             F.sum("count").alias("forecasts"),
             F.expr("sum(if(error IS NULL, 0, count)) AS scored"),
-            *error_metrics("error", weight="count"),
+            *error_metrics("error", weight=F.col("count")),
         )
     )
 
 
 def judge_scorer_runs(runs: DataFrame) -> DataFrame:
     """Add the ``reason`` why a run's output can't be used, null for a good run."""
+    exit_code, printed = F.col("exit_code"), F.coalesce("printed", F.lit(""))
     reason = (
-        F.when(F.expr("exit_code IS NULL"), "timed_out")
-        .when(F.expr("exit_code != 0"), "failed")
-        .when(F.expr("coalesce(printed, '') = ''"), "no_output")
-        .when(F.expr(f"size(split(printed, ',')) != {HORIZON}"), "wrong_count")
-        .when(~F.col("printed").rlike(_PRINTED_RUN), "bad_number")
+        F.when(exit_code.isNull(), "timed_out")
+        .when(exit_code != 0, "failed")
+        .when(printed == "", "no_output")
+        .when(F.size(F.split(printed, ",")) != HORIZON, "wrong_count")
+        .when(~printed.rlike(_PRINTED_RUN), "bad_number")
     )
     return runs.withColumn("reason", reason)
 

@@ -4,7 +4,9 @@ Left to itself, Spark broadcasts by an estimate from compressed file sizes, and
 larger side. Every join in this library therefore states its strategy through this module.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.schemas import TEXT
@@ -16,13 +18,16 @@ _DEFAULT_BROADCAST_BYTES = 10 * 2**20
 _BYTES_PER_FIELD = 8
 _SALTS_PER_PARTITION = 4
 
+# A function that also merges its own partial results (min, max or sum), and what it is applied to.
+Mergeable = tuple[Callable[[Column | str], Column], Column | str]
+
 
-def shuffled(rows: DataFrame) -> DataFrame:
+def never_broadcast(rows: DataFrame) -> DataFrame:
     """One side of a join in which both sides grow with the data, and no key has many rows."""
     return rows.hint("merge")
 
 
-def lookup(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """A flat table that many rows are joined with: broadcast if it measures small, else shuffled.
 
     Pass a stored or materialized table. It is then cheap to read twice, and where it is too large
@@ -32,22 +37,23 @@ def lookup(rows: DataFrame) -> DataFrame:
     texts = [field.name for field in rows.schema if field.dataType == TEXT]
     text_bytes = F.octet_length(F.concat_ws("", *texts))
     size = rows.agg(F.sum(text_bytes + _BYTES_PER_FIELD * len(rows.columns))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= limit else shuffled(rows)
+    return F.broadcast(rows) if (size or 0) <= limit else never_broadcast(rows)
 
 
 def with_group_aggregates(
-    rows: DataFrame, key: str, member: str, **aggregates: tuple[str, str]
+    rows: DataFrame, key: str, member: str, **aggregates: Mergeable
 ) -> DataFrame:
     """Add aggregates over each row's group, like a window that no hot ``key`` can overload.
 
-    An aggregate is given as ``name=(function, expression)``, with min, max or sum as function.
     A group is salted by its ``member`` column, and only one partial result per salt is gathered.
     """
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64({member}), {salts})"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(member), salts))
     parts = salted.groupBy(key, "salt").agg(
-        *[F.expr(f"{merge}({value}) AS {name}") for name, (merge, value) in aggregates.items()]
+        *[merge(value).alias(name) for name, (merge, value) in aggregates.items()]
+    )
+    group = Window.partitionBy(key)
+    merged = parts.withColumns(
+        {name: merge(name).over(group) for name, (merge, _) in aggregates.items()}
     )
-    group = f"OVER (PARTITION BY {key})"
-    merged = [f"{merge}({name}) {group} AS {name}" for name, (merge, _) in aggregates.items()]
-    return salted.join(shuffled(parts.selectExpr(key, "salt", *merged)), [key, "salt"]).drop("salt")
+    return salted.join(never_broadcast(merged), [key, "salt"]).drop("salt")

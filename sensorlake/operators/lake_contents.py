@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from sensorlake.functions.json_text import complete_object, scan_object
 from sensorlake.functions.numbers import error_metrics
 from sensorlake.functions.times import parse_date, poll_time
-from sensorlake.operators.joins import shuffled
+from sensorlake.operators.joins import never_broadcast
 from sensorlake.operators.ranking import newest
-from sensorlake.operators.shaping import having, with_parsed
-from sensorlake.schemas import SENSOR_KEYS, record
+from sensorlake.operators.shaping import compute_once, non_null
+from sensorlake.schemas import SENSOR_KEYS, struct_of
 
 # Casting a variant nulls only the part that has the wrong shape, and keeps the numbers' JSON types.
 _OUTLOOK = "map<string, array<struct<day: string, avg: variant, max: variant, min: variant>>>"
@@ -21,7 +21,7 @@ def sensor_completeness(lake: DataFrame) -> DataFrame:
     Each row is counted with its first sensor, or with none, so one scan also gives a city's rows.
     """
     sensors = (
-        having(lake, "city_name")
+        non_null(lake, "city_name")
         .selectExpr("city_name", "posexplode_outer(iaqi) AS (place, sensor, reading)")
         .groupBy("city_name", "sensor")
         .agg(
@@ -50,7 +50,7 @@ def agency_coverage(lake: DataFrame) -> DataFrame:
         "idx", "city_name", "timestamp", "explode(array_distinct(attributions.name)) AS agency"
     )
     supplied = (
-        having(credited, "agency")
+        non_null(credited, "agency")
         .groupBy("agency", "idx", "city_name")
         .agg(F.count("*").alias("readings"), F.max("timestamp").alias("last_polled"))
     )
@@ -68,7 +68,7 @@ def newest_outlooks(lake: DataFrame) -> DataFrame:
     A station repeats one outlook text poll after poll, so texts are reduced before they are parsed.
     """
     texts = (
-        having(_with_outlook(lake), "idx", "timestamp", "daily")
+        non_null(_with_outlook(lake), "idx", "timestamp", "daily")
         .groupBy("idx", "daily")
         .agg(F.max("timestamp").alias("polled_at"))
     )
@@ -82,12 +82,12 @@ def outlook_accuracy(lake: DataFrame) -> DataFrame:
 
     An outlook counts once per poll date, however many stations repeat it.
     """
-    polled = having(_with_outlook(lake), "city_name", "timestamp")
+    polled = non_null(_with_outlook(lake), "city_name", "timestamp")
     poll_date = F.to_date("timestamp")
     observed = polled.groupBy("city_name", poll_date.alias("outlook_date")).agg(
         F.expr("avg(iaqi['pm25'].v) AS observed")
     )
-    texts = having(polled, "daily").select("city_name", poll_date.alias("poll_date"), "daily")
+    texts = non_null(polled, "daily").select("city_name", poll_date.alias("poll_date"), "daily")
     outlooks = (
         _entries(texts.distinct())
         .where("pollutant = 'pm25' AND outlook_date >= poll_date")
@@ -95,7 +95,7 @@ def outlook_accuracy(lake: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        outlooks.join(shuffled(observed), ["city_name", "outlook_date"], "left")
+        outlooks.join(never_broadcast(observed), ["city_name", "outlook_date"], "left")
         .selectExpr("*", "avg_value - observed AS error")
         .groupBy("city_name", F.datediff("outlook_date", "poll_date").alias("lead_days"))
         .agg(
@@ -115,7 +115,7 @@ def _entries(texts: DataFrame) -> DataFrame:
     """One row per entry of each ``daily`` text that has a readable day and an integer mean."""
     outlook = F.try_variant_get(F.try_parse_json("daily"), "$", _OUTLOOK)
     entries = (
-        with_parsed(texts, "scan", scan_object(F.col("daily"), record()))
+        compute_once(texts, "scan", scan_object(F.col("daily"), struct_of()))
         .where(complete_object(F.col("scan")).isNotNull())
         .select("*", F.explode(outlook).alias("pollutant", "days"))
         .selectExpr("*", "inline(days)")
@@ -123,8 +123,8 @@ def _entries(texts: DataFrame) -> DataFrame:
     values = [_integer(name).alias(f"{name}_value") for name in ("avg", "max", "min")]
     entry = F.struct(parse_date("day").alias("outlook_date"), *values)
     kept = [name for name in texts.columns if name != "daily"]
-    typed = with_parsed(entries, "entry", entry).select(*kept, "pollutant", "entry.*")
-    return having(typed, "outlook_date", "avg_value")
+    typed = compute_once(entries, "entry", entry).select(*kept, "pollutant", "entry.*")
+    return non_null(typed, "outlook_date", "avg_value")
 
 
 def _integer(variant: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.times import clock_hour, micros_between
 from sensorlake.operators.hourly import GRACE_PERIOD
 from sensorlake.operators.messages import flat_readings
-from sensorlake.operators.shaping import having
+from sensorlake.operators.shaping import non_null
 from sensorlake.schemas import HISTORICAL_TOPIC, REALTIME_KEY, REALTIME_TOPIC
 
 _PROBLEM = """CASE
@@ -35,7 +35,7 @@ def reconcile_topics(
     topic = F.col("topic")
     readings = flat_readings(messages.where(topic.isin(historical, realtime)), measures=())
     return (
-        having(readings, *REALTIME_KEY)
+        non_null(readings, *REALTIME_KEY)
         .groupBy(*REALTIME_KEY)
         .agg(
             F.count_if(topic == historical).alias("historical_count"),
@@ -55,7 +55,7 @@ def arrival_delays(messages: DataFrame, grace_period: str = GRACE_PERIOD) -> Dat
     delay = micros_between("timestamp", "logged_at") / 1e6
     closing = clock_hour() + F.expr(f"INTERVAL 1 HOUR + INTERVAL {grace_period}")
     return (
-        having(flat_readings(messages, measures=()), "timestamp")
+        non_null(flat_readings(messages, measures=()), "timestamp")
         .groupBy("topic", clock_hour().alias("window_start"))
         .agg(
             F.count("*").alias("messages"),

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from sensorlake.functions.json_text import complete_object, scan_object
 from sensorlake.functions.times import poll_time
 from sensorlake.operators.ranking import newest
-from sensorlake.operators.shaping import having, with_parsed
+from sensorlake.operators.shaping import compute_once, non_null
 from sensorlake.schemas import (
     ARRIVAL_ORDER,
     DOUBLE,
@@ -21,7 +21,7 @@ from sensorlake.schemas import (
     REALTIME_TOPIC,
     SENSOR_KEYS,
     TEXT,
-    record,
+    struct_of,
 )
 
 # Why a reading is set aside when a key column is null, in the order of precedence.
@@ -43,10 +43,11 @@ def flat_readings(messages: DataFrame, measures: Sequence[str] = REALTIME_MEASUR
 
     The reduced schema lets the parser skip outlooks and attributions, the bulk of a payload.
     """
-    schema = record(fetch_timestamp=TEXT, city_name=TEXT, idx=LONG, aqi=INT, city=record(name=TEXT))
+    station = struct_of(name=TEXT)
+    schema = struct_of(fetch_timestamp=TEXT, city_name=TEXT, idx=LONG, aqi=INT, city=station)
     if measures:
-        sensors = record(**{SENSOR_KEYS[name]: record(v=DOUBLE) for name in measures})
-        schema = record(schema, iaqi=sensors)
+        sensors = struct_of(**{SENSOR_KEYS[name]: struct_of(v=DOUBLE) for name in measures})
+        schema = struct_of(schema, iaqi=sensors)
     return _parse(messages, schema).selectExpr(
         *messages.columns,
         "malformed",
@@ -65,7 +66,7 @@ def on_topic(messages: DataFrame, topic: str = REALTIME_TOPIC) -> DataFrame:
 
 def keyed_readings(messages: DataFrame, measures: Sequence[str] = REALTIME_MEASURES) -> DataFrame:
     """The messages that have a city, poll time and station name, with their values and arrival."""
-    keyed = having(flat_readings(messages, measures), *REALTIME_KEY)
+    keyed = non_null(flat_readings(messages, measures), *REALTIME_KEY)
     return keyed.selectExpr(*REALTIME_KEY, "aqi", *measures, *ARRIVAL_ORDER)
 
 
@@ -92,7 +93,7 @@ def with_reason(readings: DataFrame, key: Sequence[str] = REALTIME_KEY) -> DataF
 
 
 def _parse(messages: DataFrame, schema: StructType) -> DataFrame:
-    scanned = with_parsed(messages, "scan", scan_object(F.expr("CAST(payload AS string)"), schema))
-    parsed = with_parsed(scanned, "reading", complete_object(F.col("scan")))
+    scanned = compute_once(messages, "scan", scan_object(F.expr("CAST(payload AS string)"), schema))
+    parsed = compute_once(scanned, "reading", complete_object(F.col("scan")))
     fields = parsed.selectExpr(*messages.columns, "reading IS NULL AS malformed", "reading.*")
     return fields.select("*", poll_time())

@@ -1,14 +1,17 @@
 """Grouping stations by the shape of their aqi over the local day.
 
-This is k-means with k-means++ seeding. Its random draws are hashes of the station id, so the same
-rows give the same clusters however they are partitioned, and a cluster that empties is seeded anew.
+This is k-means with k-means++ seeding. MLlib's draws its seeds per partition; here the draws are
+hashes of the station id, so the same rows give the same clusters however they are partitioned.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.numbers import literal_array
 from sensorlake.functions.times import parse_time
-from sensorlake.operators.shaping import having
+from sensorlake.operators.shaping import non_null
 from sensorlake.session import materialize
 
 _SLOTS = 8
@@ -17,65 +20,84 @@ _HOURS_PER_SLOT = 24 // _SLOTS
 # A grouping has settled when no more than this share of the stations is nearer to another mean.
 _UNSETTLED_SHARE = 0.005
 
+_LOTS = 2**32
+
+_SQUARED_DISTANCES = """transform(centres, centre -> aggregate(
+    zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, square) -> sum + square))"""
+
 Centre = list[float]
 
 
+class _Group(NamedTuple):
+    """The stations nearest to one centre, of which ``moved`` were in another group before."""
+
+    mean: Centre
+    members: int
+    moved: int
+    first_idx: int
+
+
 def day_profiles(readings: DataFrame) -> DataFrame:
     """Each station's mean aqi in eight slots of local time, divided by the average of the eight.
 
     Stations with an empty slot or an average of 0 have no profile.
     """
     local_hour = F.hour(parse_time("measurement_time", "timestamp_ntz"))
-    slot = F.floor(local_hour / _HOURS_PER_SLOT)
-    slotted = having(readings, "idx", "aqi").withColumn("slot", slot)
-    slots = [f"slot_{no}" for no in range(_SLOTS)]
-    means = slotted.groupBy("idx").agg(
-        *[F.expr(f"avg(if(slot = {no}, aqi, NULL)) AS {name}") for no, name in enumerate(slots)]
-    )
-    return (
-        means.selectExpr("*", f"({' + '.join(slots)}) / {_SLOTS} AS level")
-        .where("level != 0")
-        .selectExpr("idx", f"array({', '.join(f'{name} / level' for name in slots)}) AS profile")
+    by_slot = (
+        non_null(readings, "idx", "aqi")
+        .withColumn("slot", F.floor(local_hour / _HOURS_PER_SLOT))
+        .groupBy("idx")
+        .pivot("slot", list(range(_SLOTS)))
+        .avg("aqi")
     )
+    means = [F.col(str(slot)) for slot in range(_SLOTS)]
+    profile = F.array([mean / F.col("average") for mean in means]).alias("profile")
+    averaged = by_slot.withColumn("average", sum(means) / _SLOTS)
+    return averaged.where("average != 0").select("idx", profile)
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """Add each profile's ``cluster``, numbered by smallest idx, and ``distance`` to its mean."""
     profiles = materialize(profiles)
-    centres = _seed(profiles, [], clusters)
-    if not centres:
-        return profiles.selectExpr("*", "0 AS cluster", "0D AS distance")
-    groups = _assign(profiles, centres, centres)
+    seeds = _add_seeds(profiles, [], clusters)
+    if not seeds:
+        return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+    centres, groups = _settle(profiles, seeds)
+    first_ids = [group.first_idx for group in groups]
+    numbers = F.lit([sorted(first_ids).index(idx) for idx in first_ids])
+    assigned = _with_nearest(profiles, centres, "group")
+    return _with_distances(assigned, [group.mean for group in groups]).select(
+        "idx",
+        "profile",
+        F.get(numbers, "group").alias("cluster"),
+        F.sqrt(F.get("distances", "group")).alias("distance"),
+    )
+
+
+def _settle(profiles: DataFrame, centres: list[Centre]) -> tuple[list[Centre], list[_Group]]:
+    """Move the centres to their groups' means until that would hardly change the groups."""
+    groups = _groups(profiles, centres, earlier=centres)
     while True:
         means = [group.mean for group in groups]
         if len(groups) < len(centres):
-            centres = _seed(profiles, means, clusters)
-            groups = _assign(profiles, centres, centres)
+            centres = _add_seeds(profiles, means, len(centres))
+            groups = _groups(profiles, centres, earlier=centres)
             continue
-        regrouped = _assign(profiles, means, centres)
+        regrouped = _groups(profiles, means, earlier=centres)
         moved = sum(group.moved for group in regrouped)
         if moved <= _UNSETTLED_SHARE * sum(group.members for group in regrouped):
-            break
+            return centres, groups
         centres, groups = means, regrouped
-    first_ids = [group.first_idx for group in groups]
-    numbers = F.lit([sorted(first_ids).index(idx) for idx in first_ids])
-    own = _nearest(centres)
-    return profiles.select(
-        "idx",
-        "profile",
-        numbers[own].alias("cluster"),
-        F.sqrt(_squared_distances(means)[own]).alias("distance"),
-    )
 
 
-def _seed(profiles: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:
+def _add_seeds(profiles: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:
     """Draw more centres among the profiles, each with odds by its squared distance to the rest."""
     centres = list(centres)
     while len(centres) < clusters:
-        odds = F.array_min(_squared_distances(centres)) if centres else F.lit(1.0)
-        uniform = f"(pmod(xxhash64(idx, {len(centres)}), 1000000007) + 1) / 1000000008"
-        candidates = profiles.withColumn("odds", odds).where("odds > 0")
-        lot = F.expr(f"struct(-ln({uniform}) / odds, idx)")
+        odds = F.coalesce(F.array_min("distances"), F.lit(1.0))
+        uniform = (F.pmod(F.xxhash64("idx", F.lit(len(centres))), _LOTS) + 0.5) / _LOTS
+        lot = F.struct(-F.ln(uniform) / odds, "idx")
+        candidates = _with_distances(profiles, centres).where(odds > 0)
         drawn = candidates.agg(F.min_by("profile", lot)).first()[0]
         if drawn is None:
             break
@@ -83,25 +105,23 @@ def _seed(profiles: DataFrame, centres: list[Centre], clusters: int) -> list[Cen
     return centres
 
 
-def _assign(profiles: DataFrame, centres: list[Centre], earlier: list[Centre]) -> list[Row]:
-    """Per centre with members, in order: their mean, and how many had another ``earlier`` one."""
-    mean = f"array({', '.join(f'avg(profile[{no}])' for no in range(_SLOTS))})"
-    assigned = profiles.withColumns({"centre": _nearest(centres), "earlier": _nearest(earlier)})
-    groups = assigned.groupBy("centre").agg(
-        F.expr(f"{mean} AS mean"),
-        F.count("*").alias("members"),
-        F.expr("count_if(centre != earlier) AS moved"),
-        F.min("idx").alias("first_idx"),
+def _groups(profiles: DataFrame, centres: list[Centre], earlier: list[Centre]) -> list[_Group]:
+    """The groups of those ``centres`` that have members, in order."""
+    assigned = _with_nearest(_with_nearest(profiles, centres, "group"), earlier, "earlier")
+    groups = assigned.groupBy("group").agg(
+        F.array([F.avg(F.get("profile", slot)) for slot in range(_SLOTS)]),
+        F.count("*"),
+        F.count_if(assigned.group != assigned.earlier),
+        F.min("idx"),
     )
-    return sorted(groups.collect())
+    return [_Group(*summary) for _, *summary in sorted(groups.collect())]
 
 
-def _nearest(centres: list[Centre]) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _with_nearest(profiles: DataFrame, centres: list[Centre], name: str) -> DataFrame:
+    place = F.expr("int(array_position(distances, array_min(distances))) - 1")
+    return _with_distances(profiles, centres).withColumn(name, place)
 
 
-def _squared_distances(centres: list[Centre]) -> Column:
-    listed = ", ".join(f"array({', '.join(f'{at!r}D' for at in centre)})" for centre in centres)
-    squares = " + ".join(f"pow(profile[{no}] - c[{no}], 2)" for no in range(_SLOTS))
-    return F.expr(f"transform(array({listed}), c -> {squares})")
+def _with_distances(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
+    listed = profiles.withColumn("centres", literal_array(centres, "array<double>"))
+    return listed.withColumn("distances", F.expr(_SQUARED_DISTANCES))

@@ -6,10 +6,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions.numbers import literal_array
 from sensorlake.session import materialize
 
 Order = Sequence[Column | str]
 
+# The window frame from a partition's first row to the current one.
+UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
+
 
 def top_per_group(rows: DataFrame, key: Sequence[str], order: Order, count: int) -> DataFrame:
     """Each key's first ``count`` rows with their ``position``.
@@ -18,7 +22,7 @@ def top_per_group(rows: DataFrame, key: Sequence[str], order: Order, count: int)
     many rows before the shuffle, so a hot key sends no more than any other.
     """
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("position", position).where(f"position <= {count:d}")
+    return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
 def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -37,23 +41,24 @@ def top_overall(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
-def running_total(rows: DataFrame, order: Order, amount: Column | str, name: str) -> DataFrame:
-    """Add ``name``: the sum of the integer ``amount`` up to each row in a total ``order``.
+def running_total(rows: DataFrame, order: Order, amount: Column | str) -> DataFrame:
+    """Add the integer ``amount``'s sum ``so_far`` in an ``order`` without ties, and its ``total``.
 
-    Rows are cut into ranges that are summed separately, and only one total per range is fetched.
+    Rows are cut into ranges that are summed separately, and only one sum per range is fetched.
     The ranges come from a sample, so they are materialized to stay the same for both passes.
     """
     in_ranges = rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
     ranges = materialize(in_ranges)
-    totals = dict(ranges.groupBy("range_no").agg(F.sum(amount)).collect())
-    before = accumulate((totals.get(no) or 0 for no in range(max(totals, default=0))), initial=0)
-    offset = F.expr(f"array({', '.join(f'{total}L' for total in before)})[range_no]")
-    in_range = Window.partitionBy("range_no").orderBy(*order)
-    so_far = F.sum(amount).over(in_range.rowsBetween(Window.unboundedPreceding, 0))
-    return ranges.withColumn(name, offset + so_far).drop("range_no")
+    sums = dict(ranges.groupBy("range_no").agg(F.sum(amount)).collect())
+    in_order = [sums.get(range_no) or 0 for range_no in range(max(sums, default=0) + 1)]
+    *before, total = accumulate(in_order, initial=0)
+    in_range = Window.partitionBy("range_no").orderBy(*order).rowsBetween(*UP_TO_HERE)
+    so_far = F.get(literal_array(before, "long"), "range_no") + F.sum(amount).over(in_range)
+    totals = {"so_far": so_far, "total": F.lit(total).cast("long")}
+    return ranges.withColumns(totals).drop("range_no")
 
 
 def ranked(rows: DataFrame, order: Order) -> DataFrame:
-    """All rows with their ``position`` in a total ``order``, from 1."""
-    numbered = running_total(rows, order, F.lit(1), "position")
-    return numbered.withColumn("position", F.col("position").cast("int"))
+    """All rows with their ``position`` in an ``order`` without ties, from 1."""
+    numbered = running_total(rows, order, F.lit(1))
+    return numbered.select(*rows.columns, numbered.so_far.cast("int").alias("position"))

@@ -1,115 +1,124 @@
-"""Numbering, gap filling and looking back along series that are too long for one task.
+"""Numbering and gap filling along each city's readings, however many they are.
 
-One city or station can hold a large part of all rows, so no window here spans its readings. A
-series is cut into consecutive blocks that are worked on separately, and only a row or two per
-block meet in one place to carry values from block to block.
+A city that is too long for one task is cut into consecutive blocks that are worked on separately.
+Only one summary row per block meets the city's others, to carry counts and values across.
 """
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import hour_number
-from sensorlake.session import materialize, shuffle_partitions
+from sensorlake.operators.ranking import UP_TO_HERE
+from sensorlake.session import cores, materialize
 
+TASK_ROWS_SETTING = "spark.sensorlake.seriesRowsPerTask"
+
+_FEWEST_TASK_ROWS = 20_000
+_MOST_TASK_ROWS = 16_000_000
+
+# Blocks reach their tasks by hash, which evens out only if a task has room for several.
 _BLOCKS_PER_TASK = 4
-_SMALLEST_BLOCK_LIMIT = 20_000
-_LARGEST_BLOCK_LIMIT = 8_000_000
 
 _BLOCK = ("city_name", "block")
 
 
+class _Sizes(NamedTuple):
+    """Row counts: of all readings, of the longest city, and of any city's busiest hour."""
+
+    total: int
+    longest_city: int
+    busiest_hour: int
+
+
 def ordered_series(
-    readings: DataFrame,
-    tie_break: str | None = None,
-    fill: Sequence[str] = (),
-    block_rows: int | None = None,
+    readings: DataFrame, tie_break: str | None = None, fill: Sequence[str] = ()
 ) -> DataFrame:
     """Order each city by ``timestamp``, then ``tie_break``, and fill the ``fill`` columns.
 
     Adds ``position``, from 1, and ``series_rows``, the city's number of rows. A null takes the
     city's previous value, else its next, else 0. City and timestamp must not be null.
-    ``block_rows`` limits a block; by default it follows from the input's size.
 
-    Every block is preceded by a seed row that stands for all rows before it. The readings are
-    thus shuffled and sorted once, and never joined.
+    The cities are measured first, and cut only if one of them is too long for a task.
     """
     order = ["timestamp", tie_break] if tie_break else ["timestamp"]
-    blocks = _cut_into_blocks(readings, order, block_rows)
-    seeded = blocks.unionByName(_seeds(blocks, order, fill), allowMissingColumns=True)
-    so_far = f"""OVER (PARTITION BY city_name, block ORDER BY {", ".join(order)}
-        ROWS UNBOUNDED PRECEDING)"""
-    return seeded.selectExpr(
-        *[name for name in readings.columns if name not in fill],
-        *[f"last({name}, true) {so_far} AS {name}" for name in fill],
-        f"max(rows_before) {so_far} + count(timestamp) {so_far} AS position",
-        f"max(series_rows) {so_far} AS series_rows",
-    ).where("timestamp IS NOT NULL")
+    sizes = _measure(readings)
+    task_rows = _rows_per_task(readings.sparkSession, sizes.total)
+    if sizes.longest_city > task_rows:
+        blocks = _cut_into_blocks(readings, order, sizes, math.ceil(task_rows / _BLOCKS_PER_TASK))
+        return _order_blocks(blocks, order, fill)
+    so_far, whole = _city_frames(order)
+    return readings.withColumns(
+        {name: _nearest(name, name, so_far, whole) for name in fill}
+        | {"position": F.count("*").over(so_far), "series_rows": F.count("*").over(whole)}
+    )
 
 
 def fill_short_series(rows: DataFrame, order: str, fill: Sequence[str]) -> DataFrame:
     """The same filling for series that are short by construction, such as one row per hour."""
-    filled = {name: F.expr(_nearest(name, name, order, "CURRENT ROW")) for name in fill}
-    return rows.withColumns(filled)
-
+    so_far, whole = _city_frames([order])
+    return rows.withColumns({name: _nearest(name, name, so_far, whole) for name in fill})
 
-def where_previous(
-    rows: DataFrame, key: Sequence[str], block: Column, condition: str
-) -> DataFrame:
-    """The rows that meet ``condition``, which may name the key's row before as ``previous``.
 
-    A key must not have a ``timestamp`` twice, and ``block`` must never decrease along it. Only
-    the first and the last row of each block look across blocks.
-    """
-    row = f"struct({', '.join(name for name in rows.columns if name not in key)})"
-    inside = f"OVER (PARTITION BY {', '.join(key)}, block ORDER BY timestamp)"
-    across = f"OVER (PARTITION BY {', '.join(key)}, if(at_edge, NULL, block) ORDER BY timestamp)"
-    return (
-        rows.withColumn("block", block)
-        .selectExpr(
-            "*",
-            f"lag({row}) {inside} AS previous",
-            f"lag(timestamp) {inside} IS NULL OR lead(timestamp) {inside} IS NULL AS at_edge",
-        )
-        .where(f"at_edge OR ({condition})")
-        .selectExpr(*rows.columns, f"coalesce(previous, lag({row}) {across}) AS previous")
-        .where(condition)
+def _measure(readings: DataFrame) -> _Sizes:
+    hours = readings.groupBy("city_name", hour_number("timestamp")).count()
+    cities = hours.groupBy("city_name").agg(
+        F.sum("count").alias("city_rows"), F.max("count").alias("hour_rows")
     )
+    counts = cities.agg(F.sum("city_rows"), F.max("city_rows"), F.max("hour_rows")).first()
+    return _Sizes(*[count or 0 for count in counts])
 
 
-def _cut_into_blocks(readings: DataFrame, order: list[str], block_rows: int | None) -> DataFrame:
+def _rows_per_task(spark: SparkSession, total: int) -> int:
+    """One core's even share of the rows, within bounds, unless the session sets the limit."""
+    even_share = min(max(total // cores(spark), _FEWEST_TASK_ROWS), _MOST_TASK_ROWS)
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(even_share)))
+
+
+def _cut_into_blocks(
+    readings: DataFrame, order: list[str], sizes: _Sizes, block_rows: int
+) -> DataFrame:
     """Add a ``block`` number that never decreases along a city's series.
 
     Blocks are spans of as many hours as the busiest hour allows, which costs no shuffle. If one
     hour of one city is already too large, they are sampled ranges that also split equal times.
     """
-    hour = hour_number("timestamp")
-    hours = readings.groupBy("city_name", hour).count()
-    total, busiest = hours.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 1)").first()
-    if block_rows is None:
-        even_share = total // (_BLOCKS_PER_TASK * shuffle_partitions(readings.sparkSession))
-        block_rows = min(max(even_share, _SMALLEST_BLOCK_LIMIT), _LARGEST_BLOCK_LIMIT)
-    if busiest <= block_rows:
-        return readings.withColumn("block", F.floor(hour / (block_rows // busiest)))
-    ranges = readings.repartitionByRange(math.ceil(total / block_rows), "city_name", *order)
+    if sizes.busiest_hour <= block_rows:
+        hours = block_rows // sizes.busiest_hour
+        return readings.withColumn("block", F.floor(hour_number("timestamp") / hours))
+    ranges = readings.repartitionByRange(math.ceil(sizes.total / block_rows), "city_name", *order)
     return materialize(ranges.withColumn("block", F.spark_partition_id()))
 
 
+def _order_blocks(blocks: DataFrame, order: list[str], fill: Sequence[str]) -> DataFrame:
+    """Number and fill each block behind a seed row that stands for all rows before it.
+
+    The readings are thus shuffled and sorted once, and never joined.
+    """
+    seeded = blocks.unionByName(_seeds(blocks, order, fill), allowMissingColumns=True)
+    so_far = Window.partitionBy(*_BLOCK).orderBy(*order).rowsBetween(*UP_TO_HERE)
+    filled = {name: F.last(name, ignorenulls=True).over(so_far) for name in fill}
+    numbers = {
+        "position": F.max("position").over(so_far) + F.count("timestamp").over(so_far),
+        "series_rows": F.max("series_rows").over(so_far),
+    }
+    return seeded.withColumns(filled | numbers).where("timestamp IS NOT NULL").drop("block")
+
+
 def _seeds(blocks: DataFrame, order: list[str], fill: Sequence[str]) -> DataFrame:
-    """Per block: the rows before it, and the value that its leading nulls take in each column.
+    """Per block: the position just before it, and the value that its leading nulls take.
 
     A seed has no timestamp, which sorts it first.
     """
-    return _summaries(blocks, order, fill).selectExpr(
+    earlier, whole = _city_frames(["block"], up_to=-1)
+    return _summaries(blocks, order, fill).select(
         *_BLOCK,
-        "sum(count) OVER (PARTITION BY city_name ORDER BY block) - count AS rows_before",
-        "sum(count) OVER (PARTITION BY city_name) AS series_rows",
-        *[
-            f"{_nearest(f'last_{name}', f'first_{name}', 'block', '1 PRECEDING')} AS {name}"
-            for name in fill
-        ],
+        F.zeroifnull(F.sum("count").over(earlier)).alias("position"),
+        F.sum("count").over(whole).alias("series_rows"),
+        *[_nearest(f"last_{name}", f"first_{name}", earlier, whole).alias(name) for name in fill],
     )
 
 
@@ -121,21 +130,28 @@ def _summaries(blocks: DataFrame, order: list[str], fill: Sequence[str]) -> Data
     """
     if not fill:
         return blocks.groupBy(*_BLOCK).count()
-    picks = {"first": "min_by", "last": "max_by"}
-    ends = [(f"{end}_{name}", name, pick) for name in fill for end, pick in picks.items()]
-    summaries = blocks.selectExpr("*", "1 AS count", *[f"{name} AS {end}" for end, name, _ in ends])
-    for done, by in reversed(list(enumerate(order))):
-        picked = [f"{pick}({end}, if({end} IS NULL, NULL, {by})) AS {end}" for end, _, pick in ends]
-        summaries = summaries.groupBy(*_BLOCK, *order[:done]).agg(
-            F.sum("count").alias("count"), *map(F.expr, picked)
+    first = {f"first_{name}": name for name in fill}
+    last = {f"last_{name}": name for name in fill}
+    copies = [f"{name} AS {end}" for end, name in (first | last).items()]
+    summaries, remaining = blocks.selectExpr("*", "1 AS count", *copies), list(order)
+    while remaining:
+        by = remaining.pop()
+        summaries = summaries.groupBy(*_BLOCK, *remaining).agg(
+            F.sum("count").alias("count"),
+            *[F.expr(f"min_by({end}, if({end} IS NULL, NULL, {by})) AS {end}") for end in first],
+            *[F.expr(f"max_by({end}, if({end} IS NULL, NULL, {by})) AS {end}") for end in last],
         )
     return summaries
 
 
-def _nearest(last: str, first: str, order: str, up_to: str) -> str:
+def _city_frames(order: list[str], up_to: int = 0) -> tuple[WindowSpec, WindowSpec]:
+    """A city's rows ``up_to`` an offset from the current one, and all of its rows."""
+    city = Window.partitionBy("city_name").orderBy(*order)
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    return city.rowsBetween(first, up_to), city.rowsBetween(first, last)
+
+
+def _nearest(last: str, first: str, so_far: WindowSpec, whole: WindowSpec) -> Column:
     """The city's last value so far; where there is none, the next one is the city's first."""
-    frame = f"PARTITION BY city_name ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    return f"""coalesce(
-        last({last}, true) OVER ({frame} {up_to}),
-        first({first}, true) OVER ({frame} UNBOUNDED FOLLOWING),
-        0D)"""
+    previous = F.last(last, ignorenulls=True).over(so_far)
+    return F.coalesce(previous, F.first(first, ignorenulls=True).over(whole), F.lit(0.0))

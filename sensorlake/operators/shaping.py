@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def having(rows: DataFrame, *columns: str) -> DataFrame:
+def non_null(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of ``columns`` is null; unlike ``dropna``, this reaches the scan."""
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+def compute_once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Add an expensive column that is computed exactly once per row.
 
     After a plain ``withColumn``, every filter on the column is pushed down with its own copy of

@@ -1,13 +1,14 @@
 """What the serving table says about the stations: repeats, staleness, gaps, outliers, history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import micros_between, parse_time
-from sensorlake.operators.joins import lookup
+from sensorlake.operators.joins import broadcast_if_small
+from sensorlake.operators.neighbours import across_edges, where_previous
 from sensorlake.operators.ranking import newest
-from sensorlake.operators.series import ordered_series, where_previous
-from sensorlake.operators.shaping import having, with_parsed
+from sensorlake.operators.series import ordered_series
+from sensorlake.operators.shaping import compute_once, non_null
 from sensorlake.session import materialize
 
 _CYCLES_PER_BLOCK = 10_000
@@ -59,14 +60,14 @@ def freshness(readings: DataFrame) -> DataFrame:
 def polling_gaps(readings: DataFrame) -> DataFrame:
     """The stretches of its city's poll cycles that a station missed between two appearances."""
     cycle = ["city_name", "timestamp"]
-    polled = having(readings, *cycle)
+    polled = non_null(readings, *cycle)
     cycles = ordered_series(materialize(polled.select(*cycle).distinct()))
     numbers = materialize(cycles.selectExpr(*cycle, "position AS cycle_no"))
-    present = having(polled, "idx").select(*cycle, "idx").distinct().join(lookup(numbers), cycle)
+    present = non_null(polled, "idx").select(*cycle, "idx").distinct()
     returns = where_previous(
-        present,
+        present.join(broadcast_if_small(numbers), cycle),
         key=["idx", "city_name"],
-        block=F.expr(f"cycle_no div {_CYCLES_PER_BLOCK}"),
+        block=F.floor(F.col("cycle_no") / _CYCLES_PER_BLOCK),
         condition="cycle_no > previous.cycle_no + 1",
     )
     return returns.selectExpr(
@@ -85,22 +86,23 @@ def outliers(readings: DataFrame, deviations: float = 5, smallest_poll: int = 3)
     below 1 counts as 1, so that stations in agreement don't make tiny differences stand out.
     """
     key = ["city_name", "timestamp", "aqi"]
-    rated = having(readings, *key)
-    poll = "OVER (PARTITION BY timestamp, city_name)"
+    rated = non_null(readings, *key)
+    poll = Window.partitionBy("timestamp", "city_name")
+    count, deviation = F.col("count"), F.abs(F.col("aqi") - F.col("median_aqi"))
+    middle = {
+        "poll_rows": F.sum(count).over(poll),
+        "median_aqi": F.percentile("aqi", 0.5, count).over(poll),
+    }
     outlying_values = materialize(
         rated.groupBy(*key)
         .count()
-        .selectExpr(
-            "*",
-            f"sum(count) {poll} AS poll_rows",
-            f"percentile(aqi, 0.5, count) {poll} AS median_aqi",
-        )
+        .withColumns(middle)
         .where(F.col("poll_rows") >= smallest_poll)
-        .selectExpr("*", f"percentile(abs(aqi - median_aqi), 0.5, count) {poll} AS mad")
-        .where(F.expr("abs(aqi - median_aqi)") > F.expr("greatest(mad, 1)") * deviations)
+        .withColumn("mad", F.percentile(deviation, 0.5, count).over(poll))
+        .where(deviation > F.greatest("mad", F.lit(1)) * deviations)
         .select(*key, "median_aqi", "mad")
     )
-    return rated.join(lookup(outlying_values), key).select(
+    return rated.join(broadcast_if_small(outlying_values), key).select(
         "row_id", "city_name", "timestamp", "idx", "aqi", "median_aqi", "mad"
     )
 
@@ -111,18 +113,18 @@ def history(readings: DataFrame) -> DataFrame:
     Periods are found day by day. Only a day's first and last can go on into another day, so only
     those two are lined up per station, and the day's others are numbered from its first.
     """
-    day = "OVER (PARTITION BY idx, day ORDER BY valid_from)"
-    edges = "OVER (PARTITION BY idx, if(no = 1 OR valid_to IS NULL, NULL, day) ORDER BY valid_from)"
-    new_versions = f"CASE WHEN no > 1 THEN no - 1 WHEN {_unchanged(edges)} THEN 0 ELSE 1 END"
+    period_no = F.col("period_no")
+    day = Window.partitionBy("idx", "day").orderBy("valid_from")
+    first_or_last = (period_no == 1) | F.col("valid_to").isNull()
+    edges = across_edges(["idx"], "day", first_or_last).orderBy("valid_from")
+    # A day's last period accounts for all the versions that began after its first.
+    new_versions = F.when(period_no > 1, period_no - 1).otherwise(_changed(edges).cast("int"))
+    next_from = F.coalesce("valid_to", F.lead("valid_from").over(edges))
     return (
         _daily_periods(readings)
-        .selectExpr(
-            "*",
-            f"{new_versions} AS new_versions",
-            f"coalesce(valid_to, lead(valid_from) {edges}) AS next_from",
-        )
-        .selectExpr("*", f"sum(new_versions) {edges} AS versions_so_far")
-        .selectExpr("*", f"CAST(first(versions_so_far) {day} + no - 1 AS int) AS version_no")
+        .withColumns({"new_versions": new_versions, "next_from": next_from})
+        .withColumn("edge_version", F.sum("new_versions").over(edges).cast("int"))
+        .withColumn("version_no", F.first("edge_version").over(day) + period_no - 1)
         .groupBy("idx", "version_no", *_DESCRIPTION)
         .agg(
             F.min("valid_from").alias("valid_from"),
@@ -133,36 +135,40 @@ def history(readings: DataFrame) -> DataFrame:
 
 
 def _daily_periods(readings: DataFrame) -> DataFrame:
-    """Each station's periods within a day, numbered ``no``; the day's last has no ``valid_to``."""
+    """Each station's periods within a day, by ``period_no``; a day's last has no ``valid_to``."""
     poll = ["idx", "timestamp"]
-    complete = having(readings, *poll, *_DESCRIPTION).select(*poll, "row_id", *_DESCRIPTION)
-    day = "OVER (PARTITION BY idx, day ORDER BY timestamp)"
+    complete = non_null(readings, *poll, *_DESCRIPTION).select(*poll, "row_id", *_DESCRIPTION)
+    whole_day = Window.partitionBy("idx", "day")
+    day = whole_day.orderBy("timestamp")
+    placed = {
+        "poll_no": F.row_number().over(day),
+        "day_polls": F.count("*").over(whole_day),
+        "begins_period": _changed(day),
+    }
+    next_poll_no = F.coalesce(F.lead("poll_no").over(day), F.col("day_polls") + 1)
     return (
         newest(complete, poll, ["row_id"])
         .withColumn("day", F.to_date("timestamp"))
-        .selectExpr(
-            "*",
-            f"row_number() {day} AS poll_no",
-            "count(*) OVER (PARTITION BY idx, day) AS day_polls",
-            f"{_unchanged(day)} AS unchanged",
-        )
-        .where("NOT unchanged")
-        .selectExpr(
+        .withColumns(placed)
+        .where("begins_period")
+        .select(
             "idx",
             "day",
             *_DESCRIPTION,
-            f"row_number() {day} AS no",
-            "timestamp AS valid_from",
-            f"lead(timestamp) {day} AS valid_to",
-            f"coalesce(lead(poll_no) {day}, day_polls + 1) - poll_no AS polls",
+            F.row_number().over(day).alias("period_no"),
+            F.col("timestamp").alias("valid_from"),
+            F.lead("timestamp").over(day).alias("valid_to"),
+            (next_poll_no - F.col("poll_no")).alias("polls"),
         )
     )
 
 
-def _unchanged(window: str) -> str:
-    return " AND ".join(f"{name} <=> lag({name}) {window}" for name in _DESCRIPTION)
+def _changed(window: WindowSpec) -> Column:
+    """Whether name or position differ from the row before, or there is none."""
+    description = F.struct(*_DESCRIPTION)
+    return ~description.eqNullSafe(F.lag(description).over(window))
 
 
 def _measured(readings: DataFrame) -> DataFrame:
-    timed = with_parsed(readings, "measured_at", parse_time("measurement_time_iso"))
-    return having(timed, "idx", "timestamp", "measured_at")
+    timed = compute_once(readings, "measured_at", parse_time("measurement_time_iso"))
+    return non_null(timed, "idx", "timestamp", "measured_at")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import clock_hour
-from sensorlake.operators.joins import shuffled
+from sensorlake.operators.joins import never_broadcast
 from sensorlake.operators.messages import flat_readings, on_topic
-from sensorlake.operators.shaping import having
+from sensorlake.operators.shaping import non_null
 from sensorlake.schemas import REALTIME_KEY, TOPICS
 
 
@@ -53,11 +53,11 @@ def speed_layer_counts(
         )
     )
     counts = ["latest_count", "window_count", "message_count"]
-    return cities.join(shuffled(stored), "city_name", "left").fillna(0, counts)
+    return cities.join(never_broadcast(stored), "city_name", "left").fillna(0, counts)
 
 
 def _realtime_totals(messages: DataFrame) -> DataFrame:
-    usable = having(flat_readings(messages, measures=()), "city_name", "timestamp")
+    usable = non_null(flat_readings(messages, measures=()), "city_name", "timestamp")
     return (
         usable.select(*REALTIME_KEY)
         .distinct()

@@ -1,12 +1,12 @@
 """Long-range statistics over the serving table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.bands import RED_FROM
 from sensorlake.functions.times import hour_number
 from sensorlake.operators.hourly import hourly_aqi
-from sensorlake.operators.shaping import having
+from sensorlake.operators.shaping import non_null
 from sensorlake.schemas import MEASURES
 
 # An estimated percentile is off by at most one part in this many of a city's rows.
@@ -22,7 +22,7 @@ def daily_rollup(readings: DataFrame) -> DataFrame:
     One scan groups a day both by station and by pollutant, and the day's row is read off those.
     """
     day = ["city_name", "poll_date"]
-    dated = having(readings, "city_name", "timestamp").withColumns(
+    dated = non_null(readings, "city_name", "timestamp").withColumns(
         {"poll_date": F.to_date("timestamp"), "pollutant": F.expr("ifnull(dominant_pollutant, '')")}
     )
     parts = dated.groupingSets([[*day, "idx"], [*day, "pollutant"]], *day, "idx", "pollutant").agg(
@@ -34,7 +34,8 @@ def daily_rollup(readings: DataFrame) -> DataFrame:
     )
 
     def total(column: str) -> Column:
-        return F.expr(f"sum({column}) FILTER (WHERE pollutant IS NOT NULL)")
+        """Both groupings hold every reading, so only the one by pollutant is summed."""
+        return F.sum(F.when(parts.pollutant.isNotNull(), F.col(column)))
 
     most_named_first = F.expr("if(pollutant != '', struct(-readings, pollutant), NULL)")
     return parts.groupBy(*day).agg(
@@ -50,28 +51,25 @@ def daily_rollup(readings: DataFrame) -> DataFrame:
 
 def rolling_day(readings: DataFrame) -> DataFrame:
     """For each hour with readings, the city's aqi over that and the 23 clock hours before."""
-    day = "OVER (PARTITION BY city_name ORDER BY hour_no RANGE 23 PRECEDING)"
-    return (
-        hourly_aqi(readings)
-        .withColumn("hour_no", hour_number("window_start"))
-        .selectExpr(
-            "city_name",
-            "window_start",
-            f"sum(aqi_count) {day} AS readings_24h",
-            f"sum(aqi_sum) {day} / sum(aqi_count) {day} AS avg_aqi_24h",
-            f"max(max_aqi) {day} AS max_aqi_24h",
-            f"CAST(count(*) {day} AS int) AS hours_covered",
-        )
+    day = Window.partitionBy("city_name").orderBy("hour_no").rangeBetween(-23, 0)
+    hours = hourly_aqi(readings).withColumn("hour_no", hour_number("window_start"))
+    count = F.sum("aqi_count").over(day)
+    return hours.select(
+        "city_name",
+        "window_start",
+        count.alias("readings_24h"),
+        (F.sum("aqi_sum").over(day) / count).alias("avg_aqi_24h"),
+        F.max("max_aqi").over(day).alias("max_aqi_24h"),
+        F.count("*").over(day).cast("int").alias("hours_covered"),
     )
 
 
 def red_episodes(readings: DataFrame) -> DataFrame:
     """Each city's unbroken runs of clock hours with a mean aqi in the red band."""
-    red_hours = hourly_aqi(readings).where(f"avg_aqi >= {RED_FROM}")
+    red_hours = hourly_aqi(readings).where(F.col("avg_aqi") >= RED_FROM)
+    city = Window.partitionBy("city_name").orderBy("window_start")
     # Along a run both the hour and the row number grow by one, so their difference names the run.
-    run = hour_number("window_start") - F.expr(
-        "row_number() OVER (PARTITION BY city_name ORDER BY window_start)"
-    )
+    run = hour_number("window_start") - F.row_number().over(city)
     return (
         red_hours.withColumn("run", run)
         .groupBy("city_name", "run")
@@ -89,7 +87,7 @@ def red_episodes(readings: DataFrame) -> DataFrame:
 def aqi_correlations(readings: DataFrame) -> DataFrame:
     """Pearson's correlation of each measure with aqi per city; null where either is constant."""
     pairs = (
-        having(readings, "city_name")
+        non_null(readings, "city_name")
         .unpivot(["city_name", "aqi"], list(MEASURES), "measure", "value")
         .selectExpr(
             "city_name",
@@ -99,20 +97,20 @@ def aqi_correlations(readings: DataFrame) -> DataFrame:
         )
     )
     # Summing can leave a constant column a tiny variance, so its extremes decide whether it varies.
-    varies = "min(x) < max(x) AND min(y) < max(y)"
-    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     return pairs.groupBy("city_name", "measure").agg(
-        F.count("x").alias("pairs"), F.expr(f"if({varies}, {pearson}, NULL) AS correlation")
+        F.count("x").alias("pairs"), F.when(varies, pearson).alias("correlation")
     )
 
 
 def aqi_percentiles(readings: DataFrame) -> DataFrame:
     """Each city's estimated median, 95th and 99th percentile of aqi, from mergeable summaries."""
-    estimates = f"percentile_approx(aqi, array(0.5, 0.95, 0.99), {_PERCENTILE_ACCURACY})"
+    estimates = F.percentile_approx("aqi", [0.5, 0.95, 0.99], _PERCENTILE_ACCURACY)
     return (
-        having(readings, "city_name", "aqi")
+        non_null(readings, "city_name", "aqi")
         .groupBy("city_name")
-        .agg(F.count("*").alias("readings"), F.expr(f"{estimates} AS p"))
+        .agg(F.count("*").alias("readings"), estimates.alias("p"))
         .selectExpr("city_name", "readings", "p[0] AS p50", "p[1] AS p95", "p[2] AS p99")
     )
 
@@ -133,7 +131,7 @@ def active_stations(readings: DataFrame) -> DataFrame:
         for name in counted
     ]
     return (
-        having(readings, "timestamp", "idx")
+        non_null(readings, "timestamp", "idx")
         .groupBy(F.to_date("timestamp").alias("day"))
         .agg(F.count("*").alias("readings"), *sketches)
         .rollup("day")

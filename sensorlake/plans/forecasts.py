@@ -41,29 +41,36 @@ def hourly_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_forecast_publish(
-    spark: SparkSession, data_dir: str, base_time: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    base_time: datetime | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Forecast six hours for every city in the lake, and append them to the forecast table."""
     return forecasts.publish_city_forecasts(
         serving_rows(inputs.lake(spark, data_dir)),
-        _model(spark, data_dir),
+        _model(spark, data_dir, model_path),
         _stored_forecasts(spark, data_dir),
         scratch_folder(spark, "skipped"),
         base_time,
     )
 
 
-def window_file_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_file_forecast(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Six aqi forecasts for every valid handed-in CSV window."""
-    files, model = inputs.window_files(spark, data_dir), _model(spark, data_dir)
+    files, model = inputs.window_files(spark, data_dir), _model(spark, data_dir, model_path)
     return forecasts.forecast_window_files(files, model, scratch_folder(spark, "invalid"))
 
 
-def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_refresh(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Each city's six-hour forecast, refreshed by a stream as realtime readings arrive."""
     root = scratch_folder(spark, "refresh")
     table = live_forecast_table(spark, f"{root}/forecasts")
-    messages, model = inputs.realtime_stream(spark, data_dir), _model(spark, data_dir)
+    messages, model = inputs.realtime_stream(spark, data_dir), _model(spark, data_dir, model_path)
     run(start_forecast_refresh(messages, model, table, Progress(spark, f"{root}/progress")))
     return table.read()
 
@@ -185,9 +192,9 @@ def red_hour_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_models.red_hour_probability(inputs.serving(spark, data_dir))
 
 
-def _model(spark: SparkSession, data_dir: str) -> Forecaster:
-    """A query starts from empty stores, so its model is always trained first."""
-    return load_or_train(inputs.serving(spark, data_dir), scratch_folder(spark, "model"))
+def _model(spark: SparkSession, data_dir: str, path: str | None) -> Forecaster:
+    """The model saved at ``path``; without one, it is trained on the serving readings first."""
+    return load_or_train(inputs.serving(spark, data_dir), path or scratch_folder(spark, "model"))
 
 
 def _stored_forecasts(spark: SparkSession, data_dir: str) -> Table:

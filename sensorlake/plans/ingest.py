@@ -8,7 +8,7 @@ from sensorlake.jobs.quarantine import quarantine_messages, quarantine_responses
 from sensorlake.operators.feed import REQUIRED_KEYS, cycle_report
 from sensorlake.operators.log_health import arrival_delays, offset_report, reconcile_topics
 from sensorlake.operators.messages import flat_readings
-from sensorlake.operators.shaping import having
+from sensorlake.operators.shaping import non_null
 from sensorlake.operators.status import layer_status
 from sensorlake.plans import inputs
 from sensorlake.plans.shared_sql import FLAT_LAKE, MESSAGES, json_integer, json_object
@@ -146,7 +146,7 @@ def stream_lake_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = inputs.message_log(spark, data_dir).stream(HISTORICAL_TOPIC)
     quarantine = stores.message_quarantine_table(spark, f"{root}/quarantine")
     run(start_lake_replay(messages, lake_path, quarantine, Progress(spark, f"{root}/progress")))
-    appended = having(read_lake(spark, lake_path, REPLAYED_READING), "logged_at")
+    appended = non_null(read_lake(spark, lake_path, REPLAYED_READING), "logged_at")
     return appended.select(
         F.expr("coalesce(city_name, '') AS city_name"),
         poll_time(),

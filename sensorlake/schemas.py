@@ -24,7 +24,7 @@ DATE = DateType()
 TIMESTAMP = TimestampType()
 
 
-def record(*bases: StructType, **fields: DataType) -> StructType:
+def struct_of(*bases: StructType, **fields: DataType) -> StructType:
     """A struct with the fields of ``bases`` followed by ``fields``, all nullable."""
     inherited = [field for base in bases for field in base]
     return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])
@@ -68,25 +68,27 @@ REALTIME_KEY = ("city_name", "timestamp", "station_name")
 READING_KEY = ("city_name", "timestamp", "idx")
 HOUR_KEY = ("city_name", "window_start")
 
-MESSAGE = record(topic=TEXT, log_partition=INT, log_offset=LONG, logged_at=TIMESTAMP, payload=BYTES)
-ARRIVAL = record(logged_at=TIMESTAMP, log_partition=INT, log_offset=LONG)
+MESSAGE = struct_of(
+    topic=TEXT, log_partition=INT, log_offset=LONG, logged_at=TIMESTAMP, payload=BYTES
+)
+ARRIVAL = struct_of(logged_at=TIMESTAMP, log_partition=INT, log_offset=LONG)
 
 # ``city`` describes the station, and ``dominentpol`` is the provider's own spelling.
-NESTED_READING = record(
+NESTED_READING = struct_of(
     fetch_timestamp=TEXT,
     city_name=TEXT,
     idx=LONG,
     aqi=INT,
     dominentpol=TEXT,
-    city=record(name=TEXT, geo=ArrayType(DOUBLE), url=TEXT, location=TEXT),
-    time=record(s=TEXT, tz=TEXT, v=INT, iso=TEXT),
-    iaqi=MapType(TEXT, record(v=DOUBLE)),
-    attributions=ArrayType(record(name=TEXT, url=TEXT)),
+    city=struct_of(name=TEXT, geo=ArrayType(DOUBLE), url=TEXT, location=TEXT),
+    time=struct_of(s=TEXT, tz=TEXT, v=INT, iso=TEXT),
+    iaqi=MapType(TEXT, struct_of(v=DOUBLE)),
+    attributions=ArrayType(struct_of(name=TEXT, url=TEXT)),
     forecast=MapType(TEXT, TEXT),
 )
 
-_POLL = record(fetch_timestamp=TEXT, city_name=TEXT, idx=LONG, aqi=INT)
-_MEASUREMENT = record(
+_POLL = struct_of(fetch_timestamp=TEXT, city_name=TEXT, idx=LONG, aqi=INT)
+_MEASUREMENT = struct_of(
     station_name=TEXT,
     latitude=DOUBLE,
     longitude=DOUBLE,
@@ -95,18 +97,18 @@ _MEASUREMENT = record(
     measurement_time_iso=TEXT,
     **dict.fromkeys(MEASURES, DOUBLE),
 )
-DOCUMENT = record(_POLL, record(dominentpol=TEXT), _MEASUREMENT)
-SERVING = record(_POLL, record(dominant_pollutant=TEXT), _MEASUREMENT, timestamp=TIMESTAMP)
-NUMBERED_SERVING = record(record(row_id=LONG), SERVING)
+DOCUMENT = struct_of(_POLL, struct_of(dominentpol=TEXT), _MEASUREMENT)
+SERVING = struct_of(_POLL, struct_of(dominant_pollutant=TEXT), _MEASUREMENT, timestamp=TIMESTAMP)
+NUMBERED_SERVING = struct_of(struct_of(row_id=LONG), SERVING)
 
-LATEST_READING = record(
+LATEST_READING = struct_of(
     city_name=TEXT,
     timestamp=TIMESTAMP,
     station_name=TEXT,
     aqi=INT,
     **dict.fromkeys(REALTIME_MEASURES, DOUBLE),
 )
-HOURLY_METRICS = record(
+HOURLY_METRICS = struct_of(
     city_name=TEXT,
     window_start=TIMESTAMP,
     window_end=TIMESTAMP,
@@ -116,7 +118,7 @@ HOURLY_METRICS = record(
     **{f"avg_{measure}": DOUBLE for measure in REALTIME_MEASURES},
     record_count=LONG,
 )
-CITY_GAUGE = record(
+CITY_GAUGE = struct_of(
     city_name=TEXT,
     polled_at=TIMESTAMP,
     stations=LONG,
@@ -124,16 +126,16 @@ CITY_GAUGE = record(
     worst_station=TEXT,
     band=TEXT,
 )
-BAND_CHANGE = record(idx=LONG, changed_at=TIMESTAMP, from_band=TEXT, to_band=TEXT, aqi=INT)
-FORECAST = record(id=LONG, aqi=INT, city=TEXT, timestamp=TIMESTAMP, created_at=TIMESTAMP)
-LIVE_FORECAST = record(
+BAND_CHANGE = struct_of(idx=LONG, changed_at=TIMESTAMP, from_band=TEXT, to_band=TEXT, aqi=INT)
+FORECAST = struct_of(id=LONG, aqi=INT, city=TEXT, timestamp=TIMESTAMP, created_at=TIMESTAMP)
+LIVE_FORECAST = struct_of(
     city_name=TEXT, step=INT, timestamp=TIMESTAMP, predicted_aqi=DOUBLE, window_mean_aqi=DOUBLE
 )
 
 DATASETS = {
-    "cities": record(city_name=TEXT, lat=DOUBLE, lon=DOUBLE, bounds=TEXT),
-    "stations": record(uid=LONG, station_name=TEXT, lat=DOUBLE, lon=DOUBLE),
-    "feed_responses": record(
+    "cities": struct_of(city_name=TEXT, lat=DOUBLE, lon=DOUBLE, bounds=TEXT),
+    "stations": struct_of(uid=LONG, station_name=TEXT, lat=DOUBLE, lon=DOUBLE),
+    "feed_responses": struct_of(
         response_id=LONG,
         fetch_timestamp=TEXT,
         city_name=TEXT,
@@ -144,10 +146,10 @@ DATASETS = {
     "message_log": MESSAGE,
     "lake_readings": NESTED_READING,
     "serving_readings": NUMBERED_SERVING,
-    "export_lines": record(line_id=LONG, file_name=TEXT, line_no=LONG, line_text=TEXT),
-    "window_files": record(file_id=LONG, city_name=TEXT, csv_text=TEXT),
+    "export_lines": struct_of(line_id=LONG, file_name=TEXT, line_no=LONG, line_text=TEXT),
+    "window_files": struct_of(file_id=LONG, city_name=TEXT, csv_text=TEXT),
     "issued_forecasts": FORECAST,
-    "scorer_runs": record(
+    "scorer_runs": struct_of(
         run_id=LONG, city_name=TEXT, base_time=TIMESTAMP, exit_code=INT, printed=TEXT
     ),
 }

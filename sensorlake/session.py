@@ -11,8 +11,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Spark's default, INT96, has no statistics, so a time filter could skip nothing in our tables.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording a Python call site for every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and training loops repeat more generated code than the default cache of 100 holds,
+    # and with isolation on, every stream would compile its own copy.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

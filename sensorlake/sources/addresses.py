@@ -1,11 +1,11 @@
 """Opening logs and tables by their address, as the command line does."""
 
 from collections.abc import Callable
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.schemas import NUMBERED_SERVING, record
+from sensorlake.schemas import NUMBERED_SERVING, struct_of
 from sensorlake.sources.connectors import (
     CASSANDRA_FORMAT,
     MONGODB_FORMAT,
@@ -21,7 +21,7 @@ from sensorlake.sources.stores import serving_table, stored_serving_table
 from sensorlake.sources.tables import KeyedStore, KeyedTable, Store, Table
 
 HELP = """An address is a folder on any file system that Spark reads, or one of:
-  kafka://host:9092,other:9092            the message log
+  kafka://host:9092?option=value          the message log
   jdbc:postgresql://host/database#table   the serving table, the forecast table
   mongodb://host/database#collection      the measurement documents
   cassandra://host/keyspace#table         the realtime tables"""
@@ -33,7 +33,8 @@ def open_log(spark: SparkSession, address: str, from_start: bool = False) -> Mes
     """A new stream on Kafka begins at its newest messages, unless ``from_start``."""
     if address.startswith("kafka://"):
         start = "earliest" if from_start else "latest"
-        return KafkaLog(spark, address.removeprefix("kafka://"), starting_offsets=start)
+        servers, _, options = address.removeprefix("kafka://").partition("?")
+        return KafkaLog(spark, servers, starting_offsets=start, options=dict(parse_qsl(options)))
     return StoredLog(spark, address)
 
 
@@ -87,7 +88,7 @@ def read_serving(spark: SparkSession, address: str) -> DataFrame:
         raise FileNotFoundError(f"there is no serving table at {address}")
     stored = spark.read.parquet(address).columns
     known = {field.name: field.dataType for field in NUMBERED_SERVING if field.name in stored}
-    return read_parquet(spark, address, record(**known))
+    return read_parquet(spark, address, struct_of(**known))
 
 
 def _server_and_table(address: str) -> tuple[str, str]:

@@ -6,6 +6,7 @@ a folder under ``additions``, which has city folders of its own and is read with
 """
 
 import re
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from sensorlake.schemas import NESTED_READING
+from sensorlake.session import cores, settings
 from sensorlake.sources.datasets import read_if_present, read_parquet
 from sensorlake.sources.folders import Location
 
 _COMMIT_LOG = "_spark_metadata"
 _ADDITIONS = "additions"
+_USUAL_PIECE_MEGABYTES = 64
 _FILE_COLUMNS = ("_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
 
 # The characters that Spark writes as %XX in the name of a partition folder.
@@ -51,7 +54,8 @@ def append_to_lake(readings: DataFrame, path: str) -> None:
     """Add nested readings in batch. A null or empty city name is read back as null."""
     if _has_commit_log(readings.sparkSession, path):
         path = f"{path}/{_ADDITIONS}/batch"
-    _by_city(readings).write.partitionBy("city_name").mode("append").parquet(path)
+    with splitting_large_cities(readings.sparkSession):
+        _by_city(readings).write.partitionBy("city_name").mode("append").parquet(path)
 
 
 def lake_writer(readings: DataFrame, path: str, run_no: int, resuming: bool) -> DataStreamWriter:
@@ -71,6 +75,16 @@ def lake_writer(readings: DataFrame, path: str, run_no: int, resuming: bool) ->
     return writer.partitionBy("city_name").option("path", path)
 
 
+def splitting_large_cities(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings under which to write to the lake, or to start a stream that does.
+
+    Spark cuts a large city into pieces of 64 MB. A small cluster's writes are often smaller than
+    that and would all wait for one task, so its pieces get a megabyte per core.
+    """
+    smaller = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{cores(spark)}m"}
+    return settings(spark, smaller if cores(spark) < _USUAL_PIECE_MEGABYTES else {})
+
+
 def _roots(spark: SparkSession, path: str) -> list[str]:
     """The folders that hold city folders: the lake itself and its additions."""
     lake = Location(spark, path)

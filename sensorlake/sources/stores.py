@@ -24,7 +24,7 @@ from sensorlake.schemas import (
     REALTIME_KEY,
     SERVING,
     TEXT,
-    record,
+    struct_of,
 )
 from sensorlake.sources.tables import KeyedTable, Table
 
@@ -52,7 +52,7 @@ def document_collection(spark: SparkSession, path: str) -> Table:
 
 
 def compacted_lake(spark: SparkSession, path: str) -> Table:
-    schema = record(NESTED_READING, poll_date=DATE)
+    schema = struct_of(NESTED_READING, poll_date=DATE)
     return Table(spark, path, schema, partition_by=("city_name", "poll_date"))
 
 
@@ -77,7 +77,7 @@ def hourly_metrics_table(spark: SparkSession, path: str) -> KeyedTable:
         path,
         HOURLY_METRICS,
         key=HOUR_KEY,
-        bookkeeping=record(aqi_count=LONG, run_no=INT),
+        bookkeeping=struct_of(aqi_count=LONG, run_no=INT),
         compact_every=_COMPACT_EVERY,
     )
 
@@ -96,19 +96,19 @@ def live_forecast_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def message_quarantine_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, record(MESSAGE, reason=TEXT), key=MESSAGE_KEY)
+    return KeyedTable(spark, path, struct_of(MESSAGE, reason=TEXT), key=MESSAGE_KEY)
 
 
 def response_quarantine_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = record(DATASETS["feed_responses"], reason=TEXT, missing_key=TEXT)
+    schema = struct_of(DATASETS["feed_responses"], reason=TEXT, missing_key=TEXT)
     return KeyedTable(spark, path, schema, key=["response_id"])
 
 
 def serving_quarantine_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, record(SERVING, reason=TEXT))
+    return Table(spark, path, struct_of(SERVING, reason=TEXT))
 
 
-def record_rows(rows: DataFrame, path: str) -> DataFrame:
+def save_side_output(rows: DataFrame, path: str) -> DataFrame:
     """Keep a job's side output, such as what it skipped, as the table at ``path``; gives it back.
 
     The table shows the latest run; earlier runs stay in its superseded folders.

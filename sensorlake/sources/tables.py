@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.operators.ranking import newest
-from sensorlake.schemas import LONG, record
-from sensorlake.session import use_utc
+from sensorlake.schemas import LONG, struct_of
+from sensorlake.session import settings, use_utc
 from sensorlake.sources.datasets import no_rows
 from sensorlake.sources.folders import Location
 
@@ -33,6 +33,9 @@ _WRITE_FOLDER = re.compile(r"(?P<number>\d{8})\.(?P<revision>\d{4})-(?:full|adde
 _COMMITTED = "_COMMITTED"
 _DEFINITION = "_definition.json"
 
+# Spark's default, INT96, has no statistics, so a time filter could skip nothing in the files.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 Check = Callable[[DataFrame], None]
 
 
@@ -146,7 +149,8 @@ class Table:
     ) -> None:
         folder = f"{self.path.rstrip('/')}/{number:08d}.{revision:04d}-{kind}"
         writer = rows.selectExpr(*self._stored_schema.names).write.format(self.format)
-        writer.options(**self.write_options).partitionBy(*self.partition_by).save(folder)
+        with settings(rows.sparkSession, _WRITE_SETTINGS):
+            writer.options(**self.write_options).partitionBy(*self.partition_by).save(folder)
         if check:
             check(self._scan([folder]))
         Location(self.spark, f"{folder}/{_COMMITTED}").create_file()
@@ -212,7 +216,7 @@ class KeyedTable(Table):
 
     @property
     def _stored_schema(self) -> StructType:
-        return record(self.schema, self.bookkeeping, write_no=LONG)
+        return struct_of(self.schema, self.bookkeeping, write_no=LONG)
 
     def _definition(self) -> str:
         schemas = {"schema": self.schema.jsonValue(), "bookkeeping": self.bookkeeping.jsonValue()}

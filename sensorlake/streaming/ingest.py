@@ -1,15 +1,16 @@
 """From landed responses to the log, and from the log's historical topic to the lake."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.times import poll_time
+from sensorlake.jobs.quarantine import set_aside
 from sensorlake.operators.feed import response_messages
-from sensorlake.operators.joins import shuffled
+from sensorlake.operators.flatten import polled_on_days
+from sensorlake.operators.joins import never_broadcast
 from sensorlake.operators.messages import nested_readings, with_reason
 from sensorlake.operators.ranking import oldest
 from sensorlake.schemas import (
@@ -20,12 +21,12 @@ from sensorlake.schemas import (
     REJECTED_TOPIC,
     TIMESTAMP,
     TOPICS,
-    record,
+    struct_of,
 )
 from sensorlake.session import cached
 from sensorlake.sources.datasets import read_parquet, spread, stream_parquet
 from sensorlake.sources.folders import Location
-from sensorlake.sources.lake import append_to_lake, lake_writer, read_lake
+from sensorlake.sources.lake import append_to_lake, lake_writer, read_lake, splitting_large_cities
 from sensorlake.sources.log import MessageLog
 from sensorlake.sources.tables import KeyedStore
 from sensorlake.streaming.runs import Progress, each_batch, start
@@ -33,7 +34,7 @@ from sensorlake.streaming.runs import Progress, each_batch, start
 LAKE_INTERVAL = "5 minutes"
 
 # A replayed row also keeps its arrival time, which readers of the plain lake schema never see.
-REPLAYED_READING = record(NESTED_READING, logged_at=TIMESTAMP)
+REPLAYED_READING = struct_of(NESTED_READING, logged_at=TIMESTAMP)
 
 
 def start_publishing(
@@ -64,7 +65,8 @@ def start_history_ingest(
     """Store every message exactly once as a nested row; an unreadable one gives a row of nulls."""
     readings = nested_readings(messages).select(*NESTED_READING.names)
     writer = lake_writer(readings, lake_path, progress.run_no, progress.has_offsets())
-    return start(writer, progress, interval)
+    with splitting_large_cities(progress.spark):
+        return start(writer, progress, interval)
 
 
 def start_lake_replay(
@@ -82,7 +84,7 @@ def start_lake_replay(
 
     def store(batch: DataFrame) -> None:
         with cached(batch):
-            quarantine.upsert(batch.where("reason IS NOT NULL"))
+            set_aside(batch, quarantine)
             _append_unseen(batch.where("reason IS NULL"), lake_path)
 
     Location(progress.spark, lake_path).make_folder()
@@ -94,14 +96,9 @@ def _append_unseen(arrivals: DataFrame, lake_path: str) -> None:
     first, last = arrivals.selectExpr("to_date(min(timestamp))", "to_date(max(timestamp))").first()
     if first is None:
         return
-    # Dates compared as text reach the Parquet scan, which then skips the rest of the history. The
-    # margin covers poll times that were written with an offset.
-    dates = (str(first - timedelta(days=1)), str(last + timedelta(days=2)))
-    lake = read_lake(arrivals.sparkSession, lake_path)
+    lake = polled_on_days(read_lake(arrivals.sparkSession, lake_path), first, last)
     # A folder can't tell an empty city name from a null one, and only the empty one is a key.
-    stored = lake.where(F.col("fetch_timestamp").between(*dates)).select(
-        F.expr("coalesce(city_name, '') AS city_name"), poll_time(), "idx"
-    )
+    stored = lake.select(F.expr("coalesce(city_name, '') AS city_name"), poll_time(), "idx")
     firsts = oldest(arrivals, READING_KEY, ARRIVAL_ORDER)
-    unseen = firsts.join(shuffled(stored.distinct()), list(READING_KEY), "left_anti")
+    unseen = firsts.join(never_broadcast(stored.distinct()), list(READING_KEY), "left_anti")
     append_to_lake(unseen.select(*REPLAYED_READING.names), lake_path)

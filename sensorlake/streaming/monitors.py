@@ -15,12 +15,12 @@ from sensorlake.forecasting.windows import full_windows, last_readings
 from sensorlake.functions.bands import aqi_band
 from sensorlake.functions.times import clock_hour, plus_hours
 from sensorlake.operators.dashboards import city_gauges
-from sensorlake.operators.joins import lookup, shuffled
+from sensorlake.operators.joins import broadcast_if_small, never_broadcast
 from sensorlake.operators.messages import flat_readings, keyed_readings, last_arrivals
+from sensorlake.operators.neighbours import where_previous
 from sensorlake.operators.ranking import newest
-from sensorlake.operators.series import where_previous
-from sensorlake.operators.shaping import having
-from sensorlake.schemas import ARRIVAL_ORDER, INT, MEASURES, record
+from sensorlake.operators.shaping import non_null
+from sensorlake.schemas import ARRIVAL_ORDER, INT, MEASURES, struct_of
 from sensorlake.session import cached
 from sensorlake.sources.tables import KeyedStore, Table
 from sensorlake.streaming.runs import Progress, each_batch, start
@@ -37,7 +37,7 @@ def start_city_gauge(
         with cached(batch):
             known = batch.unionByName(newest_polls.read())
             last_polls = known.groupBy("city_name").agg(F.max("timestamp").alias("timestamp"))
-            current = known.join(lookup(last_polls), ["city_name", "timestamp"], "left_semi")
+            current = known.join(broadcast_if_small(last_polls), last_polls.columns, "left_semi")
             newest_polls.replace(last_arrivals(current))
             gauges.upsert(_of_cities_in(batch, city_gauges(newest_polls.read())))
 
@@ -53,16 +53,17 @@ def start_band_changes(
     is ignored if an earlier batch already had the same or a later poll of its station.
     """
     poll = ["idx", "timestamp"]
-    readings = having(flat_readings(messages, measures=()), *poll, "aqi").select(
+    readings = non_null(flat_readings(messages, measures=()), *poll, "aqi").select(
         *poll, "aqi", aqi_band().alias("band"), *ARRIVAL_ORDER
     )
     last_polls = _carried_table(progress, readings.schema)
 
     def detect(batch: DataFrame) -> None:
         carried = last_polls.read()
+        seen = carried.selectExpr("idx", "timestamp AS seen_until")
         fresh = (
             newest(batch, poll, ARRIVAL_ORDER)
-            .join(lookup(carried.selectExpr("idx", "timestamp AS seen_until")), "idx", "left")
+            .join(broadcast_if_small(seen), "idx", "left")
             .where("seen_until IS NULL OR timestamp > seen_until")
             .drop("seen_until")
         )
@@ -83,7 +84,7 @@ def start_forecast_refresh(
 ) -> StreamingQuery:
     """Replace the six-hour forecast of every city that a batch has readings for."""
     readings = keyed_readings(messages, MEASURES)
-    windows = _carried_table(progress, record(readings.schema, position=INT, window_rows=INT))
+    windows = _carried_table(progress, struct_of(readings.schema, position=INT, window_rows=INT))
 
     def refresh(batch: DataFrame) -> None:
         with cached(batch):
@@ -102,7 +103,7 @@ def _carried_table(progress: Progress, schema: StructType) -> Table:
 
 def _of_cities_in(batch: DataFrame, one_per_city: DataFrame) -> DataFrame:
     changed = batch.select("city_name").distinct()
-    return one_per_city.join(shuffled(changed), "city_name", "left_semi")
+    return one_per_city.join(never_broadcast(changed), "city_name", "left_semi")
 
 
 def _band_changes(polls: DataFrame) -> DataFrame:

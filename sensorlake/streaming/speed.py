@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.times import hour_number
+from sensorlake.jobs.quarantine import set_aside
 from sensorlake.operators.hourly import hourly_metrics
 from sensorlake.operators.messages import flat_readings, with_reason
 from sensorlake.schemas import MESSAGE
@@ -64,7 +65,7 @@ def start_latest_readings(
     def store(batch: DataFrame) -> None:
         with cached(batch):
             table.upsert(batch.where("reason IS NULL"))
-            quarantine.upsert(batch.where("reason IS NOT NULL"))
+            set_aside(batch, quarantine)
 
     table.create()
     return start(each_batch(with_reason(flat_readings(messages)), store), progress, interval)
@@ -95,7 +96,9 @@ def replay_as_it_arrived(messages: DataFrame, table: KeyedStore, work_path: str)
     by_hour = messages.withColumn("hour", hour_number("logged_at"))
     staged = Table(spark, f"{work_path}/waiting", by_hour.schema, partition_by=["hour"])
     if not staged.exists():
-        staged.replace(by_hour.hint("rebalance", "hour"))
+        # An hour is parsed by as many tasks as it has files, so it gets up to one for each core.
+        dealt = by_hour.withColumn("file_no", F.pmod(F.xxhash64("log_offset"), cores(spark)))
+        staged.replace(dealt.hint("rebalance", "hour", "file_no"))
     waiting = Location(spark, staged.live_folders()[0])
     hours = [name.removeprefix("hour=") for name in waiting.names() if name.startswith("hour=")]
 

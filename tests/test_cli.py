@@ -78,7 +78,8 @@ def test_from_an_export_to_published_forecasts(spark, cli, root):
     scorer_run = {"city_name": "B", "base_time": at(), "exit_code": 0, "printed": "1,2,3,4,5,6"}
     write_rows(root / "runs.parquet", "scorer_runs", [scorer_run])
     cli("append-scores --runs ~/runs.parquet --forecasts ~/issued --rejected ~/rejected")
-    assert column(stores.forecast_table(spark, f"{root}/issued").read(), "city") == [*"A" * 6, *"B" * 6]
+    issued = stores.forecast_table(spark, f"{root}/issued").read()
+    assert column(issued, "city") == ["A"] * 6 + ["B"] * 6
 
     assert "window of A" in cli("export-window --serving ~/serving --output ~/window")
     shown = cli("forecast-files --files ~/window --model ~/model --output ~/out --invalid ~/bad")
@@ -98,20 +99,30 @@ def test_the_layers_run_one_by_one_and_are_looked_after(spark, cli, root):
     tables = "--latest ~/b/latest --hourly ~/b/hourly --quarantine ~/b/q"
     cli(f"speed-layer --log ~/b/log {tables} --progress ~/b/p/speed --once")
     assert cli("reset-progress --progress ~/b/p/speed").count("as run 2") >= 2
-    cli("backfill-hours --lake ~/b/lake --hourly ~/b/hourly")
-    assert "superseded" in cli("compact-table --table ~/b/hourly")
+    cli("backfill-hours --lake ~/b/lake --hourly ~/b/hourly --since 2025-03-01")
+    cli("compact-table --table ~/b/hourly")
+    superseded = cli("list-superseded --tables ~/b/hourly ~/b/serving")
+    assert "hourly/00000002.0000-added" in superseded and "serving/00000001" in superseded
+    assert "serving/00000002" not in superseded
     cli("export-realtime --latest ~/b/latest --output ~/b/csv --skipped ~/b/skipped --hours 0")
     assert values(recorded(spark, root / "b/skipped")) == [("A", 1)]
     assert f'"live":0,"expired":{POLLS}' in cli("expire-readings --table ~/b/latest --hours 0")
 
 
-def test_monitors_merges_and_checks(spark, cli, root, awkward_dir):
+def test_monitors_merges_and_checks(spark, cli, root):
     cli("watch-cities --log ~/log --gauges ~/gauges --band-changes ~/bands --progress ~/p/w --once")
     assert column(stores.gauge_table(spark, f"{root}/gauges").read(), "band") == ["red"]
     merge = "merge-serving --lake ~/lake --table ~/merged --quarantine ~/q --start-from ~/serving"
     assert f'"action":"updated","count":{POLLS + 1}' in cli(merge)
     assert "120 good messages, 3 quarantined" in cli("check-messages --log ~/log --quarantine ~/mq")
+
+
+def test_commands_on_datasets(spark, cli, root, awkward_dir):
     assert "Marrowgate" in cli(f"query --name aqi_band_counts --data {awkward_dir}")
+    directory = f"--stations {awkward_dir}/stations.parquet --cities {awkward_dir}/cities.parquet"
+    assert '"bounds":"1,2,3"' in cli(f"assign-stations {directory} --output ~/assigned")
+    cli(f"load-export --lines {awkward_dir}/export_lines.parquet --table ~/old --quarantine ~/oq")
+    assert "0417" in column(stores.serving_table(spark, f"{root}/old").read(), "city_name")
 
 
 @pytest.mark.parametrize(

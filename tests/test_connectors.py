@@ -45,6 +45,8 @@ def test_the_database_numbers_appended_forecasts(spark, database):
 def test_addresses_name_their_connector_and_table(spark):
     log = open_log(spark, "kafka://one.example:9092,two.example:9092", from_start=True)
     assert (log.servers, log.starting_offsets) == ("one.example:9092,two.example:9092", "earliest")
+    limited = open_log(spark, "kafka://one.example:9092?maxOffsetsPerTrigger=500")
+    assert limited.options == {"maxOffsetsPerTrigger": "500"}
 
     collection = open_table(spark, "mongodb://db.example/air#readings", stores.document_collection)
     assert (collection.options["database"], collection.options["collection"]) == ("air", "readings")

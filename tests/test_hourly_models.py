@@ -5,6 +5,8 @@ from datetime import timedelta
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from sensorlake.forecasting.hourly_models import backtest_hourly_forecast, red_hour_probability
 from tests.brute_force import complete, grouped
@@ -58,14 +60,19 @@ def test_later_readings_do_not_change_an_earlier_prediction(spark, awkward, pred
         assert [row[:2] for row in found] == [one[:2] for one in examples(rows)[1]]
         return [row[-1] for row in found if row[1] <= at(65)]
 
-    rows = awkward["serving_readings"]
-    later = {row["row_id"] for row in complete(rows, "timestamp", "aqi") if row["timestamp"] >= at(66)}
-    altered = [row | {"aqi": 3} if row["row_id"] in later else row for row in rows]
+    rows = complete(awkward["serving_readings"], "timestamp", "aqi")
+    altered = [row | {"aqi": 3} if row["timestamp"] >= at(66) else row for row in rows]
     before = until_hour_65(rows)
     assert before and np.isfinite(before).all()
     assert until_hour_65(altered) == pytest.approx(before, rel=1e-6)
 
 
+def test_the_classifier_works_in_a_session_that_has_observed_metrics(spark, awkward):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    readings = dataset(spark, "serving_readings", awkward["serving_readings"])
+    assert all(0 < chance < 1 for chance in column(red_hour_probability(readings), "probability"))
+
+
 def test_without_training_examples_the_current_value_is_repeated(spark):
     readings = serving(spark, [{"aqi": 10 * hour} for hour in range(8)])
     assert column(backtest_hourly_forecast(readings), "predicted_aqi") == [0, 10]

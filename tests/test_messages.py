@@ -44,7 +44,7 @@ def test_white_space_and_a_long_unknown_key_do_no_harm(spark):
 
 
 def test_poll_times_are_utc_and_must_begin_with_a_date(spark):
-    times = ["2025-03-01T02:00:00+02:00", "2025-03-01T01:00:00", "0417", "10:00", "2025-02-30T00:00"]
+    times = ["2025-03-01T02:00:00+02:00", "2025-03-01T01:00:00", "0417", "10:00", "2025-02-30"]
     parsed = flat_readings(messages(spark, *[reading(time=time) for time in times]))
     assert column(parsed, "timestamp") == [None, None, None, START, at(1)]
 

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
-from sensorlake.plans import dashboards, ingest, lake, realtime
-from tests.building import at
+from sensorlake.operators.flatten import polled_on_days
+from sensorlake.operators.messages import keyed_readings
+from sensorlake.plans import dashboards, ingest, inputs, lake, realtime
+from sensorlake.sources.stores import latest_readings_table
+from tests.building import at, column, messages, reading, write_datasets
 from tests.comparing import physical_plan
 
 
@@ -24,6 +27,23 @@ def test_a_time_range_reaches_the_scan_of_three_columns(plan):
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(timestamp.*LessThanOrEqual", trend)
 
 
+def test_a_range_of_days_reaches_the_lakes_scan_and_honours_offsets(spark, tmp_path):
+    inside = ["2025-02-28T23:00:00-05:00", "2025-03-01T23:59:59.9", "2025-03-02T01:00:00+02:00"]
+    outside = ["2025-02-28T23:59:59", "2025-03-01T01:00:00+02:00", "2025-03-02T00:00:00", None]
+    stored = write_datasets(tmp_path, lake_readings=[reading(time=one) for one in inside + outside])
+    one_day = polled_on_days(inputs.lake(spark, stored), at().date(), at().date())
+    assert column(one_day, "fetch_timestamp") == inside
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(fetch_timestamp", physical_plan(one_day))
+
+
+def test_a_filter_on_the_key_reaches_the_files_of_a_keyed_table(spark, tmp_path):
+    table = latest_readings_table(spark, str(tmp_path))
+    for city in "AB":
+        table.upsert(keyed_readings(messages(spark, reading(city))))
+    one_city = table.read().where("city_name = 'B'")
+    assert re.search(r"PushedFilters:.*EqualTo\(city_name,B\)", physical_plan(one_city))
+
+
 def test_only_the_needed_nested_fields_are_read(plan):
     assert "forecast" not in columns_read(plan(lake.sensor_completeness))
     assert "iaqi" not in columns_read(plan(lake.attribution_coverage))

@@ -75,7 +75,8 @@ def test_a_rejected_response_goes_to_its_own_topic_with_its_reason(spark, tmp_pa
     landed = land(tmp_path / "in", response(1, reading()), response(2, reading(), body="<html>"))
     log = StoredLog(spark, str(tmp_path / "log"))
     run(start_publishing(landed, log, progress, topics=["one", "two"]))
-    assert values(log.read(), "log_offset", "topic") == [(1, "one"), (1, "two"), (2, REJECTED_TOPIC)]
+    logged = values(log.read(), "log_offset", "topic")
+    assert logged == [(1, "one"), (1, "two"), (2, REJECTED_TOPIC)]
     (rejected,) = map(json.loads, column(log.read().where("log_offset = 2"), "payload"))
     assert (rejected["reason"], rejected["body"]) == ("malformed_json", "<html>")
 

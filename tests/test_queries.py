@@ -3,6 +3,7 @@
 import pytest
 
 from sensorlake.operators.joins import BROADCAST_LIMIT_SETTING
+from sensorlake.operators.series import TASK_ROWS_SETTING
 from sensorlake.plans.catalog import all_queries, stated_in_sql
 from sensorlake.session import settings
 from tests.comparing import assert_matches_sql, physical_plan
@@ -17,6 +18,9 @@ NEED_READINGS = [
 ]
 OPEN = [name for name in QUERIES if name not in STATED + NEED_READINGS]
 
+# The plans of large inputs: nothing is small enough to broadcast, and cities are cut into blocks.
+AS_IF_LARGE = {BROADCAST_LIMIT_SETTING: "-1", TASK_ROWS_SETTING: "200"}
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_matches_sql_on_the_sample_data(spark, samples, name):
@@ -28,9 +32,9 @@ def test_matches_sql_on_the_sample_data(spark, samples, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_awkward_rows_with_nothing_broadcast(spark, awkward_dir, name):
+def test_matches_sql_on_awkward_rows_with_the_plans_of_large_inputs(spark, awkward_dir, name):
     query = QUERIES[name]
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "-1"}):
+    with settings(spark, AS_IF_LARGE):
         result = query(spark, awkward_dir)
     assert_matches_sql(result, stated_in_sql(query), awkward_dir)
     assert "BroadcastExchange" not in physical_plan(result)

@@ -7,12 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.forecasting.features import feature_rows
-from sensorlake.operators.joins import BROADCAST_LIMIT_SETTING, lookup, with_group_aggregates
+from sensorlake.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    broadcast_if_small,
+    with_group_aggregates,
+)
+from sensorlake.operators.neighbours import where_previous
 from sensorlake.operators.ranking import running_total
-from sensorlake.operators.series import ordered_series, where_previous
-from sensorlake.session import settings
+from sensorlake.operators.series import TASK_ROWS_SETTING, ordered_series
+from sensorlake.session import cores, settings
 from tests.brute_force import city_series, filled
-from tests.building import START, at, column, dataset, rows_per_task, serving, values
+from tests.building import START, column, dataset, rows_per_task, serving, values
 from tests.comparing import physical_plan
 
 
@@ -23,8 +28,8 @@ def uncoalesced(spark):
         yield
 
 
-@pytest.mark.parametrize("block_rows", [30, 100, None])
-def test_numbers_and_fills_are_the_same_for_any_block_size(spark, awkward, block_rows):
+@pytest.mark.parametrize("task_rows", ["30", "120", "300", "10000"])
+def test_numbers_and_fills_are_the_same_for_any_block_size(spark, awkward, task_rows):
     random = Random(3)
     rare = [{"co": 0.5 * no if random.random() < 0.01 else None} for no in range(9999)]
     rows = [row | co for row, co in zip(awkward["serving_readings"], rare)]
@@ -35,17 +40,24 @@ def test_numbers_and_fills_are_the_same_for_any_block_size(spark, awkward, block
         for position, (row, *found) in enumerate(zip(series, *columns), 1):
             expected.append((row["row_id"], position, len(series), *found))
     readings = feature_rows(dataset(spark, "serving_readings", rows))
-    ordered = ordered_series(readings, "row_id", fill, block_rows)
+    with settings(spark, {TASK_ROWS_SETTING: task_rows}):
+        ordered = ordered_series(readings, "row_id", fill)
     assert values(ordered, "row_id", "position", "series_rows", *fill) == sorted(expected)
 
 
 @pytest.mark.parametrize("polled", [{}, {"timestamp": START}], ids=["hourly", "all at once"])
 def test_no_task_gets_most_of_a_hot_city(spark, polled):
-    ordered = ordered_series(serving(spark, [polled] * 2000), "row_id", block_rows=50)
+    with settings(spark, {TASK_ROWS_SETTING: "200"}):
+        ordered = ordered_series(serving(spark, [polled] * 2000), "row_id")
     assert rows_per_task(ordered)[0] < 700
     assert values(ordered, "row_id", "position") == [(no, no + 1) for no in range(2000)]
 
 
+def test_a_long_city_is_cut_without_any_setting(spark):
+    readings = spark.range(200_000).selectExpr("'A' AS city_name", "timestamp(id) AS timestamp")
+    assert len(rows_per_task(ordered_series(readings))) >= min(cores(spark), 2)
+
+
 @pytest.mark.parametrize("hours_per_block", [1, 2, 7, 1000])
 def test_the_previous_row_is_found_across_blocks(spark, hours_per_block):
     aqi = Random(5).choices([1, 2], [4, 1], k=90)
@@ -57,14 +69,15 @@ def test_the_previous_row_is_found_across_blocks(spark, hours_per_block):
 
 
 def test_a_running_total_is_spread_over_tasks(spark):
-    totals = running_total(spark.range(1000), [F.desc("id")], "id", "total")
-    assert column(totals, "total") == list(accumulate(range(999, -1, -1)))
+    totals = running_total(spark.range(1000), [F.desc("id")], "id")
+    assert column(totals, "so_far") == list(accumulate(range(999, -1, -1)))
+    assert set(column(totals, "total")) == {sum(range(1000))}
     assert rows_per_task(totals)[0] < 500
 
 
 def test_group_aggregates_spread_a_hot_group_over_tasks(spark):
     rows = spark.range(3000).selectExpr("id", "greatest(id - 2000, 0) AS page")
-    grouped = with_group_aggregates(rows, "page", "id", size=("sum", "1"), first=("min", "id"))
+    grouped = with_group_aggregates(rows, "page", "id", size=(F.sum, F.lit(1)), first=(F.min, "id"))
     expected = [(no, 2001, 0) if no <= 2000 else (no, 1, no) for no in range(3000)]
     assert values(grouped, "id", "size", "first") == expected
     assert rows_per_task(grouped)[0] < 1000
@@ -73,7 +86,7 @@ def test_group_aggregates_spread_a_hot_group_over_tasks(spark):
 def test_a_lookup_table_is_broadcast_only_while_it_measures_small(spark):
     def plan(text_length: int) -> str:
         table = spark.range(10).selectExpr("id", f"repeat('x', {text_length}) AS name")
-        return physical_plan(spark.range(100).join(lookup(table), "id"))
+        return physical_plan(spark.range(100).join(broadcast_if_small(table), "id"))
 
     with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         assert "BroadcastHashJoin" in plan(text_length=5)

@@ -36,8 +36,9 @@ def test_the_last_message_to_arrive_stands_whichever_batch_has_it(log, tables, p
 
 @pytest.mark.parametrize("restarting", [False, True])
 def test_an_hour_closes_ten_minutes_after_its_end(spark, log, tables, progress, restarting):
+    without_city = reading(None, time=at(9))
     batches = [
-        [reading(time=at(0, 10), aqi=1), reading(time=at(1, 9.99), aqi=9), reading(None, time=at(9))],
+        [reading(time=at(0, 10), aqi=1), reading(time=at(1, 9.99), aqi=9), without_city],
         [reading(time=at(0, 20), aqi=3), reading(time=at(1, 10), aqi=9)],
         [reading(time=at(0, 30), aqi=70), reading(time=at(1), aqi=6)],
     ]

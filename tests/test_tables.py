@@ -6,12 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sensorlake.schemas import INT, TEXT, record
+from sensorlake.schemas import INT, TEXT, struct_of
 from sensorlake.sources.datasets import small_table
 from sensorlake.sources.tables import KeyedTable, Table
 from tests.building import failing, values
 
-SCHEMA = record(name=TEXT, aqi=INT, sent=INT)
+SCHEMA = struct_of(name=TEXT, aqi=INT, sent=INT)
 
 
 @pytest.fixture

@@ -27,7 +27,8 @@ def waves(cities: str, hours: int) -> list[dict]:
             aqi = round(100 + 10 * no + 60 * math.sin(2 * math.pi * (hour + 5 * no) / 24))
             row = {"city_name": city, "timestamp": at(hour), "aqi": aqi, "pm25": aqi / 2}
             rows += [row | {"pm25": None} if hour % 7 == 0 else row] * (1 + (hour % 97 == 0))
-    return rows + [{"city_name": None, "aqi": 999}, {"timestamp": None, "aqi": 999}]
+    rows += [{"city_name": None, "aqi": 999}, {"timestamp": None, "aqi": 999}]
+    return [row | {"row_id": row_id} for row_id, row in enumerate(rows)]
 
 
 def assert_beats_simple_guesses(validation, readings: list[dict]) -> None:
