@@ -40,7 +40,9 @@ def merge_serving(
         serving_jobs.load_keyed_serving_table(earlier, target, keyless)
     keyless = stores.serving_quarantine_table(spark, f"{quarantine}/lake")
     serving_jobs.merge_lake(polled_on_days(read_lake(spark, lake), since), target, keyless)
-    report("keys", serving_jobs.merge_actions(target).groupBy("action").count())
+    actions = serving_jobs.merge_actions(target)
+    considered = actions if since is None else actions.where(actions.timestamp >= since)
+    report("keys", considered.groupBy("action").count())
 
 
 def sync_documents(spark: SparkSession, lake: options.Lake, collection: options.Target) -> None:

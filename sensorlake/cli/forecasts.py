@@ -10,9 +10,9 @@ from sensorlake.forecasting.features import hourly_readings
 from sensorlake.forecasting.model import FAMILIES, Forecaster
 from sensorlake.forecasting.training import load_or_train, train_forecaster
 from sensorlake.jobs import forecasts as jobs
-from sensorlake.operators.flatten import serving_rows
+from sensorlake.operators.flatten import polled_on_days, serving_rows
 from sensorlake.reporting import report
-from sensorlake.schemas import DATASETS, REALTIME_TOPIC
+from sensorlake.schemas import DATASETS, HORIZON, REALTIME_TOPIC
 from sensorlake.sources import stores
 from sensorlake.sources.addresses import open_keyed_table, open_log, open_table, read_serving
 from sensorlake.sources.csv import read_serving_csv, read_window_files
@@ -47,11 +47,12 @@ def forecast_cities(
     forecasts: options.Forecasts,
     skipped: options.SetAside,
     base_time: Annotated[datetime | None, "UTC time to forecast from, if not the newest"] = None,
+    since: options.Since = None,
     train_from: TrainFrom = None,
 ) -> None:
     """Forecast six hours for every city from its newest readings, and append the forecasts."""
     jobs.publish_city_forecasts(
-        serving_rows(read_lake(spark, lake)),
+        serving_rows(polled_on_days(read_lake(spark, lake), since)),
         _model(spark, model, train_from),
         open_table(spark, forecasts, stores.forecast_table),
         skipped,
@@ -70,7 +71,8 @@ def forecast_files(
     """Forecast six aqi values for every valid CSV window."""
     windows = read_window_files(spark, files)
     steps = jobs.forecast_window_files(windows, _model(spark, model, train_from), invalid)
-    report("forecasts", stores.save_side_output(steps, output).orderBy("file_id", "step"))
+    stored = stores.save_side_output(steps, output)
+    report("forecasts of the first file", stored.orderBy("file_id", "step").limit(HORIZON))
 
 
 def refresh_forecasts(

@@ -1,6 +1,6 @@
 """Fitting and saving scalers, and preparing the model's input with them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.forecasting.features import feature_rows, filled_series
@@ -32,14 +32,8 @@ def fit_holdout_scaler(readings: DataFrame, scaler_path: str, split_points_path:
     rows = mark_training_rows(features, split_points)
     scaler = Scaler.of_stored_values(rows.where("trains"))
     scaler.save(readings.sparkSession, scaler_path)
-    summaries = [
-        f"""struct('{name}' AS feature, {low!r}D AS min_value, {high!r}D AS max_value,
-            count({name}) FILTER (WHERE trains) AS train_values,
-            count({name}) FILTER (WHERE NOT trains) AS held_out_values,
-            count_if(NOT trains AND {name} NOT BETWEEN {low!r}D AND {high!r}D) AS outside_range)"""
-        for name, low, high in zip(FEATURES, scaler.minimum, scaler.maximum)
-    ]
-    return rows.selectExpr(f"array({', '.join(summaries)}) AS ranges").selectExpr("inline(ranges)")
+    summaries = map(_range_summary, FEATURES, scaler.minimum, scaler.maximum)
+    return rows.agg(F.array(*summaries).alias("ranges")).select(F.inline("ranges"))
 
 
 def prepare_inference_windows(readings: DataFrame, skipped_path: str) -> DataFrame:
@@ -49,3 +43,16 @@ def prepare_inference_windows(readings: DataFrame, skipped_path: str) -> DataFra
     save_side_output(short_cities(last_rows), skipped_path)
     windows = scaled_windows(last_rows, Scaler.fit(features))
     return windows.select("city_name", "position", "row_id", *FEATURES)
+
+
+def _range_summary(feature: str, low: float, high: float) -> Column:
+    """Aggregate: a feature's fitted range, and its values on each side of the split."""
+    held_out = F.when(~F.col("trains"), F.col(feature))
+    return F.struct(
+        F.lit(feature).alias("feature"),
+        F.lit(low).alias("min_value"),
+        F.lit(high).alias("max_value"),
+        (F.count(feature) - F.count(held_out)).alias("train_values"),
+        F.count(held_out).alias("held_out_values"),
+        F.count_if(~held_out.between(low, high)).alias("outside_range"),
+    )

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.bands import aqi_band
@@ -45,7 +45,7 @@ def status_lines(readings: DataFrame) -> DataFrame:
         F.count("*").alias("records"), mean_half_away("aqi").cast("long").alias("avg_aqi")
     )
     line = "'  ' || city_name || ': ' || records || ' records (avg AQI: ' || avg_aqi || ')'"
-    lines = cities.selectExpr("city_name", "records", f"{line} AS line")
+    lines = cities.select("city_name", "records", F.expr(line).alias("line"))
     return ranked(lines, [F.desc("records"), F.asc_nulls_last("city_name")])
 
 
@@ -107,10 +107,11 @@ def city_gauges(newest_polls: DataFrame) -> DataFrame:
 
 def band_counts(readings: DataFrame) -> DataFrame:
     """How many of each city's readings lie in each colour band, and which share that is."""
+    city_readings = F.sum("readings").over(Window.partitionBy("city_name"))
     return (
         readings.groupBy("city_name", aqi_band().alias("band"))
         .agg(F.count("*").alias("readings"))
-        .selectExpr("*", "readings / sum(readings) OVER (PARTITION BY city_name) AS share")
+        .withColumn("share", F.col("readings") / city_readings)
     )
 
 

@@ -14,7 +14,7 @@ from sensorlake.functions.json_text import (
     scan_object,
 )
 from sensorlake.functions.times import poll_time
-from sensorlake.operators.shaping import compute_once, non_null
+from sensorlake.operators.shaping import compute_once, first_null, non_null
 from sensorlake.schemas import NESTED_READING, REJECTED_TOPIC, TEXT, TOPICS, struct_of
 
 # Keys that a response's data must have, even if only with null, in the order they are checked.
@@ -80,12 +80,11 @@ def _judge(responses: DataFrame, fields: StructType) -> DataFrame:
     """Parse the body with variant leaves, which tell a key holding null from an absent one."""
     schema = struct_of(status=TEXT, data=_with_leaves(fields, VariantType()))
     scanned = compute_once(responses, "scan", scan_object(F.col("body"), schema))
-    absent = " ".join(f"WHEN as_variant.data.{key} IS NULL THEN '{key}'" for key in REQUIRED_KEYS)
     return (
         compute_once(scanned, "as_variant", complete_object(F.col("scan")))
-        .selectExpr("*", f"CASE {absent} END AS absent")
-        .selectExpr("*", f"{_REASON} AS reason")
-        .selectExpr("*", "if(reason = 'missing_key', absent, NULL) AS missing_key")
+        .withColumn("absent", first_null({f"as_variant.data.{key}": key for key in REQUIRED_KEYS}))
+        .withColumn("reason", F.expr(_REASON))
+        .withColumn("missing_key", F.when(F.col("reason") == "missing_key", F.col("absent")))
         .drop("scan", "absent")
     )
 

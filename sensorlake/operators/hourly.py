@@ -16,7 +16,11 @@ from sensorlake.session import materialize
 GRACE_PERIOD = "10 minutes"
 
 
-def hourly_metrics(readings: DataFrame, grace_period: str = GRACE_PERIOD) -> DataFrame:
+def hourly_metrics(
+    readings: DataFrame,
+    measures: Sequence[str] = REALTIME_MEASURES,
+    grace_period: str = GRACE_PERIOD,
+) -> DataFrame:
     """One row per city and clock hour of poll time, for a table or a stream of readings.
 
     Readings without city or time are left out, before they could move a stream's watermark.
@@ -29,7 +33,7 @@ def hourly_metrics(readings: DataFrame, grace_period: str = GRACE_PERIOD) -> Dat
         "avg_aqi": F.avg("aqi"),
         "max_aqi": F.max("aqi"),
         "min_aqi": F.min("aqi"),
-        **{f"avg_{measure}": F.avg(measure) for measure in REALTIME_MEASURES},
+        **{f"avg_{measure}": F.avg(measure) for measure in measures},
         "record_count": F.count("*"),
         "aqi_count": F.count("aqi"),
     }
@@ -68,7 +72,7 @@ def merge_layers(lake: DataFrame, speed_hours: DataFrame) -> DataFrame:
         layered = hours.withColumn("layer", F.lit(layer))
         return layered.select(*HOUR_KEY, "layer", "avg_aqi", "max_aqi", "record_count")
 
-    history = materialize(of_layer(hourly_metrics(serving_rows(lake)), "batch"))
+    history = materialize(of_layer(hourly_metrics(serving_rows(lake), measures=()), "batch"))
     cutoff = history.agg(F.max("window_start")).scalar()
     serving_layer = F.when(F.col("window_start") < cutoff, "batch").otherwise("speed")
     both = history.unionByName(of_layer(speed_hours, "speed"))

@@ -1,6 +1,6 @@
 """What the lake holds beyond the serving columns: all sensors, agencies and provider outlooks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.json_text import complete_object, scan_object
@@ -10,6 +10,7 @@ from sensorlake.operators.joins import never_broadcast
 from sensorlake.operators.ranking import newest
 from sensorlake.operators.shaping import compute_once, non_null
 from sensorlake.schemas import SENSOR_KEYS, struct_of
+from sensorlake.session import cores
 
 # Casting a variant nulls only the part that has the wrong shape, and keeps the numbers' JSON types.
 _OUTLOOK = "map<string, array<struct<day: string, avg: variant, max: variant, min: variant>>>"
@@ -32,11 +33,12 @@ def sensor_completeness(lake: DataFrame) -> DataFrame:
             F.avg("reading.v").alias("avg_value"),
         )
     )
+    city_rows = F.sum("first_in_rows").over(Window.partitionBy("city_name"))
     return sensors.select(
         "city_name",
         "sensor",
         "value_count",
-        F.expr("value_count / sum(first_in_rows) OVER (PARTITION BY city_name) AS completeness"),
+        (F.col("value_count") / city_rows).alias("completeness"),
         "min_value",
         "max_value",
         "avg_value",
@@ -112,10 +114,14 @@ def _with_outlook(lake: DataFrame) -> DataFrame:
 
 
 def _entries(texts: DataFrame) -> DataFrame:
-    """One row per entry of each ``daily`` text that has a readable day and an integer mean."""
+    """One row per entry of each ``daily`` text that has a readable day and an integer mean.
+
+    The texts compress so well that Spark would leave all parsing to a few tasks if it could choose.
+    """
+    shared_out = texts.repartition(cores(texts.sparkSession), F.xxhash64(*texts.columns))
     outlook = F.try_variant_get(F.try_parse_json("daily"), "$", _OUTLOOK)
     entries = (
-        compute_once(texts, "scan", scan_object(F.col("daily"), struct_of()))
+        compute_once(shared_out, "scan", scan_object(F.col("daily"), struct_of()))
         .where(complete_object(F.col("scan")).isNotNull())
         .select("*", F.explode(outlook).alias("pollutant", "days"))
         .selectExpr("*", "inline(days)")

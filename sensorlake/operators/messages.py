@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from sensorlake.functions.json_text import complete_object, scan_object
 from sensorlake.functions.times import poll_time
 from sensorlake.operators.ranking import newest
-from sensorlake.operators.shaping import compute_once, non_null
+from sensorlake.operators.shaping import compute_once, first_null, non_null
 from sensorlake.schemas import (
     ARRIVAL_ORDER,
     DOUBLE,
@@ -78,8 +78,7 @@ def last_arrivals(readings: DataFrame) -> DataFrame:
 def null_key_reason(key: Sequence[str]) -> Column:
     """Which column of ``key`` a reading lacks, as a quarantine reason; null if it has them all."""
     reasons = {name: reason for name, reason in _NULL_KEY_REASONS.items() if name in key}
-    cases = [f"WHEN {name} IS NULL THEN '{reason}'" for name, reason in reasons.items()]
-    return F.expr(f"CASE {' '.join(cases)} END")
+    return first_null(reasons)
 
 
 def with_reason(readings: DataFrame, key: Sequence[str] = REALTIME_KEY) -> DataFrame:

@@ -1,5 +1,7 @@
 """Small helpers that most operators use."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,18 @@ def non_null(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def compute_once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+def first_null(labels: Mapping[str, str]) -> Column:
+    """The label of the first of the labelled columns that is null; null if none is."""
+    return F.coalesce(*[F.when(F.isnull(name), label) for name, label in labels.items()])
+
+
+def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add an expensive column that is computed exactly once per row.
 
     After a plain ``withColumn``, every filter on the column is pushed down with its own copy of
     the expression. Filters don't pass through a generator.
     """
-    return rows.select("*", F.explode(F.array(parsed)).alias(name))
+    return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
 def time_literal(rows: DataFrame, aggregate: Column) -> Column:

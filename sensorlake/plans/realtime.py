@@ -286,4 +286,6 @@ FROM layers GROUP BY city_name, window_start, layer"""
 
 
 def _realtime_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly.hourly_metrics(flat_readings(inputs.realtime_messages(spark, data_dir)))
+    """The realtime topic's hourly aqi; no other measure is parsed."""
+    readings = flat_readings(inputs.realtime_messages(spark, data_dir), measures=())
+    return hourly.hourly_metrics(readings, measures=())

@@ -38,7 +38,7 @@ def serving_table(spark: SparkSession, path: str) -> Table:
 
 def keyed_serving_table(spark: SparkSession, path: str) -> KeyedTable:
     """A serving table that is merged into by key instead of being replaced."""
-    return KeyedTable(spark, path, SERVING, key=READING_KEY)
+    return KeyedTable(spark, path, SERVING, key=READING_KEY, grows_along="timestamp")
 
 
 def stored_serving_table(spark: SparkSession, path: str) -> Table:
@@ -63,7 +63,13 @@ def forecast_table(spark: SparkSession, path: str) -> Table:
 def latest_readings_table(spark: SparkSession, path: str) -> KeyedTable:
     """Realtime readings; of several messages for one key, the last to arrive stands."""
     return KeyedTable(
-        spark, path, LATEST_READING, key=REALTIME_KEY, version=ARRIVAL_ORDER, bookkeeping=ARRIVAL
+        spark,
+        path,
+        LATEST_READING,
+        key=REALTIME_KEY,
+        version=ARRIVAL_ORDER,
+        bookkeeping=ARRIVAL,
+        grows_along="timestamp",
     )
 
 
@@ -87,7 +93,7 @@ def gauge_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def band_change_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, BAND_CHANGE, key=["idx", "changed_at"])
+    return KeyedTable(spark, path, BAND_CHANGE, key=["idx", "changed_at"], grows_along="changed_at")
 
 
 def live_forecast_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -165,13 +165,16 @@ class KeyedTable(Table):
     replayed micro-batch harmless. ``bookkeeping`` columns are stored, but read only on request.
 
     A small table that is updated in place compacts itself once in ``compact_every`` upserts.
-    Rewriting a large one would stall its stream, so that is left to a job running beside it.
+    Rewriting a large one would stall its stream, so that is left to a job running beside it. A
+    large table names the key column that it ``grows_along`` instead: rows that lie before all
+    upserts on that column have a single version, and are read without a shuffle.
     """
 
     key: Sequence[str]
     version: Sequence[str] = ()
     bookkeeping: StructType = field(default_factory=StructType)
     compact_every: int | None = None
+    grows_along: str | None = None
 
     @classmethod
     def stored_at(cls, spark: SparkSession, path: str) -> KeyedTable | None:
@@ -220,11 +223,20 @@ class KeyedTable(Table):
 
     def _definition(self) -> str:
         schemas = {"schema": self.schema.jsonValue(), "bookkeeping": self.bookkeeping.jsonValue()}
-        return json.dumps({"key": self.key, "version": self.version, **schemas})
+        keys = {"key": self.key, "version": self.version, "grows_along": self.grows_along}
+        return json.dumps(keys | schemas)
 
     def _current(self, folders: list[str]) -> DataFrame:
-        rows = self._scan(folders)
-        return rows if len(folders) < 2 else newest(rows, self.key, [*self.version, "write_no"])
+        """One write holds each key once, so only keys of later writes can have several rows."""
+        rows, order = self._scan(folders), [*self.version, "write_no"]
+        if len(folders) < 2:
+            return rows
+        if self.grows_along is None:
+            return newest(rows, self.key, order)
+        earliest_upsert = self._scan(folders[1:]).agg(F.min(self.grows_along)).scalar()
+        contested = F.col(self.grows_along) >= earliest_upsert
+        settled = rows.where(~contested.eqNullSafe(True))
+        return settled.unionByName(newest(rows.where(contested), self.key, order))
 
     def _write_versions(self, rows: DataFrame, kind: str, check: Check | None = None) -> int:
         if self.version:

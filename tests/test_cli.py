@@ -113,7 +113,7 @@ def test_monitors_merges_and_checks(spark, cli, root):
     cli("watch-cities --log ~/log --gauges ~/gauges --band-changes ~/bands --progress ~/p/w --once")
     assert column(stores.gauge_table(spark, f"{root}/gauges").read(), "band") == ["red"]
     merge = "merge-serving --lake ~/lake --table ~/merged --quarantine ~/q --start-from ~/serving"
-    assert f'"action":"updated","count":{POLLS + 1}' in cli(merge)
+    assert f'"action":"updated","count":{POLLS + 1}' in cli(f"{merge} --since 2025-03-01")
     assert "120 good messages, 3 quarantined" in cli("check-messages --log ~/log --quarantine ~/mq")
 
 

@@ -77,6 +77,16 @@ def test_a_greater_version_stands_even_if_it_was_written_first(keyed, rows):
     assert values(versioned.read()) == [("a", 2, 9)]
 
 
+def test_rows_before_all_upserts_are_read_as_they_are(keyed, rows):
+    growing = replace(keyed, key=["name", "sent"], grows_along="sent")
+    history = [("a", 1, 0), ("a", 1, 5), ("a", 1, 9)]
+    growing.replace(rows(*history))
+    growing.upsert(rows())
+    assert values(growing.read()) == history
+    growing.upsert(rows(("a", 2, 5), ("b", 2, 7)))
+    assert values(growing.read()) == [("a", 1, 0), ("a", 1, 9), ("a", 2, 5), ("b", 2, 7)]
+
+
 def test_compaction_filters_current_rows_and_brings_back_no_older_version(keyed, rows):
     keyed.upsert(rows(("a", 1, 0), ("b", 1, 0)))
     keyed.upsert(rows(("a", 99, 0)))

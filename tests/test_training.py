@@ -1,15 +1,18 @@
 """The forecasters: what they learn from, how well they do on held-out rows, and their files."""
 
 import math
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
-from sensorlake.forecasting import lstm
+from sensorlake.forecasting import lstm, ridge
 from sensorlake.forecasting.arrays import sum_over_tasks
 from sensorlake.forecasting.features import hourly_readings
-from sensorlake.forecasting.model import Forecaster
+from sensorlake.forecasting.model import Forecaster, fill_windows
 from sensorlake.forecasting.scaler import Scaler
 from sensorlake.forecasting.training import load_or_train, train_forecaster
 from sensorlake.jobs.features import fit_holdout_scaler
@@ -109,6 +112,12 @@ def test_task_results_are_added_up_through_several_levels(spark):
     assert total.tolist() == [sum(range(50)) / 2] * len(FEATURES)
 
 
+def test_executors_need_no_copy_of_the_package(tmp_path):
+    sent = cloudpickle.dumps([lstm.gradient, lstm.predict, ridge.predict, fill_windows])
+    receive = "import pickle, sys; pickle.load(sys.stdin.buffer); exit('sensorlake' in sys.modules)"
+    subprocess.run([sys.executable, "-c", receive], input=sent, cwd=tmp_path, check=True)
+
+
 def test_the_recurrent_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     windows, targets = random.random((3, WINDOW, len(FEATURES))), random.random((3, HORIZON))
