@@ -37,9 +37,22 @@ def feature_rows(readings: DataFrame) -> DataFrame:
     return with_row_id(non_null(readings, "city_name", "timestamp").selectExpr(*place, *values))
 
 
-def filled_series(readings: DataFrame) -> DataFrame:
+def feature_extremes() -> Column:
+    """Aggregate: two feature rows, of the smallest and the greatest values, with 0 for none."""
+    smallest = [F.expr(f"coalesce(min({name}), 0D) AS {name}") for name in FEATURES]
+    greatest = [F.expr(f"coalesce(max({name}), 0D) AS {name}") for name in FEATURES]
+    return F.array(F.struct(smallest), F.struct(greatest))
+
+
+def outline_cities(features: DataFrame) -> DataFrame:
+    """Each city's ``count`` and ``extremes``: one scan serves filling, scaling and splitting."""
+    outline = [F.count("*").alias("count"), feature_extremes().alias("extremes")]
+    return materialize(features.groupBy("city_name").agg(*outline))
+
+
+def filled_series(features: DataFrame, cities: DataFrame | None = None) -> DataFrame:
     """Feature rows without gaps, with their ``position`` in the city and its ``series_rows``."""
-    return ordered_series(feature_rows(readings), "row_id", fill=FEATURES)
+    return ordered_series(features, "row_id", FEATURES, cities)
 
 
 def hourly_grid(readings: DataFrame) -> DataFrame:

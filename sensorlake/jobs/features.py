@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.forecasting.features import feature_rows, filled_series
+from sensorlake.forecasting.features import feature_rows, filled_series, outline_cities
 from sensorlake.forecasting.scaler import Scaler
 from sensorlake.forecasting.splits import city_split_points, mark_training_rows
 from sensorlake.forecasting.windows import last_readings, scaled_windows, short_cities
@@ -16,9 +16,10 @@ def scale_features(readings: DataFrame, scaler_path: str) -> DataFrame:
     """Fit and save the scaler; with the reloaded one, scale all filled rows and restore aqi."""
     spark = readings.sparkSession
     features = feature_rows(readings)
-    Scaler.fit(features).save(spark, scaler_path)
+    cities = outline_cities(features)
+    Scaler.fit(cities).save(spark, scaler_path)
     scaler = Scaler.load(spark, scaler_path)
-    scaled = scaler.scale(filled_series(features)).select("row_id", "city_name", *FEATURES)
+    scaled = scaler.scale(filled_series(features, cities)).select("row_id", "city_name", *FEATURES)
     return scaled.withColumn("aqi_restored", F.round(scaler.restore_aqi(F.col("aqi")), 6))
 
 
@@ -41,7 +42,7 @@ def prepare_inference_windows(readings: DataFrame, skipped_path: str) -> DataFra
     features = feature_rows(readings)
     last_rows = materialize(last_readings(features, ["timestamp", "row_id"]))
     save_side_output(short_cities(last_rows), skipped_path)
-    windows = scaled_windows(last_rows, Scaler.fit(features))
+    windows = scaled_windows(last_rows, Scaler.fit(outline_cities(features)))
     return windows.select("city_name", "position", "row_id", *FEATURES)
 
 

@@ -6,7 +6,6 @@ Only one summary row per block meets the city's others, to carry counts and valu
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,29 +25,27 @@ _BLOCKS_PER_TASK = 4
 _BLOCK = ("city_name", "block")
 
 
-class _Sizes(NamedTuple):
-    """Row counts: of all readings, of the longest city, and of any city's busiest hour."""
-
-    total: int
-    longest_city: int
-    busiest_hour: int
-
-
 def ordered_series(
-    readings: DataFrame, tie_break: str | None = None, fill: Sequence[str] = ()
+    readings: DataFrame,
+    tie_break: str | None = None,
+    fill: Sequence[str] = (),
+    cities: DataFrame | None = None,
 ) -> DataFrame:
     """Order each city by ``timestamp``, then ``tie_break``, and fill the ``fill`` columns.
 
     Adds ``position``, from 1, and ``series_rows``, the city's number of rows. A null takes the
     city's previous value, else its next, else 0. City and timestamp must not be null.
 
-    The cities are measured first, and cut only if one of them is too long for a task.
+    The cities are counted first, and cut only if one of them is too long for a task. A caller that
+    has each one's ``count`` already can pass them as ``cities``.
     """
     order = ["timestamp", tie_break] if tie_break else ["timestamp"]
-    sizes = _measure(readings)
-    task_rows = _rows_per_task(readings.sparkSession, sizes.total)
-    if sizes.longest_city > task_rows:
-        blocks = _cut_into_blocks(readings, order, sizes, math.ceil(task_rows / _BLOCKS_PER_TASK))
+    if cities is None:
+        cities = readings.groupBy("city_name").count()
+    total, longest = cities.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    task_rows = _rows_per_task(readings.sparkSession, total)
+    if longest > task_rows:
+        blocks = _cut_into_blocks(readings, order, total, math.ceil(task_rows / _BLOCKS_PER_TASK))
         return _order_blocks(blocks, order, fill)
     so_far, whole = _city_frames(order)
     return readings.withColumns(
@@ -63,15 +60,6 @@ def fill_short_series(rows: DataFrame, order: str, fill: Sequence[str]) -> DataF
     return rows.withColumns({name: _nearest(name, name, so_far, whole) for name in fill})
 
 
-def _measure(readings: DataFrame) -> _Sizes:
-    hours = readings.groupBy("city_name", hour_number("timestamp")).count()
-    cities = hours.groupBy("city_name").agg(
-        F.sum("count").alias("city_rows"), F.max("count").alias("hour_rows")
-    )
-    counts = cities.agg(F.sum("city_rows"), F.max("city_rows"), F.max("hour_rows")).first()
-    return _Sizes(*[count or 0 for count in counts])
-
-
 def _rows_per_task(spark: SparkSession, total: int) -> int:
     """One core's even share of the rows, within bounds, unless the session sets the limit."""
     even_share = min(max(total // cores(spark), _FEWEST_TASK_ROWS), _MOST_TASK_ROWS)
@@ -79,17 +67,18 @@ def _rows_per_task(spark: SparkSession, total: int) -> int:
 
 
 def _cut_into_blocks(
-    readings: DataFrame, order: list[str], sizes: _Sizes, block_rows: int
+    readings: DataFrame, order: list[str], total: int, block_rows: int
 ) -> DataFrame:
     """Add a ``block`` number that never decreases along a city's series.
 
     Blocks are spans of as many hours as the busiest hour allows, which costs no shuffle. If one
     hour of one city is already too large, they are sampled ranges that also split equal times.
     """
-    if sizes.busiest_hour <= block_rows:
-        hours = block_rows // sizes.busiest_hour
-        return readings.withColumn("block", F.floor(hour_number("timestamp") / hours))
-    ranges = readings.repartitionByRange(math.ceil(sizes.total / block_rows), "city_name", *order)
+    hour = hour_number("timestamp")
+    busiest = readings.groupBy("city_name", hour).count().agg(F.max("count")).first()[0]
+    if busiest <= block_rows:
+        return readings.withColumn("block", F.floor(hour / (block_rows // busiest)))
+    ranges = readings.repartitionByRange(math.ceil(total / block_rows), "city_name", *order)
     return materialize(ranges.withColumn("block", F.spark_partition_id()))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.forecasting import sequences
-from sensorlake.forecasting.features import filled_series, hourly_grid
+from sensorlake.forecasting.features import feature_rows, filled_series, hourly_grid
 from sensorlake.forecasting.splits import split_sequences
 from sensorlake.jobs.exports import export_recent_window
 from sensorlake.jobs.features import fit_holdout_scaler, prepare_inference_windows, scale_features
@@ -17,7 +17,8 @@ from sensorlake.sources.datasets import read_dataset
 
 def feature_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's features with their gaps filled: forward, then backward, then with zero."""
-    return filled_series(inputs.serving(spark, data_dir)).drop("position", "series_rows")
+    features = feature_rows(inputs.serving(spark, data_dir))
+    return filled_series(features).drop("position", "series_rows")
 
 
 FEATURE_GAP_FILL_SQL = f"WITH {SERIES} SELECT * EXCLUDE (row_no, n) FROM filled"
