@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import signal
 import sys
 from collections.abc import Sequence
 
@@ -26,10 +27,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, with its report on standard output."""
+def run_command(argv: Sequence[str]) -> None:
+    """Run one command line in this process."""
     options = vars(build_parser().parse_args(argv))
     command = options.pop("command")
+    command(build_session(), **options)
+
+
+def main() -> None:
+    """The program: reports go to standard output, and SIGTERM stops running streams cleanly."""
     logging.basicConfig(stream=sys.stdout, format="%(message)s")
     LOG.setLevel(logging.INFO)
-    command(build_session(), **options)
+    signal.signal(signal.SIGTERM, lambda number, _frame: sys.exit(128 + number))
+    run_command(sys.argv[1:])

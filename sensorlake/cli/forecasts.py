@@ -19,7 +19,7 @@ from sensorlake.sources.csv import read_serving_csv, read_window_files
 from sensorlake.sources.datasets import read_parquet
 from sensorlake.sources.lake import read_lake
 from sensorlake.streaming.monitors import start_forecast_refresh
-from sensorlake.streaming.runs import WITHOUT_PAUSE, Progress, run
+from sensorlake.streaming.runs import REALTIME_INTERVAL, Progress, run
 
 TrainFrom = Annotated[str | None, "serving table to train on first if no model is saved"]
 
@@ -84,7 +84,7 @@ def refresh_forecasts(
     topic: options.Topic = REALTIME_TOPIC,
     train_from: TrainFrom = None,
     from_start: options.FromStart = False,
-    interval: options.Interval = WITHOUT_PAUSE,
+    interval: options.Interval = REALTIME_INTERVAL,
     once: options.Once = False,
 ) -> None:
     """Keep each city's six-hour forecast up to date as realtime readings arrive."""

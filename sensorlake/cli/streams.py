@@ -11,7 +11,7 @@ from sensorlake.sources import stores
 from sensorlake.sources.addresses import open_keyed_table, open_log
 from sensorlake.streaming import ingest, monitors, speed
 from sensorlake.streaming.all_layers import live_layers, run_all_layers
-from sensorlake.streaming.runs import WITHOUT_PAUSE, Progress, run, run_together
+from sensorlake.streaming.runs import REALTIME_INTERVAL, Progress, run, run_together
 
 Responses = Annotated[str, "folder in which the provider's responses land as Parquet"]
 
@@ -20,7 +20,7 @@ def run_all(
     spark: SparkSession,
     responses: Responses,
     root: options.Root,
-    interval: options.Interval = WITHOUT_PAUSE,
+    interval: options.Interval = REALTIME_INTERVAL,
     lake_interval: options.Interval = ingest.LAKE_INTERVAL,
     once: options.Once = False,
 ) -> None:
@@ -38,7 +38,7 @@ def publish(
     realtime_topic: options.Topic = REALTIME_TOPIC,
     historical_topic: options.Topic = HISTORICAL_TOPIC,
     rejected_topic: options.Topic = REJECTED_TOPIC,
-    interval: options.Interval = WITHOUT_PAUSE,
+    interval: options.Interval = REALTIME_INTERVAL,
     once: options.Once = False,
 ) -> None:
     """Publish sound responses to both topics, and the others to the rejected topic."""
@@ -92,7 +92,7 @@ def speed_layer(
     progress: options.ProgressFolder,
     topic: options.Topic = REALTIME_TOPIC,
     from_start: options.FromStart = False,
-    interval: options.Interval = WITHOUT_PAUSE,
+    interval: options.Interval = REALTIME_INTERVAL,
     once: options.Once = False,
 ) -> None:
     """Keep the realtime readings and the hourly metrics up to date; either's failure ends both."""
@@ -113,7 +113,7 @@ def watch_cities(
     progress: options.ProgressFolder,
     topic: options.Topic = REALTIME_TOPIC,
     from_start: options.FromStart = False,
-    interval: options.Interval = WITHOUT_PAUSE,
+    interval: options.Interval = REALTIME_INTERVAL,
     once: options.Once = False,
 ) -> None:
     """Keep the dashboard's city gauges and band change events up to date."""

@@ -13,7 +13,7 @@ from sensorlake.sources.lake import read_lake
 from sensorlake.sources.log import StoredLog
 from sensorlake.sources.stores import serving_table
 from sensorlake.streaming.ingest import LAKE_INTERVAL, start_history_ingest, start_publishing
-from sensorlake.streaming.runs import WITHOUT_PAUSE, Progress, Start, run_together
+from sensorlake.streaming.runs import REALTIME_INTERVAL, Progress, Start, run_together
 from sensorlake.streaming.speed import SpeedTables, speed_layer, speed_tables
 
 
@@ -30,7 +30,7 @@ def live_layers(
     spark: SparkSession,
     responses_path: str,
     root: str,
-    interval: str = WITHOUT_PAUSE,
+    interval: str = REALTIME_INTERVAL,
     lake_interval: str = LAKE_INTERVAL,
 ) -> list[Start]:
     """The streams that carry on where ``run_all_layers`` ended, to be given to ``run_together``.

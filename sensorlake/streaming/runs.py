@@ -14,6 +14,9 @@ from sensorlake.sources.folders import Location
 
 WITHOUT_PAUSE = "0 seconds"
 
+# Without a pause, an idle stream would list its source a hundred times a second.
+REALTIME_INTERVAL = "5 seconds"
+
 _RUN_FOLDER = re.compile(r"run-(\d+)")
 _POLL_SECONDS = 0.2
 

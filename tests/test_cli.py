@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from sensorlake.cli import main
+from sensorlake.cli import run_command
 from sensorlake.jobs.reports import REPORTS, run_report
-from sensorlake.reporting import LOG
 from sensorlake.sources import stores
 from sensorlake.sources.deployment import Deployment
 from tests.building import at, column, reading, recorded, response, values, write_rows
@@ -17,11 +16,7 @@ POLLS = 60
 
 def command(root: Path, line: str) -> None:
     """Run a command line in which ``~`` stands for ``root``."""
-    level = LOG.level
-    try:
-        main([word.replace("~", str(root)) for word in shlex.split(line)])
-    finally:
-        LOG.setLevel(level)
+    run_command([word.replace("~", str(root)) for word in shlex.split(line)])
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +58,7 @@ def test_panels_lookups_and_sql_read_the_stores(spark, cli, root):
     assert "2025-03-01 00:00:00" in cli("show-city --city 0417 --lake ~/lake")
     cli("show --name latest_reading_per_city --root ~ --output ~/panel")
     assert column(spark.read.parquet(f"{root}/panel"), "aqi") == [10, 118]
-    assert cli("table-definitions").count("CREATE TABLE") >= 7
+    assert cli("table-definitions").count("CREATE TABLE") == 7
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -98,7 +93,7 @@ def test_the_layers_run_one_by_one_and_are_looked_after(spark, cli, root):
 
     tables = "--latest ~/b/latest --hourly ~/b/hourly --quarantine ~/b/q"
     cli(f"speed-layer --log ~/b/log {tables} --progress ~/b/p/speed --once")
-    assert cli("reset-progress --progress ~/b/p/speed").count("as run 2") >= 2
+    assert cli("reset-progress --progress ~/b/p/speed").count("as run 2") == 2
     cli("backfill-hours --lake ~/b/lake --hourly ~/b/hourly --since 2025-03-01")
     cli("compact-table --table ~/b/hourly")
     superseded = cli("list-superseded --tables ~/b/hourly ~/b/serving")
