@@ -6,6 +6,7 @@ Everything here is made up for the tests, including the deliberately corrupted J
 import csv
 import io
 import json
+from collections.abc import Iterator
 from datetime import timedelta, timezone
 from random import Random
 
@@ -25,6 +26,19 @@ CITIES = [
     "\U0001f32b",
 ]
 UNREADABLE_TIMES = [None, "", "n/a", "0417", "10:00", "2025-13-41T27:61:00"]
+OTHER_JSON = [None, "", '"x"', True, 7, 1.5, 10**30, [], [1, {"v": 9}], {}, {"name": [1], "aqi": 3}]
+
+
+def with_one_value_replaced(sent: dict | list) -> Iterator[tuple[tuple, dict | list]]:
+    """Copies of ``sent`` with each of ``OTHER_JSON`` at each place, and that place's keys."""
+    for key in sent if isinstance(sent, dict) else range(len(sent)):
+        replacements = [((), other) for other in OTHER_JSON]
+        if isinstance(sent[key], dict | list):
+            replacements += with_one_value_replaced(sent[key])
+        for below, replacement in replacements:
+            changed = sent.copy()
+            changed[key] = replacement
+            yield (key, *below), changed
 
 
 def awkward_datasets() -> dict[str, list[dict]]:

@@ -5,6 +5,7 @@ import json
 from sensorlake.jobs.quarantine import quarantine_messages
 from sensorlake.operators.messages import flat_readings, nested_readings, with_reason
 from sensorlake.sources.stores import message_quarantine_table
+from tests.awkward import with_one_value_replaced
 from tests.building import START, at, column, messages, reading, records, values
 
 SOUND = json.dumps(reading())
@@ -31,6 +32,21 @@ def test_a_misshapen_nested_field_does_not_spoil_those_after_it(spark):
     assert [(aqi, json.loads(daily)) for aqi, daily in found] == [(10, {"pm25": [1]})] * len(sent)
 
 
+def test_no_value_of_any_type_changes_another_column(spark):
+    sources = {
+        "timestamp": ("fetch_timestamp",),
+        "city_name": ("city_name",),
+        "station_name": ("city", "name"),
+        "aqi": ("aqi",),
+        "pm25": ("iaqi", "pm25", "v"),
+    }
+    places, sent = zip(*with_one_value_replaced(reading(iaqi={"t": {"v": 1}, "pm25": {"v": 4}})))
+    sound, *parsed = records(flat_readings(messages(spark, SOUND, *sent)).orderBy("log_offset"))
+    for place, row in zip(places, parsed, strict=True):
+        untouched = [name for name, source in sources.items() if source[: len(place)] != place]
+        assert [row[name] for name in untouched] == [sound[name] for name in untouched], place
+
+
 def test_anything_but_one_complete_object_is_malformed(spark):
     broken = [None, "", " ", "null", "7", '"a"', f"[{SOUND}]", SOUND[:-1], SOUND[:40], b"\xff\xfe"]
     broken += [SOUND + "}", SOUND + SOUND, SOUND + " x", SOUND.replace('"', "'"), '{"aqi": NaN}']

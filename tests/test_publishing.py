@@ -13,6 +13,7 @@ from sensorlake.sources.log import StoredLog, from_kafka_records, to_kafka_recor
 from sensorlake.streaming.all_layers import live_layers, run_all_layers
 from sensorlake.streaming.ingest import start_publishing
 from sensorlake.streaming.runs import run
+from tests.awkward import with_one_value_replaced
 from tests.building import (
     at,
     column,
@@ -71,6 +72,16 @@ def test_both_topics_get_every_sound_response_with_its_json_types(spark, awkward
     assert 0 < len(expected) < 2 * len(payloads)
 
 
+def test_a_value_of_any_type_at_any_place_is_passed_on_as_it_is(spark):
+    changed = with_one_value_replaced(reading())
+    in_body = [sent for place, sent in changed if place[0] not in ("fetch_timestamp", "city_name")]
+    landed = [response(no, sent) for no, sent in enumerate(in_body)]
+    published = response_messages(dataset(spark, "feed_responses", landed), topics=["one"])
+    payloads = values(published.where("topic = 'one'"), "response_id", "payload")
+    expected = filter(None, map(expected_payload, landed))
+    assert [canonical(json.loads(text)) for _, text in payloads] == list(map(canonical, expected))
+
+
 def test_a_rejected_response_goes_to_its_own_topic_with_its_reason(spark, tmp_path, progress):
     landed = land(tmp_path / "in", response(1, reading()), response(2, reading(), body="<html>"))
     log = StoredLog(spark, str(tmp_path / "log"))
