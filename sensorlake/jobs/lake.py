@@ -17,7 +17,7 @@ _LARGEST_FILE_LIMIT = 2_000_000
 
 def city_history(spark: SparkSession, lake_path: str, city: str) -> DataFrame:
     """One city's readings, from that city's folder alone."""
-    readings = serving_rows(read_city(spark, lake_path, city))
+    readings = serving_rows(read_city(spark, lake_path, city), measures=["pm25"])
     return readings.select("timestamp", "idx", "station_name", "aqi", "pm25")
 
 

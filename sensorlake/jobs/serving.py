@@ -10,7 +10,7 @@ from sensorlake.operators.messages import null_key_reason
 from sensorlake.operators.ranking import newest
 from sensorlake.operators.shaping import non_null
 from sensorlake.reporting import LOG, report
-from sensorlake.schemas import READING_KEY, SERVING
+from sensorlake.schemas import READING_KEY, REALTIME_MEASURES, SERVING
 from sensorlake.sources.tables import KeyedStore, KeyedTable, Store
 
 
@@ -40,7 +40,8 @@ def sync_documents(lake: DataFrame, collection: Store) -> int:
 def backfill_hourly_metrics(lake: DataFrame, table: KeyedStore) -> None:
     """Recompute every hour that the lake has readings for; the table's other hours stay."""
     table.create()
-    table.upsert(hourly_metrics(serving_rows(lake)).withColumn("run_no", F.lit(None).cast("int")))
+    hours = hourly_metrics(serving_rows(lake, REALTIME_MEASURES))
+    table.upsert(hours.withColumn("run_no", F.lit(None).cast("int")))
 
 
 def load_keyed_serving_table(readings: DataFrame, table: KeyedStore, quarantine: Store) -> None:

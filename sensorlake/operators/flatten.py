@@ -1,12 +1,14 @@
 """The lake's nested readings in flat forms, and by the day of their poll."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import poll_time
-from sensorlake.schemas import DOCUMENT, SENSOR_KEYS
+from sensorlake.operators.shaping import compute_once
+from sensorlake.schemas import DOCUMENT, MEASURES, SENSOR_KEYS
 
 # Where each flat column lies in a nested reading; columns not listed keep their name.
 _NESTED_PLACES = {
@@ -16,19 +18,26 @@ _NESTED_PLACES = {
     "station_url": "city.url",
     "measurement_time": "time.s",
     "measurement_time_iso": "time.iso",
-    **{measure: f"iaqi['{key}'].v" for measure, key in SENSOR_KEYS.items()},
 }
 
 
-def documents(lake: DataFrame) -> DataFrame:
-    """The 21 fields of a measurement document. Anything absent is null, never a failure."""
-    fields = [f"{_NESTED_PLACES.get(name, name)} AS {name}" for name in DOCUMENT.names]
-    return lake.selectExpr(*fields)
+def documents(lake: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The 21 fields of a measurement document, or those with only some ``measures``.
+
+    Anything absent is null, never a failure. The sensors are looked up in a step of their own:
+    inlined into the scan, the ten search loops make a method that the JVM is very slow to optimize.
+    """
+    names = [name for name in DOCUMENT.names if name not in MEASURES]
+    fields = [f"{_NESTED_PLACES.get(name, name)} AS {name}" for name in names]
+    if not measures:
+        return lake.selectExpr(*fields)
+    sensors = F.struct([F.expr(f"iaqi['{SENSOR_KEYS[name]}'].v AS {name}") for name in measures])
+    return compute_once(lake, "sensors", sensors).selectExpr(*fields, "sensors.*")
 
 
-def serving_rows(lake: DataFrame) -> DataFrame:
+def serving_rows(lake: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The 22 serving columns: a document with a plain pollutant name and its poll time."""
-    flat = documents(lake).withColumnRenamed("dominentpol", "dominant_pollutant")
+    flat = documents(lake, measures).withColumnRenamed("dominentpol", "dominant_pollutant")
     return flat.select("*", poll_time())
 
 

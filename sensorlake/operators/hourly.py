@@ -72,7 +72,8 @@ def merge_layers(lake: DataFrame, speed_hours: DataFrame) -> DataFrame:
         layered = hours.withColumn("layer", F.lit(layer))
         return layered.select(*HOUR_KEY, "layer", "avg_aqi", "max_aqi", "record_count")
 
-    history = materialize(of_layer(hourly_metrics(serving_rows(lake), measures=()), "batch"))
+    batch_hours = hourly_metrics(serving_rows(lake, measures=()), measures=())
+    history = materialize(of_layer(batch_hours, "batch"))
     cutoff = history.agg(F.max("window_start")).scalar()
     serving_layer = F.when(F.col("window_start") < cutoff, "batch").otherwise("speed")
     both = history.unionByName(of_layer(speed_hours, "speed"))

@@ -26,7 +26,7 @@ FROM serving_readings GROUP BY city_name"""
 
 def document_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurement documents per city, largest city first."""
-    return dashboards.document_summary(documents(inputs.lake(spark, data_dir)))
+    return dashboards.document_summary(documents(inputs.lake(spark, data_dir), measures=()))
 
 
 DOCUMENT_CITY_SUMMARY_SQL = """

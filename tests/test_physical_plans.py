@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from sensorlake.operators.flatten import polled_on_days
+from sensorlake.operators.flatten import polled_on_days, serving_rows
 from sensorlake.operators.messages import keyed_readings
 from sensorlake.plans import dashboards, ingest, inputs, lake, realtime
 from sensorlake.sources.stores import latest_readings_table
@@ -47,6 +47,8 @@ def test_a_filter_on_the_key_reaches_the_files_of_a_keyed_table(spark, tmp_path)
 def test_only_the_needed_nested_fields_are_read(plan):
     assert "forecast" not in columns_read(plan(lake.sensor_completeness))
     assert "iaqi" not in columns_read(plan(lake.attribution_coverage))
+    flattened = columns_read(plan(lambda spark, folder: serving_rows(inputs.lake(spark, folder))))
+    assert not {"location", "tz", "attributions", "forecast"} & set(flattened)
 
 
 @pytest.mark.parametrize("query", [realtime.city_comparison, ingest.topic_reconciliation])

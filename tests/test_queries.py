@@ -1,5 +1,8 @@
 """Every ready-made query against its statement in SQL, and on no rows at all."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from sensorlake.operators.joins import BROADCAST_LIMIT_SETTING
@@ -55,3 +58,8 @@ def test_gives_no_rows_for_empty_tables(spark, empty_dir, name):
 def test_says_so_when_there_are_too_few_readings(spark, empty_dir, name):
     with pytest.raises(ValueError, match="readings"):
         QUERIES[name](spark, empty_dir)
+
+
+def test_the_guide_lists_every_query():
+    guide = Path(__file__).parents[1] / "docs" / "queries.md"
+    assert re.findall(r"^\| `(\w+)`", guide.read_text(), re.MULTILINE) == list(QUERIES)
