@@ -8,7 +8,7 @@ from sensorlake.cli import options
 from sensorlake.forecasting.features import with_row_id
 from sensorlake.jobs import exports
 from sensorlake.jobs import serving as serving_jobs
-from sensorlake.operators import geo
+from sensorlake.jobs.stations import place_stations
 from sensorlake.operators.flatten import polled_on_days
 from sensorlake.reporting import LOG, report
 from sensorlake.schemas import DATASETS
@@ -109,8 +109,7 @@ def assign_stations(
     """Store which stations lie in which city's bounding box, for the poller to ask."""
     directory = read_parquet(spark, stations, DATASETS["stations"])
     configured = read_parquet(spark, cities, DATASETS["cities"])
-    report("cities whose bounds can't be read", geo.unreadable_bounds(configured))
-    geo.assign_stations(directory, configured).write.parquet(output)
+    place_stations(directory, configured).write.parquet(output)
 
 
 COMMANDS = (

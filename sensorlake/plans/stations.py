@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import geo, stations
+from sensorlake.jobs.stations import place_stations
+from sensorlake.operators import stations
 from sensorlake.operators.identity import identity_groups
 from sensorlake.operators.profiles import cluster_profiles, day_profiles
 from sensorlake.plans import inputs
-from sensorlake.reporting import report
 from sensorlake.sources.datasets import read_dataset
 
 _MEASURED = """
@@ -20,8 +20,7 @@ measured AS (
 def station_city_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station with the configured cities whose bounding box contains it."""
     cities = read_dataset(spark, data_dir, "cities")
-    report("cities whose bounds can't be read", geo.unreadable_bounds(cities))
-    return geo.assign_stations(read_dataset(spark, data_dir, "stations"), cities)
+    return place_stations(read_dataset(spark, data_dir, "stations"), cities)
 
 
 STATION_CITY_ASSIGNMENT_SQL = r"""

@@ -49,9 +49,13 @@ class Deployment:
             return no_rows(self.spark, _SCHEMAS_IF_MISSING[store])
 
     def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL over the stores as they are now, under their ``VIEW_NAMES``."""
+        """Run Spark SQL over the stores as they are now, under their ``VIEW_NAMES``.
+
+        Opening a store lists its files, so only those that the statement names are opened.
+        """
         for store, view in VIEW_NAMES.items():
-            self.read(store).createOrReplaceTempView(view)
+            if view in statement.lower():
+                self.read(store).createOrReplaceTempView(view)
         return self.spark.sql(statement)
 
     def _read_existing(self, store: str) -> DataFrame:

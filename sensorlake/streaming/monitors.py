@@ -60,17 +60,14 @@ def start_band_changes(
 
     def detect(batch: DataFrame) -> None:
         carried = last_polls.read()
-        seen = carried.selectExpr("idx", "timestamp AS seen_until")
-        fresh = (
-            newest(batch, poll, ARRIVAL_ORDER)
-            .join(broadcast_if_small(seen), "idx", "left")
-            .where("seen_until IS NULL OR timestamp > seen_until")
-            .drop("seen_until")
-        )
-        with cached(fresh.unionByName(carried)) as polls:
+        seen = broadcast_if_small(carried.selectExpr("idx", "timestamp AS seen_until"))
+        with cached(batch):
+            compared = batch.join(seen, "idx", "left")
+            fresh = compared.where("seen_until IS NULL OR timestamp > seen_until")
+            known = fresh.drop("seen_until").unionByName(carried)
             # Events come first: a failure between the writes repeats them instead of losing them.
-            events.upsert(_band_changes(polls))
-            last_polls.replace(newest(polls, ["idx"], ["timestamp"]))
+            events.upsert(_band_changes(newest(known, poll, ARRIVAL_ORDER)))
+            last_polls.replace(newest(known, ["idx"], ["timestamp", *ARRIVAL_ORDER]))
 
     return start(each_batch(readings, detect), progress, interval)
 

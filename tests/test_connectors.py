@@ -8,11 +8,13 @@ import pytest
 from sensorlake.jobs.forecasts import append_forecasts
 from sensorlake.jobs.serving import sync_serving_table
 from sensorlake.operators.flatten import serving_rows
+from sensorlake.operators.messages import keyed_readings
 from sensorlake.schemas import FORECAST
 from sensorlake.sources import stores
 from sensorlake.sources.addresses import open_keyed_table, open_log, open_table, read_serving
+from sensorlake.sources.connectors import KeyedConnectorTable
 from sensorlake.sources.definitions import cassandra_definition, postgres_definition
-from tests.building import at, column, dataset, reading, values
+from tests.building import at, column, dataset, messages, reading, values
 
 
 @pytest.fixture
@@ -42,6 +44,19 @@ def test_the_database_numbers_appended_forecasts(spark, database):
     assert None not in column(table.read(), "created_at")
 
 
+def test_a_connector_gets_each_key_once_and_no_bookkeeping(spark, database):
+    files = stores.latest_readings_table(spark, "unused")
+    options = {"url": database, "dbtable": "latest"}
+    table = KeyedConnectorTable(
+        spark, "jdbc", files.schema, options, key=files.key, version=files.version
+    )
+    table.replace(keyed_readings(messages(spark, reading("Old"))))
+    table.replace(keyed_readings(messages(spark, reading("B"))))
+    table.upsert(keyed_readings(messages(spark, reading(aqi=1), reading(aqi=2))))
+    assert values(table.read(), "city_name", "aqi") == [("A", 2), ("B", 10)]
+    assert spark.read.jdbc(database, "latest").columns == files.schema.names
+
+
 def test_addresses_name_their_connector_and_table(spark):
     log = open_log(spark, "kafka://one.example:9092,two.example:9092", from_start=True)
     assert (log.servers, log.starting_offsets) == ("one.example:9092,two.example:9092", "earliest")

@@ -79,6 +79,7 @@ def test_compaction_deals_copies_of_one_row_out_over_several_files(spark, lake,
     large, small = values(folder_report(target), "city_name", "row_count", "file_count")
     assert large[:2] == ("A", 900) and 3 < large[2] <= 9
     assert small == ("B", 100, 1)
+    assert city_history(spark, *target.live_folders(), "B").count() == 100
 
 
 def test_every_message_is_stored_once_across_stops_crashes_and_resets(spark, log, lake, progress):

@@ -35,7 +35,7 @@ def test_each_band_change_is_recorded_once_across_batches(spark, log, progress,
     log.add(reading(time=at(1), aqi=50), reading(time=at(0), aqi=49), reading(idx=2, aqi=100))
     run(monitors.start_band_changes(log.stream(), events, progress))
     forget_last_commit(progress)
-    log.add(reading(time=at(2), aqi=99), reading(time=at(3), aqi="-"))
+    log.add(reading(time=at(2), aqi=99), reading(time=at(3), aqi="-"), reading(idx=2, aqi=0))
     log.add(reading(time=at(900), aqi=100), reading(time=at(900), idx=2, aqi=0))
     run(monitors.start_band_changes(log.stream(), events, progress))
     assert values(events.read()) == [
