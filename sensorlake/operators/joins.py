@@ -8,8 +8,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from sensorlake.schemas import TEXT
 from sensorlake.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.sensorlake.broadcastBytes"
@@ -28,18 +28,26 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """A flat table that many rows are joined with: broadcast if it measures small, else shuffled.
+    """A table that many rows are joined with: broadcast if it measures small, else shuffled.
 
     Pass a stored or materialized table. It is then cheap to read twice, and where it is too large
     to broadcast, adaptive execution can split the partitions of a hot key.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    texts = [field.name for field in rows.schema if field.dataType == TEXT]
-    text_bytes = F.octet_length(F.concat_ws("", *texts))
-    size = rows.agg(F.sum(text_bytes + _BYTES_PER_FIELD * len(rows.columns))).first()[0]
+    size = rows.agg(F.sum(sum(map(_field_bytes, rows.schema)))).first()[0]
     return F.broadcast(rows) if (size or 0) <= limit else never_broadcast(rows)
 
 
+def _field_bytes(field: StructField) -> Column:
+    """A nested value is measured by its JSON text, doubled for its lengths and offsets."""
+    content = F.lit(0)
+    if isinstance(field.dataType, StringType | BinaryType):
+        content = F.octet_length(field.name)
+    elif not isinstance(field.dataType, AtomicType):
+        content = 2 * F.octet_length(F.to_json(field.name)).cast("long")
+    return F.coalesce(content, F.lit(0)) + _BYTES_PER_FIELD
+
+
 def with_group_aggregates(
     rows: DataFrame, key: str, member: str, **aggregates: Mergeable
 ) -> DataFrame:
