@@ -18,7 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.arrays import MEBIBYTE, Ragged, hash_strings, map_texts, mix, split_words
+from sensorlake.llm.arrays import (
+    MEBIBYTE,
+    Ragged,
+    hash_strings,
+    map_texts,
+    mix,
+    running_totals,
+    split_words,
+)
 from sensorlake.llm.columns import text_or_empty
 from sensorlake.operators.joins import never_broadcast
 from sensorlake.sources.datasets import small_table
@@ -26,6 +34,13 @@ from sensorlake.sources.datasets import small_table
 GOOD_FROM_SCORE = 0.3
 
 _GRAM_SIZES = (3, 4)
+
+# A doubled word counts about as much as the n-grams of a word together, or they would drown it.
+_DOUBLED_WORD_WEIGHT = 10
+
+# Averaging shrinks the gradient of each embedding, so their step is given this length instead.
+_EMBEDDING_STRIDE = 20
+
 _SCORING_BYTES = 4 * MEBIBYTE
 _EXAMPLE_BYTES = MEBIBYTE // 2
 
@@ -96,8 +111,10 @@ def _features(texts: pa.Array, buckets: int) -> tuple[Ragged, Ragged, Ragged]:
     words, text_words = split_words(texts, lower=False)
     hashes = hash_strings(words)
     # A pair is hashed by the difference of its words, so that all doubled words share a feature.
-    pairs = Ragged(mix(np.diff(hashes[text_words.values], prepend=hashes[:1])), text_words.offsets)
-    pairs = pairs.where(pairs.places > 0)
+    differences = mix(np.diff(hashes[text_words.values], prepend=hashes[:1]))
+    copies = np.where(differences == 0, _DOUBLED_WORD_WEIGHT, 1)
+    copies[text_words.offsets[:-1]] = 0
+    pairs = Ragged(np.repeat(differences, copies), running_totals(copies)[text_words.offsets])
     subwords = _subwords(words, hashes)
     return text_words, _bucketed(subwords, buckets), _bucketed(pairs, buckets)
 
@@ -186,8 +203,8 @@ def _descend(examples: list[_Example], training: Training) -> QualityModel:
         logits = weights @ mean + biases
         error = np.exp(logits - np.logaddexp(*logits))
         error[label] -= 1
-        # Scaled so that a step moves the mean of a long text as far as that of a short one.
-        vectors -= np.outer(shares, error @ weights * (rate / (shares @ shares)))
+        stride = rate * _EMBEDDING_STRIDE / np.linalg.norm(shares)
+        vectors -= np.outer(shares, error @ weights * stride)
         embeddings[features] = vectors
         weights -= np.outer(error, mean * (rate / (1 + mean @ mean) / training.dimensions))
         biases -= error * (rate / training.dimensions)
