@@ -70,9 +70,9 @@ def fit_references(
 ) -> list[LanguageReference]:
     """References for the corpus's own languages, from all of its ``lang`` and ``text`` values.
 
-    The ``max_languages`` largest languages with ``min_documents`` non-empty texts get one. Medians
-    keep junk and copies from shaping it: a class's share is its median over the documents, and a
-    word's is its median over three panels, where all copies of a text are in the same panel.
+    The ``max_languages`` largest languages with ``min_documents`` distinct texts get one. Medians
+    keep junk and copies from shaping it: a class's share is its median over the distinct texts, and
+    a word's is its median over three panels, where all copies of a text are in the same panel.
     """
     texts = documents.select("lang", text_or_empty("text").alias("text"))
     texts = texts.where("lang IS NOT NULL AND text != ''")
@@ -249,6 +249,8 @@ def _median_character_shares(
     medians = F.array(*[F.median(F.round(F.col("shares")[at], 3)) for at in bins])
     languages = (
         compute_once(texts, "shares", let(F.col("text"), shares_of))
+        .select("lang", F.xxhash64("text"), "shares")
+        .distinct()
         .groupBy("lang")
         .agg(F.count("*").alias("documents"), medians.alias("medians"))
         .where((F.col("documents") >= min_documents) & (F.array_max("medians") > 0))
