@@ -109,7 +109,7 @@ def read_archives(spark: SparkSession, path: str, streamed: bool = False) -> Dat
         for batch in batches:
             for place, archive in enumerate(batch["path"].to_pylist()):
                 if streamed:
-                    files, name = FileSystem.from_uri(archive)
+                    files, name = FileSystem.from_uri(quote(archive, safe="/:@"))
                     source = files.open_input_file(name)
                 else:
                     source = pa.BufferReader(batch["content"][place].as_buffer())
