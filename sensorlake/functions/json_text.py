@@ -1,10 +1,11 @@
 """Reading JSON that is strict about syntax and lenient about types, and writing it back."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from sensorlake.schemas import TEXT, struct_of
 
@@ -14,15 +15,20 @@ _STRICT = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# A key that no text can know, and so none can forge the end mark with.
+_MARK = f"mark_{uuid.uuid4().hex[:12]}"
+
 
 def scan_object(text: Column, schema: StructType) -> Column:
     """Parse a JSON object once; ``complete_object`` takes the outcome apart.
 
     ``from_json`` alone ignores whatever follows the first value, and gives the same nulls for cut
-    text as for ``{}``. Nesting the text before an end mark shows whether it was read to its end.
+    text as for ``{}``. So the text is put into a list before an end mark. It is exactly one value
+    if and only if that mark is the list's second element.
     """
-    nested = F.concat(F.lit('{"object":'), text, F.lit(',"ended":true}'))
-    return F.from_json(nested, struct_of(object=schema, ended=BooleanType(), fault=TEXT), _STRICT)
+    listed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    element = struct_of(schema, **{_MARK: BooleanType()})
+    return F.from_json(listed, struct_of(**{_MARK: ArrayType(element)}, fault=TEXT), _STRICT)
 
 
 def complete_object(scan: Column) -> Column:
@@ -32,7 +38,19 @@ def complete_object(scan: Column) -> Column:
     """
     fault = scan["fault"]
     well_formed = F.from_json(fault, struct_of(fault=TEXT), _STRICT)["fault"].isNull()
-    return F.when(scan["ended"] & (fault.isNull() | well_formed), scan["object"])
+    ended = F.get(scan[_MARK], 1)[_MARK]
+    return F.when(ended & (fault.isNull() | well_formed), F.get(scan[_MARK], 0))
+
+
+def typed_value(variant: Column, kind: DataType) -> Column:
+    """One JSON value by the parser's own typing: null if mistyped, and likewise for its fields."""
+    document = F.to_json(F.struct(variant.alias("value")))
+    return F.from_json(document, struct_of(value=kind), _STRICT)["value"]
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let a variant keep the last value of a repeated key, as ``from_json`` does, and not fail."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def json_source(as_variant: str, as_text: str, default: str = "null") -> Column:

@@ -5,25 +5,33 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A bare cast also accepts "0417" as a year and "10:00" as a time of today.
-_STARTS_WITH_DATE = r"^\d{4}-\d{2}-\d{2}"
+# A bare cast also accepts "0417" as a year, "10:00" as a time of today, and zones such as "PST".
+_DATE = r"^\d{4}-\d\d-\d\d"
+_CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?"
 
 
 def parse_time(column: str, kind: str = "timestamp") -> Column:
     """ISO text as a timestamp, null if unreadable. Text without an offset means UTC."""
-    text = F.col(column)
-    return F.when(text.rlike(_STARTS_WITH_DATE), text.try_cast(kind))
+    return F.expr(parse_time_sql(column, kind))
+
+
+def parse_time_sql(column: str, kind: str = "timestamp") -> str:
+    return rf"if({column} RLIKE r'{_DATE}(?:{_CLOCK})?\z', try_cast({column} AS {kind}), NULL)"
 
 
 def parse_date(column: str) -> Column:
     """Text of the form yyyy-MM-dd as a date, null for anything else."""
     text = F.col(column)
-    return F.when(text.rlike(_STARTS_WITH_DATE + r"\z"), text.try_cast("date"))
+    return F.when(text.rlike(_DATE + r"\z"), text.try_cast("date"))
 
 
 def instant(moment: datetime) -> Column:
     """A time given as a parameter. Without a zone it means UTC, not the machine's local time."""
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+    return F.lit(in_utc(moment))
+
+
+def in_utc(moment: datetime) -> datetime:
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 def poll_time() -> Column:

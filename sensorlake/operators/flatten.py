@@ -1,13 +1,12 @@
 """The lake's nested readings in flat forms, and by the day of their poll."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import poll_time
-from sensorlake.operators.shaping import compute_once
 from sensorlake.schemas import DOCUMENT, MEASURES, SENSOR_KEYS
 
 # Where each flat column lies in a nested reading; columns not listed keep their name.
@@ -24,15 +23,13 @@ _NESTED_PLACES = {
 def documents(lake: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The 21 fields of a measurement document, or those with only some ``measures``.
 
-    Anything absent is null, never a failure. The sensors are looked up in a step of their own:
-    inlined into the scan, the ten search loops make a method that the JVM is very slow to optimize.
+    Anything absent is null, never a failure.
     """
     names = [name for name in DOCUMENT.names if name not in MEASURES]
-    fields = [f"{_NESTED_PLACES.get(name, name)} AS {name}" for name in names]
-    if not measures:
-        return lake.selectExpr(*fields)
-    sensors = F.struct([F.expr(f"iaqi['{SENSOR_KEYS[name]}'].v AS {name}") for name in measures])
-    return compute_once(lake, "sensors", sensors).selectExpr(*fields, "sensors.*")
+    return lake.selectExpr(
+        *[f"{_NESTED_PLACES.get(name, name)} AS {name}" for name in names],
+        *[f"iaqi['{SENSOR_KEYS[name]}'].v AS {name}" for name in measures],
+    )
 
 
 def serving_rows(lake: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -49,7 +46,12 @@ def polled_on_days(lake: DataFrame, first: date | None, last: date | None = None
     """
     text, day = F.col("fetch_timestamp"), F.to_date(poll_time())
     if first is not None:
-        lake = lake.where((text >= str(first - timedelta(days=1))) & (day >= first))
+        lake = lake.where((text >= _day_text(first, -1)) & (day >= first))
     if last is not None:
-        lake = lake.where((text < str(last + timedelta(days=2))) & (day <= last))
+        lake = lake.where((text < f"{_day_text(last, 1)}~") & (day <= last))
     return lake
+
+
+def _day_text(day: date, offset: int) -> str:
+    """The date ``offset`` days on, or the end of the calendar."""
+    return str(date.fromordinal(min(max(day.toordinal() + offset, 1), date.max.toordinal())))

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.json_text import complete_object, scan_object
+from sensorlake.functions.json_text import allow_repeated_keys, complete_object, scan_object
 from sensorlake.functions.numbers import error_metrics
 from sensorlake.functions.times import parse_date, poll_time
 from sensorlake.operators.joins import never_broadcast
 from sensorlake.operators.ranking import newest
 from sensorlake.operators.shaping import compute_once, non_null
 from sensorlake.schemas import SENSOR_KEYS, struct_of
-from sensorlake.session import cores
+from sensorlake.session import cores, shuffle_partitions
 
 # Casting a variant nulls only the part that has the wrong shape, and keeps the numbers' JSON types.
 _OUTLOOK = "map<string, array<struct<day: string, avg: variant, max: variant, min: variant>>>"
@@ -118,7 +118,10 @@ def _entries(texts: DataFrame) -> DataFrame:
 
     The texts compress so well that Spark would leave all parsing to a few tasks if it could choose.
     """
-    shared_out = texts.repartition(cores(texts.sparkSession), F.xxhash64(*texts.columns))
+    spark = texts.sparkSession
+    allow_repeated_keys(spark)
+    tasks = max(cores(spark), shuffle_partitions(spark))
+    shared_out = texts.repartition(tasks, F.xxhash64(*texts.columns))
     outlook = F.try_variant_get(F.try_parse_json("daily"), "$", _OUTLOOK)
     entries = (
         compute_once(shared_out, "scan", scan_object(F.col("daily"), struct_of()))

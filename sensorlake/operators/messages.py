@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.functions.json_text import complete_object, scan_object
+from sensorlake.functions.json_text import (
+    allow_repeated_keys,
+    complete_object,
+    scan_object,
+    typed_value,
+)
 from sensorlake.functions.times import poll_time
 from sensorlake.operators.ranking import newest
 from sensorlake.operators.shaping import compute_once, first_null, non_null
@@ -16,6 +21,7 @@ from sensorlake.schemas import (
     INT,
     LONG,
     NESTED_READING,
+    READING_KEY,
     REALTIME_KEY,
     REALTIME_MEASURES,
     REALTIME_TOPIC,
@@ -32,10 +38,34 @@ _NULL_KEY_REASONS = {
     "idx": "null_idx",
 }
 
+_UNTYPED_ELEMENTS = """city struct<geo: array<variant>>,
+    iaqi map<string, variant>, attributions array<variant>"""
+
+# What a number, truth value, list or object looks like where the parser was asked for text.
+_MAYBE_NOT_TEXT = r"^(?:true$|false$|[-0-9\[{])"
+
 
 def nested_readings(messages: DataFrame) -> DataFrame:
-    """Every message with all ten nested columns, its poll ``timestamp`` and ``malformed``."""
-    return _parse(messages, NESTED_READING)
+    """Every message with all ten nested columns, its poll ``timestamp`` and ``malformed``.
+
+    The parser drops a whole list or map for one mistyped element. The few payloads that may have
+    lost one are read again, and their elements typed one by one.
+    """
+    allow_repeated_keys(messages.sparkSession)
+    lost = F.expr("mistyped AND (city.geo IS NULL OR iaqi IS NULL OR attributions IS NULL)")
+    again = F.when(lost, F.from_json(_payload_text(), _UNTYPED_ELEMENTS))
+    sensor = NESTED_READING["iaqi"].dataType.valueType
+    agency = NESTED_READING["attributions"].dataType.elementType
+    geo = F.transform("again.city.geo", lambda value: typed_value(value, DOUBLE))
+    sensors = F.transform_values("again.iaqi", lambda _, value: typed_value(value, sensor))
+    agencies = F.transform("again.attributions", lambda value: typed_value(value, agency))
+    mended = {
+        "city": F.col("city").withField("geo", F.coalesce("city.geo", geo)),
+        "iaqi": F.coalesce("iaqi", sensors),
+        "attributions": F.coalesce("attributions", agencies),
+    }
+    parsed = _parse(messages, NESTED_READING).withColumn("again", again)
+    return parsed.withColumns(mended).drop("again", "mistyped")
 
 
 def flat_readings(messages: DataFrame, measures: Sequence[str] = REALTIME_MEASURES) -> DataFrame:
@@ -81,18 +111,36 @@ def null_key_reason(key: Sequence[str]) -> Column:
     return first_null(reasons)
 
 
-def with_reason(readings: DataFrame, key: Sequence[str] = REALTIME_KEY) -> DataFrame:
+def with_reason(
+    readings: DataFrame, key: Sequence[str] = REALTIME_KEY, *further_reasons: Column
+) -> DataFrame:
     """Add the ``reason`` why a parsed message can't be stored under ``key``, null if it can.
 
     Only messages with a reason keep their raw payload, for the quarantine.
     """
-    reason = F.when(F.col("malformed"), "malformed_json").otherwise(null_key_reason(key))
+    malformed = F.when(F.col("malformed"), "malformed_json")
+    reason = F.coalesce(malformed, null_key_reason(key), *further_reasons)
     judged = readings.withColumn("reason", reason)
     return judged.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
 
 
+def with_lake_reason(readings: DataFrame) -> DataFrame:
+    """``with_reason`` for the lake's key, under which a city's name must also be JSON text."""
+    sent = F.from_json(_payload_text(), "city_name variant")["city_name"]
+    mistyped = F.col("city_name").rlike(_MAYBE_NOT_TEXT) & (F.schema_of_variant(sent) != "STRING")
+    return with_reason(readings, READING_KEY, F.when(mistyped, "mistyped_city"))
+
+
+def _payload_text() -> Column:
+    return F.expr("CAST(payload AS string)")
+
+
 def _parse(messages: DataFrame, schema: StructType) -> DataFrame:
-    scanned = compute_once(messages, "scan", scan_object(F.expr("CAST(payload AS string)"), schema))
-    parsed = compute_once(scanned, "reading", complete_object(F.col("scan")))
-    fields = parsed.selectExpr(*messages.columns, "reading IS NULL AS malformed", "reading.*")
+    scanned = compute_once(messages, "scan", scan_object(_payload_text(), schema))
+    fields = compute_once(scanned, "reading", complete_object(F.col("scan"))).selectExpr(
+        *messages.columns,
+        "reading IS NULL AS malformed",
+        "reading IS NOT NULL AND scan.fault IS NOT NULL AS mistyped",
+        *[f"reading.{name}" for name in schema.names],
+    )
     return fields.select("*", poll_time())

@@ -4,9 +4,20 @@ import json
 
 from sensorlake.jobs.quarantine import quarantine_messages
 from sensorlake.operators.messages import flat_readings, nested_readings, with_reason
+from sensorlake.sources.datasets import read_dataset
 from sensorlake.sources.stores import message_quarantine_table
 from tests.awkward import with_one_value_replaced
-from tests.building import START, at, column, messages, reading, records, values
+from tests.building import (
+    START,
+    at,
+    column,
+    message,
+    messages,
+    reading,
+    records,
+    values,
+    write_datasets,
+)
 
 SOUND = json.dumps(reading())
 
@@ -32,6 +43,27 @@ def test_a_misshapen_nested_field_does_not_spoil_those_after_it(spark):
     assert [(aqi, json.loads(daily)) for aqi, daily in found] == [(10, {"pm25": [1]})] * len(sent)
 
 
+def test_a_mistyped_element_is_null_and_the_others_of_its_list_or_map_stay(spark):
+    sent = reading(
+        iaqi={"pm25": {"v": 4.0}, "pm10": "-", "o3": {"v": "3"}, "t": {"v": 1e-30}},
+        attributions=[7, {"name": "agency"}],
+    )
+    sent["city"]["geo"] = ["1.5", 2.5]
+    (found,) = records(nested_readings(messages(spark, sent)))
+    assert found["iaqi"] == {"pm25": {"v": 4.0}, "pm10": None, "o3": {"v": None}, "t": {"v": 1e-30}}
+    assert found["attributions"] == [None, {"name": "agency", "url": None}]
+    assert found["city"] == {"name": "s1", "geo": [None, 2.5], "url": "page", "location": ""}
+
+
+def test_parsing_takes_sorted_and_repartitioned_files(spark, tmp_path):
+    stored = write_datasets(tmp_path, message_log=[message(0, SOUND)])
+    logged = read_dataset(spark, stored, "message_log")
+    for rows in (logged.orderBy("topic"), logged.repartition(3, "topic"), logged.hint("rebalance")):
+        assert values(flat_readings(rows), "station_name", "pm25") == [("s1", 4.0)]
+        nested = nested_readings(rows).orderBy("idx")
+        assert values(nested, "city.url", "time.v", "iaqi.pm25.v AS pm25") == [("page", 5, 4.0)]
+
+
 def test_no_value_of_any_type_changes_another_column(spark):
     sources = {
         "timestamp": ("fetch_timestamp",),
@@ -50,6 +82,7 @@ def test_no_value_of_any_type_changes_another_column(spark):
 def test_anything_but_one_complete_object_is_malformed(spark):
     broken = [None, "", " ", "null", "7", '"a"', f"[{SOUND}]", SOUND[:-1], SOUND[:40], b"\xff\xfe"]
     broken += [SOUND + "}", SOUND + SOUND, SOUND + " x", SOUND.replace('"', "'"), '{"aqi": NaN}']
+    broken += [SOUND + rest for rest in (',"x":1', ",{}", ",", '],"x":[1', ',"ended":true}', "]}")]
     parsed = flat_readings(messages(spark, *broken))
     assert values(parsed, "malformed", "city_name", "aqi") == [(True, None, None)] * len(broken)
 
@@ -59,10 +92,11 @@ def test_white_space_and_a_long_unknown_key_do_no_harm(spark):
     assert column(flat_readings(messages(spark, f"\n {SOUND}\r\n", long)), "aqi") == [10, 10]
 
 
-def test_poll_times_are_utc_and_must_begin_with_a_date(spark):
+def test_poll_times_are_utc_and_must_be_iso_throughout(spark):
     times = ["2025-03-01T02:00:00+02:00", "2025-03-01T01:00:00", "0417", "10:00", "2025-02-30"]
+    times += ["2025-03-01T10:00:00 PST", "2025-03-01T1:2:3", "2025-03-01T01:00:00\n"]
     parsed = flat_readings(messages(spark, *[reading(time=time) for time in times]))
-    assert column(parsed, "timestamp") == [None, None, None, START, at(1)]
+    assert column(parsed, "timestamp") == [*[None] * 6, START, at(1)]
 
 
 def test_the_first_reason_that_applies_is_given(spark):
