@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import clock_hour, hour_number, plus_hours
+from sensorlake.operators.joins import never_broadcast
 from sensorlake.operators.series import fill_short_series, ordered_series
 from sensorlake.operators.shaping import non_null
-from sensorlake.schemas import FEATURES
+from sensorlake.schemas import FEATURES, HORIZON, SERVING, WINDOW
 from sensorlake.session import materialize
 
 
@@ -23,18 +24,35 @@ def require_features(readings: DataFrame) -> None:
 
 
 def with_row_id(readings: DataFrame) -> DataFrame:
-    """Readings of one poll are ordered by ``row_id``; a table without one gets load positions."""
+    """Readings of one poll are ordered by ``row_id``; a table without one gets it from its content.
+
+    That orders them by ``idx`` and then by a hash of their values, so it is the same for any layout
+    of the files, and for a table and its CSV export. Identical rows share it, which is harmless.
+    """
     if "row_id" in readings.columns:
         return readings
-    return materialize(readings.withColumn("row_id", F.monotonically_increasing_id()))
+    values = [
+        f"coalesce(double({name}), double('NaN'))" if name in FEATURES else f"concat_ws('', {name})"
+        for name in SERVING.names
+        if name in readings.columns and name != "timestamp"
+    ]
+    station = "pmod(coalesce(idx, 0), 2147483648)" if "idx" in readings.columns else "0L"
+    content = f"shiftrightunsigned(xxhash64({', '.join(values)}), 32)"
+    return readings.withColumn("row_id", F.expr(f"shiftleft({station}, 32) | {content}"))
 
 
 def feature_rows(readings: DataFrame) -> DataFrame:
     """The readings that have a city and a time, with a row_id and their features as doubles."""
-    require_features(readings)
-    place = [name for name in ("row_id", "city_name", "timestamp") if name in readings.columns]
     values = [f"double({name}) AS {name}" for name in FEATURES]
-    return with_row_id(non_null(readings, "city_name", "timestamp").selectExpr(*place, *values))
+    return placed_features(readings).selectExpr("row_id", "city_name", "timestamp", *values)
+
+
+def placed_features(readings: DataFrame) -> DataFrame:
+    """The same rows with their features as stored."""
+    require_features(readings)
+    used = ("row_id", "city_name", "timestamp", "idx", *FEATURES)
+    present = readings.select(*[name for name in used if name in readings.columns])
+    return with_row_id(non_null(present, "city_name", "timestamp"))
 
 
 def feature_extremes() -> Column:
@@ -56,15 +74,18 @@ def filled_series(features: DataFrame, cities: DataFrame | None = None) -> DataF
 
 
 def hourly_grid(readings: DataFrame) -> DataFrame:
-    """Each city's mean features for every clock hour from its first to its last, without gaps.
+    """Each city's mean features for every clock hour from its first to its last, without gaps."""
+    return _unbroken_hours(readings).drop("has_aqi")
 
-    An hour with readings is repeated for the empty hours that follow it, which needs no join.
-    """
+
+def _unbroken_hours(readings: DataFrame) -> DataFrame:
+    """An hour with readings is repeated for the empty hours that follow it, which needs no join."""
     require_features(readings)
     hours = (
         non_null(readings, "city_name", "timestamp")
         .groupBy("city_name", clock_hour().alias("hour"))
         .agg(F.count("*").alias("readings"), *[F.avg(name).alias(name) for name in FEATURES])
+        .withColumn("has_aqi", F.isnotnull("aqi"))
     )
     next_hour = F.lead("hour").over(Window.partitionBy("city_name").orderBy("hour"))
     return (
@@ -72,11 +93,26 @@ def hourly_grid(readings: DataFrame) -> DataFrame:
         .withColumn("stands_until", F.coalesce(plus_hours(next_hour, -1), "hour"))
         .selectExpr("*", "explode(sequence(hour, stands_until, INTERVAL 1 HOUR)) AS window_start")
         .withColumn("readings", F.expr("if(window_start = hour, readings, 0)"))
-        .select("city_name", "window_start", "readings", *FEATURES)
+        .withColumn("has_aqi", F.expr("has_aqi AND readings > 0"))
+        .select("city_name", "window_start", "readings", *FEATURES, "has_aqi")
     )
 
 
 def hourly_readings(readings: DataFrame) -> DataFrame:
     """The hourly grid in the shape of readings, so that a model's steps become clock hours."""
-    hours = hourly_grid(readings).withColumnRenamed("window_start", "timestamp")
+    hours = _unbroken_hours(readings).withColumnRenamed("window_start", "timestamp")
     return materialize(hours.withColumn("row_id", hour_number("timestamp")))
+
+
+def on_observed_hours(validation: DataFrame, hours: DataFrame) -> DataFrame:
+    """An hourly model's validation, with ``actual`` null where ``hours`` only filled a gap."""
+    in_order = Window.partitionBy("city_name").orderBy("timestamp")
+    targets = in_order.rowsBetween(WINDOW, WINDOW + HORIZON - 1)
+    observed = hours.select(
+        "city_name",
+        F.row_number().over(in_order).alias("seq_no"),
+        F.collect_list("has_aqi").over(targets).alias("observed"),
+    )
+    actual = F.zip_with("observed", "actual", lambda seen, aqi: F.when(seen, aqi))
+    judged = validation.join(never_broadcast(observed), ["city_name", "seq_no"])
+    return judged.withColumn("actual", actual).drop("observed")

@@ -1,8 +1,10 @@
 """The recurrent forecaster: LSTM 64, dropout 0.2, LSTM 32 and six outputs, on squared error.
 
-Training is data-parallel by parameter averaging (McDonald et al., 2010). In an epoch every task
-runs Adam over its own segments from the shared weights, and Spark averages the outcomes, weighted
-by their numbers of sequences. No sequence leaves the executors.
+Training is data-parallel by parameter averaging (McDonald et al., 2010). The segments are dealt to
+a fixed number of *shards* by a hash of their city and place. Several times per epoch, every shard
+runs Adam from the shared state over its next share of sequences, and the outcomes, Adam's moments
+included, are averaged by their numbers of sequences. The model thus depends on the data and the
+parameters alone, never on the cluster. No sequence leaves the executors, and none is left out.
 """
 
 from collections.abc import Iterator
@@ -11,11 +13,13 @@ from functools import partial
 import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorlake.forecasting.arrays import Chunk, Weights, examples, find_sequences, sum_over_tasks
 from sensorlake.forecasting.scaler import Scaler
 from sensorlake.reporting import LOG
-from sensorlake.schemas import FEATURES, HORIZON
+from sensorlake.schemas import FEATURES, HORIZON, WINDOW
+from sensorlake.session import materialize, settings
 
 _LOWER_UNITS, _UPPER_UNITS = 64, 32
 _DROPOUT = 0.2
@@ -30,31 +34,46 @@ _SHAPES = {
     "dense": (HORIZON, _UPPER_UNITS + 1),
 }
 
+# A shard shuffles its sequences within chunks, so their size must not be left to the session.
+_FIXED_CHUNKS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
+}
+
 
 def fit(
-    segments: DataFrame, scaler: Scaler, max_epochs: int = 50, patience: int = 5, seed: int = 0
+    segments: DataFrame,
+    scaler: Scaler,
+    max_epochs: int = 50,
+    patience: int = 5,
+    seed: int = 0,
+    shards: int = 8,
+    syncs_per_epoch: int = 3,
 ) -> Weights:
     """The weights of the epoch with the lowest validation error.
 
-    Training stops once ``patience`` epochs in a row have brought no lower one. One pass over the
-    segments validates the weights of an epoch and trains the next.
+    Training stops once ``patience`` epochs in a row have brought no lower one. As many tasks run at
+    once as there are ``shards``, so raise that for large data.
     """
-
-    def run_pass(weights: Weights, epoch: int) -> tuple[float, Weights]:
-        summed = sum_over_tasks(segments, scaler, partial(_own_pass, weights, (seed, epoch)))
-        squares, targets, sequences = summed[:3]
-        return squares / targets * scaler.span[0] ** 2, _unpack(summed[3:] / sequences)
-
-    _, weights = run_pass(initial_weights(seed), epoch=1)
-    best, best_error, best_epoch = weights, np.inf, 0
-    for epoch in range(1, max_epochs + 1):
-        error, following = run_pass(weights, epoch + 1)
-        LOG.info("epoch %d: validation mean squared error %.3f", epoch, error)
-        if error < best_error:
-            best, best_error, best_epoch = weights, error, epoch
-        elif epoch - best_epoch >= patience:
-            break
-        weights = following
+    lot = F.xxhash64("city_name", "first_seq_no")
+    dealt = segments.repartitionById(shards, F.pmod(lot, shards).cast("int"))
+    dealt = materialize(dealt.sortWithinPartitions(lot, "city_name", "first_seq_no"))
+    state = _Adam.first_state(initial_weights(seed))
+    best, best_error, best_epoch = _Adam(state).weights, np.inf, 0
+    with settings(segments.sparkSession, _FIXED_CHUNKS):
+        for epoch in range(1, max_epochs + 1):
+            for turn in range(syncs_per_epoch):
+                train = partial(_own_turn, state, (seed, epoch), turn, syncs_per_epoch)
+                summed = sum_over_tasks(dealt, scaler, train)
+                state = (summed[1:] / summed[0]).astype(np.float32) if summed[0] else state
+            weights = _Adam(state).weights
+            squares, targets = sum_over_tasks(dealt, scaler, partial(_own_errors, weights))
+            error = squares / targets * scaler.span[0] ** 2
+            LOG.info("epoch %d: validation mean squared error %.3f", epoch, error)
+            if error < best_error:
+                best, best_error, best_epoch = weights, error, epoch
+            elif epoch - best_epoch >= patience:
+                break
     return best
 
 
@@ -94,44 +113,59 @@ def gradient(
 
 
 class _Adam:
-    """A task's own copy of the weights, moved by Adam (Kingma and Ba, 2015)."""
+    """A copy of the weights, moved by Adam (Kingma and Ba, 2015).
 
-    def __init__(self, shared: Weights):
-        self.packed = _pack(shared).astype(np.float32)
-        self.weights = _unpack(self.packed)
-        self._momentum, self._energy = np.zeros((2, len(self.packed)), np.float32)
-        self._steps = 0
+    Its ``state`` is one vector: the number of steps taken, the weights, and their two moments.
+    """
+
+    def __init__(self, shared: np.ndarray):
+        self.state = shared.astype(np.float32)
+        self._packed, self._momentum, self._energy = self.state[1:].reshape(3, -1)
+        self.weights = _unpack(self._packed)
+
+    @staticmethod
+    def first_state(weights: Weights) -> np.ndarray:
+        packed = _pack(weights)
+        return np.concatenate([[0], packed, np.zeros(2 * len(packed))]).astype(np.float32)
 
     def step(self, slopes: Weights) -> None:
         slope = _pack(slopes)
-        self._steps += 1
+        self.state[0] += 1
+        steps = float(self.state[0])
         self._momentum += 0.1 * (slope - self._momentum)
         self._energy += 0.001 * (slope * slope - self._energy)
-        rate = _LEARNING_RATE * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self.packed -= rate * self._momentum / (np.sqrt(self._energy) + 1e-7)
+        rate = _LEARNING_RATE * (1 - 0.999**steps) ** 0.5 / (1 - 0.9**steps)
+        self._packed -= rate * self._momentum / (np.sqrt(self._energy) + 1e-7)
 
 
-def _own_pass(shared: Weights, seed: tuple[int, int], chunks: Iterator[Chunk]) -> np.ndarray:
-    """One task's part of a pass, as numbers that add up over the tasks.
+def _own_turn(
+    shared: np.ndarray, seed: tuple[int, int], turn: int, turns: int, chunks: Iterator[Chunk]
+) -> np.ndarray:
+    """One shard's part of a turn: the number of sequences it trained on, and its state times that.
 
-    They are the squared validation errors of the shared weights, how many those are, the number of
-    sequences trained on, and the trained weights times that number.
+    Every turn of an epoch shuffles the sequences alike and takes its own share of them.
     """
-    random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-    adam = _Adam(shared)
-    squares = validated = trained = 0
+    shard = TaskContext.get().partitionId()
+    shuffling, *dropouts = np.random.default_rng([*seed, shard]).spawn(1 + turns)
+    adam, trained = _Adam(shared), 0
     for rows, segments in chunks:
-        held_out = find_sequences(segments, training=False).start
-        for windows, targets in examples(rows, held_out, _SCORED_AT_ONCE):
-            squares += np.square(predict(shared, windows) - targets).sum()
-            validated += targets.size
-        starts = random.permutation(find_sequences(segments, training=True).start)
+        starts = shuffling.permutation(find_sequences(segments, training=True).start)[turn::turns]
         for windows, targets in examples(rows.astype(np.float32), starts, _BATCH_SIZE):
-            draws = random.random((windows.shape[1], _LOWER_UNITS, len(windows)), dtype=np.float32)
+            draws = dropouts[turn].random((WINDOW, _LOWER_UNITS, len(windows)), dtype=np.float32)
             kept = (draws >= _DROPOUT) / np.float32(1 - _DROPOUT)
             adam.step(gradient(adam.weights, windows, targets, kept))
-            trained += len(windows)
-    return np.concatenate([[squares, validated, trained], trained * adam.packed.astype(float)])
+        trained += len(starts)
+    return np.concatenate([[trained], trained * adam.state.astype(float)])
+
+
+def _own_errors(weights: Weights, chunks: Iterator[Chunk]) -> np.ndarray:
+    """The sum of one shard's squared validation errors, and how many they are."""
+    totals = np.zeros(2)
+    for rows, segments in chunks:
+        held_out = find_sequences(segments, training=False).start
+        for windows, targets in examples(rows, held_out, _SCORED_AT_ONCE):
+            totals += np.square(predict(weights, windows) - targets).sum(), targets.size
+    return totals
 
 
 def _forward(matrix: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, list]:

@@ -1,9 +1,9 @@
 """The dashboards' panels and the data quality reports, run on a deployment's own stores."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sensorlake.forecasting import hourly_models
+from sensorlake.forecasting.features import with_row_id
 from sensorlake.operators import (
     dashboards,
     hourly,
@@ -73,8 +73,6 @@ def deployment_status(deployment: Deployment) -> DataFrame:
 
 
 def _input(deployment: Deployment, store: str) -> DataFrame:
-    """A synced serving table has no ``row_id``, so a row's place in the scan breaks its ties."""
+    """A synced serving table has no ``row_id``, so a row's content breaks its ties."""
     rows = deployment.read(store)
-    if store == "serving" and "row_id" not in rows.columns:
-        return rows.withColumn("row_id", F.monotonically_increasing_id())
-    return rows
+    return with_row_id(rows) if store == "serving" else rows
