@@ -1,6 +1,6 @@
 """Commands that train forecasters and issue forecasts."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import Annotated
 
 from pyspark.sql import SparkSession
@@ -9,10 +9,12 @@ from sensorlake.cli import options
 from sensorlake.forecasting.features import hourly_readings
 from sensorlake.forecasting.model import FAMILIES, Forecaster
 from sensorlake.forecasting.training import load_or_train, train_forecaster
+from sensorlake.functions.times import instant
 from sensorlake.jobs import forecasts as jobs
 from sensorlake.operators.flatten import polled_on_days, serving_rows
+from sensorlake.operators.messages import keyed_readings, last_arrivals, on_topic
 from sensorlake.reporting import report
-from sensorlake.schemas import DATASETS, HORIZON, REALTIME_TOPIC
+from sensorlake.schemas import DATASETS, HORIZON, MEASURES, REALTIME_TOPIC
 from sensorlake.sources import stores
 from sensorlake.sources.addresses import open_keyed_table, open_log, open_table, read_serving
 from sensorlake.sources.csv import read_serving_csv, read_window_files
@@ -22,6 +24,7 @@ from sensorlake.streaming.monitors import start_forecast_refresh
 from sensorlake.streaming.runs import REALTIME_INTERVAL, Progress, run
 
 TrainFrom = Annotated[str | None, "serving table to train on first if no model is saved"]
+Shards = Annotated[int, "into how many parts, trained side by side, the LSTM's data is dealt"]
 
 
 def train(
@@ -29,15 +32,21 @@ def train(
     serving: options.Serving,
     model: options.Model,
     csv: Annotated[bool, "the serving table is a CSV export"] = False,
+    single_lines: Annotated[bool, "no CSV row spans lines, so large files can be split"] = False,
     family: Annotated[str, " or ".join(FAMILIES)] = "ridge",
+    shards: Shards = 8,
     hourly: Annotated[bool, "resample to clock hours first, so that a step is an hour"] = False,
     per_city_holdout: Annotated[bool, "validate on the end of every city's series"] = False,
 ) -> None:
     """Train and save a model that forecasts six aqi values from a city's last 24 readings."""
-    readings = read_serving_csv(spark, serving) if csv else read_serving(spark, serving)
+    if csv:
+        readings = read_serving_csv(spark, serving, single_lines)
+    else:
+        readings = read_serving(spark, serving)
     if hourly:
         readings = hourly_readings(readings)
-    train_forecaster(readings, model, family, per_city_holdout)
+    sharding = {"shards": shards} if family == "lstm" else {}
+    train_forecaster(readings, model, family, per_city_holdout, **sharding)
 
 
 def forecast_cities(
@@ -60,6 +69,29 @@ def forecast_cities(
     )
 
 
+def forecast_realtime(
+    spark: SparkSession,
+    log: options.Log,
+    cities: Annotated[str, "Parquet files with the configured cities"],
+    serving: options.Serving,
+    model: options.Model,
+    forecasts: options.Forecasts,
+    skipped: options.SetAside,
+    base_time: Annotated[datetime | None, "UTC time to forecast from, if not now"] = None,
+    topic: options.Topic = REALTIME_TOPIC,
+    shards: Shards = 8,
+) -> None:
+    """Forecast the configured cities with the LSTM, trained from a CSV export first if absent."""
+    jobs.publish_realtime_forecasts(
+        last_arrivals(keyed_readings(on_topic(open_log(spark, log).read(), topic), MEASURES)),
+        read_parquet(spark, cities, DATASETS["cities"]),
+        jobs.recurrent_model(read_serving(spark, serving), model, shards=shards),
+        open_table(spark, forecasts, stores.forecast_table),
+        skipped,
+        instant(base_time or datetime.now(UTC)),
+    )
+
+
 def forecast_files(
     spark: SparkSession,
     files: Annotated[str, "a CSV window, or a folder of them"],
@@ -115,4 +147,11 @@ def _model(spark: SparkSession, path: str, train_from: str | None) -> Forecaster
     return load_or_train(read_serving(spark, train_from), path)
 
 
-COMMANDS = (train, forecast_cities, forecast_files, refresh_forecasts, append_scores)
+COMMANDS = (
+    train,
+    forecast_cities,
+    forecast_realtime,
+    forecast_files,
+    refresh_forecasts,
+    append_scores,
+)

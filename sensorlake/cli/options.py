@@ -4,11 +4,16 @@ A command takes the session and then its options, each annotated with its type a
 """
 
 import inspect
+import re
 from argparse import ArgumentParser
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Annotated, get_args
 
+from sensorlake.jobs.retention import RETAINED_STORES
+
+_RETAINED = ", ".join(RETAINED_STORES)
+
 Root = Annotated[str, "folder that holds a deployment's stores, each under its name"]
 Log = Annotated[str, "address of the message log"]
 Topic = Annotated[str, "the topic to use"]
@@ -27,6 +32,9 @@ SetAside = Annotated[str, "folder of the table that records what was set aside,
 ProgressFolder = Annotated[str, "folder in which the stream records its progress"]
 Interval = Annotated[str, "time between batches, such as '30 seconds'"]
 Once = Annotated[bool, "work off what is waiting, then stop"]
+Keep = Annotated[
+    list | None, f"STORE=PERIOD, such as lake=90d or latest_readings=24h, of: {_RETAINED}"
+]
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -41,6 +49,17 @@ def add_command(add_parser: Callable[..., ArgumentParser], command: Callable[...
         parser.add_argument(f"--{_dashed(parameter.name)}", **_argument(parameter))
 
 
+def periods(keep: list[str] | None) -> dict[str, timedelta]:
+    """The retention periods that a ``Keep`` option gives."""
+    found = {}
+    for pair in keep or []:
+        parts = re.fullmatch(r"(\w+)=(\d+)([dh])", pair)
+        if not parts or parts[1] not in RETAINED_STORES:
+            raise ValueError(f"{pair!r} is not STORE=PERIOD, such as lake=90d, of: {_RETAINED}")
+        found[parts[1]] = timedelta(hours=int(parts[2]) * (24 if parts[3] == "d" else 1))
+    return found
+
+
 def _argument(parameter: inspect.Parameter) -> dict:
     declared, about = get_args(parameter.annotation)
     kind = (get_args(declared) or [declared])[0]

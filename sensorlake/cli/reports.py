@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.cli import options
 from sensorlake.jobs.lake import city_history, storage_report
+from sensorlake.jobs.lookups import city_panel
 from sensorlake.jobs.reports import REPORTS, deployment_status, run_report
 from sensorlake.operators.dashboards import recent_readings
 from sensorlake.operators.hourly import recent_windows
@@ -15,6 +16,7 @@ from sensorlake.plans.catalog import all_queries
 from sensorlake.reporting import LOG, report
 from sensorlake.schemas import FORECAST, SERVING
 from sensorlake.sources import stores
+from sensorlake.sources.addresses import open_keyed_table
 from sensorlake.sources.definitions import cassandra_definition, postgres_definition
 from sensorlake.sources.deployment import VIEW_NAMES, Deployment
 from sensorlake.sources.folders import Location
@@ -70,6 +72,25 @@ def speed_status(
     report("cities", speed_layer_counts(cities, readings, hours).orderBy("city_name"))
 
 
+def speed_lookup(
+    spark: SparkSession,
+    city: Annotated[str, "the city's exact name"],
+    latest: options.Latest,
+    hourly: options.Hourly,
+    readings: Annotated[int, "how many readings to show"] = 20,
+    hours: Annotated[int, "how many hours to show"] = 5,
+) -> None:
+    """Print one city's newest readings and hours, opening only its part of the realtime tables."""
+    panel = city_panel(
+        open_keyed_table(spark, latest, stores.latest_readings_table),
+        open_keyed_table(spark, hourly, stores.hourly_metrics_table),
+        city,
+        readings,
+        hours,
+    )
+    report("newest rows", panel.orderBy(F.desc("source"), "position"))
+
+
 def show(
     spark: SparkSession,
     name: Annotated[str, "one of " + ", ".join(REPORTS)],
@@ -145,4 +166,4 @@ def _present(result: DataFrame, output: str | None) -> None:
         LOG.info("the result is in %s", output)
 
 
-COMMANDS = (status, speed_status, show, show_city, sql, query, table_definitions)
+COMMANDS = (status, speed_status, speed_lookup, show, show_city, sql, query, table_definitions)

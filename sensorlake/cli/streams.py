@@ -10,7 +10,12 @@ from sensorlake.schemas import HISTORICAL_TOPIC, REALTIME_TOPIC, REJECTED_TOPIC
 from sensorlake.sources import stores
 from sensorlake.sources.addresses import open_keyed_table, open_log
 from sensorlake.streaming import ingest, monitors, speed
-from sensorlake.streaming.all_layers import live_layers, run_all_layers
+from sensorlake.streaming.all_layers import (
+    RETENTION_INTERVAL,
+    live_layers,
+    live_retention,
+    run_all_layers,
+)
 from sensorlake.streaming.runs import REALTIME_INTERVAL, Progress, run, run_together
 
 Responses = Annotated[str, "folder in which the provider's responses land as Parquet"]
@@ -22,12 +27,18 @@ def run_all(
     root: options.Root,
     interval: options.Interval = REALTIME_INTERVAL,
     lake_interval: options.Interval = ingest.LAKE_INTERVAL,
+    serving_interval: options.Interval = ingest.SERVING_INTERVAL,
+    keep: options.Keep = None,
     once: options.Once = False,
 ) -> None:
-    """Bring all stores up to date, then keep the log, lake and realtime tables current."""
+    """Bring all stores up to date, then keep them current and within their retention periods."""
+    periods = options.periods(keep)
     report("cities", run_all_layers(spark, responses, root).orderBy("city_name"))
-    if not once:
-        run_together(*live_layers(spark, responses, root, interval, lake_interval))
+    intervals = (interval, lake_interval, serving_interval)
+    streams = [] if once else live_layers(spark, responses, root, *intervals)
+    if periods:
+        streams.append(live_retention(spark, root, periods, None if once else RETENTION_INTERVAL))
+    run_together(*streams)
 
 
 def publish(
@@ -69,6 +80,19 @@ def ingest_history(
     run(ingest.start_history_ingest(messages, lake, Progress(spark, progress), pace))
 
 
+def follow_lake(
+    spark: SparkSession,
+    lake: options.Lake,
+    table: options.TableFolder,
+    progress: options.ProgressFolder,
+    interval: options.Interval = ingest.SERVING_INTERVAL,
+    once: options.Once = False,
+) -> None:
+    """Keep the serving table current beside the ingest, taking only the lake's new files."""
+    serving, pace = stores.serving_table(spark, table), None if once else interval
+    run(ingest.start_serving_sync(lake, serving, Progress(spark, progress), pace))
+
+
 def replay_history(
     spark: SparkSession,
     log: options.Log,
@@ -142,6 +166,7 @@ COMMANDS = (
     run_all,
     publish,
     ingest_history,
+    follow_lake,
     replay_history,
     speed_layer,
     watch_cities,

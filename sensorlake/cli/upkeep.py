@@ -14,6 +14,7 @@ from sensorlake.reporting import LOG, report
 from sensorlake.schemas import struct_of
 from sensorlake.sources import stores
 from sensorlake.sources.addresses import open_log
+from sensorlake.sources.lake import lake_table
 from sensorlake.sources.tables import KeyedTable, Table
 
 
@@ -23,6 +24,20 @@ def check_messages(spark: SparkSession, log: options.Log, quarantine: options.Se
     quarantine_messages(open_log(spark, log).read(), table)
 
 
+def reclaim_storage(
+    spark: SparkSession,
+    root: options.Root,
+    keep: options.Keep = None,
+    as_of: Annotated[datetime | None, "UTC time to count back from, if not now"] = None,
+) -> None:
+    """Apply a retention period to each store; one without a period keeps everything.
+
+    Files that other runs wrote are never removed; list-superseded names those that can go.
+    """
+    tables, now = retention.retained_stores(spark, root), as_of or datetime.now(UTC)
+    report("stores", retention.reclaim_storage(tables, now, options.periods(keep)))
+
+
 def apply_retention(
     spark: SparkSession,
     table: options.TableFolder,
@@ -33,7 +48,7 @@ def apply_retention(
     target = stores.stored_serving_table(spark, table)
     if not target.exists():
         raise FileNotFoundError(f"there is no serving table at {table}")
-    report("rows per city", retention.apply_retention(target.read(), target, days, as_of))
+    report("rows per city", retention.apply_retention(target, days, as_of))
 
 
 def expire_readings(
@@ -48,15 +63,25 @@ def expire_readings(
 
 
 def compact_table(spark: SparkSession, table: options.TableFolder) -> None:
-    """Fold a keyed table's upserts into one folder, which makes it quick to read again."""
+    """Merge the upserts of each day of a keyed table now, so that it reads without a shuffle."""
     _keyed_table(spark, table).compact()
 
 
-def compact_lake(spark: SparkSession, lake: options.Lake, output: options.Output) -> None:
-    """Rewrite the lake into few files per city and day; the lake itself is left as it is."""
-    target = stores.compacted_lake(spark, output)
-    lake_jobs.compact_lake(lake, target)
-    LOG.info("the compacted lake is in %s", *target.live_folders())
+def compact_lake(spark: SparkSession, lake: options.Lake) -> None:
+    """Merge the lake's small files into few per city and day. It can run beside the ingest."""
+    table = lake_table(spark, lake)
+    if not table.exists():
+        raise FileNotFoundError(f"there is no lake at {lake}")
+    table.compact()
+
+
+def import_lake(
+    spark: SparkSession,
+    source: Annotated[str, "Parquet files of nested readings, or another lake"],
+    lake: options.Lake,
+) -> None:
+    """Replace a lake with the rows of the source, in few files per city and day."""
+    lake_jobs.rewrite_lake(spark, source, lake)
 
 
 def list_superseded(spark: SparkSession, tables: Annotated[list, "folders of tables"]) -> None:
@@ -75,9 +100,11 @@ def _keyed_table(spark: SparkSession, path: str) -> KeyedTable:
 
 COMMANDS = (
     check_messages,
+    reclaim_storage,
     apply_retention,
     expire_readings,
     compact_table,
     compact_lake,
+    import_lake,
     list_superseded,
 )

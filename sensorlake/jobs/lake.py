@@ -1,15 +1,17 @@
 """Looking after the stored lake."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import parse_time
+from sensorlake.functions.times import poll_time
 from sensorlake.operators.flatten import serving_rows
 from sensorlake.operators.joins import broadcast_if_small
 from sensorlake.reporting import LOG
 from sensorlake.session import materialize, shuffle_partitions
-from sensorlake.sources.lake import read_city, read_lake
-from sensorlake.sources.tables import Table
+from sensorlake.sources.lake import create_lake, read_city, read_lake
+from sensorlake.sources.tables import same_count_as
 
 _SMALLEST_FILE_LIMIT = 100_000
 _LARGEST_FILE_LIMIT = 2_000_000
@@ -22,9 +24,8 @@ def city_history(spark: SparkSession, lake_path: str, city: str) -> DataFrame:
 
 
 def storage_report(spark: SparkSession, lake_path: str) -> DataFrame:
-    """Rows, data files and bytes per city folder. No column of the files is read."""
-    rows = read_lake(spark, lake_path, with_files=True)
-    files = rows.groupBy("city_name", "file_path", "file_size").count()
+    """Rows, data files and bytes per city folder. Of the files, only the names are read."""
+    files = _rows_in_files(spark, lake_path).groupBy("city_name", "file_path", "file_size").count()
     cities = materialize(
         files.groupBy("city_name").agg(
             F.sum("count").alias("row_count"),
@@ -35,45 +36,38 @@ def storage_report(spark: SparkSession, lake_path: str) -> DataFrame:
     return cities.withColumn("lake_bytes", cities.agg(F.sum("total_bytes")).scalar())
 
 
-def compact_lake(lake_path: str, target: Table, rows_per_file: int | None = None) -> None:
-    """Rewrite the lake by city and poll date, in one file per folder of up to ``rows_per_file``.
+def rewrite_lake(
+    spark: SparkSession, source_path: str, lake_path: str, rows_per_file: int | None = None
+) -> None:
+    """Replace a lake with the rows of another, or of plain files, in few files per city and day.
 
-    That limit defaults to a task's even share, kept between 100,000 and 2,000,000 rows. A larger
-    folder is dealt out over as many tasks as it gets files, by each row's place in its source
-    file: that is the same in a retried task, and differs even among identical rows. The result
-    replaces ``target`` only if it has as many rows as the source, which is never changed.
+    A folder of up to ``rows_per_file`` gets one file. That limit defaults to a task's even share,
+    kept between 100,000 and 2,000,000 rows. A larger folder is dealt out over as many tasks as it
+    gets files, by each row's place in its source file: that is the same in a retried task, and
+    differs even among identical rows. The result counts only if it has as many rows as the source.
     """
-    rows = (
-        read_lake(target.spark, lake_path, with_files=True)
-        .withColumn("city_name", F.expr("nullif(city_name, '')"))
-        .withColumn("poll_date", F.to_date(parse_time("fetch_timestamp")))
-        .withColumn("folder", F.xxhash64("city_name", "poll_date"))
-    )
+    lake = create_lake(spark, lake_path)
+    rows = read_lake(spark, source_path, with_files=True)
+    rows = rows.withColumn("folder", F.xxhash64(F.expr(lake.city_folder), lake.day))
     folders = materialize(rows.groupBy("folder").count())
-    rows_before = folders.agg(F.sum("count")).first()[0] or 0
-    tasks = shuffle_partitions(target.spark)
+    total = folders.agg(F.sum("count")).first()[0] or 0
+    tasks = shuffle_partitions(spark)
     if rows_per_file is None:
-        rows_per_file = min(max(rows_before // tasks, _SMALLEST_FILE_LIMIT), _LARGEST_FILE_LIMIT)
+        rows_per_file = min(max(total // tasks, _SMALLEST_FILE_LIMIT), _LARGEST_FILE_LIMIT)
     files = folders.select("folder", F.ceil(F.col("count") / rows_per_file).alias("files"))
     dealt = rows.join(broadcast_if_small(files.where("files > 1")), "folder", "left").repartition(
-        max(tasks, rows_before // rows_per_file),
+        max(tasks, total // rows_per_file),
         "folder",
         F.expr("pmod(xxhash64(file_path, row_index), coalesce(files, 1))"),
     )
+    replace(lake, rebalances=False).replace(dealt, same_count_as(rows))
+    LOG.info("lake compacted with all of its %d rows", total)
 
-    def check_row_count(written: DataFrame) -> None:
-        rows_after = written.count()
-        if rows_after != rows_before:
-            raise RuntimeError(f"compaction read {rows_before} rows but wrote {rows_after}")
-
-    target.replace(dealt, check_row_count)
-    LOG.info("lake compacted with all of its %d rows", rows_before)
 
-
-def folder_report(compacted: Table) -> DataFrame:
-    """Rows, check sums and files of each folder of a compacted lake."""
-    rows = compacted.read().withColumn("file", F.input_file_name())
-    files = rows.groupBy("city_name", "poll_date", "file").agg(
+def folder_report(spark: SparkSession, lake_path: str) -> DataFrame:
+    """Rows, check sums and files of each city and day of a lake."""
+    rows = _rows_in_files(spark, lake_path).withColumn("poll_date", F.to_date(poll_time()))
+    files = rows.groupBy("city_name", "poll_date", "file_path").agg(
         F.count("*").alias("row_count"),
         F.expr("coalesce(sum(aqi), 0) AS aqi_sum"),
         F.expr("sum(greatest(size(iaqi), 0)) AS sensor_entries"),
@@ -84,3 +78,9 @@ def folder_report(compacted: Table) -> DataFrame:
         F.sum("sensor_entries").alias("sensor_entries"),
         F.count("*").alias("file_count"),
     )
+
+
+def _rows_in_files(spark: SparkSession, lake_path: str) -> DataFrame:
+    """Null and empty names share a folder, and are reported together under null."""
+    rows = read_lake(spark, lake_path, with_files=True)
+    return rows.withColumn("city_name", F.expr("nullif(city_name, '')"))

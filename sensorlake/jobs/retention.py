@@ -1,53 +1,124 @@
-"""Taking old rows out of the serving table and the realtime readings."""
+"""Taking old rows out of the stores. Only days that lose rows are touched.
 
-from datetime import datetime
+A day that expires whole just leaves the table's manifest, and only the day of the cutoff is written
+anew. Superseded files are freed if this process wrote them; the others are left for the owner of
+the storage, to whom ``Table.superseded_folders`` lists them.
+"""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from collections.abc import Mapping
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import instant, plus_hours
+from sensorlake.functions.times import in_utc, instant, plus_hours
 from sensorlake.operators.shaping import time_literal
-from sensorlake.sources.tables import KeyedTable, Table
+from sensorlake.reporting import LOG
+from sensorlake.schemas import LONG, TEXT, struct_of
+from sensorlake.session import materialize
+from sensorlake.sources import stores
+from sensorlake.sources.datasets import small_table
+from sensorlake.sources.lake import lake_table
+from sensorlake.sources.tables import GrowingTable, KeyedTable
+
+RETAINED_STORES = {
+    "lake": lake_table,
+    "serving": stores.stored_serving_table,
+    "latest_readings": stores.latest_readings_table,
+    "hourly_metrics": stores.hourly_metrics_table,
+}
+
+# A realtime row lives from its last message's arrival. A backfilled hour had none.
+_LAST_WRITTEN = {
+    "latest_readings": "logged_at",
+    "hourly_metrics": "coalesce(logged_at, window_end)",
+}
+
+_OUTCOME = struct_of(
+    store=TEXT, removed=LONG, kept=LONG, oldest_kept=LONG, bytes_before=LONG, bytes_after=LONG
+)
+
+
+def retained_stores(spark: SparkSession, root: str) -> dict[str, GrowingTable]:
+    """The stores under ``root`` that retention applies to, by name."""
+    return {name: define(spark, f"{root}/{name}") for name, define in RETAINED_STORES.items()}
+
+
+def remove_expired(store: str, table: GrowingTable, now: datetime, period: timedelta) -> int:
+    """Take out a store's rows that have outlived ``period``; gives how many. Undated rows stay.
+
+    History goes when its poll is older than that, and a realtime row once it is that old.
+    """
+    cutoff = in_utc(now) - period
+    if store in _LAST_WRITTEN:
+        return table.remove(F.expr(_LAST_WRITTEN[store]) <= instant(cutoff))
+    return table.remove(F.expr(table.time) < instant(cutoff), last_day=str(cutoff.date()))
+
+
+def reclaim_storage(
+    tables: Mapping[str, GrowingTable], now: datetime | None, periods: Mapping[str, timedelta]
+) -> DataFrame:
+    """Apply each store's period, free what can be freed, and report from the stored files.
+
+    A store without a period keeps everything, as do all if ``now`` is None. Each store changes in
+    one commit, so an interrupted run leaves all of them readable, and a second run writes nothing.
+    """
+    if unknown := set(periods) - set(tables):
+        raise ValueError(f"unknown store {min(unknown)!r}; choose from {', '.join(tables)}")
+    outcomes = []
+    for store, table in tables.items():
+        bytes_before, removed = table.stored_bytes(), 0
+        if now is not None and store in periods:
+            removed = remove_expired(store, table, now, periods[store])
+        table.free_superseded()
+        if left := table.superseded_folders():
+            LOG.warning("%s keeps %d superseded folders that other runs wrote", store, len(left))
+        kept = table.read().selectExpr("count(*)", f"unix_micros(min({table.time}))").first()
+        outcomes.append((store, removed, *kept, bytes_before, table.stored_bytes()))
+    found = small_table(next(iter(tables.values())).spark, outcomes, _OUTCOME)
+    return found.withColumn("oldest_kept", F.timestamp_micros("oldest_kept"))
 
 
 def apply_retention(
-    readings: DataFrame, table: Table, days: int = 30, as_of: datetime | None = None
+    table: GrowingTable, days: int = 30, as_of: datetime | None = None
 ) -> DataFrame:
-    """Store the readings of the last ``days`` before ``as_of``, and those without a time.
+    """Keep the readings of the last ``days`` before ``as_of``, and those without a time.
 
-    ``as_of`` defaults to the newest reading, and ``readings`` may be the contents of ``table``
-    itself. Gives what was removed and kept per city.
+    ``as_of`` defaults to the newest reading. Gives what was removed and kept per city.
     """
-    end = time_literal(readings, F.max("timestamp")) if as_of is None else instant(as_of)
-    too_old = F.col("timestamp") < plus_hours(end, -24 * days)
-    table.replace(readings.where(F.col("timestamp").isNull() | ~too_old))
-    return _by_city(stayed=table.read(), went=readings.where(too_old)).agg(
-        F.expr("count_if(NOT stayed) AS removed"),
-        F.expr("count_if(stayed) AS kept"),
-        F.expr("count_if(timestamp IS NULL) AS undated"),
-        F.expr("min(timestamp) FILTER (WHERE stayed) AS oldest_kept"),
-    )
+    end = time_literal(table.read(), F.max("timestamp")) if as_of is None else instant(as_of)
+    went = _remove_counting(table, F.col("timestamp") < plus_hours(end, -24 * days))
+    return _per_city(table, went)
 
 
 def expire_readings(table: KeyedTable, now: Column, hours_to_live: int = 24) -> DataFrame:
-    """Rewrite the realtime readings with only the newest version of each key that is still live.
+    """Leave the realtime readings with only the newest version of each key that is still live.
 
     A key lives for ``hours_to_live`` from its last message's arrival, whatever its poll time.
     Gives the live and expired readings per city.
     """
-    is_live = F.col("logged_at") > plus_hours(now, -hours_to_live)
-    expired = table.read(bookkeeping=True).where(~is_live)
-    table.compact(keep=is_live)
-    return _by_city(stayed=table.read(), went=expired).agg(
-        F.expr("count_if(stayed) AS live"),
-        F.expr("count_if(NOT stayed) AS expired"),
-        F.expr("min(timestamp) FILTER (WHERE stayed) AS oldest_live"),
+    went = _remove_counting(table, F.col("logged_at") <= plus_hours(now, -hours_to_live))
+    table.compact()
+    return _per_city(table, went).selectExpr(
+        "city_name", "kept AS live", "removed AS expired", "oldest_kept AS oldest_live"
     )
 
 
-def _by_city(stayed: DataFrame, went: DataFrame) -> GroupedData:
+def _remove_counting(table: GrowingTable, expired: Column) -> DataFrame:
+    went = materialize(table.read(bookkeeping=True).where(expired).groupBy("city_name").count())
+    table.remove(expired)
+    return went
+
+
+def _per_city(table: GrowingTable, went: DataFrame) -> DataFrame:
+    stayed = table.read().selectExpr("city_name", "timestamp", "true AS stayed")
     return (
-        stayed.selectExpr("city_name", "timestamp", "true AS stayed")
-        .unionByName(went.selectExpr("city_name", "timestamp", "false AS stayed"))
+        stayed.unionByName(went, allowMissingColumns=True)
         .groupBy("city_name")
+        .agg(
+            F.expr("coalesce(sum(count), 0) AS removed"),
+            F.expr("count_if(stayed) AS kept"),
+            F.expr("count_if(stayed AND timestamp IS NULL) AS undated"),
+            F.expr("min(timestamp) AS oldest_kept"),
+        )
     )

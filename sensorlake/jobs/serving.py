@@ -11,37 +11,51 @@ from sensorlake.operators.ranking import newest
 from sensorlake.operators.shaping import non_null
 from sensorlake.reporting import LOG, report
 from sensorlake.schemas import READING_KEY, REALTIME_MEASURES, SERVING
-from sensorlake.sources.tables import KeyedStore, KeyedTable, Store
+from sensorlake.sources.tables import GrowingTable, KeyedStore, KeyedTable, Mark, Store, Table
 
 
 def sync_serving_table(lake: DataFrame, table: Store) -> int:
     """Replace the serving table with the flattened lake; gives the number of rows written."""
     table.replace(serving_rows(lake))
-    total = lake.count()
+    total = sum(city["count"] for city in report("rows per city", rows_per_city(table.read())))
     LOG.info("serving table replaced with %d rows", total)
-    report("rows per city", rows_per_city(table.read()))
     return total
 
 
+def catch_up_serving_table(lake: GrowingTable, table: Table) -> None:
+    """Add the lake's writes that the serving table hasn't taken yet; no other file is opened.
+
+    How far it has come is stored with the rows, in one commit, so a stop at any point loses and
+    repeats nothing. A table that has never followed this lake is replaced by all of it.
+    """
+    stored = lake.manifest()
+    taken, mark = table.manifest().marks.get(stored.lineage), Mark(stored.lineage, stored.write_no)
+    if stored.write_no == (taken or 0):
+        return
+    rows = serving_rows(lake.read_writes(stored, after=taken or 0))
+    if taken is None:
+        table.replace(rows, mark=mark)
+    else:
+        table.append(rows, mark)
+    LOG.info("serving table has caught up with write %d of the lake", stored.write_no)
+
+
 def sync_documents(lake: DataFrame, collection: Store) -> int:
     """Replace the collection with one flat document per lake row; gives the number of documents."""
     collection.replace(documents(lake))
-    total = lake.count()
-    if not total:
-        LOG.warning("the lake is empty, so the collection now holds no documents")
-        return 0
     stored = collection.read()
     report("sample document", stored.limit(1))
+    total = sum(city["count"] for city in report("documents per city", rows_per_city(stored)))
+    if not total:
+        LOG.warning("the lake is empty, so the collection now holds no documents")
     LOG.info("collection replaced with %d documents", total)
-    report("documents per city", rows_per_city(stored))
     return total
 
 
 def backfill_hourly_metrics(lake: DataFrame, table: KeyedStore) -> None:
     """Recompute every hour that the lake has readings for; the table's other hours stay."""
     table.create()
-    hours = hourly_metrics(serving_rows(lake, REALTIME_MEASURES))
-    table.upsert(hours.withColumn("run_no", F.lit(None).cast("int")))
+    table.upsert(hourly_metrics(serving_rows(lake, REALTIME_MEASURES)))
 
 
 def load_keyed_serving_table(readings: DataFrame, table: KeyedStore, quarantine: Store) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.times import clock_hour
@@ -20,11 +20,13 @@ def hourly_metrics(
     readings: DataFrame,
     measures: Sequence[str] = REALTIME_MEASURES,
     grace_period: str = GRACE_PERIOD,
+    **further: Column,
 ) -> DataFrame:
     """One row per city and clock hour of poll time, for a table or a stream of readings.
 
     Readings without city or time are left out, before they could move a stream's watermark.
-    ``record_count`` counts readings and ``aqi_count`` those with an aqi.
+    ``record_count`` counts readings and ``aqi_count`` those with an aqi. ``further`` aggregates
+    are added under their names.
     """
     usable = non_null(readings, "city_name", "timestamp")
     if usable.isStreaming:
@@ -36,6 +38,7 @@ def hourly_metrics(
         **{f"avg_{measure}": F.avg(measure) for measure in measures},
         "record_count": F.count("*"),
         "aqi_count": F.count("aqi"),
+        **further,
     }
     hours = usable.groupBy("city_name", F.window("timestamp", "1 hour")).agg(
         *[aggregate.alias(name) for name, aggregate in metrics.items()]

@@ -15,24 +15,26 @@ Order = Sequence[Column | str]
 UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 
 
-def top_per_group(rows: DataFrame, key: Sequence[str], order: Order, count: int) -> DataFrame:
-    """Each key's first ``count`` rows with their ``position``.
+def top_per_group(
+    rows: DataFrame, key: Sequence[str], order: Order, count: int, numbered: str = "position"
+) -> DataFrame:
+    """Each key's first ``count`` rows, ``numbered`` from 1.
 
     For counts up to 1000 Spark plans a partial WindowGroupLimit: every task trims a key to that
     many rows before the shuffle, so a hot key sends no more than any other.
     """
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    return rows.withColumn(numbered, position).where(F.col(numbered) <= count)
 
 
 def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row with the greatest ``order``, nulls lowest."""
-    return top_per_group(rows, key, [F.desc(name) for name in order], 1).drop("position")
+    return oldest(rows, key, [F.desc(name) for name in order])
 
 
-def oldest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def oldest(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """Each key's whole row with the smallest ``order``."""
-    return top_per_group(rows, key, order, 1).drop("position")
+    return top_per_group(rows, key, order, 1, numbered="_place").drop("_place")
 
 
 def top_overall(rows: DataFrame, order: Order, count: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small helpers that most operators use."""
 
 from collections.abc import Mapping
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,3 +30,11 @@ def time_literal(rows: DataFrame, aggregate: Column) -> Column:
     """A time aggregated over ``rows``, computed now so that filters on it reach later scans."""
     micros = rows.agg(F.unix_micros(aggregate)).first()[0]
     return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
+def time_value(rows: DataFrame, aggregate: Column) -> datetime | None:
+    """A time aggregated over ``rows``, in UTC whatever the machine's own zone is."""
+    micros = rows.agg(F.unix_micros(aggregate)).first()[0]
+    if micros is None:
+        return None
+    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)

@@ -3,17 +3,22 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.forecasting import hourly_models
 from sensorlake.forecasting.features import hourly_readings
 from sensorlake.forecasting.model import Forecaster
 from sensorlake.forecasting.sequences import persistence_errors
 from sensorlake.forecasting.training import load_or_train, train_forecaster
+from sensorlake.functions.times import instant
 from sensorlake.jobs import forecasts
 from sensorlake.operators import issued
 from sensorlake.operators.flatten import serving_rows
+from sensorlake.operators.messages import keyed_readings, last_arrivals
+from sensorlake.operators.shaping import time_literal
 from sensorlake.plans import inputs
 from sensorlake.plans.shared_sql import HOURS, SERIES
+from sensorlake.schemas import MEASURES
 from sensorlake.session import scratch_folder
 from sensorlake.sources.datasets import read_dataset
 from sensorlake.sources.stores import forecast_table, live_forecast_table
@@ -56,6 +61,24 @@ def city_forecast_publish(
     )
 
 
+def lstm_forecast_run(
+    spark: SparkSession,
+    data_dir: str,
+    base_time: datetime | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Export, train the recurrent model, and forecast the configured cities' realtime readings."""
+    root, log = scratch_folder(spark, "recurrent"), read_dataset(spark, data_dir, "message_log")
+    return forecasts.publish_realtime_forecasts(
+        last_arrivals(keyed_readings(inputs.realtime_messages(spark, data_dir), MEASURES)),
+        read_dataset(spark, data_dir, "cities"),
+        forecasts.recurrent_model(inputs.serving(spark, data_dir), model_path or f"{root}/model"),
+        _stored_forecasts(spark, data_dir),
+        f"{root}/skipped",
+        time_literal(log, F.max("logged_at")) if base_time is None else instant(base_time),
+    )
+
+
 def window_file_forecast(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:

@@ -8,22 +8,22 @@ from sensorlake.jobs.quarantine import quarantine_messages, quarantine_responses
 from sensorlake.operators.feed import REQUIRED_KEYS, cycle_report
 from sensorlake.operators.log_health import arrival_delays, offset_report, reconcile_topics
 from sensorlake.operators.messages import flat_readings
-from sensorlake.operators.shaping import non_null
 from sensorlake.operators.status import layer_status
 from sensorlake.plans import inputs
-from sensorlake.plans.shared_sql import FLAT_LAKE, MESSAGES, json_integer, json_object
-from sensorlake.schemas import DATASETS, HISTORICAL_TOPIC, MESSAGE_KEY, TOPICS
+from sensorlake.plans.shared_sql import FLAT_LAKE, MESSAGES, json_integer, json_number, json_object
+from sensorlake.schemas import DATASETS, HISTORICAL_TOPIC, MEASURES, MESSAGE_KEY, TOPICS
 from sensorlake.session import scratch_folder
 from sensorlake.sources import stores
 from sensorlake.sources.datasets import dataset_path, read_dataset, read_if_present, spread
-from sensorlake.sources.lake import read_lake
+from sensorlake.sources.lake import append_to_lake, lake_table, read_lake
 from sensorlake.sources.log import StoredLog
 from sensorlake.streaming.all_layers import run_all_layers
 from sensorlake.streaming.ingest import (
-    REPLAYED_READING,
     start_history_ingest,
     start_lake_replay,
     start_publishing,
+    start_serving_sync,
+    without_empty_city,
 )
 from sensorlake.streaming.runs import Progress, run
 
@@ -130,7 +130,8 @@ WITH {MESSAGES}
 SELECT json_extract_string(doc, '$.fetch_timestamp') AS fetch_timestamp,
     nullif(city_name, '') AS city_name, idx, aqi,
     json_extract_string(doc, '$.dominentpol') AS dominentpol, station_name,
-    try_cast(json_extract(doc, '$.city.geo') AS DOUBLE[]) AS geo,
+    CASE WHEN json_type(doc, '$.city.geo') = 'ARRAY' THEN
+        [{json_number("entry", "$")} FOR entry IN json_extract(doc, '$.city.geo[*]')] END AS geo,
     {json_integer("doc", "$.time.v")} AS time_v, pm25,
     CASE WHEN json_type(doc, '$.iaqi') = 'OBJECT'
         THEN len(json_keys(doc, '$.iaqi'))::INTEGER END AS sensor_count,
@@ -146,9 +147,9 @@ def stream_lake_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = inputs.message_log(spark, data_dir).stream(HISTORICAL_TOPIC)
     quarantine = stores.message_quarantine_table(spark, f"{root}/quarantine")
     run(start_lake_replay(messages, lake_path, quarantine, Progress(spark, f"{root}/progress")))
-    appended = non_null(read_lake(spark, lake_path, REPLAYED_READING), "logged_at")
-    return appended.select(
-        F.expr("coalesce(city_name, '') AS city_name"),
+    lake = lake_table(spark, lake_path)
+    return lake.read_writes(lake.manifest(), after=1).select(
+        "city_name",
         poll_time(),
         "idx",
         "logged_at",
@@ -162,11 +163,34 @@ WITH {MESSAGES}, {FLAT_LAKE}
 SELECT city_name, "timestamp", idx, logged_at, station_name, aqi
 FROM messages ANTI JOIN flat_lake USING (city_name, "timestamp", idx)
 WHERE topic = 'air-quality-historical'
-    AND city_name IS NOT NULL AND "timestamp" IS NOT NULL AND idx IS NOT NULL
+    AND json_type(doc, '$.city_name') = 'VARCHAR' AND "timestamp" IS NOT NULL AND idx IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY city_name, "timestamp", idx ORDER BY logged_at, log_partition, log_offset) = 1"""
 
 
+def stream_serving_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync a stored lake, stream the historical topic into it, and sync only what is new."""
+    root = scratch_folder(spark, "current")
+    lake_path, table = f"{root}/lake", stores.serving_table(spark, f"{root}/serving")
+    syncing, ingesting = Progress(spark, f"{root}/syncing"), Progress(spark, f"{root}/ingesting")
+    messages = inputs.message_log(spark, data_dir).stream(HISTORICAL_TOPIC)
+    append_to_lake(without_empty_city(inputs.lake(spark, data_dir)), lake_path)
+    run(start_serving_sync(lake_path, table, syncing, interval=None))
+    run(start_history_ingest(messages, lake_path, ingesting, interval=None))
+    run(start_serving_sync(lake_path, table, syncing, interval=None))
+    return table.read()
+
+
+STREAM_SERVING_SYNC_SQL = f"""
+WITH {MESSAGES}, {FLAT_LAKE}
+SELECT * REPLACE (nullif(city_name, '') AS city_name) FROM flat_lake
+UNION ALL
+SELECT doc->>'$.fetch_timestamp', nullif(city_name, ''), idx, aqi, doc->>'$.dominentpol',
+    station_name, {json_number("doc", "$.city.geo[0]")}, {json_number("doc", "$.city.geo[1]")},
+    doc->>'$.city.url', doc->>'$.time.s', doc->>'$.time.iso', {", ".join(MEASURES)}, "timestamp"
+FROM messages WHERE topic = 'air-quality-historical'"""
+
+
 def all_layers_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every layer from empty stores, and report per city what ended up in them."""
     responses_path = dataset_path(data_dir, "feed_responses")

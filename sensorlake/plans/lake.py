@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.jobs.lake import city_history, compact_lake, folder_report, storage_report
+from sensorlake.jobs.lake import city_history, folder_report, rewrite_lake, storage_report
 from sensorlake.operators import lake_contents
 from sensorlake.plans import inputs
 from sensorlake.plans.shared_sql import FLAT_LAKE, json_integer, json_object
 from sensorlake.schemas import SENSOR_KEYS
 from sensorlake.session import scratch_folder
 from sensorlake.sources.datasets import dataset_path
-from sensorlake.sources.stores import compacted_lake
 
 _OUTLOOK_ENTRIES = f"""
 outlooks AS (
@@ -49,9 +48,9 @@ SELECT "timestamp", idx, station_name, aqi, pm25 FROM flat_lake WHERE city_name
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake into few files per city and day, and describe each new folder."""
-    target = compacted_lake(spark, scratch_folder(spark, "compacted"))
-    compact_lake(dataset_path(data_dir, "lake_readings"), target)
-    return folder_report(target)
+    lake_path = scratch_folder(spark, "compacted")
+    rewrite_lake(spark, dataset_path(data_dir, "lake_readings"), lake_path)
+    return folder_report(spark, lake_path)
 
 
 def sensor_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.jobs.exports import export_realtime_features
+from sensorlake.jobs.lookups import city_panel
 from sensorlake.jobs.retention import expire_readings
 from sensorlake.operators import hourly
 from sensorlake.operators.dashboards import recent_readings
@@ -73,6 +74,31 @@ SELECT city_name,
 FROM cities AS c"""
 
 
+def speed_city_lookup(
+    spark: SparkSession, data_dir: str, city: str = DASHBOARD_CITIES[0]
+) -> DataFrame:
+    """Run both realtime streams, and fetch one city's newest rows from the tables they leave."""
+    root = scratch_folder(spark, "lookup")
+    tables = speed.speed_tables(spark, root)
+    messages = inputs.realtime_stream(spark, data_dir)
+    run_together(*speed.speed_layer(messages, tables, f"{root}/progress"))
+    return city_panel(tables.latest_readings, tables.hourly_metrics, city)
+
+
+SPEED_CITY_LOOKUP_SQL = f"""
+WITH {MESSAGES}
+(SELECT 'latest_readings' AS source,
+    row_number() OVER (ORDER BY "timestamp" DESC, station_name)::INTEGER AS "position",
+    "timestamp", station_name, aqi, pm25
+FROM latest WHERE city_name = '{DASHBOARD_CITIES[0]}' ORDER BY "position" LIMIT 20)
+UNION ALL BY NAME
+(SELECT 'hourly_metrics' AS source,
+    row_number() OVER (ORDER BY window_start DESC)::INTEGER AS "position",
+    window_start AS "timestamp", avg(aqi) AS avg_aqi, max(aqi) AS max_aqi, count(*) AS record_count
+FROM realtime WHERE city_name = '{DASHBOARD_CITIES[0]}'
+GROUP BY window_start ORDER BY "position" LIMIT 5)"""
+
+
 def stream_late_data_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table of a live run in hourly batches, which drops messages for closed hours."""
     root = scratch_folder(spark, "late")

@@ -1,19 +1,29 @@
 """Jobs that fill, export and trim the serving stores."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.jobs import serving
 from sensorlake.jobs.exports import export_csv, load_export_lines
-from sensorlake.jobs.retention import apply_retention
+from sensorlake.jobs.retention import apply_retention, reclaim_storage, retained_stores
+from sensorlake.operators.hourly import hourly_metrics
+from sensorlake.operators.messages import flat_readings, keyed_readings
+from sensorlake.operators.shaping import time_value
 from sensorlake.plans import inputs
-from sensorlake.plans.shared_sql import FLAT_LAKE, HOURLY_COLUMNS
-from sensorlake.schemas import SERVING
+from sensorlake.plans.shared_sql import FLAT_LAKE, HOURLY_COLUMNS, MESSAGES
+from sensorlake.schemas import NUMBERED_SERVING, SERVING
 from sensorlake.session import scratch_folder
 from sensorlake.sources import stores
 from sensorlake.sources.datasets import read_dataset, spread
-from sensorlake.sources.tables import Table
+
+RETENTION_PERIODS = {
+    "lake": timedelta(days=7),
+    "serving": timedelta(days=30),
+    "latest_readings": timedelta(hours=24),
+    "hourly_metrics": timedelta(hours=24),
+}
 
 
 def serving_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +52,7 @@ def hourly_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the hourly table from the lake, and give it with each hour's number of aqi values."""
     table = stores.hourly_metrics_table(spark, scratch_folder(spark, "backfill"))
     serving.backfill_hourly_metrics(inputs.lake(spark, data_dir), table)
-    return table.read(bookkeeping=True).drop("run_no")
+    return table.read(bookkeeping=True).drop("run_no", "logged_at")
 
 
 HOURLY_METRICS_BACKFILL_SQL = f"""
@@ -85,9 +95,9 @@ def serving_retention(
     spark: SparkSession, data_dir: str, days: int = 30, as_of: datetime | None = None
 ) -> DataFrame:
     """Store the serving table without its old rows, and report what went and stayed per city."""
-    readings = inputs.serving(spark, data_dir)
-    retained = Table(spark, scratch_folder(spark, "retained"), readings.schema)
-    return apply_retention(readings, retained, days, as_of)
+    table = stores.serving_table(spark, scratch_folder(spark, "retained"), NUMBERED_SERVING)
+    table.replace(inputs.serving(spark, data_dir))
+    return apply_retention(table, days, as_of)
 
 
 SERVING_RETENTION_SQL = """
@@ -101,6 +111,44 @@ SELECT city_name, count(*) FILTER (WHERE NOT stays) AS removed,
 FROM aged GROUP BY city_name"""
 
 
+def storage_reclaim_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill four stores, apply their periods as of the log's last arrival, and free the storage."""
+    root, messages = scratch_folder(spark, "reclaim"), inputs.realtime_messages(spark, data_dir)
+    tables = retained_stores(spark, root)
+    tables["serving"] = stores.serving_table(spark, f"{root}/serving", NUMBERED_SERVING)
+    contents = {
+        "lake": inputs.lake(spark, data_dir),
+        "serving": inputs.serving(spark, data_dir),
+        "latest_readings": keyed_readings(messages),
+        "hourly_metrics": hourly_metrics(flat_readings(messages), logged_at=F.max("logged_at")),
+    }
+    for store, rows in contents.items():
+        tables[store].append(rows)
+    now = time_value(read_dataset(spark, data_dir, "message_log"), F.max("logged_at"))
+    return reclaim_storage(tables, now, RETENTION_PERIODS)
+
+
+# The columns of storage_reclaim_run that don't depend on the files.
+RECLAIMED_ROWS_SQL = f"""
+WITH {MESSAGES}, {FLAT_LAKE},
+clock AS (SELECT max(logged_at) AS now FROM message_log),
+judged (store, "time", expired) AS (
+    SELECT 'lake', "timestamp", "timestamp" < (FROM clock) - INTERVAL 7 DAY FROM flat_lake
+    UNION ALL
+    SELECT 'serving', "timestamp", "timestamp" < (FROM clock) - INTERVAL 30 DAY
+    FROM serving_readings
+    UNION ALL
+    SELECT 'latest_readings', "timestamp", logged_at <= (FROM clock) - INTERVAL 24 HOUR FROM latest
+    UNION ALL
+    SELECT 'hourly_metrics', window_start, max(logged_at) <= (FROM clock) - INTERVAL 24 HOUR
+    FROM realtime GROUP BY city_name, window_start
+)
+SELECT store, count(*) FILTER (expired) AS removed, count(judged.store) - removed AS kept,
+    min("time") FILTER (expired IS NOT TRUE) AS oldest_kept
+FROM unnest({list(RETENTION_PERIODS)}) AS stores(store) LEFT JOIN judged USING (store)
+GROUP BY store"""
+
+
 def serving_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the lake into a keyed copy of the serving table, and tell what happened to each key."""
     root = scratch_folder(spark, "merge")

@@ -1,20 +1,38 @@
 """How jobs tell their operator what they did."""
 
+import json
 import logging
+import re
+import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.session import shared_folder
+from sensorlake.sources.folders import Location
+
 LOG = logging.getLogger("sensorlake")
 
+REPORT_FOLDER_SETTING = "spark.sensorlake.reportFolder"
+
+
+def report(title: str, rows: DataFrame) -> list[dict]:
+    """Compute a summary of a row per city or so, file it, log it, and give its rows.
 
-def report(title: str, rows: DataFrame) -> None:
-    """Log a summary table line by line. It is computed only if the log level is INFO or finer."""
-    if LOG.isEnabledFor(logging.INFO):
-        LOG.info("%s:", title)
-        for line in as_lines(rows):
-            LOG.info("  %s", line)
+    The file has a JSON object per line and is named by time and title. It goes to the folder that
+    ``REPORT_FOLDER_SETTING`` names, or else to ``reports`` in the shared folder.
+    """
+    spark, lines = rows.sparkSession, list(as_lines(rows))
+    folder = spark.conf.get(REPORT_FOLDER_SETTING, None) or f"{shared_folder(spark)}/reports"
+    name = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}-{title}.jsonl"
+    name = re.sub(r"[^\w.]+", "-", name)
+    Location(spark, f"{folder}/{name}").create_file("".join(f"{line}\n" for line in lines))
+    LOG.info("%s:", title)
+    for line in lines:
+        LOG.info("  %s", line)
+    return [json.loads(line) for line in lines]
 
 
 def as_lines(rows: DataFrame) -> Iterator[str]:

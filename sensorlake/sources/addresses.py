@@ -22,6 +22,7 @@ from sensorlake.sources.tables import KeyedStore, KeyedTable, Store, Table
 
 HELP = """An address is a folder on any file system that Spark reads, or one of:
   kafka://host:9092?option=value          the message log
+  folder?files_per_batch=100              a log of files, whose backlog is taken in steps
   jdbc:postgresql://host/database#table   the serving table, the forecast table
   mongodb://host/database#collection      the measurement documents
   cassandra://host/keyspace#table         the realtime tables"""
@@ -35,7 +36,8 @@ def open_log(spark: SparkSession, address: str, from_start: bool = False) -> Mes
         start = "earliest" if from_start else "latest"
         servers, _, options = address.removeprefix("kafka://").partition("?")
         return KafkaLog(spark, servers, starting_offsets=start, options=dict(parse_qsl(options)))
-    return StoredLog(spark, address)
+    folder, _, files_per_batch = address.partition("?files_per_batch=")
+    return StoredLog(spark, folder, int(files_per_batch) if files_per_batch else None)
 
 
 def open_table(

@@ -101,6 +101,11 @@ class KeyedConnectorTable(ConnectorTable):
         """A database's table has the plain columns only, so ``bookkeeping`` adds none."""
         return super().read()
 
+    def read_city(self, city: str) -> DataFrame:
+        """The city is the partition key, so the connector asks only the nodes that hold it."""
+        rows = self.read()
+        return rows.where(rows["city_name"] == city)
+
     def create(self) -> None:
         """The database owns the table's definition; fail early if columns are missing from it."""
         self.read()

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# The folders that this process made. Nothing else is ever removed.
+_MADE_HERE: set[str] = set()
+
 
 class Location:
-    """A path on a Hadoop-compatible file system. It offers no way to delete."""
+    """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -22,6 +26,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def has_matches(self) -> bool:
+        """Whether anything exists that the path, taken as a glob pattern, stands for."""
+        return bool(self._files.globStatus(self._handle))
+
     def is_file(self) -> bool:
         return self._files.isFile(self._handle)
 
@@ -37,6 +45,33 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)
 
+    def new_folder(self, label: str) -> Location:
+        """A path below this folder that no other run uses, and that this run may remove again."""
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        _MADE_HERE.add(folder.path)
+        return folder
+
+    def publish(self, folder_name: str, file_name: str, text: str) -> bool:
+        """Let a folder with one small file appear at once; False if another writer came first."""
+        draft, target = self.new_folder("_draft"), self / folder_name
+        (draft / file_name).create_file(text)
+        moved = not target.exists() and self._files.rename(draft._handle, target._handle)
+        draft.remove_if_made_here()
+        if won := moved and (target / file_name).read_text() == text:
+            _MADE_HERE.add(target.path)
+        return won
+
+    def remove_if_made_here(self, only: str | None = None) -> None:
+        """Remove this folder, or ``only`` what a pattern matches in it, if this process made it."""
+        if self.path not in _MADE_HERE:
+            return
+        if only is None:
+            self._files.delete(self._handle, True)
+            _MADE_HERE.discard(self.path)
+            return
+        for entry in self._files.globStatus(self._handle.suffix(f"/{only}")) or ():
+            self._files.delete(entry.getPath(), True)
+
     def move_to(self, target: Location) -> None:
         if not self._files.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")

@@ -1,103 +1,79 @@
-"""The lake: nested readings as Parquet, with one folder per city.
+"""The lake: nested readings as Parquet, in a folder per city and, inside that, per poll day.
 
-A lake that a stream writes to carries Spark's commit log, and only the files listed there are
-read. Rows from any other writer, a batch job or a stream whose progress was reset, therefore go to
-a folder under ``additions``, which has city folders of its own and is read with the rest.
+A city's folder has a short, safe name made from its own; the exact name is stored in the rows.
+Plain Parquet files of nested readings can be read as a lake too, and imported into one.
 """
 
 import re
-from contextlib import AbstractContextManager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from sensorlake.schemas import NESTED_READING
-from sensorlake.session import cores, settings
-from sensorlake.sources.datasets import read_if_present, read_parquet
+from sensorlake.functions.times import parse_time_sql
+from sensorlake.schemas import NESTED_READING, TIMESTAMP, struct_of
+from sensorlake.sources.datasets import read_parquet
 from sensorlake.sources.folders import Location
+from sensorlake.sources.manifests import COMMITS
+from sensorlake.sources.tables import FILE_COLUMNS, GrowingTable
 
-_COMMIT_LOG = "_spark_metadata"
-_ADDITIONS = "additions"
-_USUAL_PIECE_MEGABYTES = 64
-_FILE_COLUMNS = ("_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
+_CITY_FOLDER = """if(city_name != '',
+    concat(regexp_replace(left(city_name, 32), '[^A-Za-z0-9]', '_'), '-', hex(xxhash64(city_name))),
+    'unnamed')"""
 
-# The characters that Spark writes as %XX in the name of a partition folder.
-_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+_PLAIN_ENTRY = re.compile(r"city_name=.*|.*\.parquet", re.DOTALL)
 
 
-def read_lake(
-    spark: SparkSession, path: str, schema: StructType = NESTED_READING, with_files: bool = False
-) -> DataFrame:
-    """The lake's rows; ``with_files`` adds each one's file_path, file_size and row_index."""
-    columns = [*schema.names, *(_FILE_COLUMNS if with_files else ())]
-    parts = [read_parquet(spark, root, schema).selectExpr(*columns) for root in _roots(spark, path)]
-    return reduce(DataFrame.unionByName, parts)
+def lake_table(spark: SparkSession, path: str) -> GrowingTable:
+    """The lake at ``path``. Rows that came from the log also keep their time of arrival."""
+    return GrowingTable(
+        spark,
+        path,
+        NESTED_READING,
+        time=parse_time_sql("fetch_timestamp"),
+        city_folder=_CITY_FOLDER,
+        bookkeeping=struct_of(logged_at=TIMESTAMP),
+    )
 
 
-def read_city(spark: SparkSession, path: str, city: str) -> DataFrame:
-    """One city's rows. No other city's folder is listed or opened."""
-    folder = "city_name=" + _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", city)
+def create_lake(spark: SparkSession, path: str) -> GrowingTable:
+    """The lake at ``path``, made if it is new, and ready to be written to."""
+    if _is_plain(spark, path):
+        raise ValueError(f"{path} holds plain files, which writing would hide; import them first")
+    Location(spark, f"{path}/{COMMITS}").make_folder()
+    return lake_table(spark, path)
 
-    def read(root: str) -> DataFrame:
-        if _has_commit_log(spark, root):
-            return read_parquet(spark, root, NESTED_READING).where(F.col("city_name") == city)
-        rows = read_if_present(spark, f"{root}/{folder}", NESTED_READING)
-        return rows.withColumn("city_name", F.lit(city))
 
-    return reduce(DataFrame.unionByName, map(read, _roots(spark, path)))
+def append_to_lake(readings: DataFrame, path: str) -> None:
+    create_lake(readings.sparkSession, path).append(readings)
 
 
-def append_to_lake(readings: DataFrame, path: str) -> None:
-    """Add nested readings in batch. A null or empty city name is read back as null."""
-    if _has_commit_log(readings.sparkSession, path):
-        path = f"{path}/{_ADDITIONS}/batch"
-    with splitting_large_cities(readings.sparkSession):
-        _by_city(readings).write.partitionBy("city_name").mode("append").parquet(path)
-
-
-def lake_writer(readings: DataFrame, path: str, run_no: int, resuming: bool) -> DataStreamWriter:
-    """An exactly-once sink for one run of a stream of nested readings.
-
-    It refuses the two starts in which Spark's file sink would lose rows without a word.
-    """
-    spark = readings.sparkSession
-    if not _has_commit_log(spark, path) and Location(spark, path).names():
-        raise ValueError(f"{path} was written in batch; streaming into it would hide its rows")
-    if run_no > 1:
-        Location(spark, f"{path}/{_COMMIT_LOG}").make_folder()
-        path = f"{path}/{_ADDITIONS}/run-{run_no}"
-    if not resuming and Location(spark, f"{path}/{_COMMIT_LOG}").names():
-        raise ValueError(f"{path} holds batches that this progress doesn't know; reset it first")
-    writer = _by_city(readings).writeStream.format("parquet")
-    return writer.partitionBy("city_name").option("path", path)
-
-
-def splitting_large_cities(spark: SparkSession) -> AbstractContextManager[None]:
-    """The settings under which to write to the lake, or to start a stream that does.
-
-    Spark cuts a large city into pieces of 64 MB. A small cluster's writes are often smaller than
-    that and would all wait for one task, so its pieces get a megabyte per core.
-    """
-    smaller = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{cores(spark)}m"}
-    return settings(spark, smaller if cores(spark) < _USUAL_PIECE_MEGABYTES else {})
-
-
-def _roots(spark: SparkSession, path: str) -> list[str]:
-    """The folders that hold city folders: the lake itself and its additions."""
-    lake = Location(spark, path)
-    if not lake.exists():
-        raise FileNotFoundError(f"there is no lake at {path}")
-    additions = lake / _ADDITIONS
-    return [lake.path, *(f"{additions.path}/{name}" for name in additions.names())]
+def read_lake(spark: SparkSession, path: str, with_files: bool = False) -> DataFrame:
+    """The lake's rows; ``with_files`` adds each one's file_path, file_size and row_index."""
+    _require(spark, path)
+    files = FILE_COLUMNS.names if with_files else []
+    if _is_plain(spark, path):
+        rows = read_parquet(spark, path, NESTED_READING)
+        return rows.select(*NESTED_READING.names, *[f"_metadata.{name}" for name in files])
+    lake = lake_table(spark, path)
+    return lake.versions().select(*NESTED_READING.names, *files) if files else lake.read()
+
 
+def read_city(spark: SparkSession, path: str, city: str) -> DataFrame:
+    """One city's rows. No other city's files are opened."""
+    _require(spark, path)
+    if _is_plain(spark, path):
+        return read_lake(spark, path).where(F.col("city_name") == city)
+    return lake_table(spark, path).read_city(city)
 
-def _has_commit_log(spark: SparkSession, root: str) -> bool:
-    return Location(spark, f"{root}/{_COMMIT_LOG}").exists()
+
+def _require(spark: SparkSession, path: str) -> None:
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"there is no lake at {path}")
 
 
-def _by_city(readings: DataFrame) -> DataFrame:
-    """Gather small cities into one file each, and split large ones over many tasks."""
-    return readings.hint("rebalance", "city_name")
+def _is_plain(spark: SparkSession, path: str) -> bool:
+    root = Location(spark, path)
+    if root.is_file():
+        return True
+    entries = () if (root / COMMITS).exists() else root.names_backwards()
+    return any(map(_PLAIN_ENTRY.fullmatch, entries))

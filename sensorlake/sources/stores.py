@@ -1,6 +1,7 @@
 """The definitions of the stored tables: columns, keys and file formats."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sensorlake.schemas import (
     ARRIVAL,
@@ -8,7 +9,6 @@ from sensorlake.schemas import (
     BAND_CHANGE,
     CITY_GAUGE,
     DATASETS,
-    DATE,
     DOCUMENT,
     FORECAST,
     HOUR_KEY,
@@ -19,29 +19,29 @@ from sensorlake.schemas import (
     LONG,
     MESSAGE,
     MESSAGE_KEY,
-    NESTED_READING,
     READING_KEY,
     REALTIME_KEY,
     SERVING,
     TEXT,
+    TIMESTAMP,
     struct_of,
 )
-from sensorlake.sources.tables import KeyedTable, Table
+from sensorlake.sources.tables import GrowingTable, KeyedTable, Table
 
-# How many upserts a table with a few rows per city takes before it compacts itself.
-_COMPACT_EVERY = 30
+# The realtime tables are written every few seconds, so cities share a few folders.
+_CITY_BUCKET = "pmod(xxhash64(city_name), 8)"
 
 
-def serving_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, SERVING)
+def serving_table(spark: SparkSession, path: str, schema: StructType = SERVING) -> GrowingTable:
+    return GrowingTable(spark, path, schema, time="timestamp")
 
 
 def keyed_serving_table(spark: SparkSession, path: str) -> KeyedTable:
     """A serving table that is merged into by key instead of being replaced."""
-    return KeyedTable(spark, path, SERVING, key=READING_KEY, grows_along="timestamp")
+    return KeyedTable(spark, path, SERVING, key=READING_KEY, time="timestamp")
 
 
-def stored_serving_table(spark: SparkSession, path: str) -> Table:
+def stored_serving_table(spark: SparkSession, path: str) -> GrowingTable:
     """The serving table at ``path``, whether it is replaced or merged into."""
     return KeyedTable.stored_at(spark, path) or serving_table(spark, path)
 
@@ -51,11 +51,6 @@ def document_collection(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, DOCUMENT, "json", write_options={"ignoreNullFields": "false"})
 
 
-def compacted_lake(spark: SparkSession, path: str) -> Table:
-    schema = struct_of(NESTED_READING, poll_date=DATE)
-    return Table(spark, path, schema, partition_by=("city_name", "poll_date"))
-
-
 def forecast_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, FORECAST)
 
@@ -69,36 +64,38 @@ def latest_readings_table(spark: SparkSession, path: str) -> KeyedTable:
         key=REALTIME_KEY,
         version=ARRIVAL_ORDER,
         bookkeeping=ARRIVAL,
-        grows_along="timestamp",
+        time="timestamp",
+        city_folder=_CITY_BUCKET,
     )
 
 
 def hourly_metrics_table(spark: SparkSession, path: str) -> KeyedTable:
     """Hourly city metrics; the last write of an hour stands.
 
-    ``aqi_count`` lets hours be rolled up, and ``run_no`` names the stream run that wrote an hour.
+    ``aqi_count`` lets hours be rolled up, ``run_no`` names the stream run that wrote an hour, and
+    ``logged_at`` is when its last message arrived.
     """
     return KeyedTable(
         spark,
         path,
         HOURLY_METRICS,
         key=HOUR_KEY,
-        bookkeeping=struct_of(aqi_count=LONG, run_no=INT),
-        compact_every=_COMPACT_EVERY,
+        bookkeeping=struct_of(aqi_count=LONG, run_no=INT, logged_at=TIMESTAMP),
+        time="window_start",
+        city_folder=_CITY_BUCKET,
     )
 
 
 def gauge_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, CITY_GAUGE, key=["city_name"], compact_every=_COMPACT_EVERY)
+    return KeyedTable(spark, path, CITY_GAUGE, key=["city_name"])
 
 
 def band_change_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, BAND_CHANGE, key=["idx", "changed_at"], grows_along="changed_at")
+    return KeyedTable(spark, path, BAND_CHANGE, key=["idx", "changed_at"], time="changed_at")
 
 
 def live_forecast_table(spark: SparkSession, path: str) -> KeyedTable:
-    key = ["city_name", "step"]
-    return KeyedTable(spark, path, LIVE_FORECAST, key=key, compact_every=_COMPACT_EVERY)
+    return KeyedTable(spark, path, LIVE_FORECAST, key=["city_name", "step"])
 
 
 def message_quarantine_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -117,7 +114,7 @@ def serving_quarantine_table(spark: SparkSession, path: str) -> Table:
 def save_side_output(rows: DataFrame, path: str) -> DataFrame:
     """Keep a job's side output, such as what it skipped, as the table at ``path``; gives it back.
 
-    The table shows the latest run; earlier runs stay in its superseded folders.
+    The table shows the latest run.
     """
     table = Table(rows.sparkSession, path, rows.schema)
     table.replace(rows)

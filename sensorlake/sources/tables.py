@@ -1,44 +1,56 @@
 """Stored tables on plain files, with all-or-nothing writes.
 
-Every write goes into a new numbered folder and counts only once its marker file exists::
+Every write goes into a new folder and counts only once a manifest lists it::
 
-    serving/00000001.0000-full/     superseded
-    serving/00000002.0000-full/     the newest complete contents ...
-    serving/00000003.0000-added/    ... and the rows added since
+    readings/commits/0000000007/manifest.json
+    readings/00000005-3f2a.../city_key=3/day=2025-03-01/part-....parquet
 
-A failed write therefore leaves the table as it was, and nothing is ever deleted under a reader.
-A table has one writer at a time; ``compact`` may run beside it.
+A failed write therefore leaves the table as it was, and a reader keeps the files that it opened.
 """
 
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.operators.ranking import newest
-from sensorlake.schemas import LONG, struct_of
-from sensorlake.session import settings, use_utc
+from sensorlake.schemas import LONG, TEXT, struct_of
+from sensorlake.session import cores, settings, use_utc
 from sensorlake.sources.datasets import no_rows
 from sensorlake.sources.folders import Location
+from sensorlake.sources.manifests import (
+    Commits,
+    Manifest,
+    Part,
+    on_days,
+    parts_per_day,
+    shared_days,
+    without,
+)
+
+UNDATED = "undated"
+FILE_COLUMNS = struct_of(file_path=TEXT, file_size=LONG, row_index=LONG)
 
-_WRITE_FOLDER = re.compile(r"(?P<number>\d{8})\.(?P<revision>\d{4})-(?:full|added)")
-_COMMITTED = "_COMMITTED"
 _DEFINITION = "_definition.json"
-
-# Spark's default, INT96, has no statistics, so a time filter could skip nothing in the files.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_USUAL_PIECE_MEGABYTES = 64
 
 Check = Callable[[DataFrame], None]
 
 
+class Mark(NamedTuple):
+    """How far a write takes its ``source`` in. It is stored with the write, in the same step."""
+
+    source: str
+    position: int
+
+
 class Store(Protocol):
     """What batch jobs need of a target, whether it is files or a database."""
 
@@ -54,6 +66,8 @@ class KeyedStore(Store, Protocol):
 
     def read(self, bookkeeping: bool = False) -> DataFrame: ...
 
+    def read_city(self, city: str) -> DataFrame: ...
+
     def create(self) -> None: ...
 
     def upsert(self, rows: DataFrame) -> None: ...
@@ -71,110 +85,268 @@ class Table:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
+    def manifest(self) -> Manifest:
+        return self._commits.latest()
+
     def exists(self) -> bool:
-        return bool(self.live_folders())
+        return self.last_write_no() > 0
+
+    def last_write_no(self) -> int:
+        return self.manifest().write_no
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written yet."""
-        return self._scan(self.live_folders())
+        use_utc(self.spark)
+        folders = self.live_folders()
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.format(self.format).schema(self.schema)
+        reader = reader.options(**self.read_options)
+        if not self.partition_by:
+            return reader.load(folders)
+        return reduce(DataFrame.unionByName, map(reader.load, folders)).select(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, self._next_number(), "added")
+    def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Add ``rows``, unless an earlier write has reached their ``mark`` already."""
+        self._add(rows, replaces=False, mark=mark)
 
-    def replace(self, rows: DataFrame, check: Check | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, check: Check | None = None, mark: Mark | None = None
+    ) -> None:
         """Make ``rows`` the whole table. ``check`` sees them as written, and raises to refuse."""
-        self._write(rows, self._next_number(), "full", check=check)
-
-    def compact(self, keep: Column | None = None) -> None:
-        """Fold all writes so far into one folder, leaving out rows that fail ``keep``.
-
-        The result is filed right after the last write it covers, so a later write still wins.
-        """
-        folders = self.live_folders()
-        if not folders:
-            return
-        number, _ = _place(folders[-1])
-        revision = 1 + max(rev for no, rev in map(_place, self._folders()) if no == number)
-        rows = self._current(folders)
-        self._write(rows if keep is None else rows.where(keep), number, "full", revision)
+        self._add(rows, replaces=True, check=check, mark=mark)
 
     def live_folders(self) -> list[str]:
-        """The folders whose files make up the table, oldest first."""
-        live = []
-        for folder in self._folders():
-            if Location(self.spark, f"{folder}/{_COMMITTED}").exists():
-                live.append(folder)
-                if folder.endswith("-full"):
-                    break
-        return live[::-1]
+        """The folders whose files make up the table."""
+        return [self._folder_of(part) for part in self.manifest().parts]
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader will open, for the owner of the storage to expire."""
-        live = self.live_folders()
-        return sorted(folder for folder in self._folders() if live and folder < live[0])
+        return self._commits.superseded()
+
+    def free_superseded(self) -> None:
+        """Remove the superseded files that this process wrote, without waiting for readers."""
+        self._commits.free(grace_seconds=0)
+
+    @property
+    def _commits(self) -> Commits:
+        return Commits(Location(self.spark, self.path))
+
+    def _folder_of(self, part: Part) -> str:
+        return f"{self.path.rstrip('/')}/{part.folder}"
+
+    def _add(
+        self, rows: DataFrame, replaces: bool, check: Check | None = None, mark: Mark | None = None
+    ) -> None:
+        """Writes are numbered without gaps, so one that another overtakes is made again."""
+        marks = dict([mark] if mark else [])
+
+        def add(manifest: Manifest, part: Part) -> Manifest | None:
+            if manifest.write_no + 1 != part.write_no:
+                return None
+            kept = Manifest(part.folder) if replaces or not manifest.write_no else manifest
+            parts = [*kept.parts, part] if part.days else kept.parts
+            return Manifest(kept.lineage, part.write_no, parts, {**kept.marks, **marks})
+
+        while True:
+            known = self.manifest()
+            if mark and not replaces and known.marks.get(mark.source, -1) >= mark.position:
+                return
+            if self._store(rows, known.write_no + 1, add, check):
+                return
+
+    def _store(
+        self,
+        rows: DataFrame,
+        write_no: int,
+        change: Callable[[Manifest, Part], Manifest | None],
+        check: Check | None = None,
+    ) -> bool:
+        """Write a new folder and commit the ``change`` that lists it; False if that is refused."""
+        folder = Location(self.spark, self.path).new_folder(f"{write_no:08d}")
+        try:
+            with settings(rows.sparkSession, _write_settings(self.spark)):
+                days = self._write_files(rows, folder.path, write_no)
+            if check:
+                reader = self.spark.read.schema(self.schema).options(**self.read_options)
+                check(reader.load(folder.path, self.format, recursiveFileLookup=True))
+        except Exception:
+            folder.remove_if_made_here()
+            raise
+        part = Part(folder.path.rpartition("/")[2], write_no, days)
+        committed = self._commits.commit(lambda manifest: change(manifest, part))
+        if not (committed and days):
+            folder.remove_if_made_here()
+        return committed
+
+    def _write_files(self, rows: DataFrame, folder: str, write_no: int) -> list[str]:
+        """Gives the days that were written."""
+        writer = rows.selectExpr(*self.schema.names).write.format(self.format)
+        writer.options(**self.write_options).partitionBy(*self.partition_by).save(folder)
+        return [UNDATED]
+
+
+@dataclass(frozen=True, kw_only=True)
+class GrowingTable(Table):
+    """A Parquet table that takes writes for years, in folders by city and day.
+
+    ``time`` is SQL for the time that decides a row's day, and ``city_folder`` is SQL over
+    ``city_name``. ``bookkeeping`` columns are stored, null if a write lacks them, but read only on
+    request. Every row also carries the ``write_no`` that stored it.
+
+    The table keeps its number of files down by itself. After every ``fold_every`` writes it merges
+    those, after every ``fold_every`` such folds it merges these, and so on; a day that has come to
+    rest is merged whole. A row is thus rewritten a few times, and an untouched day never.
+    """
+
+    time: str = "NULL"
+    city_folder: str = "'all'"
+    bookkeeping: StructType = field(default_factory=StructType)
+    fold_every: int = 16
+    rebalances: bool = True
+
+    @property
+    def day(self) -> Column:
+        """The name of a row's day: its UTC date, or ``UNDATED``."""
+        return F.expr(f"coalesce(string(date({self.time})), '{UNDATED}')")
+
+    def read(self, bookkeeping: bool = False) -> DataFrame:
+        extra = self.bookkeeping.names if bookkeeping else []
+        return self._current(self.manifest().parts).selectExpr(*self.schema.names, *extra)
+
+    def read_city(self, city: str) -> DataFrame:
+        """One city's rows. Only the folders that can hold it are listed and opened."""
+        named = f"SELECT string({self.city_folder}) FROM VALUES (:city) AS one(city_name)"
+        ((city_folder,),) = self.spark.sql(named, {"city": city}).collect()
+        rows = self._current(self.manifest().parts, city_folder)
+        return rows.where(F.col("city_name") == city).selectExpr(*self.schema.names)
+
+    def read_days(self, days: Collection[str]) -> DataFrame:
+        return self._current(on_days(self.manifest().parts, days)).selectExpr(*self.schema.names)
+
+    def read_writes(self, manifest: Manifest, after: int) -> DataFrame:
+        """The rows that a manifest's writes after number ``after`` stored, with all columns."""
+        newer = [part for part in manifest.parts if part.write_no > after]
+        return self._scan(newer).where(F.col("write_no") > after)
+
+    def versions(self) -> DataFrame:
+        """Every row of the live files, with its ``write_no`` and its ``FILE_COLUMNS``."""
+        if not (parts := self.manifest().parts):
+            return no_rows(self.spark, struct_of(self._stored_schema, FILE_COLUMNS))
+        return self._scan(parts).select("*", *[f"_metadata.{name}" for name in FILE_COLUMNS.names])
+
+    def stored_bytes(self) -> int:
+        """The size of all data files under the table's folder, superseded ones included."""
+        if not self.exists():
+            return 0
+        options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+        files = self.spark.read.load(self.path, "binaryFile", **options)
+        return files.agg(F.sum("length")).first()[0] or 0
+
+    def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        self._rewrite(self._due_for_folding())
+        super().append(rows, mark)
+
+    def compact(self) -> None:
+        """Merge the writes of every day that has several, after checking that no row is lost."""
+        parts = shared_days(self.manifest().parts)
+        if not self._rewrite(parts, check=same_count_as(self._current(parts))):
+            self.compact()
+
+    def remove(self, unwanted: Column, last_day: str | None = None) -> int:
+        """Take out the rows for which ``unwanted`` is true; gives how many there were.
+
+        Only days that lose a row are touched, and days after ``last_day`` are not even read.
+        """
+        parts = self.manifest().parts
+        if last_day:
+            parts = on_days(parts, {day for day in parts_per_day(parts) if day <= last_day})
+        losses = dict(self._current(parts).where(unwanted).groupBy(self.day).count().collect())
+        if self._rewrite(on_days(parts, losses), keep=~unwanted.eqNullSafe(True)):
+            return sum(losses.values())
+        return self.remove(unwanted, last_day)
 
     @property
     def _stored_schema(self) -> StructType:
-        return self.schema
+        return struct_of(self.schema, self.bookkeeping, write_no=LONG)
 
-    def _folders(self) -> Iterator[str]:
-        """The folders of all writes, finished or not, newest first."""
-        root = Location(self.spark, self.path)
-        names = filter(_WRITE_FOLDER.fullmatch, root.names_backwards())
-        return (f"{root.path}/{name}" for name in names)
+    def _due_for_folding(self) -> list[Part]:
+        manifest, span = self.manifest(), 1
+        while manifest.write_no and manifest.write_no % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        if span == 1:
+            return []
 
-    def _next_number(self) -> int:
-        return 1 + next((_place(folder)[0] for folder in self._folders()), 0)
+        def of_last(writes: int) -> list[Part]:
+            return [part for part in manifest.parts if part.write_no > manifest.write_no - writes]
 
-    def _current(self, folders: list[str]) -> DataFrame:
-        return self._scan(folders)
+        busy_days = parts_per_day(of_last(self.fold_every))
+        still_growing = on_days(without(manifest.parts, of_last(span)), busy_days)
+        return shared_days(without(manifest.parts, still_growing))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        use_utc(self.spark)
-        schema = self._stored_schema
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.format(self.format).schema(schema).options(**self.read_options)
-        if not self.partition_by:
-            return reader.load(folders)
-        return reduce(DataFrame.unionByName, map(reader.load, folders)).select(*schema.names)
+    def _rewrite(
+        self, parts: Sequence[Part], keep: Column | None = None, check: Check | None = None
+    ) -> bool:
+        """Swap ``parts`` for one folder of their rows; False if another job has changed them."""
 
-    def _write(
-        self,
-        rows: DataFrame,
-        number: int,
-        kind: str,
-        revision: int = 0,
-        check: Check | None = None,
+        def swap(manifest: Manifest, new: Part) -> Manifest | None:
+            if without(parts, manifest.parts):
+                return None
+            return replace(manifest, parts=without([*manifest.parts, new], parts))
+
+        if not parts:
+            return True
+        rows = self._current(parts) if keep is None else self._current(parts).where(keep)
+        return self._store(rows, max(part.write_no for part in parts), swap, check)
+
+    def _current(self, parts: Sequence[Part], city_folder: str | None = None) -> DataFrame:
+        return self._scan(parts, city_folder)
+
+    def _scan(self, parts: Sequence[Part], city_folder: str | None = None) -> DataFrame:
+        def path_of(part: Part) -> str:
+            if not part.is_whole_folder:
+                return f"{self._folder_of(part)}/{part.pattern(city_folder or '*')}"
+            return self._folder_of(part) + (f"/city_key={city_folder}" if city_folder else "")
+
+        use_utc(self.spark)
+        paths = list(map(path_of, parts))
+        if city_folder:
+            paths = [path for path in paths if Location(self.spark, path).has_matches()]
+        if not paths:
+            return no_rows(self.spark, self._stored_schema)
+        return self.spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _add(
+        self, rows: DataFrame, replaces: bool, check: Check | None = None, mark: Mark | None = None
     ) -> None:
-        folder = f"{self.path.rstrip('/')}/{number:08d}.{revision:04d}-{kind}"
-        writer = rows.selectExpr(*self._stored_schema.names).write.format(self.format)
-        with settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.options(**self.write_options).partitionBy(*self.partition_by).save(folder)
-        if check:
-            check(self._scan([folder]))
-        Location(self.spark, f"{folder}/{_COMMITTED}").create_file()
+        super()._add(rows.drop("write_no"), replaces, check, mark)
+
+    def _write_files(self, rows: DataFrame, folder: str, write_no: int) -> list[str]:
+        absent = {column.name: F.lit(None).cast(column.dataType) for column in self.bookkeeping}
+        absent["write_no"] = F.lit(write_no).cast("long")
+        rows = rows.withColumns({name: absent[name] for name in absent if name not in rows.columns})
+        folders = F.expr(f"string({self.city_folder}) AS city_key"), self.day.alias("day")
+        placed = rows.select(*self._stored_schema.names, *folders)
+        if self.rebalances:
+            # Gathers small folders into one file each, and splits large ones over many tasks.
+            placed = placed.hint("rebalance", "city_key", "day")
+        written = Observation()
+        observed = placed.observe(written, F.collect_set("day").alias("days"))
+        observed.write.partitionBy("city_key", "day").parquet(folder)
+        return sorted(written.get["days"])
 
 
 @dataclass(frozen=True, kw_only=True)
-class KeyedTable(Table):
-    """A table with one row per ``key``. An upsert costs as much as its own rows, no more.
+class KeyedTable(GrowingTable):
+    """A table with one row per ``key``, which must decide the row's day and city folder.
 
     Upserts add versions and readers take each key's greatest by the ``version`` columns, then by
     the order of the writes. Writing the same rows again thus changes nothing, which makes a
-    replayed micro-batch harmless. ``bookkeeping`` columns are stored, but read only on request.
-
-    A small table that is updated in place compacts itself once in ``compact_every`` upserts.
-    Rewriting a large one would stall its stream, so that is left to a job running beside it. A
-    large table names the key column that it ``grows_along`` instead: rows that lie before all
-    upserts on that column have a single version, and are read without a shuffle.
+    replayed micro-batch harmless. A day that lies in one folder is read without a shuffle.
     """
 
     key: Sequence[str]
     version: Sequence[str] = ()
-    bookkeeping: StructType = field(default_factory=StructType)
-    compact_every: int | None = None
-    grows_along: str | None = None
 
     @classmethod
     def stored_at(cls, spark: SparkSession, path: str) -> KeyedTable | None:
@@ -194,62 +366,49 @@ class KeyedTable(Table):
         elif stored._definition() != self._definition():
             raise ValueError(f"{self.path} holds a table with other columns or another key")
 
-    def read(self, bookkeeping: bool = False) -> DataFrame:
-        extra = self.bookkeeping.names if bookkeeping else []
-        return self._current(self.live_folders()).selectExpr(*self.schema.names, *extra)
-
-    def versions(self) -> DataFrame:
-        """Every version since the last compaction, with the ``write_no`` that stored it."""
-        return self._scan(self.live_folders())
-
-    def last_write_no(self) -> int:
-        return max((_place(folder)[0] for folder in self.live_folders()), default=0)
-
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``. Without ``version`` columns, they must hold each key at most once."""
-        number = self._write_versions(rows, "added")
-        if self.compact_every and number % self.compact_every == 0:
-            self.compact()
-
-    def append(self, rows: DataFrame) -> None:
-        self.upsert(rows)
-
-    def replace(self, rows: DataFrame, check: Check | None = None) -> None:
-        self._write_versions(rows, "full", check)
-
-    @property
-    def _stored_schema(self) -> StructType:
-        return struct_of(self.schema, self.bookkeeping, write_no=LONG)
+        self.append(rows)
 
     def _definition(self) -> str:
         schemas = {"schema": self.schema.jsonValue(), "bookkeeping": self.bookkeeping.jsonValue()}
-        keys = {"key": self.key, "version": self.version, "grows_along": self.grows_along}
-        return json.dumps(keys | schemas)
-
-    def _current(self, folders: list[str]) -> DataFrame:
-        """One write holds each key once, so only keys of later writes can have several rows."""
-        rows, order = self._scan(folders), [*self.version, "write_no"]
-        if len(folders) < 2:
-            return rows
-        if self.grows_along is None:
-            return newest(rows, self.key, order)
-        earliest_upsert = self._scan(folders[1:]).agg(F.min(self.grows_along)).scalar()
-        contested = F.col(self.grows_along) >= earliest_upsert
-        settled = rows.where(~contested.eqNullSafe(True))
-        return settled.unionByName(newest(rows.where(contested), self.key, order))
-
-    def _write_versions(self, rows: DataFrame, kind: str, check: Check | None = None) -> int:
-        if self.version:
-            rows = newest(rows, self.key, self.version)
-        number = self._next_number()
-        if number == 1:
+        layout = {"time": self.time, "city_folder": self.city_folder}
+        return json.dumps({"key": self.key, "version": self.version} | layout | schemas)
+
+    def _current(self, parts: Sequence[Part], city_folder: str | None = None) -> DataFrame:
+        """A folder holds each key once, so only a day in several folders can have it twice."""
+        if not (contested := shared_days(parts)):
+            return self._scan(parts, city_folder)
+        rows = newest(self._scan(contested, city_folder), self.key, [*self.version, "write_no"])
+        settled = without(parts, contested)
+        return rows.unionByName(self._scan(settled, city_folder)) if settled else rows
+
+    def _add(
+        self, rows: DataFrame, replaces: bool, check: Check | None = None, mark: Mark | None = None
+    ) -> None:
+        if not self.exists():
             self.create()
-        numbered = rows.withColumn("write_no", F.lit(number).cast("long"))
-        self._write(numbered, number, kind, check=check)
-        return number
-
-
-def _place(folder: str) -> tuple[int, int]:
-    """The write number and revision in a folder's name."""
-    parts = _WRITE_FOLDER.fullmatch(folder.rpartition("/")[2])
-    return int(parts["number"]), int(parts["revision"])
+        one_per_key = newest(rows, self.key, self.version) if self.version else rows
+        super()._add(one_per_key, replaces, check, mark)
+
+
+def same_count_as(source: DataFrame) -> Check:
+    def check(written: DataFrame) -> None:
+        if (before := source.count()) != (after := written.count()):
+            raise RuntimeError(f"compaction read {before} rows but wrote {after}")
+
+    return check
+
+
+def _write_settings(spark: SparkSession) -> dict[str, str]:
+    chosen = {
+        # Spark's default, INT96, has no statistics, so a time filter could skip nothing.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # A small write costs by its files, not its bytes, so it is shared among the cores too.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+    # Spark cuts a large folder into pieces of 64 MB. A small cluster's writes are often smaller
+    # than that and would all wait for one task, so its pieces get a megabyte per core.
+    if cores(spark) < _USUAL_PIECE_MEGABYTES:
+        chosen["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = f"{cores(spark)}m"
+    return chosen

@@ -3,27 +3,37 @@
 Every stage records its progress, so a run can be stopped anywhere and simply started again.
 """
 
+from collections.abc import Mapping
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.jobs.serving import sync_serving_table
+from sensorlake.jobs.retention import remove_expired, retained_stores
 from sensorlake.operators.status import speed_layer_counts
 from sensorlake.schemas import HISTORICAL_TOPIC, REALTIME_TOPIC
-from sensorlake.sources.lake import read_lake
 from sensorlake.sources.log import StoredLog
 from sensorlake.sources.stores import serving_table
-from sensorlake.streaming.ingest import LAKE_INTERVAL, start_history_ingest, start_publishing
+from sensorlake.streaming.ingest import (
+    LAKE_INTERVAL,
+    SERVING_INTERVAL,
+    after_commits,
+    start_history_ingest,
+    start_publishing,
+    start_serving_sync,
+)
 from sensorlake.streaming.runs import REALTIME_INTERVAL, Progress, Start, run_together
 from sensorlake.streaming.speed import SpeedTables, speed_layer, speed_tables
 
+RETENTION_INTERVAL = "1 hour"
+
 
 def run_all_layers(spark: SparkSession, responses_path: str, root: str) -> DataFrame:
     """Bring all stores under ``root`` up to date with the landed responses, and report per city."""
     run_together(_publisher(spark, responses_path, root, interval=None))
     run_together(*_subscribers(spark, root, interval=None, lake_interval=None))
-    serving = serving_table(spark, f"{root}/serving")
-    sync_serving_table(read_lake(spark, f"{root}/lake"), serving)
-    return _city_report(serving.read(), speed_tables(spark, root))
+    run_together(_serving_sync(spark, root, interval=None))
+    return _city_report(serving_table(spark, f"{root}/serving").read(), speed_tables(spark, root))
 
 
 def live_layers(
@@ -32,14 +42,40 @@ def live_layers(
     root: str,
     interval: str = REALTIME_INTERVAL,
     lake_interval: str = LAKE_INTERVAL,
+    serving_interval: str = SERVING_INTERVAL,
 ) -> list[Start]:
-    """The streams that carry on where ``run_all_layers`` ended, to be given to ``run_together``.
+    """The streams that carry on where ``run_all_layers`` ended, to be given to ``run_together``."""
+    return [
+        _publisher(spark, responses_path, root, interval),
+        *_subscribers(spark, root, interval, lake_interval),
+        _serving_sync(spark, root, serving_interval),
+    ]
+
+
+def live_retention(
+    spark: SparkSession,
+    root: str,
+    periods: Mapping[str, timedelta],
+    interval: str | None = RETENTION_INTERVAL,
+) -> Start:
+    """A stream that applies each store's period by the clock, for as long as the lake is written.
 
-    They keep the log, the lake and the realtime tables current. The serving table is synced by a
-    batch job on its own schedule.
+    Run beside the streams that write the stores, it is in the process that may free their files.
     """
-    publisher = _publisher(spark, responses_path, root, interval)
-    return [publisher, *_subscribers(spark, root, interval, lake_interval)]
+    tables = retained_stores(spark, root)
+
+    def expire() -> None:
+        for store, period in periods.items():
+            remove_expired(store, tables[store], datetime.now(UTC), period)
+
+    progress = Progress(spark, f"{root}/progress/retention")
+    return lambda: after_commits(tables["lake"], expire, progress, interval)
+
+
+def _serving_sync(spark: SparkSession, root: str, interval: str | None) -> Start:
+    table = serving_table(spark, f"{root}/serving")
+    progress = Progress(spark, f"{root}/progress/serving")
+    return lambda: start_serving_sync(f"{root}/lake", table, progress, interval)
 
 
 def _publisher(spark: SparkSession, responses_path: str, root: str, interval: str | None) -> Start:
@@ -59,7 +95,7 @@ def _subscribers(
 
 
 def _city_report(serving: DataFrame, speed: SpeedTables) -> DataFrame:
-    # Every response names a city, so a null here is an empty name that went through a lake folder.
+    # Every response names a city, so a null here is an empty name, which the lake stores so.
     cities = serving.groupBy(F.expr("coalesce(city_name, '') AS city_name")).agg(
         F.count("*").alias("records"), F.avg("aqi").alias("avg_aqi"), F.max("aqi").alias("max_aqi")
     )

@@ -1,6 +1,6 @@
-"""From landed responses to the log, and from the log's historical topic to the lake."""
+"""From landed responses to the log, from its historical topic to the lake, and on to serving."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,33 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.times import poll_time
 from sensorlake.jobs.quarantine import set_aside
+from sensorlake.jobs.serving import catch_up_serving_table
 from sensorlake.operators.feed import response_messages
-from sensorlake.operators.flatten import polled_on_days
 from sensorlake.operators.joins import never_broadcast
-from sensorlake.operators.messages import nested_readings, with_reason
+from sensorlake.operators.messages import nested_readings, with_lake_reason
 from sensorlake.operators.ranking import oldest
-from sensorlake.schemas import (
-    ARRIVAL_ORDER,
-    DATASETS,
-    NESTED_READING,
-    READING_KEY,
-    REJECTED_TOPIC,
-    TIMESTAMP,
-    TOPICS,
-    struct_of,
-)
+from sensorlake.schemas import ARRIVAL_ORDER, DATASETS, READING_KEY, REJECTED_TOPIC, TOPICS
 from sensorlake.session import cached
 from sensorlake.sources.datasets import read_parquet, spread, stream_parquet
-from sensorlake.sources.folders import Location
-from sensorlake.sources.lake import append_to_lake, lake_writer, read_lake, splitting_large_cities
+from sensorlake.sources.lake import create_lake
 from sensorlake.sources.log import MessageLog
-from sensorlake.sources.tables import KeyedStore
+from sensorlake.sources.manifests import COMMITS
+from sensorlake.sources.tables import GrowingTable, KeyedStore, Mark, Table
 from sensorlake.streaming.runs import Progress, each_batch, start
 
 LAKE_INTERVAL = "5 minutes"
-
-# A replayed row also keeps its arrival time, which readers of the plain lake schema never see.
-REPLAYED_READING = struct_of(NESTED_READING, logged_at=TIMESTAMP)
+SERVING_INTERVAL = "10 minutes"
 
 
 def start_publishing(
@@ -62,11 +51,39 @@ def start_publishing(
 def start_history_ingest(
     messages: DataFrame, lake_path: str, progress: Progress, interval: str | None = LAKE_INTERVAL
 ) -> StreamingQuery:
-    """Store every message exactly once as a nested row; an unreadable one gives a row of nulls."""
-    readings = nested_readings(messages).select(*NESTED_READING.names)
-    writer = lake_writer(readings, lake_path, progress.run_no, progress.has_offsets())
-    with splitting_large_cities(progress.spark):
-        return start(writer, progress, interval)
+    """Store every message exactly once as a nested row; an unreadable one gives a row of nulls.
+
+    An empty city name is stored as null. A batch's number is committed with its rows, so a replayed
+    batch adds nothing.
+    """
+    lake = create_lake(progress.spark, lake_path)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lake.append(batch, Mark(progress.stream_id(), batch_id))
+
+    readings = without_empty_city(nested_readings(messages))
+    stored = readings.select(*lake.schema.names, "logged_at")
+    return start(stored.writeStream.foreachBatch(store), progress, interval)
+
+
+def without_empty_city(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("city_name", F.expr("nullif(city_name, '')"))
+
+
+def start_serving_sync(
+    lake_path: str, table: Table, progress: Progress, interval: str | None = SERVING_INTERVAL
+) -> StreamingQuery:
+    """Keep the serving table current beside the ingest, reading each lake file once."""
+    lake = create_lake(progress.spark, lake_path)
+    return after_commits(lake, lambda: catch_up_serving_table(lake, table), progress, interval)
+
+
+def after_commits(
+    table: Table, act: Callable[[], None], progress: Progress, interval: str | None
+) -> StreamingQuery:
+    """A stream that calls ``act`` whenever ``table`` has changed, at most once per ``interval``."""
+    commits = progress.spark.readStream.text(f"{table.path.rstrip('/')}/{COMMITS}/[0-9]*")
+    return start(each_batch(commits, lambda _: act()), progress, interval)
 
 
 def start_lake_replay(
@@ -81,24 +98,21 @@ def start_lake_replay(
     The lake itself is the record of what was stored. There is no state to outgrow or expire, and
     neither a replayed batch nor a replay of the whole topic adds anything.
     """
+    lake = create_lake(progress.spark, lake_path)
 
     def store(batch: DataFrame) -> None:
         with cached(batch):
             set_aside(batch, quarantine)
-            _append_unseen(batch.where("reason IS NULL"), lake_path)
+            _append_unseen(batch.where("reason IS NULL"), lake)
 
-    Location(progress.spark, lake_path).make_folder()
-    judged = with_reason(nested_readings(messages), READING_KEY)
-    return start(each_batch(judged, store), progress, interval)
+    return start(each_batch(with_lake_reason(nested_readings(messages)), store), progress, interval)
 
 
-def _append_unseen(arrivals: DataFrame, lake_path: str) -> None:
-    first, last = arrivals.selectExpr("to_date(min(timestamp))", "to_date(max(timestamp))").first()
-    if first is None:
+def _append_unseen(arrivals: DataFrame, lake: GrowingTable) -> None:
+    """Only the days that the batch has readings of are read from the lake."""
+    days = {day for (day,) in arrivals.select(lake.day).distinct().collect()}
+    if not days:
         return
-    lake = polled_on_days(read_lake(arrivals.sparkSession, lake_path), first, last)
-    # A folder can't tell an empty city name from a null one, and only the empty one is a key.
-    stored = lake.select(F.expr("coalesce(city_name, '') AS city_name"), poll_time(), "idx")
+    stored = lake.read_days(days).select("city_name", poll_time(), "idx").distinct()
     firsts = oldest(arrivals, READING_KEY, ARRIVAL_ORDER)
-    unseen = firsts.join(never_broadcast(stored.distinct()), list(READING_KEY), "left_anti")
-    append_to_lake(unseen.select(*REPLAYED_READING.names), lake_path)
+    lake.append(firsts.join(never_broadcast(stored), list(READING_KEY), "left_anti"))

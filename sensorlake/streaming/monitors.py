@@ -1,10 +1,12 @@
 """Live views of the realtime topic: the city gauge, band changes and refreshed forecasts.
 
-Each carries a table from batch to batch and merges a batch into it with ordinary DataFrame steps.
+Each carries a keyed table from batch to batch, and writes only the keys that a batch changes.
 Per-key streaming state would send all of a city's messages to one task; these merges reduce them
 before the shuffle. Merging a batch twice gives the same table, so replays are harmless.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,31 +17,34 @@ from sensorlake.forecasting.windows import full_windows, last_readings
 from sensorlake.functions.bands import aqi_band
 from sensorlake.functions.times import clock_hour, plus_hours
 from sensorlake.operators.dashboards import city_gauges
-from sensorlake.operators.joins import broadcast_if_small, never_broadcast
+from sensorlake.operators.joins import broadcast_if_small
 from sensorlake.operators.messages import flat_readings, keyed_readings, last_arrivals
 from sensorlake.operators.neighbours import where_previous
 from sensorlake.operators.ranking import newest
 from sensorlake.operators.shaping import non_null
+from sensorlake.reporting import LOG
 from sensorlake.schemas import ARRIVAL_ORDER, INT, MEASURES, struct_of
-from sensorlake.session import cached
-from sensorlake.sources.tables import KeyedStore, Table
+from sensorlake.session import cached, materialize
+from sensorlake.sources.tables import KeyedStore, KeyedTable
 from sensorlake.streaming.runs import Progress, each_batch, start
 
+_RECENCY = ("timestamp", *ARRIVAL_ORDER)
+
 
 def start_city_gauge(
     messages: DataFrame, gauges: KeyedStore, progress: Progress, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each city's mean aqi, band and worst station as of its newest poll."""
     readings = keyed_readings(messages, measures=())
-    newest_polls = _carried_table(progress, readings.schema)
+    stations = _carried_table(progress, readings.schema, ["city_name", "station_name"], _RECENCY)
 
     def refresh(batch: DataFrame) -> None:
         with cached(batch):
-            known = batch.unionByName(newest_polls.read())
+            stations.upsert(batch)
+            known = materialize(_of_cities_in(batch, stations.read()))
             last_polls = known.groupBy("city_name").agg(F.max("timestamp").alias("timestamp"))
             current = known.join(broadcast_if_small(last_polls), last_polls.columns, "left_semi")
-            newest_polls.replace(last_arrivals(current))
-            gauges.upsert(_of_cities_in(batch, city_gauges(newest_polls.read())))
+            gauges.upsert(city_gauges(current))
 
     return start(each_batch(readings, refresh), progress, interval)
 
@@ -50,13 +55,14 @@ def start_band_changes(
     """Record an event whenever a station's aqi is in another band than at its previous poll.
 
     Inside a batch, readings are followed in poll order. Events are never taken back, so a reading
-    is ignored if an earlier batch already had the same or a later poll of its station.
+    is ignored if an earlier batch already had the same or a later poll of its station; a warning
+    counts those that came after a later one.
     """
     poll = ["idx", "timestamp"]
     readings = non_null(flat_readings(messages, measures=()), *poll, "aqi").select(
         *poll, "aqi", aqi_band().alias("band"), *ARRIVAL_ORDER
     )
-    last_polls = _carried_table(progress, readings.schema)
+    last_polls = _carried_table(progress, readings.schema, ["idx"], _RECENCY)
 
     def detect(batch: DataFrame) -> None:
         carried = last_polls.read()
@@ -64,10 +70,12 @@ def start_band_changes(
         with cached(batch):
             compared = batch.join(seen, "idx", "left")
             fresh = compared.where("seen_until IS NULL OR timestamp > seen_until")
+            if overtaken := compared.where("timestamp < seen_until").count():
+                LOG.warning("%d readings came after a later poll of their station", overtaken)
             known = fresh.drop("seen_until").unionByName(carried)
             # Events come first: a failure between the writes repeats them instead of losing them.
             events.upsert(_band_changes(newest(known, poll, ARRIVAL_ORDER)))
-            last_polls.replace(newest(known, ["idx"], ["timestamp", *ARRIVAL_ORDER]))
+            last_polls.upsert(fresh)
 
     return start(each_batch(readings, detect), progress, interval)
 
@@ -81,26 +89,32 @@ def start_forecast_refresh(
 ) -> StreamingQuery:
     """Replace the six-hour forecast of every city that a batch has readings for."""
     readings = keyed_readings(messages, MEASURES)
-    windows = _carried_table(progress, struct_of(readings.schema, position=INT, window_rows=INT))
+    numbered = struct_of(readings.schema, position=INT, window_rows=INT)
+    windows = _carried_table(progress, numbered, ["city_name", "position"])
 
     def refresh(batch: DataFrame) -> None:
         with cached(batch):
-            known = last_arrivals(batch.unionByName(windows.read().select(*batch.columns)))
-            windows.replace(last_readings(known, ["timestamp", "station_name"]))
-            steps = model.forecast(_of_cities_in(batch, full_windows(windows.read())))
+            earlier = _of_cities_in(batch, windows.read()).select(*batch.columns)
+            known = last_arrivals(batch.unionByName(earlier))
+            changed = materialize(last_readings(known, ["timestamp", "station_name"]))
+            windows.upsert(changed)
+            steps = model.forecast(full_windows(changed))
             forecasts.upsert(steps.withColumn("timestamp", plus_hours("last_polled", "step")))
 
     return start(each_batch(readings, refresh), progress, interval)
 
 
-def _carried_table(progress: Progress, schema: StructType) -> Table:
+def _carried_table(
+    progress: Progress, schema: StructType, key: Sequence[str], version: Sequence[str] = ()
+) -> KeyedTable:
     """It lives with the stream's offsets, so resetting the progress abandons it too."""
-    return Table(progress.spark, f"{progress.checkpoint}/carried", schema)
+    path = f"{progress.checkpoint}/carried"
+    return KeyedTable(progress.spark, path, schema, key=key, version=version)
 
 
-def _of_cities_in(batch: DataFrame, one_per_city: DataFrame) -> DataFrame:
+def _of_cities_in(batch: DataFrame, rows: DataFrame) -> DataFrame:
     changed = batch.select("city_name").distinct()
-    return one_per_city.join(never_broadcast(changed), "city_name", "left_semi")
+    return rows.join(broadcast_if_small(changed), "city_name", "left_semi")
 
 
 def _band_changes(polls: DataFrame) -> DataFrame:

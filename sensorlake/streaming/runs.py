@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable
 from contextlib import ExitStack
@@ -44,8 +45,9 @@ class Progress:
     def checkpoint(self) -> str:
         return f"{self.path}/run-{self.run_no}"
 
-    def has_offsets(self) -> bool:
-        return bool(Location(self.spark, f"{self.checkpoint}/offsets").names())
+    def stream_id(self) -> str:
+        """Names a started run for good: it outlives restarts, and no other run has it."""
+        return json.loads(Location(self.spark, f"{self.checkpoint}/metadata").read_text())["id"]
 
     def reset(self) -> int:
         """Abandon a stopped stream's offsets and state, not its tables; gives the new run_no."""

@@ -79,7 +79,8 @@ def start_hourly_metrics(
     A message for an hour that earlier batches closed is dropped, and closed hours leave the state.
     A backlog that is taken as one batch has no earlier batch, so nothing in it is late.
     """
-    hours = hourly_metrics(flat_readings(messages)).withColumn("run_no", F.lit(progress.run_no))
+    hours = hourly_metrics(flat_readings(messages), logged_at=F.max("logged_at"))
+    hours = hours.withColumn("run_no", F.lit(progress.run_no))
     table.create()
     with settings(progress.spark, _hourly_state_settings(progress.spark)):
         return start(each_batch(hours, table.upsert).outputMode("update"), progress, interval)

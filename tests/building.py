@@ -120,7 +120,11 @@ def failing(rows: DataFrame) -> DataFrame:
 
 def recorded(spark: SparkSession, path: Path) -> DataFrame:
     """What the latest run of a job recorded as its side output."""
-    return spark.read.parquet(str(max(path.glob("*-full"))))
+    return spark.read.parquet(str(max(path.glob("0*-*"))))
+
+
+def data_files(folder: Path | str) -> set[str]:
+    return set(map(str, Path(folder).rglob("*.parquet")))
 
 
 def records(rows: DataFrame) -> list[dict]:

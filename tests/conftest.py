@@ -1,14 +1,15 @@
+import json
 import logging
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from sensorlake.reporting import LOG
+from sensorlake.reporting import LOG, REPORT_FOLDER_SETTING
 from sensorlake.schemas import DATASETS
-from sensorlake.session import build_session
+from sensorlake.session import build_session, settings
 from sensorlake.streaming.runs import Progress
 from tests.awkward import awkward_datasets
 from tests.building import GrowingLog, write_datasets
@@ -36,6 +37,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample datasets at scales sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -66,6 +69,19 @@ def told(caplog) -> pytest.LogCaptureFixture:
     return caplog
 
 
+@pytest.fixture
+def reported(spark, tmp_path_factory) -> Iterator[Callable[[str], list[dict]]]:
+    """Gives the rows of the last report that was filed under a title."""
+    folder = tmp_path_factory.mktemp("reports")
+
+    def rows_of(title: str) -> list[dict]:
+        filed = max(folder.glob(f"*-{title.replace(' ', '-')}.jsonl"))
+        return list(map(json.loads, filed.read_text().splitlines()))
+
+    with settings(spark, {REPORT_FOLDER_SETTING: str(folder)}):
+        yield rows_of
+
+
 @pytest.fixture
 def log(spark, tmp_path) -> GrowingLog:
     return GrowingLog(spark, tmp_path / "log")

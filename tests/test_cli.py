@@ -25,7 +25,7 @@ def root(spark, tmp_path_factory) -> Path:
     landed = [response(no, reading(time=at(0, 10 * no), aqi=2 * no)) for no in range(POLLS)]
     landed += [response(98, reading("0417", None)), response(99, reading(), http_status=503)]
     write_rows(root / "responses" / "1.parquet", "feed_responses", landed)
-    command(root, "run-all --responses ~/responses --root ~ --once")
+    command(root, "run-all --responses ~/responses --root ~ --keep lake=99999d --once")
     return root
 
 
@@ -75,6 +75,10 @@ def test_from_an_export_to_published_forecasts(spark, cli, root):
     cli("append-scores --runs ~/runs.parquet --forecasts ~/issued --rejected ~/rejected")
     issued = stores.forecast_table(spark, f"{root}/issued").read()
     assert column(issued, "city") == ["A"] * 6 + ["B"] * 6
+    write_rows(root / "cities.parquet", "cities", [{"city_name": "A"}])
+    recurrent = "forecast-realtime --log ~/log --cities ~/cities.parquet --serving ~/serving"
+    with pytest.raises(ValueError, match="holds a ridge model"):
+        cli(f"{recurrent} --model ~/model --forecasts ~/issued --skipped ~/skipped")
 
     assert "window of A" in cli("export-window --serving ~/serving --output ~/window")
     shown = cli("forecast-files --files ~/window --model ~/model --output ~/out --invalid ~/bad")
@@ -89,15 +93,23 @@ def test_the_layers_run_one_by_one_and_are_looked_after(spark, cli, root):
     cli("replay-history --log ~/b/log --lake ~/b/lake --quarantine ~/b/q --progress ~/b/p/replay")
     assert f"with {POLLS + 1} rows" in cli("sync-serving --lake ~/b/lake --table ~/b/serving")
     assert '"removed":59,"kept":1' in cli("apply-retention --table ~/b/serving --days 0")
-    assert f"all of its {POLLS + 1} rows" in cli("compact-lake --lake ~/b/lake --output ~/b/small")
+    assert f"all of its {POLLS + 1} rows" in cli("import-lake --source ~/b/lake --lake ~/b/small")
+    cli("compact-lake --lake ~/b/small")
+    cli("follow-lake --lake ~/b/small --table ~/b/followed --progress ~/b/p/follow --once")
+    assert stores.serving_table(spark, f"{root}/b/followed").read().count() == POLLS + 1
+    reclaimed = cli("reclaim-storage --root ~/b --keep lake=1h --as-of 2025-03-01T02:00")
+    assert '"store":"lake","removed":7,"kept":54' in reclaimed
+    assert '"store":"serving","removed":0,"kept":1' in reclaimed
 
     tables = "--latest ~/b/latest --hourly ~/b/hourly --quarantine ~/b/q"
-    cli(f"speed-layer --log ~/b/log {tables} --progress ~/b/p/speed --once")
+    cli(f"speed-layer --log ~/b/log?files_per_batch=99 {tables} --progress ~/b/p/speed --once")
+    panel = cli("speed-lookup --city A --latest ~/b/latest --hourly ~/b/hourly --readings 3")
+    assert (panel.count("latest_readings"), panel.count("hourly_metrics")) == (3, 5)
     assert cli("reset-progress --progress ~/b/p/speed").count("as run 2") == 2
     cli("backfill-hours --lake ~/b/lake --hourly ~/b/hourly --since 2025-03-01")
     cli("compact-table --table ~/b/hourly")
     superseded = cli("list-superseded --tables ~/b/hourly ~/b/serving")
-    assert "hourly/00000002.0000-added" in superseded and "serving/00000001" in superseded
+    assert "hourly/00000002" in superseded and "serving/00000001" in superseded
     assert "serving/00000002" not in superseded
     cli("export-realtime --latest ~/b/latest --output ~/b/csv --skipped ~/b/skipped --hours 0")
     assert values(recorded(spark, root / "b/skipped")) == [("A", 1)]
@@ -128,6 +140,7 @@ def test_commands_on_datasets(spark, cli, root, awkward_dir):
         ("status --root ~ --elsewhere attic=~", "unknown store"),
         ("compact-table --table ~/nothing", "no keyed table"),
         ("sync-serving --lake ~/nothing --table ~/serving", "no lake"),
+        ("reclaim-storage --root ~ --keep attic=1d", "not STORE=PERIOD"),
         ("reset-progress --progress ~/nothing", "no stream"),
     ],
 )

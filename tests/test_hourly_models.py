@@ -36,12 +36,13 @@ def sample(samples) -> list[dict]:
     return pq.read_table(samples / "sf0.01" / "serving_readings.parquet").to_pylist()
 
 
-def test_the_backtest_beats_repeating_the_current_value(spark, sample, told):
+def test_the_backtest_beats_repeating_the_current_value(spark, sample, reported):
     tested = values(backtest_hourly_forecast(dataset(spark, "serving_readings", sample)))
     assert [row[:4] for row in tested] == examples(sample)[1]
     current, actual, predicted = np.array([row[2:] for row in tested]).T
     assert np.mean((predicted - actual) ** 2) < 0.9 * np.mean((current - actual) ** 2)
-    assert '"model"' in told.text and '"persistence"' in told.text
+    (errors,) = reported("mean squared error on the final day")
+    assert 0 < errors["model"] < errors["persistence"]
 
 
 def test_the_classifier_beats_the_share_of_red_hours(spark, sample):

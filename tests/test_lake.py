@@ -2,19 +2,30 @@
 
 from collections import Counter
 from pathlib import Path
-from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 
-from sensorlake.jobs.lake import city_history, compact_lake, folder_report, storage_report
-from sensorlake.schemas import NESTED_READING
-from sensorlake.sources.lake import append_to_lake, read_lake
-from sensorlake.sources.stores import compacted_lake, message_quarantine_table
+from sensorlake.jobs.lake import city_history, folder_report, rewrite_lake, storage_report
+from sensorlake.sources.lake import append_to_lake, lake_table, read_lake
+from sensorlake.sources.stores import message_quarantine_table
 from sensorlake.streaming.ingest import start_history_ingest, start_lake_replay
 from sensorlake.streaming.runs import Progress, run
 from tests.awkward import CITIES, UNREADABLE_TIMES
 from tests.brute_force import grouped
-from tests.building import at, column, dataset, forget_last_commit, reading, records, values
+from tests.building import (
+    at,
+    column,
+    dataset,
+    forget_last_commit,
+    reading,
+    records,
+    values,
+    write_rows,
+)
+
+# Made-up names that no file system, or not Spark, would take for a folder.
+UNFIT_FOR_FOLDERS = ["x" * 300, "x" * 301, "nul\x00", "__HIVE_DEFAULT_PARTITION__", "a._COPYING_"]
 
 
 @pytest.fixture(scope="module")
@@ -33,23 +44,23 @@ def lake(tmp_path) -> str:
 
 def test_the_storage_report_agrees_with_the_files(spark, awkward, stored):
     rows = Counter(row.get("city_name") or None for row in 2 * awkward["lake_readings"])
-    total = sum(file.stat().st_size for file in Path(stored).glob("*/*.parquet"))
+    total = sum(file.stat().st_size for file in Path(stored).rglob("*.parquet"))
     expected = set()
-    for folder in Path(stored).glob("city_name=*"):
-        city = unquote(folder.name.removeprefix("city_name="))
-        city = None if city == "__HIVE_DEFAULT_PARTITION__" else city
-        sizes = [file.stat().st_size for file in folder.glob("*.parquet")]
+    for folder in Path(stored).glob("*/city_key=*"):
+        files = list(Path(stored).glob(f"*/{folder.name}/*/*.parquet"))
+        (city,) = {name or None for name in pq.read_table(files)["city_name"].to_pylist()}
+        sizes = [file.stat().st_size for file in files]
         expected.add((city, rows[city], len(sizes), sum(sizes), total))
     assert set(values(storage_report(spark, stored))) == expected
     assert len(expected) == len(rows)
 
 
-@pytest.mark.parametrize("city", [*filter(None, CITIES), "Nowhere", "Marrow*"])
+@pytest.mark.parametrize("city", [*CITIES, "Nowhere", "Marrow*"])
 def test_a_lookup_opens_only_that_citys_folder(spark, awkward, stored, city):
     found = city_history(spark, stored, city)
     expected = [row["aqi"] for row in 2 * awkward["lake_readings"] if row.get("city_name") == city]
     assert Counter(column(found, "aqi")) == Counter(expected)
-    assert len({file.rpartition("/")[0] for file in found.inputFiles()}) == bool(expected)
+    assert len({file.split("/")[-3] for file in found.inputFiles()}) == bool(expected)
 
 
 def test_compaction_changes_no_row_and_leaves_one_file_per_folder(spark, awkward, stored, tmp_path):
@@ -57,9 +68,8 @@ def test_compaction_changes_no_row_and_leaves_one_file_per_folder(spark, awkward
         polled = row.get("fetch_timestamp")
         return row.get("city_name") or None, None if polled in UNREADABLE_TIMES else polled[:10]
 
-    target = compacted_lake(spark, str(tmp_path))
-    compact_lake(stored, target)
-    rewritten = target.read().select(*NESTED_READING.names)
+    rewrite_lake(spark, stored, str(tmp_path))
+    rewritten = read_lake(spark, str(tmp_path))
     assert Counter(map(str, records(rewritten))) == Counter(
         map(str, records(read_lake(spark, stored)))
     )
@@ -68,18 +78,37 @@ def test_compaction_changes_no_row_and_leaves_one_file_per_folder(spark, awkward
         aqi_sum = sum(row.get("aqi") or 0 for row in rows)
         sensors = sum(len(row.get("iaqi") or {}) for row in rows)
         expected.add((*folder, len(rows), aqi_sum, sensors, 1))
-    report = folder_report(target)
+    report = folder_report(spark, str(tmp_path))
     assert set(values(report.withColumn("poll_date", report.poll_date.cast("string")))) == expected
 
 
 def test_compaction_deals_copies_of_one_row_out_over_several_files(spark, lake, tmp_path):
     append_to_lake(dataset(spark, "lake_readings", [reading()] * 900 + [reading("B")] * 100), lake)
-    target = compacted_lake(spark, str(tmp_path / "compacted"))
-    compact_lake(lake, target, rows_per_file=100)
-    large, small = values(folder_report(target), "city_name", "row_count", "file_count")
+    target = str(tmp_path / "compacted")
+    rewrite_lake(spark, lake, target, rows_per_file=100)
+    large, small = values(folder_report(spark, target), "city_name", "row_count", "file_count")
     assert large[:2] == ("A", 900) and 3 < large[2] <= 9
     assert small == ("B", 100, 1)
-    assert city_history(spark, *target.live_folders(), "B").count() == 100
+    assert city_history(spark, target, "B").count() == 100
+
+
+def test_compacting_in_place_changes_no_answer(spark, lake):
+    for aqi in range(3):
+        append_to_lake(dataset(spark, "lake_readings", [reading(aqi=aqi), reading("B")]), lake)
+    for files in (3, 1):
+        report = values(storage_report(spark, lake), "city_name", "row_count", "file_count")
+        assert report == [("A", 3, files), ("B", 3, files)]
+        assert column(city_history(spark, lake, "A"), "aqi") == [0, 1, 2]
+        lake_table(spark, lake).compact()
+
+
+def test_any_name_and_any_year_is_stored_exactly(spark, log, lake, progress):
+    times = ["0001-01-01T00:00:00", "9999-12-31T23:59:59", "9999-12-31T23:59:59-05:00"]
+    log.add(*map(reading, UNFIT_FOR_FOLDERS), *[reading("", time=time) for time in times])
+    run(start_history_ingest(log.stream(), lake, progress, interval=None))
+    expected = [(None, 3), *[(name, 1) for name in sorted(UNFIT_FOR_FOLDERS)]]
+    assert values(storage_report(spark, lake), "city_name", "row_count") == expected
+    assert all(city_history(spark, lake, name).count() == 1 for name in UNFIT_FOR_FOLDERS)
 
 
 def test_every_message_is_stored_once_across_stops_crashes_and_resets(spark, log, lake, progress):
@@ -99,16 +128,32 @@ def test_every_message_is_stored_once_across_stops_crashes_and_resets(spark, log
     assert column(city_history(spark, lake, "B"), "aqi") == [2, 2]
 
 
-def test_a_stream_refuses_a_lake_in_which_it_would_lose_rows(spark, log, lake, progress, tmp_path):
-    log.add(reading())
-    run(start_history_ingest(log.stream(), lake, progress, interval=None))
-    with pytest.raises(ValueError, match="reset it first"):
-        start_history_ingest(log.stream(), lake, Progress(spark, str(tmp_path / "other")))
-
-    in_batch = str(tmp_path / "batch")
-    append_to_lake(dataset(spark, "lake_readings", [reading()]), in_batch)
-    with pytest.raises(ValueError, match="written in batch"):
-        start_history_ingest(log.stream(), in_batch, progress)
+def test_a_stream_adds_to_what_other_writers_stored(spark, log, lake, tmp_path):
+    log.add(reading(aqi=2))
+    append_to_lake(dataset(spark, "lake_readings", [reading(aqi=1)]), lake)
+    for name in ("one", "other"):
+        run(start_history_ingest(log.stream(), lake, Progress(spark, f"{tmp_path}/{name}"), None))
+    assert column(read_lake(spark, lake), "aqi") == [1, 2, 2]
+
+
+def test_plain_files_are_read_as_a_lake_but_never_hidden_by_a_stream(spark, log, lake, progress):
+    write_rows(Path(lake, "old.parquet"), "lake_readings", [reading(), reading("B")])
+    assert city_history(spark, lake, "B").count() == 1
+    with pytest.raises(ValueError, match="import them first"):
+        start_history_ingest(log.stream(), lake, progress)
+
+
+def test_a_replay_survives_stray_years_and_compares_names_exactly(spark, log, lake, progress):
+    stored = [reading(None, aqi=1), reading("", idx=2, aqi=2), reading("417", aqi=3)]
+    append_to_lake(dataset(spark, "lake_readings", stored), lake)
+    mistyped = [reading(city, idx=9) for city in (417, True, {"a": 1})]
+    stray = [reading(time=time, aqi=4) for time in ("0001-01-01T00:00:00", "9999-12-31T23:59:59")]
+    log.add(*mistyped, *stray, reading("", aqi=5), reading("", idx=2), reading("true", aqi=6))
+    log.add(*stray, reading("417"))
+    quarantine = message_quarantine_table(spark, f"{progress.path}-quarantine")
+    run(start_lake_replay(log.stream(), lake, quarantine, progress))
+    assert column(read_lake(spark, lake), "aqi") == [1, 2, 3, 4, 4, 5, 6]
+    assert column(quarantine.read(), "reason") == ["mistyped_city"] * 3
 
 
 def test_a_replay_adds_only_the_first_message_of_each_new_key(spark, log, lake, tmp_path):

@@ -125,12 +125,13 @@ def test_all_layers_take_only_new_responses_whether_rerun_or_live(spark, tmp_pat
 
     land(inbox, response(3, reading("0417", time=at(1), aqi=50)))
     with ExitStack() as stops:
-        for start in live_layers(spark, landed, root, lake_interval="0 seconds"):
+        for start in live_layers(spark, landed, root, *["0 seconds"] * 3):
             stream = start()
             stops.callback(stream.stop)
             stream.processAllAvailable()
     stores = Deployment(spark, root)
     assert column(stores.read("lake"), "aqi") == [10, 30, 50]
+    assert column(stores.read("serving"), "aqi") == [10, 30, 50]
     assert column(stores.read("latest_readings"), "aqi") == [30, 50]
     assert column(stores.read("hourly_metrics"), "avg_aqi") == [20.0, 50.0]
     assert not spark.streams.active

@@ -19,7 +19,8 @@ NEED_READINGS = [
     "window_file_forecast",
     "stream_forecast_refresh",
 ]
-OPEN = [name for name in QUERIES if name not in STATED + NEED_READINGS]
+ROW_PER_STORE = ["storage_reclaim_run"]
+OPEN = [name for name in QUERIES if name not in STATED + NEED_READINGS + ROW_PER_STORE]
 
 # The plans of large inputs: nothing is small enough to broadcast, and cities are cut into blocks.
 AS_IF_LARGE = {BROADCAST_LIMIT_SETTING: "-1", TASK_ROWS_SETTING: "200"}

@@ -7,11 +7,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from sensorlake.jobs import serving as jobs
+from sensorlake.jobs.reports import run_report
 from sensorlake.jobs.retention import apply_retention
 from sensorlake.operators.dashboards import aqi_trend, city_summary, document_summary, status_lines
+from sensorlake.plans import inputs
 from sensorlake.schemas import DOCUMENT
 from sensorlake.sources import stores
-from tests.building import at, column, dataset, failing, reading, serving, values
+from sensorlake.sources.deployment import Deployment
+from tests.building import at, column, dataset, failing, reading, serving, values, write_datasets
 
 
 @pytest.fixture
@@ -19,11 +22,11 @@ def lake(spark):
     return lambda *rows: dataset(spark, "lake_readings", list(rows))
 
 
-def test_a_sync_replaces_everything_or_nothing_and_reports_per_city(spark, lake, tmp_path, told):
+def test_a_sync_replaces_all_or_nothing_and_reports_per_city(spark, lake, tmp_path, reported):
     table = stores.serving_table(spark, str(tmp_path))
     jobs.sync_serving_table(lake(reading("Old")), table)
     assert jobs.sync_serving_table(lake(reading(), reading(), {}), table) == 3
-    assert '{"city_name":"A","count":2}' in told.text
+    assert [tuple(row.values()) for row in reported("rows per city")] == [("A", 2), (None, 1)]
     with pytest.raises(PySparkException):
         jobs.sync_serving_table(failing(lake(reading("New"))), table)
     assert column(table.read(), "city_name") == [None, "A", "A"]
@@ -39,6 +42,29 @@ def test_documents_spell_out_their_nulls_and_go_with_an_empty_lake(spark, lake,
     assert "the lake is empty" in told.text
 
 
+def test_both_syncs_take_sorted_and_repartitioned_files(spark, tmp_path, reported):
+    lake = inputs.lake(spark, write_datasets(tmp_path, lake_readings=[reading(), reading("B"), {}]))
+    table = stores.serving_table(spark, f"{tmp_path}/serving")
+    collection = stores.document_collection(spark, f"{tmp_path}/documents")
+    found = []
+    for rows in (lake, lake.orderBy("idx"), lake.repartition(7, "idx"), lake.hint("rebalance")):
+        assert jobs.sync_serving_table(rows, table) == jobs.sync_documents(rows, collection) == 3
+        found.append((values(table.read()), values(collection.read())))
+    assert found == [found[0]] * 4
+    assert [row["city_name"] for row in reported("documents per city")] == ["A", "B", None]
+    assert [list(row) for row in reported("sample document")] == [DOCUMENT.names]
+
+
+def test_panels_break_ties_by_content_whatever_the_order_of_the_files(spark, lake, tmp_path):
+    tied = [reading(idx=no // 2, aqi=no) for no in range(40)]
+    found = []
+    for order in (tied, tied[::-1]):
+        jobs.sync_serving_table(lake(*order), stores.serving_table(spark, f"{tmp_path}/serving"))
+        latest = run_report(Deployment(spark, str(tmp_path)), "latest_reading_per_city")
+        found += column(latest, "aqi")
+    assert found in ([38, 38], [39, 39])
+
+
 def test_a_backfill_replaces_its_own_hours_only(spark, lake, tmp_path):
     table = stores.hourly_metrics_table(spark, str(tmp_path))
     jobs.backfill_hourly_metrics(lake(reading(aqi=1), reading(time=at(1), aqi=2)), table)
@@ -63,7 +89,7 @@ def test_retention_keeps_the_cutoff_and_undated_rows_and_settles(spark, tmp_path
     times = [at(0, -0.001), at(0), at(72), None]
     table.replace(serving(spark, [{"timestamp": time} for time in times]))
     for removed in (1, 0):
-        outcome = apply_retention(table.read(), table, days=2, as_of=at(48))
+        outcome = apply_retention(table, days=2, as_of=at(48))
         assert values(outcome) == [("A", removed, 3, 1, at(0))]
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sensorlake.functions.times import instant
+from sensorlake.jobs.lookups import city_panel
 from sensorlake.jobs.retention import expire_readings
 from sensorlake.operators.messages import keyed_readings
 from sensorlake.streaming import speed
@@ -101,3 +102,20 @@ def test_writing_a_key_again_renews_its_time_to_live(log, tables):
     table.upsert(keyed_readings(log.stored.read()))
     assert values(expire_readings(table, instant(at(3)), hours_to_live=3)) == [("A", 1, 1, START)]
     assert values(table.versions(), "station_name", "aqi") == [("renewed", 2)]
+
+
+def test_a_city_is_looked_up_in_its_own_bucket_only(log, tables, tmp_path):
+    log.add(*[reading(city, time=at(hour), aqi=hour) for city in "ABCDEFGH" for hour in (1, 25)])
+    log.add(reading(time=at(25), aqi=35), reading(station="s0", time=at(25), aqi="-"))
+    run_together(*speed.speed_layer(log.stream(), tables, str(tmp_path / "progress")))
+    panel = city_panel(tables.latest_readings, tables.hourly_metrics, "A", readings=2)
+    assert values(panel) == [
+        ("hourly_metrics", 1, at(25), None, None, None, 30.0, 35, 3),
+        ("hourly_metrics", 2, at(1), None, None, None, 1.0, 1, 1),
+        ("latest_readings", 1, at(25), "s0", None, 4.0, None, None, None),
+        ("latest_readings", 2, at(25), "s1", 35, 4.0, None, None, None),
+    ]
+    opened = (panel.inputFiles(), tables.latest_readings.read().inputFiles())
+    own_buckets, all_buckets = ({file.split("/")[-3] for file in files} for files in opened)
+    assert len(own_buckets) == 1 < len(all_buckets)
+    assert city_panel(tables.latest_readings, tables.hourly_metrics, "Nowhere").isEmpty()

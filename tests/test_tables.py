@@ -1,6 +1,8 @@
 """Stored tables: all-or-nothing writes, upserts and compaction."""
 
+import shutil
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,10 +10,13 @@ from pyspark.sql import functions as F
 
 from sensorlake.schemas import INT, TEXT, struct_of
 from sensorlake.sources.datasets import small_table
-from sensorlake.sources.tables import KeyedTable, Table
-from tests.building import failing, values
+from sensorlake.sources.folders import Location
+from sensorlake.sources.tables import GrowingTable, KeyedTable, Mark, Table
+from tests.building import data_files, failing, values
+from tests.comparing import physical_plan
 
 SCHEMA = struct_of(name=TEXT, aqi=INT, sent=INT)
+BY_DAY_AND_NAME = {"time": "date_add(DATE'2025-03-01', sent)", "city_folder": "name"}
 
 
 @pytest.fixture
@@ -77,20 +82,20 @@ def test_a_greater_version_stands_even_if_it_was_written_first(keyed, rows):
     assert values(versioned.read()) == [("a", 2, 9)]
 
 
-def test_rows_before_all_upserts_are_read_as_they_are(keyed, rows):
-    growing = replace(keyed, key=["name", "sent"], grows_along="sent")
+def test_days_without_upserts_are_read_as_they_are(keyed, rows):
+    growing = replace(keyed, key=["name", "sent"], **BY_DAY_AND_NAME)
     history = [("a", 1, 0), ("a", 1, 5), ("a", 1, 9)]
     growing.replace(rows(*history))
     growing.upsert(rows())
-    assert values(growing.read()) == history
+    assert values(growing.read()) == history and "Exchange" not in physical_plan(growing.read())
     growing.upsert(rows(("a", 2, 5), ("b", 2, 7)))
     assert values(growing.read()) == [("a", 1, 0), ("a", 1, 9), ("a", 2, 5), ("b", 2, 7)]
 
 
-def test_compaction_filters_current_rows_and_brings_back_no_older_version(keyed, rows):
+def test_removal_judges_current_rows_and_brings_back_no_older_version(keyed, rows):
     keyed.upsert(rows(("a", 1, 0), ("b", 1, 0)))
     keyed.upsert(rows(("a", 99, 0)))
-    keyed.compact(keep=F.col("aqi") < 50)
+    assert keyed.remove(F.col("aqi") >= 50) == 1
     assert values(keyed.read()) == [("b", 1, 0)]
     assert (len(keyed.live_folders()), len(keyed.superseded_folders())) == (1, 2)
     keyed.upsert(rows(("b", 2, 0)))
@@ -98,7 +103,7 @@ def test_compaction_filters_current_rows_and_brings_back_no_older_version(keyed,
 
 
 def test_a_small_table_compacts_itself(keyed, rows):
-    small = replace(keyed, compact_every=3)
+    small = replace(keyed, fold_every=3)
     for aqi in range(4):
         small.upsert(rows(("a", aqi, 0), (f"new {aqi}", 0, 0)))
     assert len(small.live_folders()) == 2
@@ -111,3 +116,69 @@ def test_a_table_is_found_by_its_path_and_refuses_another_key(spark, keyed, rows
     assert values(KeyedTable.stored_at(spark, keyed.path).read()) == [("a", 1, 0)]
     with pytest.raises(ValueError, match="another key"):
         replace(keyed, key=["aqi"]).create()
+
+
+def test_folding_leaves_untouched_days_alone(keyed, rows):
+    growing = replace(keyed, key=["name", "sent"], fold_every=2, **BY_DAY_AND_NAME)
+    growing.upsert(rows(("a", 0, 0), ("b", 0, 0), ("a", 0, 1)))
+    first_day = {file for file in data_files(growing.path) if "2025-03-01" in file}
+    for aqi in range(1, 5):
+        growing.upsert(rows(("a", aqi, 1)))
+    growing.compact()
+    growing.free_superseded()
+    assert values(growing.read()) == [("a", 0, 0), ("a", 4, 1), ("b", 0, 0)]
+    assert len(data_files(growing.path) - first_day) == 1 and first_day < data_files(growing.path)
+    assert growing.superseded_folders() == []
+
+
+def test_hundreds_of_writes_cost_no_more_calls_each_than_the_first(spark, tmp_path, monkeypatch):
+    class WithoutData(GrowingTable):
+        """Goes through every commit and fold, but leaves out the Spark jobs."""
+
+        def _write_files(self, rows, folder, write_no):
+            return ["undated"]
+
+        def _scan(self, parts, city_folder=None):
+            return nothing
+
+    calls, nothing = [], spark.range(0)
+    opening = Location.__init__
+    monkeypatch.setattr(Location, "__init__", lambda *args: calls.append(args) or opening(*args))
+    monkeypatch.setattr("sensorlake.sources.tables._write_settings", lambda _: {})
+    table, costs = WithoutData(spark, str(tmp_path), SCHEMA), []
+    for _ in range(300):
+        calls.clear()
+        table.append(nothing)
+        costs.append(len(calls))
+    assert costs[-1] == costs[2] and max(costs) < 4 * costs[2]
+    calls.clear()
+    assert len(table.live_folders()) == 1 + 2 + 12 and len(calls) == 3
+    assert len(list((tmp_path / "commits").iterdir())) == 16
+
+
+def test_a_write_whose_mark_was_reached_adds_nothing(table, rows):
+    for aqi, mark in enumerate([Mark("x", 0), Mark("x", 0), Mark("y", 0), Mark("x", 1)]):
+        table.append(rows(("a", aqi, 0)), mark)
+    assert values(table.read(), "aqi") == [(0,), (2,), (3,)]
+
+
+def test_a_write_that_another_overtakes_is_made_again(table, rows):
+    def overtake_once(_):
+        if not table.exists():
+            table.append(rows(("quick", 1, 0)))
+
+    table.replace(rows(("slow", 2, 0)), check=overtake_once)
+    assert values(table.read()) == [("slow", 2, 0)] and table.last_write_no() == 2
+
+
+def test_only_files_that_this_process_wrote_are_ever_freed(spark, table, rows, tmp_path):
+    table.replace(rows(("a", 1, 0)))
+    inherited = Table(spark, str(shutil.copytree(table.path, tmp_path / "copy")), SCHEMA)
+    Path(inherited.path, "stranger.parquet").touch()
+    earlier, superseded = data_files(inherited.path), inherited.live_folders()
+    for aqi in (2, 3):
+        inherited.replace(rows(("a", aqi, 0)))
+    assert len(data_files(inherited.path) - earlier) == 2
+    inherited.free_superseded()
+    assert len(data_files(inherited.path) - earlier) == 1 and earlier < data_files(inherited.path)
+    assert inherited.superseded_folders() == superseded

@@ -16,10 +16,11 @@ from sensorlake.forecasting.model import Forecaster, fill_windows
 from sensorlake.forecasting.scaler import Scaler
 from sensorlake.forecasting.training import load_or_train, train_forecaster
 from sensorlake.jobs.features import fit_holdout_scaler
-from sensorlake.plans.forecasts import forecast_model_train
+from sensorlake.plans.forecasts import forecast_lstm_train, forecast_model_train, hourly_model_train
 from sensorlake.schemas import FEATURES, HORIZON, WINDOW
+from sensorlake.session import settings
 from tests.brute_force import aqi_sequences
-from tests.building import at, column, dataset, recorded, serving, values
+from tests.building import at, column, dataset, recorded, serving, values, write_datasets
 
 
 def waves(cities: str, hours: int) -> list[dict]:
@@ -52,6 +53,41 @@ def test_the_linear_model_beats_simple_guesses_on_the_sample_data(spark, samples
     assert_beats_simple_guesses(forecast_model_train(spark, str(samples / "sf0.01")), readings)
 
 
+def test_the_recurrent_model_beats_simple_guesses_on_the_sample_data(spark, samples, reported):
+    readings = pq.read_table(samples / "sf0.01" / "serving_readings.parquet").to_pylist()
+    validation = forecast_lstm_train(spark, str(samples / "sf0.01"))
+    assert_beats_simple_guesses(validation, readings)
+    _, _, actual, predicted = zip(*values(validation))
+    (filed,) = reported("validation error of the lstm model")
+    assert filed["mse"] == pytest.approx(np.mean(np.subtract(actual, predicted) ** 2))
+    assert filed["validation_sequences"] == len(actual)
+
+
+def test_the_recurrent_model_is_the_same_on_any_cluster(spark, tmp_path):
+    trained = []
+    for tasks in (2, 61):
+        sizes = ("spark.sql.shuffle.partitions", "spark.sql.execution.arrow.maxRecordsPerBatch")
+        with settings(spark, dict.fromkeys(sizes, str(tasks))):
+            readings = serving(spark, waves("ABCDEFGHIJKLMNOPQRST", hours=70)).repartition(tasks)
+            trained.append(train_forecaster(readings, str(tmp_path), "lstm", max_epochs=2).model)
+    few, many = (model.weights for model in trained)
+    assert all(np.array_equal(few[name], many[name]) for name in few)
+
+
+def test_the_hourly_model_beats_persistence_on_the_hours_that_were_observed(spark, tmp_path):
+    rows = [row for row in waves("AB", hours=230) if row.get("timestamp") != at(220)]
+    aqi = {(row.get("city_name"), row.get("timestamp")): row["aqi"] for row in rows}
+    found = values(hourly_model_train(spark, write_datasets(tmp_path, serving_readings=rows)))
+    model_errors, persistence_errors = [], []
+    for city, seq_no, actual, predicted in found:
+        last, *ahead = (aqi.get((city, at(seq_no + WINDOW - 2 + step))) for step in range(7))
+        assert actual == ahead
+        model_errors += [abs(one - guess) for one, guess in zip(actual, predicted) if one and last]
+        persistence_errors += [abs(one - last) for one in actual if one and last]
+    assert sum(row[2].count(None) for row in found) == 2 * HORIZON
+    assert np.mean(model_errors) < 0.2 * np.mean(persistence_errors)
+
+
 @pytest.mark.parametrize(("family", "options"), [("ridge", {}), ("lstm", {"max_epochs": 12})])
 def test_each_family_learns_a_daily_wave(spark, tmp_path, told, family, options):
     rows = waves("ABCD", hours=600)
