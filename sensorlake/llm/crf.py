@@ -43,7 +43,7 @@ class ChainModel:
 
 
 def fit_chain(
-    pages: Sequence[Sequence[Block]], steps: int = 80, rate: float = 0.3, penalty: float = 0.3
+    pages: Sequence[Sequence[Block]], steps: int = 150, rate: float = 0.3, penalty: float = 0.05
 ) -> ChainModel:
     """Maximize the labels' L2-penalized conditional likelihood with Adam.
 

@@ -33,6 +33,7 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 _LANDMARKS = frozenset(("article", "aside", "footer", "form", "header", "main", "nav"))
+_CONTAINERS = _LANDMARKS | {"div", "section", "td"}
 _HINT_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 
 _MARKUP = re.compile(
@@ -55,6 +56,8 @@ class _Element:
     ancestry: frozenset[str] = frozenset()
     nearest: tuple[str, ...] = ()
     is_main: bool = False
+    is_marked: bool = False
+    children: int = 0
     prose: int = 0
 
 
@@ -75,10 +78,11 @@ def leaf_blocks(page: str, known: Container[str] | None = None) -> list[Block]:
     for (text, linked, _), holder in zip(leaves, holders):
         holder.prose += len(text) - linked
     most_prose = max((holder.prose for holder in holders), default=0) or 1
+    all_prose = sum(len(text) - linked for text, linked, _ in leaves) or 1
     ancestries = {element.ancestry for _, _, element in leaves}
     landmarks = [f"in:{tag}" for tag in ("article", "main")]
     landmarks = [name for name in landmarks if any(name in found for found in ancestries)]
-    headline = next((at for at, leaf in enumerate(leaves) if leaf[2].tag == "h1"), 0)
+    headline = next((at for at, leaf in enumerate(leaves) if leaf[2].tag == "h1"), None)
 
     blocks = []
     for at, ((text, linked, element), holder) in enumerate(zip(leaves, holders)):
@@ -89,7 +93,11 @@ def leaf_blocks(page: str, known: Container[str] | None = None) -> list[Block]:
             f"prose:{4 * holder.prose // most_prose}",
             f"sentence:{text[-1] in '.!?。'}",
             f"copyright:{'©' in text}",
-            f"above_headline:{at < headline}",
+            f"above_headline:{headline is not None and at < headline}",
+            f"most_prose:{holder.prose == most_prose},marked:{bool(element.nearest)}",
+            f"most_prose:{holder.prose == most_prose},headline:{headline is not None}",
+            f"most_prose:{holder.prose == most_prose},landmarks:{bool(landmarks)}",
+            f"page_prose:{4 * holder.prose // all_prose}",
             *element.ancestry,
             *element.nearest,
             *[f"not_{name}" for name in landmarks if name not in element.ancestry],
@@ -99,9 +107,10 @@ def leaf_blocks(page: str, known: Container[str] | None = None) -> list[Block]:
 
 
 def _holder(element: _Element) -> _Element:
-    """The element that groups a leaf with its neighbours."""
-    is_container = element.tag in ("div", "td", "section") or element.tag in _LANDMARKS
-    return element if is_container else element.parent or element
+    """The element that groups a leaf with its neighbours: the nearest that has several children."""
+    while element.children < 2 and element.parent and not element.is_marked:
+        element = element.parent
+    return element
 
 
 class _Parser:
@@ -150,6 +159,7 @@ class _Parser:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 self._leaves.append((text, min(self._linked, len(text)), self._open))
+                self._open.children += 1
             self._parts, self._linked = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -165,13 +175,15 @@ class _Parser:
             marks += _hints(values)
             is_main = values[LABEL_ATTRIBUTE] == "1" if LABEL_ATTRIBUTE in values else is_main
         own = [f"in:{mark}" for mark in (tag, *marks)]
-        nearest = [f"nearest:{mark}" for mark in dict.fromkeys(marks)]
+        nearest = tuple(f"nearest:{mark}" for mark in dict.fromkeys(marks))
         if self._known is not None and marks:
             own = [name for name in own if name in self._known]
         ancestry = parent.ancestry
         if not ancestry.issuperset(own):
             ancestry = ancestry.union(own)
-        self._open = _Element(tag, parent, ancestry, tuple(nearest) or parent.nearest, is_main)
+        is_marked = bool(marks) and tag in _CONTAINERS
+        self._open = _Element(tag, parent, ancestry, nearest or parent.nearest, is_main, is_marked)
+        parent.children += 1
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
