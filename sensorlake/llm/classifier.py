@@ -28,7 +28,9 @@ from sensorlake.llm.arrays import (
     split_words,
 )
 from sensorlake.llm.columns import text_or_empty
+from sensorlake.llm.sampling import lowest_draws
 from sensorlake.operators.joins import never_broadcast
+from sensorlake.session import materialize
 from sensorlake.sources.datasets import small_table
 
 GOOD_FROM_SCORE = 0.3
@@ -158,15 +160,13 @@ def _sample_examples(documents: DataFrame, labels: DataFrame, training: Training
     texts = documents.select("doc_id", text_or_empty("text").alias("text"))
     texts = texts.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id", "text"))
     known = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
-    drawn = (
+    drawn = materialize(
         texts.select("draw", "doc_id", F.length("text").alias("characters"))
         .where(F.col("characters") <= training.max_characters)
         .distinct()
         .join(never_broadcast(known), "doc_id")
-        .orderBy("draw", "quality")
-        .limit(training.max_documents)
     )
-    rows = drawn.collect()
+    rows = lowest_draws(drawn, training.max_documents)
     totals = accumulate(row.characters for row in rows)
     rows = [row for row, total in zip(rows, totals) if total <= training.max_characters]
     chosen = F.broadcast(small_table(documents.sparkSession, rows, drawn.schema))

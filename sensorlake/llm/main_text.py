@@ -10,6 +10,7 @@ from sensorlake.llm.arrays import MEBIBYTE, map_texts
 from sensorlake.llm.columns import text_or_empty
 from sensorlake.llm.crf import ChainModel, fit_chain
 from sensorlake.llm.html_blocks import leaf_blocks
+from sensorlake.llm.sampling import lowest_draws
 
 _CHUNK_BYTES = 2 * MEBIBYTE
 
@@ -21,8 +22,8 @@ def train_extractor(labelled: DataFrame, max_pages: int = 1_000, html: str = "ht
     main text, and ``data-main="0"`` takes a part out again. The attribute is never a feature. Null
     and empty pages are ignored, and a model fitted to no page extracts nothing.
     """
-    pages = labelled.select(text_or_empty(html).alias("html")).where("html != ''").distinct()
-    sample = pages.orderBy(F.xxhash64("html"), "html").take(max_pages)
+    pages = labelled.select(text_or_empty(html).alias("html")).where("html != ''")
+    sample = lowest_draws(pages.withColumn("draw", F.xxhash64("html")), max_pages)
     return fit_chain([leaf_blocks(row.html) for row in sample])
 
 
