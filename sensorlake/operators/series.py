@@ -36,7 +36,7 @@ def ordered_series(
     Adds ``position``, from 1, and ``series_rows``, the city's number of rows. A null takes the
     city's previous value, else its next, else 0. City and timestamp must not be null.
 
-    The cities are counted first, and cut only if one of them is too long for a task. A caller that
+    The cities are counted first, and only those that are too long for a task are cut. A caller that
     has each one's ``count`` already can pass them as ``cities``.
     """
     order = ["timestamp", tie_break] if tie_break else ["timestamp"]
@@ -44,14 +44,16 @@ def ordered_series(
         cities = readings.groupBy("city_name").count()
     total, longest = cities.agg(F.sum("count"), F.max("count")).fillna(0).first()
     task_rows = _rows_per_task(readings.sparkSession, total)
-    if longest > task_rows:
-        blocks = _cut_into_blocks(readings, order, total, math.ceil(task_rows / _BLOCKS_PER_TASK))
-        return _order_blocks(blocks, order, fill)
-    so_far, whole = _city_frames(order)
-    return readings.withColumns(
-        {name: _nearest(name, name, so_far, whole) for name in fill}
-        | {"position": F.count("*").over(so_far), "series_rows": F.count("*").over(whole)}
+    if longest <= task_rows:
+        return _order_cities(readings, order, fill)
+    # Each of these fills a task by itself, so there are no more of them than tasks.
+    long_cities = dict(cities.where(f"count > {task_rows}").select("city_name", "count").collect())
+    is_long, block_rows = F.col("city_name").isin(*long_cities), task_rows / _BLOCKS_PER_TASK
+    blocks = _cut_into_blocks(
+        readings.where(is_long), order, sum(long_cities.values()), math.ceil(block_rows)
     )
+    short_cities = _order_cities(readings.where(~is_long), order, fill)
+    return short_cities.unionByName(_order_blocks(blocks, order, fill))
 
 
 def fill_short_series(rows: DataFrame, order: str, fill: Sequence[str]) -> DataFrame:
@@ -66,6 +68,14 @@ def _rows_per_task(spark: SparkSession, total: int) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(even_share)))
 
 
+def _order_cities(readings: DataFrame, order: list[str], fill: Sequence[str]) -> DataFrame:
+    so_far, whole = _city_frames(order)
+    return readings.withColumns(
+        {name: _nearest(name, name, so_far, whole) for name in fill}
+        | {"position": F.count("*").over(so_far), "series_rows": F.count("*").over(whole)}
+    )
+
+
 def _cut_into_blocks(
     readings: DataFrame, order: list[str], total: int, block_rows: int
 ) -> DataFrame:
