@@ -47,7 +47,8 @@ def response_messages(
 ) -> DataFrame:
     """A reading on each of ``topics`` per sound response; its values keep their JSON type.
 
-    Any other response goes to ``rejected_topic`` as it is, with its reason.
+    Any other response goes to ``rejected_topic`` as it is, with its reason. City and station stand
+    beside the payload too, so that messages can be told apart without parsing them.
     """
     sound = F.col("reason").isNull()
     as_text = F.when(sound, F.from_json("body", struct_of(data=_with_leaves(_DATA, TEXT))))
@@ -56,6 +57,8 @@ def response_messages(
     routed = compute_once(_judge(responses, _DATA), "as_text", as_text).select(
         "response_id",
         "station_uid",
+        "city_name",
+        F.col("as_text.data.city.name").alias("station_name"),
         F.when(sound, F.lit(list(topics))).otherwise(F.lit([rejected_topic])).alias("topic"),
         F.when(sound, reading).otherwise(rejection).alias("payload"),
     )

@@ -7,7 +7,6 @@ from sensorlake.functions.times import poll_time
 from sensorlake.jobs.quarantine import quarantine_messages, quarantine_responses
 from sensorlake.operators.feed import REQUIRED_KEYS, cycle_report
 from sensorlake.operators.log_health import arrival_delays, offset_report, reconcile_topics
-from sensorlake.operators.messages import flat_readings
 from sensorlake.operators.status import layer_status
 from sensorlake.plans import inputs
 from sensorlake.plans.shared_sql import FLAT_LAKE, MESSAGES, json_integer, json_number, json_object
@@ -48,8 +47,8 @@ def collect_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     log = StoredLog(spark, f"{root}/log")
     responses_path = dataset_path(data_dir, "feed_responses")
     run(start_publishing(responses_path, log, Progress(spark, f"{root}/progress")))
-    published = log.read().where(F.col("topic").isin(*TOPICS))
-    return flat_readings(published, measures=()).selectExpr(
+    published = log.read_labelled().where(F.col("topic").isin(*TOPICS))
+    return published.selectExpr(
         "log_offset AS response_id",
         "topic",
         "city_name",

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sensorlake.schemas import MESSAGE, TOPICS
+from sensorlake.schemas import MESSAGE, TEXT, TOPICS, struct_of
 from sensorlake.session import cores, use_utc
 from sensorlake.sources.datasets import read_parquet, spread, stream_parquet
 from sensorlake.sources.folders import Location
 
 _PLACE_IN_TOPIC = ("log_partition", "log_offset")
+_LABELS = struct_of(city_name=TEXT, station_name=TEXT)
 
 
 class MessageLog(Protocol):
@@ -27,7 +28,7 @@ class MessageLog(Protocol):
         """One topic's messages as they arrive."""
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A sink for a stream with the columns response_id, station_uid, topic and payload."""
+        """A sink for a stream of ``feed.response_messages``."""
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,10 @@ class StoredLog:
     def read(self) -> DataFrame:
         return spread(self._scan(), *_PLACE_IN_TOPIC)
 
+    def read_labelled(self) -> DataFrame:
+        """The messages with the city_name and station_name that ``writer`` stored beside them."""
+        return read_parquet(self.spark, self.path, struct_of(MESSAGE, _LABELS))
+
     def stream(self, topic: str) -> DataFrame:
         waiting = self._scan()
         messages = stream_parquet(self.spark, self.path, MESSAGE, self.files_per_batch)
@@ -55,6 +60,7 @@ class StoredLog:
             "response_id AS log_offset",
             "current_timestamp() AS logged_at",
             "CAST(payload AS binary) AS payload",
+            *_LABELS.names,
         )
         return logged.writeStream.format("parquet").partitionBy("topic").option("path", self.path)
 
