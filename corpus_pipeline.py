@@ -6,6 +6,8 @@ texts fail the quality rules; a later stage that is given them treats null as em
 are reduced to one with the near duplicates, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from sensorlake.llm.near_duplicates import drop_near_duplicates
 from sensorlake.llm.quality_rules import apply_rules, fit_references
 from sensorlake.llm.queries import quality_model, read_table, sequence_places
 from sensorlake.llm.secret_scan import redact_secrets, scan_secrets
-from sensorlake.session import scratch_folder
+from sensorlake.session import build_session, scratch_folder
+from sensorlake.sources.tables import Table
 
 _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -55,11 +58,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared folder and reread."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result under its name and rereading it.
+
+    ``folder`` defaults to a new one in the shared folder. Given that of an interrupted run, the
+    stages that it has finished are not repeated.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), folder or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        stored = Table(spark, f"{folder}/{name}", docs.schema)
+        if not stored.exists():
+            result = stage(spark, docs, sf_dir)
+            Table(spark, stored.path, result.schema).replace(result)
+        docs = spark.read.parquet(*stored.live_folders())
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.data, options.output)
+    pieces.selectExpr("count(DISTINCT sequence_id) AS sequences", "sum(length) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
