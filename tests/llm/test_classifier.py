@@ -7,6 +7,7 @@ import pytest
 
 from sensorlake.llm import queries
 from sensorlake.llm.classifier import Training, score_quality, train_classifier
+from sensorlake.llm.models import load_model, save_model
 from tests.building import values
 from tests.llm.corpus import documents, in_order, prose, table
 
@@ -71,5 +72,11 @@ def test_the_sample_keeps_to_its_bounds(corpus, labels, model, bound):
     assert 0 < touched[0] < 2000 < touched[1]
 
 
+def test_a_saved_model_scores_alike(spark, corpus, model, tmp_path):
+    save_model(spark, str(tmp_path), model)
+    reloaded = score_quality(corpus, load_model(spark, str(tmp_path)))
+    assert in_order(reloaded, "score") == in_order(score_quality(corpus, model), "score")
+
+
 def test_without_labels_every_score_is_a_half(spark, corpus_dir):
     assert set(in_order(queries.quality_scores(spark, corpus_dir), "score")) == {0.5}

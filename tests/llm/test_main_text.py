@@ -9,6 +9,7 @@ import pytest
 from sensorlake.llm.crf import ChainModel, fit_chain
 from sensorlake.llm.html_blocks import Block, leaf_blocks
 from sensorlake.llm.main_text import extract_main_text, train_extractor
+from sensorlake.llm.models import load_model, save_model
 from tests.llm.corpus import in_order, prose, table
 
 
@@ -61,6 +62,11 @@ def test_empty_huge_and_broken_pages(spark, model):
     assert found == ["", "", "", "", "", "\n\n".join(paragraphs)]
 
 
+def test_a_saved_model_comes_back_unchanged(spark, model, tmp_path):
+    save_model(spark, str(tmp_path), model)
+    assert load_model(spark, str(tmp_path)) == model
+
+
 def test_a_model_fitted_to_nothing_extracts_nothing(spark):
     untaught = train_extractor(pages(spark, []))
     assert extract_main_text(pages(spark, [page(0)[0]]), untaught).first().text == ""

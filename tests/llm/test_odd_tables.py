@@ -78,3 +78,11 @@ def test_executors_need_no_copy_of_the_package(tmp_path, word_ended):
     receive = "import pickle, sys; pickle.load(sys.stdin.buffer); exit('sensorlake' in sys.modules)"
     command = [sys.executable, "-I", "-c", receive]
     subprocess.run(command, input=cloudpickle.dumps(steps), cwd=tmp_path, check=True)
+
+
+@pytest.mark.parametrize("output", ["ids", "secrets", "kept"])
+def test_nested_columns_of_sorted_files_can_be_taken_apart_later(spark, adding, tmp_path, output):
+    nested = documents(spark, ["a"]).selectExpr("*", "struct('x' AS url, 2 AS size) AS page")
+    nested.write.parquet(f"{tmp_path}/nested")
+    rows = spark.read.parquet(f"{tmp_path}/nested").repartition(3, "lang").orderBy("doc_id")
+    assert values(adding[output](rows), "page.url", f"isnotnull({output})") == [("x", True)]
