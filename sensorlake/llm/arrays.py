@@ -131,6 +131,8 @@ def map_texts(
     """A column that ``step`` computes from whole texts, about ``chunk_bytes`` of them at a time."""
 
     def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # With one allocator, Arrow and NumPy reuse what the other has freed.
+        pa.set_memory_pool(pa.system_memory_pool())
         for texts in batches:
             yield from map(step, chunks(texts, pc.binary_length(texts), chunk_bytes))
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import MEBIBYTE, Ragged, chunks, map_texts
+from sensorlake.llm.columns import Workspace
 from sensorlake.llm.vocabulary import NO_MERGE, Merges, Vocabulary, every_other_of_runs
 
 _REPLAY_BYTES = 8 * MEBIBYTE
@@ -51,6 +52,21 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> Data
     return encoded.withColumn("decoded", F.arrow_udf(decode_batches, "binary")(ids))
 
 
+def encode_and_decode(
+    documents: DataFrame, vocabulary: Vocabulary, text: str = "text"
+) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python process per task instead of two."""
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts, replay_merges).to_arrow()
+        decoded = _decode(ids, vocabulary.token_bytes)
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    both = map_texts(round_trip, text, "ids array<int>, decoded binary", _REPLAY_BYTES)
+    work = Workspace(documents, both=both)
+    return work.result(work.rows, ids=F.col("both.ids"), decoded=F.col("both.decoded"))
+
+
 def _decode(lists: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
     ids = lists.flatten()
     known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes)))

@@ -32,8 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     vocabulary = read_rank_file(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    return bpe.encode_and_decode(read_table(spark, data_dir, "documents"), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256",
