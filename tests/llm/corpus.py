@@ -20,9 +20,9 @@ ODD_TEXTS = [
     "It's they're I'LL 'S  x's's",
     "two  spaces,   three;\n\n\nlines \n and\r\nCRLF.\nNext\tTab",
     "1234567 3.14 ½ ٣ x²",
-    "ÄÖÜ ß İstanbul ΟΔΟΣ é ́x Ёлка йод a≠",
-    "漢字かな 한글 \U0001f469‍\U0001f52c \U0010ffff ՘a \U00011de0",
-    "no break  x 　   \u0085 \x1c \x00 ﻿",
+    "ÄÖÜ ß İstanbul ΟΔΟΣ e\u0301 \u0301x Ёлка йод a=\u0338",
+    "漢字かな 한글 \U0001f469\u200d\U0001f52c \U0010ffff \u0558a \U00011de0",
+    "no\u00a0break \u00a0x \u3000 \u2028 \u0085 \x1c \x00 \ufeff",
     "a  <|endoftext|>  b<|startoftext|><|ENDOFTEXT|> <|endof",
     "aaaaaaaaaaaaaaaaaaaaaaaaa ----------------- abababababab",
     " " * 3001 + "=" * 5000,

@@ -80,8 +80,8 @@ def test_a_model_fitted_to_nothing_extracts_nothing(spark):
         ('<title>t</title><script>x="</p>"</script><style>p{}</STYLE >a<!-- <p>b -->c', ["ac"]),
         ('<div title="a>b">x<div>y</div>z</span></div></div>', ["x", "y", "z"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e", list("abcde")),
-        ('﻿<!DOCTYPE html>cut <a href="x', ["cut"]),
-        (f"&#{'9' * 5000}; &#{'0' * 5000}65;", ["� A"]),
+        ('\ufeff<!DOCTYPE html>cut <a href="x', ["cut"]),
+        (f"&#{'9' * 5000}; &#{'0' * 5000}65;", ["\ufffd A"]),
     ],
     ids=["spacing", "references", "unshown", "nesting", "implied ends", "cut", "long numbers"],
 )

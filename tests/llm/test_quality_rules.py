@@ -47,7 +47,7 @@ def references(spark):
 
 def test_counts_are_those_of_plain_python(spark, texts, references):
     random = Random(0)
-    pieces = ["a ", "b ", "ab ", "a\n", "\n", " \r\n", "#<\U0001f600\t", "b\v", " "]
+    pieces = ["a ", "b ", "ab ", "a\n", "\n", " \r\n", "#<\U0001f600\t", "b\v", "\u00a0"]
     corpus = ["".join(random.choices(pieces[: 2 + no % 8], k=no)) for no in range(150)]
     corpus += [*texts, "la " * 30_000]
     corpus += [f"a b c d e {prose(0, words)} a b c d e" for words in (39, 40)]

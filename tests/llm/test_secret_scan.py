@@ -14,7 +14,7 @@ from tests.llm.corpus import documents, in_order
 
 ASSIGN = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = {"assign": (ASSIGN, 6), "access": ("(AKIA[A-Z0-9]+)", 20), "hex": ("([0-9a-f]+)", 24)}
-FRAGMENTS = ["token", "API_KEY", "Passwd", "toKen", "=", ": ", '"', " ", "\n", "\U0001f511"]
+FRAGMENTS = ["token", "API_KEY", "Passwd", "to\u212aen", "=", ": ", '"', " ", "\n", "\U0001f511"]
 FRAGMENTS += ["AKIA", "MADE0UP1", "0123456789ab", "x", "é", "secret=", "token:"]
 
 
