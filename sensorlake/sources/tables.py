@@ -16,7 +16,7 @@ from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -330,10 +330,9 @@ class GrowingTable(Table):
         if self.rebalances:
             # Gathers small folders into one file each, and splits large ones over many tasks.
             placed = placed.hint("rebalance", "city_key", "day")
-        written = Observation()
-        observed = placed.observe(written, F.collect_set("day").alias("days"))
-        observed.write.partitionBy("city_key", "day").parquet(folder)
-        return sorted(written.get["days"])
+        placed.write.partitionBy("city_key", "day").parquet(folder)
+        written = Location(self.spark, f"{folder}/city_key=*").names()
+        return sorted({name.removeprefix("day=") for name in written})
 
 
 @dataclass(frozen=True, kw_only=True)

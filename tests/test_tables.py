@@ -1,6 +1,7 @@
 """Stored tables: all-or-nothing writes, upserts and compaction."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -182,3 +183,25 @@ def test_only_files_that_this_process_wrote_are_ever_freed(spark, table, rows, t
     inherited.free_superseded()
     assert len(data_files(inherited.path) - earlier) == 1 and earlier < data_files(inherited.path)
     assert inherited.superseded_folders() == superseded
+
+
+def test_superseded_files_go_by_themselves_once_readers_had_their_time(table, rows, monkeypatch):
+    monkeypatch.setattr("sensorlake.sources.manifests.READER_GRACE_SECONDS", 0)
+    for aqi in range(3):
+        table.replace(rows(("a", aqi, 0)))
+    assert len(data_files(table.path)) == 1 and values(table.read()) == [("a", 2, 0)]
+
+
+def test_compaction_and_removal_can_run_beside_upserts(keyed, rows):
+    growing = replace(keyed, key=["name", "sent"], fold_every=2, **BY_DAY_AND_NAME)
+    growing.upsert(rows(("old", -1, 0), ("a", 0, 0)))
+    growing.upsert(rows(("a", 1, 0)))
+
+    def stream() -> None:
+        for aqi in (2, 3, 4):
+            growing.upsert(rows(("a", aqi, 0), ("b", aqi, aqi)))
+
+    with ThreadPoolExecutor() as threads:
+        jobs = (stream, growing.compact, lambda: growing.remove(F.col("aqi") < 0))
+        assert list(threads.map(lambda job: job(), jobs)) == [None, None, 1]
+    assert values(growing.read()) == [("a", 4, 0), ("b", 2, 2), ("b", 3, 3), ("b", 4, 4)]
