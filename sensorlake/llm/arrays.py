@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import Iterator, NamedTuple
 
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.columns import text_or_empty
@@ -23,6 +24,8 @@ _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 # What a row weighs in a chunk besides its text, so that a chunk of short texts is bounded too.
 _ROW_BYTES = 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Ragged(NamedTuple):
     """Rows of different lengths: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
@@ -119,12 +122,22 @@ def split_words(texts: pa.Array, lower: bool) -> tuple[pa.Array, Ragged]:
 
 
 def chunks(rows: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
-    """Consecutive slices that exceed the size ``limit`` by one row at most. No row is cut."""
-    chunk_of_row = running_totals(sizes.to_numpy() + _ROW_BYTES)[:-1] // limit
+    """Consecutive, even slices that exceed the size ``limit`` by one row at most."""
+    ends = running_totals(sizes.to_numpy() + _ROW_BYTES)
+    chunk_of_row = ends[:-1] * math.ceil(ends[-1] / limit) // max(ends[-1], 1)
     _, starts, counts = np.unique(chunk_of_row, return_index=True, return_counts=True)
     return map(rows.slice, starts, counts)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand Python 5 MB of rows at a time instead of 64.
+
+    An executor holds a batch several times over, outside its heap, and never gives that back.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "5m")
+
+
 def map_texts(
     step: Callable[[pa.Array], pa.Array], text: Column | str, returns: str, chunk_bytes: int
 ) -> Column:
@@ -135,5 +148,7 @@ def map_texts(
         pa.set_memory_pool(pa.system_memory_pool())
         for texts in batches:
             yield from map(step, chunks(texts, pc.binary_length(texts), chunk_bytes))
+        pa.system_memory_pool().release_unused()
 
+    keep_batches_small(SparkSession.active())
     return F.arrow_udf(by_chunk, returns)(text_or_empty(text))

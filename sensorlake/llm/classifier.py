@@ -179,9 +179,15 @@ def _sample_examples(documents: DataFrame, labels: DataFrame, training: Training
         .select("draw", "quality", packed.alias("packed"))
         .select("draw", "quality", "packed.*")
     )
+    fetched = examples.toArrow()
+    order = pc.sort_indices(fetched, [("draw", "ascending"), ("quality", "ascending")])
     return [
-        _Example(np.frombuffer(features, np.int32), np.frombuffer(shares, np.float32), int(label))
-        for _, label, features, shares in sorted(examples.collect())
+        _Example(
+            np.frombuffer(fetched["features"][row].as_buffer(), np.int32),
+            np.frombuffer(fetched["shares"][row].as_buffer(), np.float32),
+            int(fetched["quality"][row].as_py()),
+        )
+        for row in order.to_pylist()
     ]
 
 

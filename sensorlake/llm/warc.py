@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sensorlake.llm.arrays import MEBIBYTE
+from sensorlake.llm.arrays import MEBIBYTE, keep_batches_small
 from sensorlake.llm.columns import text_or_empty
 from sensorlake.operators.joins import broadcast_if_small
 from sensorlake.session import materialize
@@ -66,6 +66,7 @@ def write_archives(
     and control characters of a url are percent-encoded. A row without page_id is always a response.
     Repeated rows give repeated records, other columns are ignored, and no rows give no records.
     """
+    keep_batches_small(pages.sparkSession)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select("page_id", "url", text_or_empty("html").cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
