@@ -41,6 +41,9 @@ FILE_COLUMNS = struct_of(file_path=TEXT, file_size=LONG, row_index=LONG)
 _DEFINITION = "_definition.json"
 _USUAL_PIECE_MEGABYTES = 64
 
+# By default Spark starts a task for every folder that it lists.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 Check = Callable[[DataFrame], None]
 
 
@@ -314,7 +317,9 @@ class GrowingTable(Table):
             paths = [path for path in paths if Location(self.spark, path).has_matches()]
         if not paths:
             return no_rows(self.spark, self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self._stored_schema)
+        with settings(self.spark, {_LISTING_TASKS: str(cores(self.spark))}):
+            return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _add(
         self, rows: DataFrame, replaces: bool, check: Check | None = None, mark: Mark | None = None
