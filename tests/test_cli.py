@@ -97,9 +97,6 @@ def test_the_layers_run_one_by_one_and_are_looked_after(spark, cli, root):
     cli("compact-lake --lake ~/b/small")
     cli("follow-lake --lake ~/b/small --table ~/b/followed --progress ~/b/p/follow --once")
     assert stores.serving_table(spark, f"{root}/b/followed").read().count() == POLLS + 1
-    reclaimed = cli("reclaim-storage --root ~/b --keep lake=1h --as-of 2025-03-01T02:00")
-    assert '"store":"lake","removed":7,"kept":54' in reclaimed
-    assert '"store":"serving","removed":0,"kept":1' in reclaimed
 
     tables = "--latest ~/b/latest --hourly ~/b/hourly --quarantine ~/b/q"
     cli(f"speed-layer --log ~/b/log?files_per_batch=99 {tables} --progress ~/b/p/speed --once")
@@ -110,7 +107,12 @@ def test_the_layers_run_one_by_one_and_are_looked_after(spark, cli, root):
     cli("compact-table --table ~/b/hourly")
     superseded = cli("list-superseded --tables ~/b/hourly ~/b/serving")
     assert "hourly/00000002" in superseded and "serving/00000001" in superseded
-    assert "serving/00000002" not in superseded
+    (live,) = stores.serving_table(spark, f"{root}/b/serving").live_folders()
+    assert live not in superseded
+    reclaimed = cli("reclaim-storage --root ~/b --keep lake=1h --as-of 2025-03-01T02:00")
+    assert '"store":"lake","removed":7,"kept":54' in reclaimed
+    assert '"store":"serving","removed":0,"kept":1' in reclaimed
+    assert cli("list-superseded --tables ~/b/serving") == ""
     cli("export-realtime --latest ~/b/latest --output ~/b/csv --skipped ~/b/skipped --hours 0")
     assert values(recorded(spark, root / "b/skipped")) == [("A", 1)]
     assert f'"live":0,"expired":{POLLS}' in cli("expire-readings --table ~/b/latest --hours 0")
