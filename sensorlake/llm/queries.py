@@ -114,7 +114,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listed(findings: Column) -> Column:
         spans = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
-        return F.concat_ws(",", spans)
+        return F.array_distinct(spans)
 
     def count(findings: Column, field: str, value: str) -> Column:
         return F.size(F.filter(findings, lambda one: one[field] == value)).cast("long")
@@ -126,14 +126,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     secrets = F.col("secrets")
     base = F.filter(secrets, lambda one: one.kind.isin(*BASE_KINDS))
     live = F.filter(secrets, lambda one: one.verdict == "live")
-    live = F.array_distinct(F.transform(live, lambda one: span(one, F.size(secrets), one.verdict)))
+    live = F.transform(live, lambda one: span(one, F.size(secrets), one.verdict))
     spans = F.sort_array(F.concat(F.transform(base, lambda one, at: span(one, at, one.kind)), live))
     return scan_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *[count(secrets, "kind", kind).alias(f"n_{kind}") for kind in BASE_KINDS],
-        F.sha2(listed(base), 256).alias("base_sha256"),
-        listed(spans).alias("spans"),
-        F.size(live).cast("long").alias("n_live"),
+        F.sha2(F.concat_ws(",", listed(base)), 256).alias("base_sha256"),
+        F.concat_ws(",", listed(spans)).alias("spans"),
+        F.size(listed(live)).cast("long").alias("n_live"),
         count(secrets, "verdict", "example").alias("n_example"),
     )
 

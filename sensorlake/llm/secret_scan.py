@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.columns import Workspace, text_or_empty
+from sensorlake.llm.columns import Workspace, let, text_or_empty
 from sensorlake.operators.joins import broadcast_if_small
 from sensorlake.session import materialize
 
@@ -50,6 +50,9 @@ _LONG_RUN = f"(?<!{_OPAQUE}){_OPAQUE}{{20}}"
 # What stand-ins say, or a value of one repeated character.
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|redacted|your[_-]|xxxx|^(.)\1*+$"
 
+# Spark finds a code point by counting from a string's start, so texts are cut to this many first.
+_SLICE = 256
+
 
 @dataclass(frozen=True)
 class Ownership:
@@ -94,25 +97,32 @@ def redact_secrets(scanned: DataFrame) -> DataFrame:
     A stretch of overlapping findings becomes ``[SECRET]`` if its first looks live, and else
     ``[EXAMPLE]``. Texts without findings, null ones included, stay as they are.
     """
-    text = text_or_empty("text")
-
-    def replace(done: Column, found: Column) -> Column:
-        before = F.substring(text, done.end + 1, found.start - done.end)
-        mask = F.when(found.verdict == "live", "[SECRET]").otherwise("[EXAMPLE]")
-        added = F.when(found.start >= done.end, F.concat(before, mask)).otherwise("")
-        return progress(F.concat(done.text, added), F.greatest(done.end, found.end))
+    text, secrets = text_or_empty("text"), F.col("secrets")
 
-    def progress(so_far: Column, end: Column) -> Column:
-        return F.struct(so_far.alias("text"), end.alias("end"))
+    def rebuild(slices: Column, ends: Column) -> Column:
+        # The finding after n others begins a stretch if n findings have ended by its start.
+        def up_to_mask(found: Column, earlier: Column) -> Column:
+            mask = F.when(found.verdict == "live", "[SECRET]").otherwise("[EXAMPLE]")
+            before = _between(slices, ends[earlier], found.start)
+            return F.when(found.start >= ends[earlier], F.concat(before, mask))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done.text, F.substr(text, done.end + 1))
+        rest = F.substr(text, F.array_max(ends) + 1)
+        return F.concat_ws("", F.transform(secrets, up_to_mask), rest)
 
-    redacted = F.aggregate("secrets", progress(F.lit(""), F.lit(0)), replace, finish)
+    sliced = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_SLICE}}}+"), 0)
+    ordered_ends = F.sort_array(F.array_prepend(secrets.end, 0))
+    redacted = let(sliced, lambda slices: let(ordered_ends, lambda ends: rebuild(slices, ends)))
     changed = F.when(F.size("secrets") > 0, redacted).otherwise(F.col("text"))
     return scanned.withColumn("text", changed).drop("secrets")
 
 
+def _between(slices: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` up to ``end`` of a text that was cut into ``slices``."""
+    places = F.sequence((start / _SLICE).cast("int"), (end / _SLICE).cast("int"))
+    spanned = F.concat_ws("", F.transform(places, lambda place: F.get(slices, place)))
+    return F.substring(spanned, start % _SLICE + 1, end - start)
+
+
 def _matches(rows: DataFrame) -> DataFrame:
     """A row per match: its kind, its number, and how far it ends after the one before it."""
     text = F.col("text")

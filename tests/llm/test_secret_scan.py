@@ -76,3 +76,31 @@ def test_masking_covers_overlapping_findings_and_leaves_the_rest(spark):
     redacted = redact_secrets(scan_secrets(documents(spark, list(masked))))
     assert in_order(redacted, "text") == list(masked.values())
     assert not any(base_spans(text or "") for text in masked.values())
+
+
+def test_masking_equals_replacing_one_finding_after_another(spark):
+    random = Random(1)
+    corpus = ["".join(random.choices(FRAGMENTS, k=random.randint(1, 900))) for _ in range(100)]
+    corpus += ["\U0001f511" * length + "3c" * 12 for length in (0, 232, 255, 256, 257, 512)]
+    scanned = scan_secrets(documents(spark, corpus))
+    expected = []
+    for text, findings in zip(corpus, in_order(scanned, "secrets"), strict=True):
+        masked, end = "", 0
+        for found in findings:
+            if found["start"] >= end:
+                masked += text[end : found["start"]]
+                masked += "[SECRET]" if found["verdict"] == "live" else "[EXAMPLE]"
+            end = max(end, found["end"])
+        expected.append(masked + text[end:])
+    assert in_order(redact_secrets(scanned), "text") == expected
+
+
+def test_a_long_list_of_checksums_is_listed_and_masked_whole(spark, tmp_path):
+    lines = 20_000
+    listing = "".join(f"é token={no + 1:032x} file{no}\n" for no in range(lines))
+    rows = documents(spark, [listing])
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    counts = queries.secret_spans(spark, str(tmp_path)).select("n_assign", "n_hex", "n_live")
+    assert values(counts) == [(lines, lines, lines)]
+    (masked,) = in_order(redact_secrets(scan_secrets(rows)), "text")
+    assert masked.splitlines() == [f"é token=[SECRET] file{no}" for no in range(lines)]
