@@ -33,9 +33,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Pass a stored or materialized table. It is then cheap to read twice, and where it is too large
     to broadcast, adaptive execution can split the partitions of a hot key.
     """
+    return F.broadcast(rows) if is_small(rows) else never_broadcast(rows)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows``, measured now, are within the limit for a broadcast."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     size = rows.agg(F.sum(sum(map(_field_bytes, rows.schema)))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= limit else never_broadcast(rows)
+    return (size or 0) <= limit
 
 
 def _field_bytes(field: StructField) -> Column:
