@@ -5,7 +5,7 @@ repositories and with how many owners that hash occurs. A widely spread value is
 that is plainly a stand-in is a *placeholder*, and the rest look *live*. Matches of the three base
 patterns are always reported; the broader patterns add a span only where the value looks live.
 
-All of it is Spark SQL expressions. Only hashes and positions are shuffled or stored, never values.
+All of it is Spark SQL expressions. Candidates are counted and stored as hashes, never as values.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.columns import Workspace, let, text_or_empty
-from sensorlake.operators.joins import broadcast_if_small
+from sensorlake.operators.joins import broadcast_if_small, is_small, never_broadcast
 from sensorlake.session import materialize
 
 
@@ -87,8 +87,7 @@ def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     )
     matches = materialize(_matches(work.rows))
     findings = materialize(_findings(matches, ownership))
-    scanned = work.rows.join(broadcast_if_small(findings), "text_key", "left")
-    return work.result(scanned, secrets=F.coalesce("secrets", F.array()))
+    return work.result(_attach(work.rows, findings), secrets=F.coalesce("secrets", F.array()))
 
 
 def redact_secrets(scanned: DataFrame) -> DataFrame:
@@ -123,6 +122,20 @@ def _between(slices: Column, start: Column, end: Column) -> Column:
     return F.substring(spanned, start % _SLICE + 1, end - start)
 
 
+def _may_match(text: Column) -> Column:
+    assigns = (text.contains("=") | text.contains(":")) & text.rlike(_ASSIGNMENT)
+    return assigns | text.rlike(_LONG_RUN)
+
+
+def _attach(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Where the findings are too many to broadcast, only texts that can have any are shuffled."""
+    if is_small(findings):
+        return rows.join(F.broadcast(findings), "text_key", "left")
+    suspect = _may_match(F.col("text"))
+    joined = rows.where(suspect).join(never_broadcast(findings), "text_key", "left")
+    return joined.unionByName(rows.where(~suspect), allowMissingColumns=True)
+
+
 def _matches(rows: DataFrame) -> DataFrame:
     """A row per match: its kind, its number, and how far it ends after the one before it."""
     text = F.col("text")
@@ -146,10 +159,8 @@ def _matches(rows: DataFrame) -> DataFrame:
         )
         return F.transform(F.filter(parts, lambda match: match.whole.isNotNull()), describe)
 
-    assigns = (text.contains("=") | text.contains(":")) & text.rlike(_ASSIGNMENT)
     found = F.concat(*[of_kind(number, kind) for number, kind in enumerate(_KINDS)])
-    suspects = rows.where(assigns | text.rlike(_LONG_RUN))
-    return suspects.select("text_key", "owner", "repository", F.inline(found))
+    return rows.where(_may_match(text)).select("text_key", "owner", "repository", F.inline(found))
 
 
 def _findings(matches: DataFrame, ownership: Ownership) -> DataFrame:

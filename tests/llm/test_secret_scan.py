@@ -65,6 +65,18 @@ def test_a_value_that_many_owners_use_in_different_texts_is_an_example(spark):
     assert judged(Ownership(repository="doc_id"))[6:10] == [[]] * 4
 
 
+def test_findings_too_many_to_broadcast_give_the_same_rows(spark):
+    corpus = [None, "", "plain words", "a" * 20, "token=short", *["token=madeup1"] * 3]
+    rows = documents(spark, corpus)
+    broadcast = scan_secrets(rows)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "-1"}):
+        shuffled = scan_secrets(rows)
+        assert shuffled.columns == broadcast.columns
+        assert in_order(shuffled, "secrets") == in_order(broadcast, "secrets")
+        assert list(map(len, in_order(shuffled, "secrets"))) == [0, 0, 0, 0, 0, 1, 1, 1]
+        assert "Union" in physical_plan(shuffled) and "Broadcast" not in physical_plan(shuffled)
+
+
 def test_masking_covers_overlapping_findings_and_leaves_the_rest(spark):
     masked = {
         None: None,
