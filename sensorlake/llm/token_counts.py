@@ -3,6 +3,9 @@
 The distinct pre-tokens of a chunk of texts are the rows of one ragged array. In each step every row
 merges its own lowest-ranked pair, all rows at once, and finished rows drop out. A text's count is
 the sum of the symbols that survive in its pre-tokens. Nothing is shuffled.
+
+A row takes a step for each different pair in it. So a pre-token is given a new row wherever no
+merge can reach across, which changes no token and keeps a very long one from stalling its task.
 """
 
 from functools import partial
@@ -41,7 +44,8 @@ def synchronous_merger(merges: Merges) -> Merger:
 def _merge_in_step(words: Ragged, merges: Merges, all_places: bool) -> Ragged:
     symbols, alive = words.values.copy(), np.ones(len(words.values), bool)
     # The symbols of unfinished words: their places in ``symbols``, words and next pairs' ranks.
-    place, word = np.arange(len(symbols), dtype=np.int32), words.rows
+    place, word = np.arange(len(symbols), dtype=np.int32), words.rows.copy()
+    word[1:] += np.cumsum(~merges.can_join(symbols), dtype=word.dtype)
     rank = np.empty(len(symbols), np.int32)
     changed = np.arange(len(symbols))
 

@@ -56,6 +56,18 @@ class Merges:
         found = known.searchsorted(pairs)
         return np.where(known[found] == pairs, self.ranks[found], NO_MERGE)
 
+    def can_join(self, symbols: np.ndarray) -> np.ndarray:
+        """For each symbol but the last, False if no token can ever hold both it and the next.
+
+        That takes a merge of a token that ends in the one with a token that begins with the other.
+        """
+        left, right = np.divmod(self.pairs.values[:-1], 2**32)
+        made = self.token_of_rank[self.ranks[:-1]]
+        tokens = 1 + max(ids.max(initial=0) for ids in (left, right, made, symbols))
+        first, last = _outermost(tokens, made, left), _outermost(tokens, made, right)
+        seams = np.unique(last[left] << 32 | first[right])
+        return pd.Index(last[symbols[:-1]] << 32 | first[symbols[1:]]).isin(seams)
+
     def in_training_order(self) -> bool:
         """True if no merge can make a pair that ranks before that merge."""
         made_at = {token: rank for rank, token in enumerate(self.token_of_rank.tolist())}
@@ -165,6 +177,18 @@ def read_tokenizer_json(path: str | Path) -> Vocabulary:
     )
 
 
+def _outermost(tokens: int, made: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """The unmerged symbol at one end of each token, given the ``part`` at that end of each merge.
+
+    If two ways to make a token disagree on it, all ends count as the same.
+    """
+    symbol = np.arange(tokens, dtype=np.int64)
+    symbol[made] = part
+    for _ in range(len(symbol).bit_length()):
+        symbol = symbol[symbol]
+    return symbol if (symbol[made] == symbol[part]).all() else np.zeros_like(symbol)
+
+
 def _check_supported(spec: dict) -> None:
     if spec["model"]["type"] != "BPE" or "ByteLevel" not in json.dumps(spec["pre_tokenizer"]):
         raise ValueError("only byte-level BPE tokenizers are supported")
