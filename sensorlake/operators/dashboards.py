@@ -2,18 +2,20 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.bands import aqi_band
 from sensorlake.functions.numbers import mean_half_away, mean_half_up
 from sensorlake.functions.times import instant
+from sensorlake.operators.messages import last_arrivals
 from sensorlake.operators.ranking import newest, ranked, top_overall, top_per_group
 from sensorlake.operators.shaping import non_null
 from sensorlake.schemas import MEASURES
 
 # All stations of a poll share its time, so the load position breaks the tie.
 _RECENCY = ("timestamp", "row_id")
+_STRETCH_MESSAGES = 2**20
 
 
 def city_summary(readings: DataFrame) -> DataFrame:
@@ -80,12 +82,23 @@ def newest_readings(readings: DataFrame, count: int = 10) -> DataFrame:
 
 def recent_readings(latest_readings: DataFrame, count: int = 20) -> DataFrame:
     """Each city's newest rows of the realtime readings table."""
-    order = [F.desc("timestamp"), F.asc("station_name")]
-    return top_per_group(latest_readings, ["city_name"], order, count).select(
+    return top_per_group(latest_readings, ["city_name"], _newest_first(), count).select(
         "city_name", "position", "timestamp", "station_name", "aqi", "pm25"
     )
 
 
+def recent_logged_readings(logged: DataFrame, count: int = 20) -> DataFrame:
+    """The same from keyed messages, where a reading may have been sent any number of times.
+
+    A reading among its city's newest is also among the newest in its stretch of the log, so tasks
+    send on only those. Stretches also keep the copies of a much resent reading apart.
+    """
+    stretch = F.expr(f"log_offset DIV {_STRETCH_MESSAGES}")
+    in_stretch = Window.partitionBy("city_name", "log_partition", stretch).orderBy(_newest_first())
+    placed = logged.withColumn("place", F.dense_rank().over(in_stretch))
+    return recent_readings(last_arrivals(placed.where(F.col("place") <= count)), count)
+
+
 def station_board(readings: DataFrame) -> DataFrame:
     """Each named station's newest reading with its colour band; nulls aren't filled."""
     station = ["city_name", "station_name"]
@@ -122,3 +135,7 @@ def pm25_heatmap(readings: DataFrame) -> DataFrame:
         .groupBy("city_name", F.expr("hour(timestamp) AS hour_of_day"))
         .agg(F.count("pm25").alias("pm25_count"), F.avg("pm25").alias("avg_pm25"))
     )
+
+
+def _newest_first() -> list[Column]:
+    return [F.desc("timestamp"), F.asc("station_name")]

@@ -9,7 +9,7 @@ from sensorlake.jobs.exports import export_realtime_features
 from sensorlake.jobs.lookups import city_panel
 from sensorlake.jobs.retention import expire_readings
 from sensorlake.operators import hourly
-from sensorlake.operators.dashboards import recent_readings
+from sensorlake.operators.dashboards import recent_logged_readings
 from sensorlake.operators.messages import flat_readings, keyed_readings, last_arrivals, on_topic
 from sensorlake.operators.shaping import time_literal
 from sensorlake.operators.status import speed_layer_counts
@@ -235,7 +235,7 @@ QUALIFY count(*) OVER (PARTITION BY city_name) >= 6"""
 def recent_readings_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 newest realtime readings of every city."""
     readings = keyed_readings(inputs.realtime_messages(spark, data_dir), measures=["pm25"])
-    return recent_readings(last_arrivals(readings))
+    return recent_logged_readings(readings)
 
 
 RECENT_READINGS_PER_CITY_SQL = f"""

@@ -4,11 +4,12 @@ import re
 
 import pytest
 
+from sensorlake.operators.dashboards import recent_logged_readings
 from sensorlake.operators.flatten import polled_on_days, serving_rows
 from sensorlake.operators.messages import keyed_readings
 from sensorlake.plans import dashboards, ingest, inputs, lake, realtime
 from sensorlake.sources.stores import latest_readings_table
-from tests.building import at, column, messages, reading, write_datasets
+from tests.building import at, column, dataset, message, messages, reading, values, write_datasets
 from tests.comparing import physical_plan
 
 
@@ -70,6 +71,15 @@ def test_each_task_trims_a_key_before_the_shuffle(plan, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan(query))
 
 
+def test_only_the_newest_readings_of_each_stretch_of_the_log_are_shuffled(spark):
+    sent = [message(no, reading(time=at(9), aqi=no)) for no in range(4)]
+    sent += [message(4, reading(time=at(8), aqi=80)), message(5, reading(time=at(7)))]
+    sent += [message(2**21 + hour, reading(time=at(hour), aqi=90)) for hour in (1, 2, 9)]
+    recent = recent_logged_readings(keyed_readings(dataset(spark, "message_log", sent)), count=2)
+    assert re.search(r"dense_rank\(.*\), 2, Partial", physical_plan(recent))
+    assert values(recent, "position", "timestamp", "aqi") == [(1, at(9), 90), (2, at(8), 80)]
+
+
 def test_the_newest_rows_overall_need_no_shuffle(plan):
     newest = plan(dashboards.newest_readings)
     assert "TakeOrderedAndProject" in newest and "Exchange" not in newest
