@@ -53,7 +53,8 @@ class Training:
 
     The sample is a pseudo-random choice of whole labelled texts: ``max_documents`` at most, and
     fewer if that many would exceed ``max_characters``. The application holds up to about 16 bytes
-    per sampled character, and typically 4.
+    per sampled character, and typically 4. There are ``updates`` steps, or fewer if a very small
+    sample has been gone through ``max_epochs`` times by then.
     """
 
     max_documents: int = 5_000
@@ -61,6 +62,7 @@ class Training:
     buckets: int = 2**18
     dimensions: int = 8
     updates: int = 15_000
+    max_epochs: int = 250
     learning_rate: float = 0.3
     seed: int = 0
 
@@ -200,10 +202,11 @@ def _descend(examples: list[_Example], training: Training) -> QualityModel:
     if not examples:
         return QualityModel(embeddings, weights, biases)
 
+    updates = min(training.updates, training.max_epochs * len(examples))
     epochs = (random.permutation(len(examples)) for _ in count())
-    for update, pick in enumerate(islice(chain.from_iterable(epochs), training.updates)):
+    for update, pick in enumerate(islice(chain.from_iterable(epochs), updates)):
         features, shares, label = examples[pick]
-        rate = training.learning_rate * (1 - update / training.updates)
+        rate = training.learning_rate * (1 - update / updates)
         vectors = embeddings.take(features, axis=0)
         mean = shares @ vectors
         logits = weights @ mean + biases

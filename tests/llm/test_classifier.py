@@ -72,6 +72,13 @@ def test_the_sample_keeps_to_its_bounds(corpus, labels, model, bound):
     assert 0 < touched[0] < 2000 < touched[1]
 
 
+def test_a_tiny_sample_is_gone_through_a_bounded_number_of_times(corpus, labels):
+    few = labels.where("doc_id < 4")
+    bounded = train_classifier(corpus, few, Training(buckets=2**14, max_epochs=5))
+    counted = train_classifier(corpus, few, Training(buckets=2**14, updates=20))
+    assert np.array_equal(bounded.embeddings, counted.embeddings)
+
+
 def test_a_saved_model_scores_alike(spark, corpus, model, tmp_path):
     save_model(spark, str(tmp_path), model)
     reloaded = score_quality(corpus, load_model(spark, str(tmp_path)))
