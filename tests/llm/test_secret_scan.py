@@ -20,7 +20,7 @@ FRAGMENTS += ["AKIA", "MADE0UP1", "0123456789ab", "x", "é", "secret=", "token:"
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     found = [
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, shortest)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text)
         if len(match[1]) >= shortest
@@ -43,6 +43,17 @@ def test_base_spans_are_those_of_the_patterns(spark, tmp_path, texts):
         assert [span for span in spans.split(",") if span.startswith(tuple(BASE))] == listed
 
 
+def test_the_span_of_an_assignment_begins_at_its_keyword(spark, tmp_path):
+    listed = {
+        '\U0001f511 Password = "madeup1"': "assign:2:21",
+        f"token={'1a' * 12}": "assign:0:30,hex:6:30",
+        f"AKIA{'Q7' * 8}TOKEN:madeup1 token=short": "access:0:25,assign:20:33",
+    }
+    documents(spark, list(listed)).write.parquet(f"{tmp_path}/documents.parquet")
+    digests = in_order(queries.secret_spans(spark, str(tmp_path)), "base_sha256")
+    assert digests == [hashlib.sha256(spans.encode()).hexdigest() for spans in listed.values()]
+
+
 def test_a_value_that_many_owners_use_in_different_texts_is_an_example(spark):
     copied, own = "sk-" + "madeup" * 4, "sk-" + "unreal" * 4
     tutorials = [{"text": f"token=abc123 {copied} {no}", "source": f"o{no}"} for no in range(3)]
