@@ -7,6 +7,7 @@ probabilities. It is fitted by stochastic gradient descent on a sample of bounde
 every text in one scan without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, chain, count, islice
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from sensorlake.llm.arrays import (
     MEBIBYTE,
     Ragged,
+    chunks,
     hash_strings,
+    keep_batches_small,
     map_texts,
     mix,
     running_totals,
@@ -45,6 +48,7 @@ _EMBEDDING_STRIDE = 20
 
 _SCORING_BYTES = 4 * MEBIBYTE
 _EXAMPLE_BYTES = MEBIBYTE // 2
+_NUMBERS_PER_ROW = 2**14
 
 
 @dataclass(frozen=True)
@@ -52,9 +56,10 @@ class Training:
     """How the model is fitted.
 
     The sample is a pseudo-random choice of whole labelled texts: ``max_documents`` at most, and
-    fewer if that many would exceed ``max_characters``. The application holds up to about 16 bytes
-    per sampled character, and typically 4. There are ``updates`` steps, or fewer if a very small
-    sample has been gone through ``max_epochs`` times by then.
+    fewer if that many would exceed ``max_characters``. The task that fits the model holds up to
+    about 16 bytes per sampled character; the application receives only the model. There are
+    ``updates`` steps, or fewer if a very small sample has been gone through ``max_epochs`` times
+    by then.
     """
 
     max_documents: int = 5_000
@@ -88,7 +93,20 @@ def train_classifier(
     Only labels of 0 or 1 that have a document count, and repeated rows count once. The model does
     not depend on the order or partitioning of the rows. Without any label it scores all texts 0.5.
     """
-    return _descend(_sample_examples(documents, labels, training), training)
+    keep_batches_small(documents.sparkSession)
+    # Each step of the descent needs the one before it, so a single task takes the bounded sample.
+    fitted = (
+        _sample_texts(documents, labels, training)
+        .repartition(1)
+        .sortWithinPartitions("draw", "quality")
+        .mapInArrow(partial(_fit, training), "numbers binary")
+        .collect()
+    )
+    if not fitted:
+        return _descend([], training)
+    numbers = np.concatenate([np.frombuffer(row.numbers, np.float32) for row in fitted])
+    vectors = numbers[:-2].reshape(-1, training.dimensions)
+    return QualityModel(*np.split(vectors, [training.buckets]), class_biases=numbers[-2:])
 
 
 def score_quality(documents: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
@@ -145,19 +163,17 @@ def _bucketed(hashes: Ragged, buckets: int) -> Ragged:
     return Ragged(((hashes.values >> 32) * buckets >> 32).astype(np.int32), hashes.offsets)
 
 
-def _feature_shares(texts: pa.Array, buckets: int) -> pa.Array:
-    """Each text's distinct features and their shares of all its features, as packed arrays."""
-    text_words, word_features, pair_features = _features(texts, buckets)
-    parts = text_words.expand(word_features), pair_features
-    rows = []
-    for found in zip(*[np.split(part.values, part.offsets[1:-1]) for part in parts]):
-        features, counts = np.unique(np.concatenate(found), return_counts=True)
-        shares = (counts / counts.sum()).astype(np.float32)
-        rows.append({"features": features.tobytes(), "shares": shares.tobytes()})
-    return pa.array(rows)
+def _feature_shares(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct features and their shares of all its features."""
+    for chunk in chunks(texts, pc.binary_length(texts), _EXAMPLE_BYTES):
+        text_words, word_features, pair_features = _features(chunk, buckets)
+        parts = text_words.expand(word_features), pair_features
+        for found in zip(*[np.split(part.values, part.offsets[1:-1]) for part in parts]):
+            features, counts = np.unique(np.concatenate(found), return_counts=True)
+            yield features, (counts / counts.sum()).astype(np.float32)
 
 
-def _sample_examples(documents: DataFrame, labels: DataFrame, training: Training) -> list[_Example]:
+def _sample_texts(documents: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """Choose by ids and lengths first, so that only the chosen texts leave the scan."""
     texts = documents.select("doc_id", text_or_empty("text").alias("text"))
     texts = texts.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id", "text"))
@@ -172,25 +188,24 @@ def _sample_examples(documents: DataFrame, labels: DataFrame, training: Training
     totals = accumulate(row.characters for row in rows)
     rows = [row for row, total in zip(rows, totals) if total <= training.max_characters]
     chosen = F.broadcast(small_table(documents.sparkSession, rows, drawn.schema))
+    return texts.join(chosen, ["draw", "doc_id"]).distinct().select("draw", "quality", "text")
+
 
-    step = partial(_feature_shares, buckets=training.buckets)
-    packed = map_texts(step, "text", "features binary, shares binary", _EXAMPLE_BYTES)
+def _fit(training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The fitted embeddings, class weights and biases as one run of numbers, cut into rows."""
+    pa.set_memory_pool(pa.system_memory_pool())
     examples = (
-        texts.join(chosen, ["draw", "doc_id"])
-        .distinct()
-        .select("draw", "quality", packed.alias("packed"))
-        .select("draw", "quality", "packed.*")
-    )
-    fetched = examples.toArrow()
-    order = pc.sort_indices(fetched, [("draw", "ascending"), ("quality", "ascending")])
-    return [
-        _Example(
-            np.frombuffer(fetched["features"][row].as_buffer(), np.int32),
-            np.frombuffer(fetched["shares"][row].as_buffer(), np.float32),
-            int(fetched["quality"][row].as_py()),
+        _Example(features, shares, label)
+        for batch in batches
+        for (features, shares), label in zip(
+            _feature_shares(batch["text"], training.buckets), batch["quality"].to_pylist()
         )
-        for row in order.to_pylist()
-    ]
+    )
+    model = _descend(list(examples), training)
+    pa.system_memory_pool().release_unused()
+    numbers = np.concatenate([model.embeddings, model.class_weights, model.class_biases], axis=None)
+    for done in range(0, len(numbers), _NUMBERS_PER_ROW):
+        yield pa.record_batch({"numbers": [numbers[done : done + _NUMBERS_PER_ROW].tobytes()]})
 
 
 def _descend(examples: list[_Example], training: Training) -> QualityModel:

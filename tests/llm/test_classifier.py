@@ -1,5 +1,6 @@
 """The quality classifier on held-out labels, and what may and may not shape it."""
 
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -79,6 +80,19 @@ def test_a_tiny_sample_is_gone_through_a_bounded_number_of_times(corpus, labels)
     assert np.array_equal(bounded.embeddings, counted.embeddings)
 
 
+def test_the_application_holds_the_model_but_not_the_sample(spark, model):
+    texts = [prose(seed, 1000) for seed in range(1000)]
+    marks = table(spark, "labels", [{"doc_id": no, "quality": no % 2} for no in range(1000)])
+    rows = documents(spark, texts)
+    tracemalloc.start()
+    try:
+        fitted = train_classifier(rows, marks, QUICK)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert fitted.embeddings.any() and peak < 6 * model.embeddings.nbytes < sum(map(len, texts))
+
+
 def test_a_saved_model_scores_alike(spark, corpus, model, tmp_path):
     save_model(spark, str(tmp_path), model)
     reloaded = score_quality(corpus, load_model(spark, str(tmp_path)))
