@@ -3,6 +3,7 @@
 import math
 import subprocess
 import sys
+import tracemalloc
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -168,6 +169,29 @@ def test_the_recurrent_gradient_matches_finite_differences():
         assert (up - down) / 2 == pytest.approx(np.sum(slope * step), rel=0.02)
 
 
+def test_reused_arrays_carry_nothing_over_to_the_next_batch():
+    random, weights = np.random.default_rng(0), lstm.initial_weights(seed=0)
+    network = lstm._Network(5, float)
+    for _ in range(3):
+        batch = random.random((5, WINDOW, len(FEATURES))), random.random((5, HORIZON))
+        kept = (random.random((WINDOW, 64, 5)) >= 0.2) / 0.8
+        reused, fresh = (find(weights, *batch, kept) for find in (network.gradient, lstm.gradient))
+        assert all(np.array_equal(reused[name], fresh[name]) for name in weights)
+
+
+def test_scoring_many_windows_takes_less_memory_than_they_do():
+    windows = np.random.default_rng(0).random((4001, WINDOW, len(FEATURES)))
+    weights = lstm.initial_weights(seed=0)
+    tracemalloc.start()
+    try:
+        predicted = lstm.predict(weights, windows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < windows.nbytes
+    assert predicted[::1000] == pytest.approx(lstm.predict(weights, windows[::1000]), abs=1e-6)
+
+
 def test_recurrent_training_stops_once_validation_no_longer_gains(spark, awkward, tmp_path, told):
     noise = dataset(spark, "serving_readings", awkward["serving_readings"])
     training = train_forecaster(noise, str(tmp_path), "lstm", patience=2)
